@@ -1,0 +1,30 @@
+"""Safe SQL text for names and values.
+
+Expressions that are repeated for a hundred columns are parsed from text in one call, which is
+several times faster than assembling them operator by operator from Python.
+"""
+
+import math
+from collections.abc import Iterable
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | float | None) -> str:
+    """A value as a SQL constant. Text that is not plain goes as bytes, so no escape rule can alter it."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        is_plain = all(character.isalnum() or character in " _-" for character in value)
+        return f"'{value}'" if is_plain else f"CAST(X'{value.encode().hex()}' AS STRING)"
+    if isinstance(value, int):
+        return f"({value})"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
+def literals(values: Iterable[str | float | None]) -> str:
+    """Comma-separated constants, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(map(literal, values))

@@ -1,0 +1,160 @@
+"""The arithmetic of boosted trees that runs inside tasks: gradient histograms, split gains and prediction.
+
+The objective is second-order log loss with leaf penalties (Chen and Guestrin, 2016). Trees are
+complete binary heaps: the root is node 1, and node ``k`` has the children ``2k`` and ``2k + 1``. A
+gradient and its curvature travel as one complex number, so that one addition accumulates both.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+MIN_LEAF_CURVATURE = 1.0
+MIN_GAIN = 1e-6
+# Split 0 sends every row left, and marks a node that does not split.
+NO_SPLIT = 0
+# An odd multiplier whose powers turn one hash per row into a fresh draw for every tree.
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
+
+class TreeSettings(NamedTuple):
+    """Ensemble size, tree depth, step size, the shares of rows and columns each tree sees, and leaf penalties."""
+
+    trees: int = 100
+    max_depth: int = 3
+    learning_rate: float = 0.1
+    row_share: float = 1.0
+    column_share: float = 1.0
+    l1_penalty: float = 0.0
+    l2_penalty: float = 1.0
+
+
+class SplitGrid:
+    """The numbered candidate splits ``feature <= threshold``, and the histogram layout that serves them.
+
+    Most clinical features nearly always take one value. A histogram therefore leaves out each
+    feature's ``usual`` bin, which follows from the node total in cell 0, and has one cell per split.
+    """
+
+    def __init__(self, cuts: Sequence[np.ndarray], usual: Sequence[int]):
+        self.cuts, self.usual = cuts, np.array(usual)
+        sizes = np.array([len(own) for own in cuts])
+        self.first = 1 + np.cumsum(sizes) - sizes
+        feature = np.repeat(np.arange(len(cuts)), sizes)
+        split = np.arange(1, len(feature) + 1)
+        first, last = self.first[feature], (self.first + sizes - 1)[feature]
+        self.feature = np.append(0, feature)
+        self.bin = np.append(255, split - first).astype(np.uint8)
+        self.threshold = np.concatenate([[np.inf], *cuts])
+        # Each split sums the run of cells on whichever of its sides lacks the usual bin.
+        sums_left = split - first < self.usual[feature]
+        self.sums_left = np.append(False, sums_left)
+        self.after = np.append(0, np.where(sums_left, first, split) - 1)
+        self.through = np.append(0, np.where(sums_left, split, last))
+
+    def pack(self, vectors: np.ndarray) -> dict[str, np.ndarray]:
+        """Rows as bin numbers by feature, and as the histogram ``cells`` that each of them adds to."""
+        bins = np.column_stack([own.searchsorted(x) for own, x in zip(self.cuts, vectors.T, strict=True)])
+        cells = np.column_stack([np.zeros(len(bins), int), self.first + bins - (bins > self.usual)])
+        counted = np.column_stack([np.ones(len(bins), bool), bins != self.usual])
+        return {
+            "bins": bins.T.astype(np.uint8, order="C"),
+            "cells": cells[counted].astype(np.min_scalar_type(len(self.feature))),
+            "cells_per_row": counted.sum(axis=1),
+        }
+
+
+class Frontier(NamedTuple):
+    """What a pass must know of an ensemble.
+
+    ``finished`` holds the splits and leaf values of the trees completed since the rows' margins were
+    last stored, and ``growing`` the number, level and splits of each unfinished tree.
+    """
+
+    settings: TreeSettings
+    seed: int
+    finished: tuple[np.ndarray, np.ndarray]
+    growing: list[tuple[int, int, np.ndarray]]
+
+
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margin / 2)
+
+
+def _descend(bins: np.ndarray, grid: SplitGrid, splits: np.ndarray, levels: int) -> np.ndarray:
+    """The node that each row reaches after so many levels of one tree."""
+    rows = np.arange(bins.shape[1])
+    if levels == 0:
+        return np.ones_like(rows)
+    features, limits = grid.feature[splits], grid.bin[splits]
+    node, starts = 2 + (bins[features[1]] > limits[1]), features * len(rows)
+    for _ in range(levels - 1):
+        node += node + (bins.take(starts.take(node) + rows) > limits.take(node))
+    return node
+
+
+def advance_margins(block: dict, margins: np.ndarray, grid: SplitGrid, frontier: Frontier) -> np.ndarray:
+    """Stored log-odds, brought up to date with the trees finished since."""
+    depth = frontier.settings.max_depth
+    for splits, leaves in zip(*frontier.finished, strict=True):
+        margins = margins + leaves.take(_descend(block["bins"], grid, splits, depth) - len(leaves))
+    return margins
+
+
+def add_gradients(histogram: np.ndarray, block: dict, margins: np.ndarray, grid: SplitGrid, frontier: Frontier) -> None:
+    """Add a block to the node-by-cell histogram. The growing trees are at different levels, so they share it."""
+    fitted = _sigmoid(advance_margins(block, margins, grid, frontier))
+    gradients = block["weight"] * ((fitted - block["label"]) + 1j * (fitted * (1 - fitted)))
+    per_cell = np.repeat(gradients, block["cells_per_row"])
+    for tree, level, splits in frontier.growing:
+        node = _descend(block["bins"], grid, splits, level)
+        if frontier.settings.row_share < 1:
+            # Rows that this tree does not draw go to the unused node 0.
+            stride = np.uint64(pow(_GOLDEN_RATIO, tree + 1, 1 << 64))
+            node *= block["draw"] * stride < np.uint64(frontier.settings.row_share * 2.0**64)
+        places = np.repeat(node * histogram.shape[1], block["cells_per_row"])
+        places += block["cells"]
+        np.add.at(histogram.reshape(-1), places, per_cell)
+
+
+def best_splits(histogram: np.ndarray, grid: SplitGrid, frontier: Frontier) -> tuple[np.ndarray, ...]:
+    """For every node: its best split, that split's gain, and the values its two children would have as leaves."""
+    settings, width = frontier.settings, len(grid.cuts)
+
+    def pull(sums: np.ndarray) -> np.ndarray:
+        if not settings.l1_penalty:
+            return sums.real
+        return sums.real - np.clip(sums.real, -settings.l1_penalty, settings.l1_penalty)
+
+    def stiffness(sums: np.ndarray) -> np.ndarray:
+        return sums.imag + max(settings.l2_penalty, MIN_GAIN)
+
+    running = histogram.cumsum(axis=1, dtype=complex)
+    total, side = running[:, :1], running.take(grid.through, axis=1) - running.take(grid.after, axis=1)
+    rest = total - side
+    gains = pull(side) ** 2 / stiffness(side) + pull(rest) ** 2 / stiffness(rest) - pull(total) ** 2 / stiffness(total)
+    gains *= np.minimum(side.imag, rest.imag) >= MIN_LEAF_CURVATURE
+    if settings.column_share < 1:
+        for tree, level, _ in frontier.growing:
+            order = np.random.default_rng([frontier.seed, tree]).permutation(width)
+            gains[1 << level : 2 << level] *= order[grid.feature] < max(1, round(settings.column_share * width))
+    nodes, split = np.arange(len(gains)), gains.argmax(axis=1)
+    split[gains[nodes, split] < MIN_GAIN] = NO_SPLIT
+    children = np.column_stack([side[nodes, split], rest[nodes, split]])
+    children = np.where(grid.sums_left[split, None], children, children[:, ::-1])
+    return split, gains[nodes, split], -settings.learning_rate * pull(children) / stiffness(children)
+
+
+def predict(vectors: np.ndarray, features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """The probability for each row, from an ensemble given as tree-by-node arrays."""
+    trees, size = leaves.shape
+    roots, margins = np.arange(trees)[:, None] * size, []
+    for rows in np.array_split(vectors, 1 + len(vectors) * trees // 100_000):
+        node, starts = np.ones((trees, len(rows)), np.int64), np.arange(len(rows)) * rows.shape[1]
+        for _ in range(size.bit_length() - 1):
+            at = roots + node
+            node += node + (rows.take(starts + features.take(at)) > thresholds.take(at))
+        # A running sum adds the trees in one fixed order, so equal rows get bit-equal scores in any batch.
+        margins.append(leaves.take(roots + node - size).cumsum(axis=0)[-1])
+    return _sigmoid(np.concatenate(margins))
