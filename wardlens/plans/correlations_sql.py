@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from wardlens import registry
-from wardlens.plans.common_sql import CASES, cells, correlation, each, yes
+from wardlens.plans.common_sql import CASES, cells, correlation, each, snapped, yes
 
 _VARIABLES = tuple(name for name in registry.CASE_COLUMNS if name in (*registry.MEASURES, *registry.FLAGS))
 _ENCODED = f"{CASES}, encoded AS (SELECT * REPLACE ({each(yes('{0}') + ' AS {0}', registry.FLAGS)}) FROM cases)"
@@ -11,7 +11,10 @@ _ENCODED = f"{CASES}, encoded AS (SELECT * REPLACE ({each(yes('{0}') + ' AS {0}'
 
 def matrices(variables: Sequence[str]) -> str:
     """From the table ``encoded``: its ``variables``, and ``pearson`` and ``spearman`` for pairs that have rows."""
-    average_rank = "sum(n) OVER (PARTITION BY a, b ORDER BY {0}) - (n - 1) / 2"
+    centred_rank = (
+        "(sum(copies) OVER (PARTITION BY a, b ORDER BY {0}) - sum(copies) OVER (PARTITION BY a, b ORDER BY -{0})) / 2"
+    )
+    rank_correlation = "sum(copies * x * y) / nullif(sqrt(sum(copies * x * x) * sum(copies * y * y)), 0)"
     return f"""
     long AS ({cells("encoded", variables, "DOUBLE")}),
     variables AS (
@@ -22,19 +25,15 @@ def matrices(variables: Sequence[str]) -> str:
     points AS NOT MATERIALIZED (
         SELECT a.place AS a, b.place AS b, a.value AS x, b.value AS y FROM long a JOIN long b USING (case_id)
         WHERE a.name < b.name AND a.value IS NOT NULL AND b.value IS NOT NULL),
-    x_ranks AS (
-        SELECT a, b, x, {average_rank.format("x")} AS rank_x
-        FROM (SELECT a, b, x, count(*) AS n FROM points GROUP BY ALL)),
-    y_ranks AS (
-        SELECT a, b, y, {average_rank.format("y")} AS rank_y
-        FROM (SELECT a, b, y, count(*) AS n FROM points GROUP BY ALL)),
+    tallies AS (SELECT a, b, x, y, count(*) AS copies FROM points GROUP BY ALL),
+    ranks AS (SELECT a, b, copies, {centred_rank.format("x")} AS x, {centred_rank.format("y")} AS y FROM tallies),
     pearson AS (
         SELECT var_a, var_b, coalesce(n, 0) AS n, r FROM pairs LEFT JOIN (
             SELECT a, b, count(*) AS n, {correlation("x", "y")} AS r FROM points GROUP BY a, b) USING (a, b)),
     spearman AS (
         SELECT var_a, var_b, coalesce(n, 0) AS n, r FROM pairs LEFT JOIN (
-            SELECT a, b, count(*) AS n, {correlation("rank_x", "rank_y")} AS r
-            FROM points JOIN x_ranks USING (a, b, x) JOIN y_ranks USING (a, b, y) GROUP BY a, b) USING (a, b)),
+            SELECT a, b, sum(copies)::BIGINT AS n, {snapped(rank_correlation)} AS r
+            FROM ranks GROUP BY a, b) USING (a, b)),
     strong AS (
         FROM (SELECT 'pearson' AS method, * FROM pearson UNION ALL SELECT 'spearman', * FROM spearman)
         WHERE round(abs(r), 9) >= 0.5),

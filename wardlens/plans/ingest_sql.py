@@ -15,7 +15,7 @@ def _typed(name: str) -> str:
 
 
 def _merged(name: str) -> str:
-    stored = f"nullif(c.{name}, 'nan'::DOUBLE)" if name in registry.MEASURES else f"c.{name}"
+    stored = f"if(isnan(c.{name}), NULL, c.{name})" if name in registry.MEASURES else f"c.{name}"
     return f"CASE WHEN line_id IS NULL THEN {stored} ELSE w.{name} END AS {name}"
 
 

@@ -71,6 +71,7 @@ FULL_SEARCH = Search(
     tuning.grid_candidates(LogisticSettings, tuning.LOGISTIC_GRID),
     tuning.random_candidates(TreeSettings, tuning.TREE_GRID, tuning.TREE_DRAWS),
 )
+SEARCHES = {"routine": Search(), "full": FULL_SEARCH}
 
 
 def _split_cases(cases: DataFrame, features: Sequence[str] = PREDICTORS) -> DataFrame:
