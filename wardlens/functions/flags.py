@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import literals, quote
+from wardlens.functions.sqltext import compiled_apart, literals, quote
 
 # Accepted in any letter case, but never trimmed: "yes " means neither yes nor no.
 YES_WORDS = ("yes", "true", "1")
@@ -48,7 +48,12 @@ def yes_no_label(column: str) -> Column:
 
 def count_flags(columns: Sequence[str]) -> Column:
     """How many of the columns mean yes in each row."""
-    return F.expr(" + ".join(map(yes_indicator_sql, columns)) or "0")
+    return F.expr(" + ".join(compiled_apart(map(yes_indicator_sql, columns))) or "0")
+
+
+def yes_indicators(columns: Sequence[str]) -> Column:
+    """The :func:`yes_indicator` of each of the columns, as one array."""
+    return F.expr(f"array({', '.join(compiled_apart(map(yes_indicator_sql, columns)))})")
 
 
 def normalized_yes_no(column: str) -> Column:

@@ -28,3 +28,13 @@ def literal(value: str | float | None) -> str:
 def literals(values: Iterable[str | float | None]) -> str:
     """Comma-separated constants, for ``IN (...)`` and ``array(...)``."""
     return ", ".join(map(literal, values))
+
+
+def compiled_apart(terms: Iterable[str]) -> list[str]:
+    """The terms of a long expression, with the same values, but kept out of whole-stage code generation.
+
+    There, dozens of terms make one method that is too long for the JVM to compile, and that runs
+    several times slower. Passing the first term through a lambda has Spark generate the projection
+    on its own, split into short methods.
+    """
+    return [term if place else f"transform(array({term}), same -> same)[0]" for place, term in enumerate(terms)]

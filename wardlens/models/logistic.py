@@ -1,6 +1,5 @@
 """Weighted, penalised logistic regression on MLlib."""
 
-import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -11,15 +10,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import literal
-from wardlens.session import concurrently
+from wardlens.functions.sqltext import compiled_apart, literal
+from wardlens.session import concurrently, task_count
 from wardlens.sources.scratch import checkpoint
 
-ROWS_PER_TASK = 100_000
+MIN_TASK_ROWS = 20_000
+MAX_TASK_ROWS = 250_000
 MAX_ITERATIONS = 1000
-# Enough to rank candidates, and as far as double precision goes.
-SEARCH_TOLERANCE = 1e-6
-FINAL_TOLERANCE = 1e-14
+# The usual tolerance leaves ROC-AUC within 0.0001 of the optimum's; the strict one goes as far as doubles do.
+USUAL_TOLERANCE = 1e-4
+STRICT_TOLERANCE = 1e-14
 
 
 class LogisticSettings(NamedTuple):
@@ -41,12 +41,12 @@ class LogisticModel(NamedTuple):
 
     def probability(self) -> Column:
         """The probability for the column ``features``."""
-        terms = [f"{literal(weight)} * features[{place}]" for place, weight in enumerate(self.coefficients)]
+        terms = compiled_apart(f"{literal(slope)} * features[{place}]" for place, slope in enumerate(self.coefficients))
         return F.expr(f"1 / (1 + exp(-({' + '.join([literal(self.intercept), *terms])})))")
 
 
 def train_logistic(
-    samples: DataFrame, candidates: Sequence[LogisticSettings], tolerance: float = SEARCH_TOLERANCE
+    samples: DataFrame, candidates: Sequence[LogisticSettings], tolerance: float = USUAL_TOLERANCE
 ) -> dict[int, list[LogisticModel]]:
     """Fit every candidate on every ``sample`` of rows with ``key``, ``label``, ``weight`` and ``features``.
 
@@ -56,8 +56,8 @@ def train_logistic(
     sizes = samples.groupBy("sample").agg(F.count("*").alias("rows"), F.sum("weight").alias("weight")).collect()
 
     def store(sample: int, rows: int) -> DataFrame:
-        own = samples.where(F.col("sample") == sample).repartition(math.ceil(rows / ROWS_PER_TASK), "key")
-        ordered = own.sortWithinPartitions("key")
+        tasks = task_count(spark, rows, MIN_TASK_ROWS, MAX_TASK_ROWS)
+        ordered = samples.where(F.col("sample") == sample).repartition(tasks, "key").sortWithinPartitions("key")
         return checkpoint(ordered.select("label", "weight", array_to_vector("features").alias("features")))
 
     def fit(rows: DataFrame, total_weight: float, settings: LogisticSettings) -> LogisticModel:

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.dates import year_month
-from wardlens.functions.flags import is_yes, yes_indicator, yes_no_label
+from wardlens.functions.flags import is_yes, yes_indicators, yes_no_label
 from wardlens.functions.numbers import percent
 from wardlens.functions.sqltext import literal, quote
 from wardlens.operators.encoding import storable_names
+from wardlens.operators.joins import look_up
 from wardlens.operators.ordering import row_numbers, top_rows
 from wardlens.operators.reshape import count_values, stack_rows
 from wardlens.sources.scratch import checkpoint
-from wardlens.sources.small import broadcast_if_small, collect_at_most
+from wardlens.sources.small import collect_at_most
 
 MAX_PIVOT_COLUMNS = 10_000
 
@@ -61,18 +62,24 @@ def monthly_counts(df: DataFrame, time: str, by: Sequence[str] = ()) -> DataFram
 
 
 def flag_prevalence(
-    df: DataFrame, flags: Sequence[str], by: Sequence[str] = (), also: Mapping[str, Column] | None = None
+    df: DataFrame,
+    flags: Sequence[str],
+    by: Sequence[str] = (),
+    also: Mapping[str, Column] | None = None,
+    indicators: str | None = None,
 ) -> DataFrame:
     """For each ``flag``: the group's rows ``n``, unknown answers included, ``yes_count`` and ``yes_pct``.
 
-    ``also`` adds further aggregates of the group to each of its rows.
+    ``also`` adds further aggregates of the group to each of its rows. ``indicators`` names a column
+    that already holds the flags' ``yes_indicators``.
     """
     also = also or {}
-    sums = ", ".join(f"{literal(flag)}, coalesce(sum({quote('_yes_' + flag)}), 0)" for flag in flags)
+    sums = ", ".join(f"{literal(flag)}, coalesce(sum(_answers[{place}]), 0)" for place, flag in enumerate(flags))
+    aggregates = {"n": F.count("*"), "_yes": F.expr(f"map({sums})"), **also}
     counts = (
-        df.withColumns({f"_yes_{flag}": yes_indicator(flag) for flag in flags})
+        df.withColumn("_answers", F.col(indicators) if indicators else yes_indicators(flags))
         .groupBy(*by)
-        .agg(F.count("*").alias("n"), F.expr(f"map({sums})").alias("_yes"), *[c.alias(n) for n, c in also.items()])
+        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
     )
     long = counts.select(*by, "n", *also, F.explode_outer("_yes").alias("flag", "yes_count"))
     return long.withColumn("yes_pct", percent("yes_count", "n"))
@@ -146,11 +153,14 @@ def histogram(
     shared by its ``series``. Rows with a null value or series are left out.
     """
     points = df.select(*by, *series, F.col(value).cast("double").alias("value")).dropna()
-    spans = points.groupBy(*by).agg(F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("span"))
+    extent = F.expr("min(value) AS low"), F.expr("max(value) - min(value) AS span")
+    charts = points.groupBy(*by).agg(F.count("*").alias("n"), *extent)
+    charts = charts.withColumn("axis", F.struct("low", "span", F.lit(bins).alias("bins")))
     # The small addend keeps a value that lies on an edge out of the bin below.
     place = "IF(span = 0, 0, least(floor(bins * (value - low) / span + 1e-9), bins - 1))"
     return (
-        points.join(broadcast_if_small(spans.withColumn("bins", F.lit(bins))), list(by))
+        look_up(points, charts, by, "axis")
+        .select("*", "axis.*")
         .groupBy(*by, *series, "low", "span", "bins", F.expr(place).cast("int").alias("bin"))
         .agg(F.count("*").alias("n"))
         .select(

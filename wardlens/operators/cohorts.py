@@ -1,21 +1,16 @@
 """Cohorts: the rows that pass a set of list and range filters."""
 
-import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from wardlens.functions.sqltext import literal, literals, quote
-from wardlens.operators.reshape import union_all
-
-# Cohorts tested in one projection; more would make its generated code too long.
-COHORTS_PER_SCAN = 128
 
 
 @dataclass(frozen=True)
 class Cohort:
-    """Allowed values and inclusive ranges by column.
+    """Allowed text values and inclusive ranges by column.
 
     An empty list or a ``None`` bound does not filter. A null value fails every filter that is active.
     """
@@ -24,33 +19,53 @@ class Cohort:
     ranges: Mapping[str, tuple[float | None, float | None]] = field(default_factory=dict)
 
     @property
-    def condition(self) -> str:
-        """The filters as one SQL predicate."""
-        tests = [f"{quote(name)} IN ({literals(values)})" for name, values in self.allowed.items() if values]
-        for name, bounds in self.ranges.items():
-            tests += [
-                f"{quote(name)} {comparison} {literal(bound)}"
-                for comparison, bound in zip((">=", "<="), bounds, strict=True)
-                if bound is not None
-            ]
-        return " AND ".join(tests) or "true"
+    def lists(self) -> dict[str, str]:
+        """The active lists, as SQL constants by quoted column."""
+        return {quote(name): literals(values) for name, values in self.allowed.items() if values}
+
+    @property
+    def bounds(self) -> dict[str, str]:
+        """The active bounds, as SQL constants by the start of their comparison."""
+        return {
+            f"{quote(name)} {comparison}": literal(bound)
+            for name, limits in self.ranges.items()
+            for comparison, bound in zip((">=", "<="), limits, strict=True)
+            if bound is not None
+        }
 
 
 def cohort_filter(df: DataFrame, cohort: Cohort) -> DataFrame:
     """The rows of one cohort. Its filters reach the scan."""
-    return df.where(cohort.condition)
+    tests = [f"{column} IN ({values})" for column, values in cohort.lists.items()]
+    tests += [f"{comparison} {bound}" for comparison, bound in cohort.bounds.items()]
+    return df.where(" AND ".join(tests) or "true")
 
 
 def assign_cohorts(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
     """Repeat each row for every cohort that it belongs to, adding ``cohort_id``.
 
-    This is a projection, with no join or shuffle, so an aggregation by cohort still reduces its
-    rows in the task that reads them.
+    The cohorts become one constant list that a single predicate walks. There is no join or shuffle,
+    so an aggregation by cohort still reduces its rows in the task that reads them.
     """
-
-    def assign(ids: Sequence[int]) -> DataFrame:
-        tests = ", ".join(f"IF({cohorts[cohort_id].condition}, {cohort_id}L, NULL)" for cohort_id in ids)
-        return df.selectExpr("*", f"explode(CAST(array({tests}) AS array<bigint>)) AS cohort_id")
-
-    batches = list(itertools.batched(cohorts, COHORTS_PER_SCAN)) or [()]
-    return union_all(map(assign, batches)).where("cohort_id IS NOT NULL")
+    if not cohorts:
+        return df.where("false").selectExpr("*", "bigint(NULL) AS cohort_id")
+    # For each cohort, its arguments to the tests that it uses; ``{0}`` stands for the argument.
+    arguments = {
+        cohort_id: {
+            **{f"array_contains({{0}}, {column})": _text_array(values) for column, values in cohort.lists.items()},
+            **{f"{comparison} {{0}}": bound for comparison, bound in cohort.bounds.items()},
+        }
+        for cohort_id, cohort in cohorts.items()
+    }
+    tests = {f"_argument_{place}": test for place, test in enumerate(sorted(set().union(*arguments.values())))}
+    records = ", ".join(
+        f"struct({', '.join([f'bigint({cohort_id})', *[own.get(test, 'NULL') for test in tests.values()]])})"
+        for cohort_id, own in arguments.items()
+    )
+    passes = " AND ".join(f"({name} IS NULL OR {test.replace('{0}', name)})" for name, test in tests.items())
+    candidates = df.selectExpr("*", f"inline(array({records})) AS ({', '.join(['cohort_id', *tests])})")
+    return candidates.where(passes or "true").drop(*tests)
+
+
+def _text_array(values: str) -> str:
+    return f"CAST(array({values}) AS array<string>)"

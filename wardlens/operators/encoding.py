@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.flags import is_blank_sql, yes_indicator, yes_no_label
 from wardlens.functions.sqltext import literal, literals, quote
 from wardlens.operators.imputation import UNKNOWN
+from wardlens.operators.joins import look_up
 from wardlens.operators.ordering import row_numbers, slice_in_order, top_rows
 from wardlens.operators.reshape import count_values
 from wardlens.sources.scratch import materialize
@@ -89,6 +90,15 @@ class ColumnCodes:
     levels: tuple[str, ...] | None
     bytes: int = 0
 
+    def code_sql(self, column: str, found: str | None = None) -> str:
+        """SQL text of the column's code, looked up among ``levels`` unless a join has ``found`` it.
+
+        Null, and blank words that are not levels, take the fill code; other unseen values 0.
+        """
+        found = found or _lookup_sql(column, {level: self.levels.index(level) for level in self.levels})
+        unknown = f"IF({is_blank_sql(column)}, {literal(self.fill_code)}, 0)" if self.fill_code else "0"
+        return f"coalesce({found}, {unknown})"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -136,21 +146,17 @@ class Vocabulary:
         return cls(columns, table)
 
     def label_encode(self, df: DataFrame, columns: Iterable[str]) -> DataFrame:
-        """Replace the columns with their codes.
-
-        Null, and blank words that are not levels, take the commonest value's code; other unseen values 0.
-        """
-        encoded, joined = {}, []
+        """Replace the columns with their codes; a missing value takes that of the commonest, an unseen one 0."""
+        encoded, found = {}, {}
         for name in columns:
             codes = self.columns[name]
             if codes.levels is None:
-                joined.append(f"_code_{name}")
-                entries = self.table.where(F.col("column_name") == name)
-                entries = entries.select(F.col("value").alias("_value"), F.col("code").alias(joined[-1]))
-                entries = entries.hint("broadcast" if codes.bytes <= BROADCAST_BYTES else "merge")
-                df = df.join(entries, F.expr(f"{quote(name)} = _value"), "left").drop("_value")
-                known = quote(joined[-1])
-            else:
-                known = _lookup_sql(name, {level: codes.levels.index(level) for level in codes.levels})
-            encoded[name] = F.expr(f"coalesce({known}, IF({is_blank_sql(name)}, {literal(codes.fill_code)}, 0))")
-        return df.withColumns(encoded).drop(*joined)
+                found[name] = f"_code_{len(found)}"
+                entries = self.table.where(f"column_name = {literal(name)}")
+                entries = entries.selectExpr(f"value AS {quote(name)}", f"code AS {found[name]}", "n")
+                if codes.bytes <= BROADCAST_BYTES:
+                    df = df.join(F.broadcast(entries), name, "left").selectExpr(*map(quote, df.columns), found[name])
+                else:
+                    df = look_up(df, entries, [name], found[name])
+            encoded[name] = F.expr(codes.code_sql(name, found.get(name)))
+        return df.withColumns(encoded).drop(*found.values())

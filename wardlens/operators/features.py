@@ -4,6 +4,7 @@ Everything learned from data is kept in an encoder or a scaler, so that training
 prepare rows through the same code and cannot drift apart.
 """
 
+import itertools
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -108,23 +109,38 @@ class FeatureEncoder:
         """The columns that the vector is made from; with ``kinds``, only those behind such entries."""
         return list(dict.fromkeys(entry.source for entry in self.features if not kinds or entry.kind in kinds))
 
+    def _needs_join(self, feature: Feature) -> bool:
+        return feature.kind == "code" and self.vocabulary.columns[feature.source].levels is None
+
     def _entry_sql(self, feature: Feature) -> str:
-        match feature.kind:
-            case "flag":
-                return yes_indicator_sql(feature.source)
-            case "code":
-                return quote(feature.source)
-            case "indicator":
-                code = self.vocabulary.columns[feature.source].levels.index(feature.level)
-                return f"{quote(feature.source)} = {code}"
-        return f"coalesce({finite_sql(feature.source)}, {literal(feature.fill)})"
+        """The expression of an entry that needs no join."""
+        if feature.kind == "flag":
+            return yes_indicator_sql(feature.source)
+        if feature.kind in ("number", "days"):
+            return f"coalesce({finite_sql(feature.source)}, {literal(feature.fill)})"
+        codes = self.vocabulary.columns[feature.source]
+        code = codes.code_sql(feature.source)
+        return code if feature.kind == "code" else f"int({code} = {codes.levels.index(feature.level)})"
 
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep`` and the vector ``features``, in which nothing is null or NaN."""
-        days = {entry.source: _days_since(entry.origin, entry.source) for entry in self.features if entry.kind == "days"}
-        needed = df.selectExpr(*map(quote, dict.fromkeys([*keep, *self.sources()]))).withColumns(days)
-        coded = self.vocabulary.label_encode(needed, self.sources("code", "indicator"))
-        return coded.select(*keep, pack(map(self._entry_sql, self.features)).alias("features"))
+        """The columns ``keep`` and the vector ``features``, in which nothing is null or NaN.
+
+        The runs of entries between those with large vocabularies are packed first, so that the
+        joins to the vocabulary carry a few columns rather than all of them.
+        """
+        days = {day.source: _days_since(day.origin, day.source) for day in self.features if day.kind == "days"}
+        packed, joined, pieces = [], [], []
+        for needs_join, run in itertools.groupby(self.features, self._needs_join):
+            if needs_join:
+                names = [feature.source for feature in run]
+                joined += names
+                pieces.append(F.array(*map(quote, names)).cast("array<double>"))
+            else:
+                packed.append(pack(map(self._entry_sql, run)).alias(f"_run_{len(pieces)}"))
+                pieces.append(F.col(f"_run_{len(pieces)}"))
+        narrow = df.withColumns(days).select(*keep, *map(quote, joined), *packed)
+        vector = F.concat(*pieces) if pieces else pack([])
+        return self.vocabulary.label_encode(narrow, joined).select(*keep, vector.alias("features"))
 
     def layout(self, spark: SparkSession) -> DataFrame:
         """Each entry's ``position``, from 0, with its source, kind, fill, origin and level."""

@@ -95,13 +95,11 @@ class Search:
 
 
 class PointIndex:
-    """Points sorted into leaves, so that a query meets only those near it."""
+    """Points sorted into leaves, so that a query meets only those near it. A point's id is its row number."""
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray):
-        by_id = np.argsort(ids)
-        ids, points = ids[by_id], points[by_id]
+    def __init__(self, points: np.ndarray):
         self.splits = Splits(points, LEAF_POINTS)
-        self.leaves = {leaf: (ids[rows], points[rows]) for leaf, rows in runs_of(self.splits.home(points))}
+        self.leaves = {leaf: (rows, points[rows]) for leaf, rows in runs_of(self.splits.home(points))}
 
     def search(self, queries: np.ndarray, radius: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
         """Distances and ids of each query's nearest points within its radius, padded with ``NO_POINT``."""

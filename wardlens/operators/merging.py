@@ -6,28 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.sqltext import quote
+from wardlens.sources.scratch import materialize
 
 
-def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Merge one change per key into the table, adding ``merge_action``: ``inserted``, ``updated`` or ``kept``.
+def upsert(table: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The table with one change per key merged in, and the changes with their ``merge_action``.
 
-    A change sets all the columns it has, nulls included. The table's other columns stay, and are
-    null for new keys; columns that only the changes have are added.
+    A change is ``inserted`` or ``updated``, and sets all of the table's columns that it has, nulls
+    included. The other columns stay, and are null for new keys. Only keys are compared to tell the
+    two apart, so few changes reach a wide table by broadcast, without shuffling it.
     """
-    changed = [name for name in changes.columns if name != key]
-    stored = table.columns
-    joined = table.withColumn("_stored", F.lit(True)).join(
-        changes.select(key, F.struct(*changed).alias("_change")), key, "full"
-    )
+    known = table.select(key, F.lit("updated").alias("merge_action"))
+    judged = materialize(changes.join(known, key, "left").fillna({"merge_action": "inserted"}))
+    changed = [name for name in changes.columns if name != key and name in table.columns]
+    updates = judged.where("merge_action = 'updated'").select(key, F.struct(*changed).alias("_change"))
+    inserts = judged.where("merge_action = 'inserted'").select(key, *changed)
 
     def merged(name: str) -> str:
-        if name not in changed:
-            return quote(name)
-        old = quote(name) if name in stored else "NULL"
-        return f"IF(_change IS NULL, {old}, _change.{quote(name)}) AS {quote(name)}"
+        return f"IF(_change IS NULL, {quote(name)}, _change.{quote(name)}) AS {quote(name)}"
 
-    action = "CASE WHEN _change IS NULL THEN 'kept' WHEN _stored THEN 'updated' ELSE 'inserted' END AS merge_action"
-    return joined.selectExpr(*map(merged, dict.fromkeys([*stored, *changed])), action)
+    columns = [merged(name) if name in changed else quote(name) for name in table.columns]
+    updated = table.join(updates, key, "left").selectExpr(*columns)
+    return updated.unionByName(inserts, allowMissingColumns=True), judged
 
 
 def latest_values(df: DataFrame, key: str, newest_by: Sequence[str], columns: Sequence[str]) -> DataFrame:

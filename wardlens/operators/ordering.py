@@ -7,23 +7,39 @@ earlier slices makes the result exact. One group may hold every row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardlens.sources.scratch import checkpoint
+from wardlens.sources.scratch import checkpoint, materialize_with_size
 
 SLICE = "_slice"
+# A table that is stored in fewer bytes than this is a single slice.
+SLICE_BYTES = 2 << 20
+# Slices are hashed to tasks, which is even only if there are several for each.
+SLICES_PER_TASK = 4
+
+_SINGLE_SLICE = {"slices": 1}
 
 type Order = Sequence[Column | str]
 
 
-def slice_in_order(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add a slice number that never falls along a group's order.
+def slice_count(df: DataFrame) -> int:
+    """How many slices a large table should be cut into."""
+    return SLICES_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Range boundaries come from a sample, so the result is checkpointed: every reader must see the
-    same slices.
-    """
-    return checkpoint(df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+
+def as_single_slice(df: DataFrame) -> DataFrame:
+    """Declare that each group of the table is known to fit a task."""
+    return df.select("*", F.lit(0).alias(SLICE, metadata=_SINGLE_SLICE))
+
+
+def slice_in_order(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """Store the table, and add a slice number that never falls along a group's order."""
+    stored, size = materialize_with_size(df)
+    if size <= SLICE_BYTES:
+        return as_single_slice(stored)
+    # Range boundaries come from a sample, and every reader must see the same ones.
+    return checkpoint(stored.repartitionByRange(slice_count(df), *by, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
@@ -33,26 +49,30 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Order, measures: Seq
     is not sliced again.
     """
     sliced = df if SLICE in df.columns else slice_in_order(df, by, order)
+    group = Window.partitionBy(*by)
+
+    def sums(prefix: str, window: WindowSpec) -> list[Column]:
+        return [F.sum(name).over(window).alias(f"{prefix}_{name}") for name in measures]
+
+    def so_far(window: WindowSpec) -> WindowSpec:
+        return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    if sliced.schema[SLICE].metadata == _SINGLE_SLICE:
+        return sliced.drop(SLICE).select("*", *sums("running", so_far(group)), *sums("total", group))
+
     part = F.struct(*by, SLICE).alias("_part")
-    group = Window.partitionBy(F.struct(*by))
-    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.sum(name) for name in measures}
+    earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*by, SLICE)
-        .agg(*[total.alias(name) for name, total in sums.items()])
-        .select(
-            part,
-            *[total.over(earlier).alias(f"_before_{name}") for name, total in sums.items()],
-            *[total.over(group).alias(f"total_{name}") for name, total in sums.items()],
-        )
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .select(part, *sums("_before", earlier_slices), *sums("total", group))
     )
     return (
         sliced.select("*", part)
-        .withColumns({f"running_{name}": total.over(within) for name, total in sums.items()})
+        .select("*", *sums("running", so_far(Window.partitionBy("_part"))))
         .join(offsets, "_part")
-        .withColumns({f"running_{name}": F.expr(f"running_{name} + coalesce(_before_{name}, 0)") for name in sums})
-        .drop("_part", SLICE, *[f"_before_{name}" for name in sums])
+        .withColumns({f"running_{name}": F.expr(f"running_{name} + coalesce(_before_{name}, 0)") for name in measures})
+        .drop("_part", SLICE, *[f"_before_{name}" for name in measures])
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import is_outside
 from wardlens.functions.sqltext import literal, literals, quote
+from wardlens.operators.joins import look_up
 from wardlens.operators.ordering import running_totals, slice_in_order
 from wardlens.operators.reshape import count_values
 
@@ -66,11 +67,12 @@ def box_stats(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     values = df.select(*by, F.col(column).cast("double").alias("value")).dropna()
     counts = slice_in_order(values.groupBy(*by, "value").agg(F.count("*").alias("n")), by, ["value"])
     boxes = with_fences(describe_counts(counts, by), slack=FENCE_SLACK)
+    boxes = boxes.withColumn("box", F.struct("n", "mean", "std", *QUARTILES, "low_fence", "high_fence"))
     value = F.col("value")
     is_outlier = is_outside(value, F.col("low_fence"), F.col("high_fence"))
     return (
-        counts.withColumnRenamed("n", "copies")
-        .join(boxes, list(by))
+        look_up(counts.withColumnRenamed("n", "copies"), boxes, by, "box")
+        .select(*by, "value", "copies", "box.*")
         .groupBy(*by)
         .agg(
             *[F.first(name).alias(name) for name in ("n", "mean", "std", *QUARTILES)],

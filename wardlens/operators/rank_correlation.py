@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from wardlens.functions.sqltext import literals, quote
 from wardlens.operators.correlation import correlation_from_sums, name_pairs
 from wardlens.operators.imputation import count_gaps
+from wardlens.operators.joins import salted_look_up
 from wardlens.operators.ordering import running_totals
 from wardlens.operators.reshape import aggregate_cells
 from wardlens.operators.vectors import as_matrix, pack, runs_of
-from wardlens.sources.scratch import checkpoint
+from wardlens.sources.scratch import checkpoint, materialize
 from wardlens.sources.small import SharedValue
 
 # Ranks, at 8 bytes each, that may be broadcast. Variables that do not fit get theirs through a join.
@@ -57,9 +58,7 @@ class _RankTable(NamedTuple):
     values: Mapping[int, tuple[int, np.ndarray]]
 
 
-def spearman_matrix(
-    df: DataFrame, key: str, columns: Sequence[str], exact: bool = True, broadcast_limit: int = BROADCAST_RANKS
-) -> DataFrame:
+def spearman_matrix(df: DataFrame, key: str, columns: Sequence[str], exact: bool = True) -> DataFrame:
     """The matrix of all pairs of the columns, ties sharing their average rank; ``key`` identifies rows.
 
     Without ``exact``, floating-point columns are ranked in a thousand quantile bands. Their tallies
@@ -71,7 +70,7 @@ def spearman_matrix(
     rows = df.select(key, pack(map(quote, columns)).alias("vector"))
     tallies = checkpoint(_tally(rows, layout))
 
-    room, joined = broadcast_limit // len(layout.scope_names), []
+    room, joined = BROADCAST_RANKS // len(layout.scope_names), []
     for variable, size in sorted(tallies.groupBy("variable").count().collect(), key=lambda row: row["count"]):
         room -= size
         if room < 0 and variable not in layout.edges:
@@ -107,10 +106,10 @@ def _tally(rows: DataFrame, layout: _Layout) -> DataFrame:
                 cells = scope * len(distinct) + distinct.searchsorted(x)[row]
                 counts = np.bincount(cells, minlength=len(names) * len(distinct)).reshape(len(names), -1)
                 real = ~np.isnan(distinct)
-                columns = [np.full(real.sum(), variable), distinct[real], *np.ascontiguousarray(counts[:, real])]
-                yield pa.record_batch(columns, ["variable", "value", *names])
+                columns = {"variable": np.full(real.sum(), variable, np.int32), "value": distinct[real]}
+                yield pa.record_batch(columns | dict(zip(names, np.ascontiguousarray(counts[:, real]), strict=True)))
 
-    schema = "variable bigint, value double, " + ", ".join(f"{name} bigint" for name in names)
+    schema = "variable int, value double, " + ", ".join(f"{name} bigint" for name in names)
     partials = rows.select("vector").mapInArrow(tally_batches, schema)
     return partials.groupBy("variable", "value").sum(*names).toDF("variable", "value", *names)
 
@@ -130,10 +129,11 @@ def _join_ranks(rows: DataFrame, key: str, tallies: DataFrame, variables: list[i
     """Give each row the list ``joined`` of its centred ranks in the variables that are too rich to broadcast."""
     centred = pack(f"running_{name} - ({name} + total_{name}) / 2" for name in layout.scope_names)
     ranks = running_totals(tallies, ["variable"], ["value"], layout.scope_names)
+    ranks = materialize(ranks.select("variable", "value", centred.alias("ranks"), F.col("scope_0").alias("n")))
     cells = rows.select(key, F.posexplode_outer("vector").alias("variable", "value"))
+    cells = cells.where(F.col("variable").isin(variables) & F.col("value").isNotNull())
     joined = (
-        cells.where(F.col("variable").isin(variables))
-        .join(ranks.select("variable", "value", centred.alias("ranks")), ["variable", "value"])
+        salted_look_up(cells, ranks, ["variable", "value"], "ranks")
         .groupBy(key)
         .agg(F.collect_list(F.struct("variable", "ranks")).alias("joined"))
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.ordering import SLICE, row_numbers
+from wardlens.operators.ordering import SLICE, row_numbers, slice_count
 from wardlens.sources.small import broadcast_if_small
 
 SEED = 42
@@ -29,7 +29,7 @@ def shuffled_positions(df: DataFrame, key: str, by: Sequence[str], seed: int = S
 
     Hashes are uniform, so their leading bits cut even slices without a sampling pass.
     """
-    slice_bits = (4 * df.sparkSession.sparkContext.defaultParallelism).bit_length()
+    slice_bits = slice_count(df).bit_length()
     drawn = df.withColumn("draw", _draw(key, seed)).withColumn(SLICE, F.shiftright("draw", 64 - slice_bits))
     return row_numbers(drawn, by, ["draw"])
 

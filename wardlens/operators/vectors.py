@@ -7,10 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlens.functions.sqltext import compiled_apart
+
 
 def pack(expressions: Iterable[str]) -> Column:
     """SQL expressions as one array of doubles."""
-    return F.expr(f"CAST(array({', '.join(f'double({text})' for text in expressions)}) AS array<double>)")
+    entries = compiled_apart(f"double({text})" for text in expressions)
+    return F.expr(f"CAST(array({', '.join(entries)}) AS array<double>)")
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

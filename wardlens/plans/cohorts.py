@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import registry
-from wardlens.functions.clinical import with_derived
 from wardlens.functions.numbers import percent
 from wardlens.operators.cohorts import Cohort, assign_cohorts
 from wardlens.plans import panels
@@ -42,8 +41,7 @@ class SavedCohorts:
             )
             for row in collect_at_most(filters, MAX_COHORTS, "saved cohorts")
         }
-        # Deriving first does the work once per case rather than once per membership.
-        self.cases = with_derived(cases, *registry.FLAG_COUNTS, "wait_days")
+        self.cases = panels.prepared(cases)
         self.members = assign_cohorts(self.cases, self.cohorts)
 
     def assign(self, records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlens import registry
 from wardlens.functions.clinical import derived, with_derived
 from wardlens.functions.flags import is_yes
+from wardlens.operators.joins import look_up
 from wardlens.operators.merging import latest_values, upsert
 from wardlens.operators.ordering import latest_per_key
 from wardlens.operators.reshape import union_all
@@ -13,10 +14,13 @@ from wardlens.operators.selection import flag_subsets
 from wardlens.registry import CASE_ID
 from wardlens.sources.releases import find_latest, publish
 from wardlens.sources.scratch import materialize
+from wardlens.sources.sheets import read_sheets, sheet_to_cases
 from wardlens.sources.tables import EXPORT_LINES, FOLLOWUP_CALLS, SURGICAL_CASES, read_cases
 from wardlens.sources.ward_exports import EXPORT_FIELDS, parse_export_lines, read_export_files, rejected_lines
 
-STORED_REGISTRY = "registry"
+# Named as in a data folder, so that a release can be the input of any job that reads only the registry.
+STORED_REGISTRY = "surgical_cases.parquet"
+MERGE_LOG = "merge_log"
 
 
 def _load_lines(lines: DataFrame, out_dir: str | None) -> DataFrame:
@@ -41,6 +45,12 @@ def load_export_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _load_lines(read_export_files(spark, data_dir), out_dir).select("file_name", "accepted", *EXPORT_FIELDS)
 
 
+def import_registry_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn a folder of CSV sheets with the clinicians' own headers into the typed registry, and store it."""
+    with publish(spark, out_dir) as release:
+        return release.write(STORED_REGISTRY, sheet_to_cases(read_sheets(spark, data_dir)))
+
+
 def _stored_registry(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
     """The registry as last merged into the store, or the input table before the first merge."""
     release = find_latest(spark, store)
@@ -50,46 +60,53 @@ def _stored_registry(spark: SparkSession, data_dir: str, store: str | None) -> D
 def upsert_registry_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the wards' new and corrected cases into the registry stored in ``out_dir``.
 
-    Each case's most recently exported line sets all its export fields. Writes ``registry``,
-    ``rejected_lines`` and the returned ``merge_log``, which tells for every case what happened to it.
+    Each case's most recently exported line sets all its export fields. Writes the registry,
+    ``rejected_lines`` and the ``merge_log`` of changed cases. Returns every case's export fields
+    with what happened to it: ``inserted``, ``updated`` or ``kept``.
     """
     parsed = materialize(parse_export_lines(EXPORT_LINES.read(spark, data_dir, spread=True)))
     accepted = parsed.where("accepted").select("exported_at", "line_id", *EXPORT_FIELDS)
-    changes = latest_per_key(accepted, [CASE_ID], ["exported_at", "line_id"]).drop("exported_at")
-    merged = upsert(_stored_registry(spark, data_dir, out_dir), changes, CASE_ID)
-    log = merged.select(CASE_ID, "merge_action", "line_id", *EXPORT_FIELDS[1:]).withColumns(
-        {name: F.when(~F.isnan(name), F.col(name)) for name in EXPORT_FIELDS if name in registry.MEASURES}
-    )
+    changes = latest_per_key(accepted, [CASE_ID], ["exported_at", "line_id"])
+    merged, judged = upsert(_stored_registry(spark, data_dir, out_dir), changes, CASE_ID)
+    tables = {
+        STORED_REGISTRY: merged,
+        "rejected_lines": rejected_lines(parsed),
+        MERGE_LOG: judged.select(CASE_ID, "merge_action", "line_id"),
+    }
     with publish(spark, out_dir) as release:
-        tables = {STORED_REGISTRY: merged.drop("merge_action", "line_id"), "rejected_lines": rejected_lines(parsed)}
-        return release.write_all({**tables, "merge_log": log})["merge_log"]
+        written = release.write_all(tables)
+    fields = [f"nanvl({name}, NULL) AS {name}" if name in registry.MEASURES else name for name in EXPORT_FIELDS[1:]]
+    logged = written[STORED_REGISTRY].join(written[MERGE_LOG], CASE_ID, "left")
+    return logged.selectExpr(CASE_ID, "coalesce(merge_action, 'kept') AS merge_action", "line_id", *fields)
 
 
 def merge_followup_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge answered follow-up calls into the post-discharge columns of the registry stored in ``out_dir``.
 
     A correction replaces its call, and each flag takes the answer of the latest call that gave
-    one. Writes ``registry``, ``rejected_calls`` (no time, or no known case) and the returned ``merge_log``.
+    one. Writes the registry, ``rejected_calls`` (no time, or no known case) and the ``merge_log`` of
+    each called case's answers. Returns every case's follow-up flags with its number of ``calls_used``.
     """
-    cases = _stored_registry(spark, data_dir, out_dir)
-    calls = materialize(latest_per_key(FOLLOWUP_CALLS.read(spark, data_dir), ["call_id"], ["received_at"]))
-    is_placed = F.col("called_at").isNotNull() & F.col(CASE_ID).isNotNull()
-    rejected = calls.where(~is_placed).unionByName(calls.where(is_placed).join(cases, CASE_ID, "left_anti"))
-    answers = latest_values(
-        calls.where(is_placed & is_yes("answered_call")), CASE_ID, ["called_at", "call_id"], registry.FOLLOW_UP_FLAGS
-    ).select(CASE_ID, F.struct("n", *registry.FOLLOW_UP_FLAGS).alias("answers"))
-    merged = cases.join(answers, CASE_ID, "left").withColumns(
-        {name: F.coalesce(f"answers.{name}", name) for name in registry.FOLLOW_UP_FLAGS}
-    )
-    log = merged.select(
+    cases, flags = _stored_registry(spark, data_dir, out_dir), registry.FOLLOW_UP_FLAGS
+    corrected = latest_per_key(FOLLOWUP_CALLS.read(spark, data_dir), ["call_id"], ["received_at"])
+    calls = materialize(corrected.withColumn("is_placed", F.col("called_at").isNotNull() & F.col(CASE_ID).isNotNull()))
+    called = calls.where("is_placed").groupBy(CASE_ID).agg(F.count("*").alias("n"))
+    strangers = called.join(cases, CASE_ID, "left_anti").withColumn("is_unknown", F.lit(True))
+    judged = look_up(calls, strangers, [CASE_ID], "is_unknown")
+    is_rejected = F.expr("is_unknown IS NOT NULL OR NOT is_placed")
+    used = judged.where(~is_rejected & is_yes("answered_call"))
+    with publish(spark, out_dir) as release:
+        log = release.write(MERGE_LOG, latest_values(used, CASE_ID, ["called_at", "call_id"], flags))
+        answered = cases.join(log.select(CASE_ID, F.struct(*flags).alias("answers")), CASE_ID, "left")
+        merged = answered.withColumns({name: F.coalesce(f"answers.{name}", name) for name in flags}).drop("answers")
+        tables = {STORED_REGISTRY: merged, "rejected_calls": judged.where(is_rejected).select(corrected.columns)}
+        stored = release.write_all(tables)[STORED_REGISTRY]
+    return stored.join(log.select(CASE_ID, "n"), CASE_ID, "left").select(
         CASE_ID,
-        F.coalesce("answers.n", F.lit(0)).alias("calls_used"),
-        *registry.FOLLOW_UP_FLAGS,
+        F.coalesce("n", F.lit(0)).alias("calls_used"),
+        *flags,
         derived("follow_up_available").alias("follow_up_available"),
     )
-    with publish(spark, out_dir) as release:
-        tables = {STORED_REGISTRY: merged.drop("answers"), "rejected_calls": rejected, "merge_log": log}
-        return release.write_all(tables)["merge_log"]
 
 
 def export_analysis_subsets(

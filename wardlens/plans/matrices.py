@@ -55,7 +55,7 @@ def training_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes the fitted state, which ``FeatureEncoder.load`` reopens.
     """
-    cases = labelled(read_cases(spark, data_dir))
+    cases = labelled(read_cases(spark, data_dir, spread=True))
     encoder = FeatureEncoder.fit(cases, (*registry.DATE_COLUMNS, *PREDICTORS), FLAGS)
     with publish(spark, out_dir) as release:
         release.write_all(encoder.tables(spark))
@@ -67,7 +67,7 @@ def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Writes the fitted state, whose ``feature_layout`` tells each entry's source column and level.
     """
-    cases = read_cases(spark, data_dir)
+    cases = read_cases(spark, data_dir, spread=True)
     encoder = FeatureEncoder.fit(cases, PREDICTORS, FLAGS, ONE_HOT_LEVELS, keep_constants=True)
     with publish(spark, out_dir) as release:
         release.write_all(encoder.tables(spark))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens import registry
 from wardlens.functions.clinical import with_derived
-from wardlens.functions.flags import is_yes
+from wardlens.functions.flags import is_yes, yes_indicators
 from wardlens.functions.numbers import percent, snap_to_zero
 from wardlens.operators import aggregates, quantiles
 from wardlens.operators.correlation import pair_regressions
@@ -70,6 +70,17 @@ DURATION_BOXES = {
 TRENDS = (("height", "weight"), ("age", "bmi"), ("comorbidity_count", "medication_count"))
 PAIRED_LABS = {"hb": LAB_DELTAS["hb_delta_d1"], "creatinine": LAB_DELTAS["creatinine_delta_d1"]}
 
+_FAMILY_OF = {flag: number for number, flags in enumerate(FLAG_FAMILIES.values()) for flag in flags}
+_FAMILY_INDICATORS = "family_indicators"
+
+
+def prepared(cases: DataFrame) -> DataFrame:
+    """The cases with what is costly to derive, so that it need not be derived again for each cohort."""
+    if _FAMILY_INDICATORS in cases.columns:
+        return cases
+    derived = with_derived(cases, *registry.FLAG_COUNTS, "wait_days")
+    return derived.withColumn(_FAMILY_INDICATORS, yes_indicators(list(_FAMILY_OF)))
+
 
 def _yes_count(flag: str) -> Column:
     return F.count_if(is_yes(flag))
@@ -142,10 +153,9 @@ def top_surgeries(cases: DataFrame, by: By = ()) -> DataFrame:
 
 def flag_prevalence(cases: DataFrame, by: By = ()) -> DataFrame:
     """How common each condition, medication and complication is; complications that never occur are left out."""
-    families = {flag: number for number, flags in enumerate(FLAG_FAMILIES.values()) for flag in flags}
-    family = F.lit(list(FLAG_FAMILIES))[map_encode("flag", families)].alias("family")
-    rates = aggregates.flag_prevalence(cases, list(families), by).select(*by, "flag", family, "yes_count", "yes_pct")
-    return rates.where("family != 'complication' OR yes_count > 0")
+    family = F.lit(list(FLAG_FAMILIES))[map_encode("flag", _FAMILY_OF)].alias("family")
+    rates = aggregates.flag_prevalence(prepared(cases), list(_FAMILY_OF), by, indicators=_FAMILY_INDICATORS)
+    return rates.select(*by, "flag", family, "yes_count", "yes_pct").where("family != 'complication' OR yes_count > 0")
 
 
 def followup_outcomes(cases: DataFrame, by: By = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from wardlens.functions.clinical import with_derived
 from wardlens.functions.risk import prediction
 from wardlens.models import tuning
 from wardlens.models.boosting import Forest
-from wardlens.models.logistic import FINAL_TOLERANCE, LogisticSettings, train_logistic
+from wardlens.models.logistic import STRICT_TOLERANCE, LogisticSettings, train_logistic
 from wardlens.models.risk_model import RiskModel
 from wardlens.models.trees import TreeSettings
 from wardlens.models.tuning import ALL_FOLDS, LOGISTIC, TREES, Classifier, Learner, Tuned
@@ -24,13 +24,13 @@ from wardlens.operators import evaluation
 from wardlens.operators.features import FeatureEncoder, Scaler
 from wardlens.operators.reshape import union_all
 from wardlens.operators.sampling import HELD_OUT, TEST_SHARE, split_name, stratified_folds
-from wardlens.plans.evaluation import rank_models
+from wardlens.plans.evaluation import model_metrics, rank_models
 from wardlens.plans.feature_selection import saved_features
 from wardlens.plans.matrices import labelled
 from wardlens.registry import CASE_ID, FLAGS, PREDICTORS
 from wardlens.session import concurrently
 from wardlens.sources.releases import Release, publish
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import checkpoint, materialize
 from wardlens.sources.small import small_table
 from wardlens.sources.tables import read_cases
 
@@ -57,14 +57,17 @@ VARIANTS = {
 
 @dataclass(frozen=True)
 class Search:
-    """The candidates that each learner chooses among, and how much farther a SMOTE neighbour may be.
+    """The candidates that each learner chooses among, and how the winner is found.
 
     The default is a short list for routine retraining; ``FULL_SEARCH`` is the thorough one.
+    ``neighbour_tolerance`` is how much farther than the true fifth nearest a SMOTE neighbour may be.
+    ``rank_by`` is the held-out ``roc_auc``, or ``cv_auc`` to keep the held-out cases out of the choice.
     """
 
     logistic: Sequence[LogisticSettings] = (LogisticSettings(c=0.01, l1_ratio=0.5), LogisticSettings(c=1.0))
     trees: Sequence[TreeSettings] = (TreeSettings(trees=30), TreeSettings(trees=60))
     neighbour_tolerance: float = 0.0
+    rank_by: str = "roc_auc"
 
 
 FULL_SEARCH = Search(
@@ -89,7 +92,7 @@ class Experiment:
         if not self.encoder.features:
             raise ValueError("Nothing to learn from: there are no labelled cases, or no feature varies among them")
         encoded = self.encoder.transform(cases, [CASE_ID, "label", "fold"])
-        self.matrix = materialize(encoded.withColumnRenamed(CASE_ID, "key"))
+        self.matrix = checkpoint(encoded.withColumnRenamed(CASE_ID, "key"))
 
     @cached_property
     def scaler(self) -> Scaler:
@@ -117,20 +120,20 @@ def _save(spark: SparkSession, out_dir: str | None, model: RiskModel, **reports:
 def _fit_on_all_cases(cases: DataFrame, candidates: Sequence[LogisticSettings]) -> tuple[Experiment, list[RiskModel]]:
     experiment = Experiment(labelled(cases).withColumn("fold", F.lit(0)))
     rows = tuning.balance(experiment.training(LOGISTIC).withColumn("sample", F.lit(0)), LOGISTIC, oversample=False)
-    (fitted,) = train_logistic(rows, candidates, FINAL_TOLERANCE).values()
+    (fitted,) = train_logistic(rows, candidates, STRICT_TOLERANCE).values()
     return experiment, [experiment.model(LOGISTIC, classifier) for classifier in fitted]
 
 
 def logistic_weighted_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save a class-weighted ridge logistic regression, and give each labelled case its fitted risk."""
-    experiment, (model,) = _fit_on_all_cases(read_cases(spark, data_dir), [LogisticSettings()])
+    experiment, (model,) = _fit_on_all_cases(read_cases(spark, data_dir, spread=True), [LogisticSettings()])
     _save(spark, out_dir, model)
     return experiment.scores(model).drop("fold")
 
 
 def logistic_penalty_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the standardised coefficients of strongly penalised ridge, elastic-net and lasso models."""
-    _, models = _fit_on_all_cases(read_cases(spark, data_dir), PENALTY_COMPARISON)
+    _, models = _fit_on_all_cases(read_cases(spark, data_dir, spread=True), PENALTY_COMPARISON)
     rows = []
     for settings, model in zip(PENALTY_COMPARISON, models, strict=True):
         intercept, coefficients = model.classifier
@@ -141,7 +144,7 @@ def logistic_penalty_coefficients(spark: SparkSession, data_dir: str) -> DataFra
 
 def boosted_trees_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save class-weighted boosted trees, and score both the training and the held-out cases."""
-    experiment = Experiment(_split_cases(read_cases(spark, data_dir)))
+    experiment = Experiment(_split_cases(read_cases(spark, data_dir, spread=True)))
     model = experiment.model(TREES, tuning.fit_once(experiment.training(TREES), TREES, TreeSettings()))
     _save(spark, out_dir, model)
     predicted = prediction(F.col("probability")).alias("prediction")
@@ -158,7 +161,7 @@ def logistic_grid_search(
 
     Penalties depend on scale, so fills, codes and scaling are learned afresh for each fold.
     """
-    cases = materialize(_split_cases(read_cases(spark, data_dir)).where(F.col("fold") != HELD_OUT))
+    cases = materialize(_split_cases(read_cases(spark, data_dir, spread=True)).where(F.col("fold") != HELD_OUT))
 
     def prepare(sample: int) -> tuple[Experiment, DataFrame]:
         experiment = Experiment(cases, unseen=[sample])
@@ -179,7 +182,7 @@ def boosted_random_search(
     candidates: Sequence[TreeSettings] = FULL_SEARCH.trees,
 ) -> DataFrame:
     """Cross-validate class-weighted boosted trees over 50 sampled settings, then refit and save the best."""
-    experiment = Experiment(_split_cases(read_cases(spark, data_dir)))
+    experiment = Experiment(_split_cases(read_cases(spark, data_dir, spread=True)))
     tuned = tuning.tune(tuning.fold_sets(experiment.training(TREES)), TREES, candidates)
     rows = []
     for number, trial in enumerate(tuned.trials, 1):
@@ -202,7 +205,7 @@ def _top_features(spark: SparkSession, names: Sequence[str], forests: dict[str,
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 predictors with the largest share of split gain in each boosted-tree variant."""
-    experiment = Experiment(_split_cases(read_cases(spark, data_dir)))
+    experiment = Experiment(_split_cases(read_cases(spark, data_dir, spread=True)))
     variants = [(name, variant) for name, variant in VARIANTS.items() if variant.learner is TREES]
     # As two samples of one table, both variants are trained in the same passes.
     samples = union_all(
@@ -233,7 +236,8 @@ def write_trained(cases: DataFrame, release: Release, features: Sequence[str], s
     judged = held_out.withColumnRenamed("probability", "score")
     choices = [(name, own.best.mean_auc, own.best.settings._asdict()) for name, own in tuned.items()]
     chosen = small_table(spark, choices, "variant string, cv_auc double, settings map<string, double>")
-    comparison = release.write("model_comparison", rank_models(judged, "variant").join(chosen, by))
+    ranked = rank_models(model_metrics(judged, "variant").join(chosen, by), "variant", search.rank_by)
+    comparison = release.write("model_comparison", ranked)
 
     winner = comparison.where("model_rank = 1")
     metadata = winner.selectExpr(
@@ -273,6 +277,6 @@ def train_risk_model(
     held-out fifth. Writes it with ``model_metadata``, and for all four variants the
     ``model_comparison``, confusion matrices, classification reports, curves and feature importance.
     """
-    cases, features = read_cases(spark, data_dir, source=source), saved_features(spark, features_dir)
+    cases, features = read_cases(spark, data_dir, spread=True, source=source), saved_features(spark, features_dir)
     with publish(spark, out_dir) as release:
         return write_trained(cases, release, features, search or Search())

@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent Spark actions side by side in it."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -39,3 +40,8 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def task_count(spark: SparkSession, rows: int, least: float, most: float) -> int:
+    """How many tasks should share the rows: enough to occupy the cluster, with ``least`` to ``most`` rows each."""
+    return max(math.ceil(rows / most), min(spark.sparkContext.defaultParallelism, int(rows / least)), 1)

@@ -44,3 +44,16 @@ def usage(spark: SparkSession, path: str) -> Usage:
     system, location = _resolve(spark, path)
     summary = system.getContentSummary(location)
     return Usage(summary.getFileCount(), summary.getLength(), system.getFileStatus(location).getModificationTime())
+
+
+def row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups of a Parquet file, which is the most tasks that can share it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    system, location = _resolve(spark, own_folder)
+    system.deleteOnExit(location)

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -37,8 +39,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _store(df: DataFrame) -> tuple[DataFrame, str]:
+    spark = df.sparkSession
+    path = scratch_folder(spark)
+    # The write refuses an existing path, so the folder that is removed later is one made here.
+    df.write.parquet(path, mode="errorifexists")
+    files.remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once into Parquet, so that readers can prune it and the planner knows its size."""
-    path = scratch_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Compute a table once into Parquet, so that readers can prune it and the planner knows its size.
+
+    The copy lasts until the application ends.
+    """
+    return _store(df)[0]
+
+
+def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize` a table, and tell how many bytes it takes."""
+    stored, path = _store(df)
+    return stored, files.usage(df.sparkSession, path).bytes

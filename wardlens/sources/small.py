@@ -28,10 +28,16 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+def fetch_if_small(df: DataFrame) -> DataFrame | None:
+    """A narrow table as a constant that is safe to broadcast, or ``None`` if it has too many rows."""
+    head = df.limit(BROADCAST_ROWS + 1).toArrow()
+    return df.sparkSession.createDataFrame(head, df.schema) if head.num_rows <= BROADCAST_ROWS else None
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Prepare a narrow join side: broadcast if it proves to be small, else left to a shuffle join."""
-    head = df.limit(limit + 1).toArrow()
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema)) if head.num_rows <= limit else df
+    few = fetch_if_small(df)
+    return df if few is None else F.broadcast(few)
 
 
 class SharedValue:

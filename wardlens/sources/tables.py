@@ -15,8 +15,6 @@ from wardlens.functions.sqltext import quote
 from wardlens.sources import files
 from wardlens.sources.formats import load_table
 
-# Parquet files split only between row groups, which writers make about this large.
-ROW_GROUP_BYTES = 128 << 20
 # Below this much compressed data per task, a shuffle costs more than the extra tasks gain.
 MIN_TASK_BYTES = 512 << 10
 
@@ -43,13 +41,8 @@ class Table:
         """
         df = load_table(spark, self.path(data_dir))
         require_columns(df, self.columns, self.name)
-        if spread:
-            stored = files.usage(spark, self.path(data_dir))
-            pieces = max(stored.files, stored.bytes // ROW_GROUP_BYTES)
-            tasks = min(spark.sparkContext.defaultParallelism, stored.bytes // MIN_TASK_BYTES)
-            if tasks > 2 * pieces:
-                return df.repartition(tasks, next(iter(self.columns)))
-        return df
+        tasks = _tasks_if_spread(df, self.path(data_dir)) if spread else None
+        return df.repartition(tasks, next(iter(self.columns))) if tasks else df
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, which picks up files as they are added to it."""
@@ -61,6 +54,17 @@ class Table:
         return reader.parquet(f"{folder}/{{{self.name}.parquet}}")
 
 
+def _tasks_if_spread(df: DataFrame, path: str) -> int | None:
+    """How many tasks a Parquet table could occupy, if that is far more than can read it side by side."""
+    spark = df.sparkSession
+    stored = files.usage(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, stored.bytes // MIN_TASK_BYTES)
+    if tasks <= 2 * stored.files:
+        return None
+    readers = min(df.rdd.getNumPartitions(), sum(files.row_groups(spark, uri) for uri in df.inputFiles()))
+    return tasks if tasks > 2 * readers else None
+
+
 def require_columns(df: DataFrame, required: Iterable[str], what: str) -> None:
     """Raise an error that names every required column that the table lacks."""
     present = set(df.columns)

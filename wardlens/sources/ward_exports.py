@@ -9,42 +9,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.sqltext import quote
+from wardlens.sources.sheets import column_name
 from wardlens.sources.tables import SURGICAL_CASES
 
-# The wards' headers in file order, two of them misspelt at the source, and the registry's name for each.
-HEADER_NAMES = {
-    "Case": "case_id",
-    "Age": "age",
-    "Gender": "gender",
-    "Weight": "weight",
-    "Height": "height",
-    "Descriptions": "descriptions",
-    "BloodGroup": "blood_group",
-    "Admission Date": "admission_date",
-    "Date of Surgery": "surgery_date",
-    "Surgery": "surgery",
-    "Pre-Creatinine": "pre_creatinine",
-    "Pre HB": "pre_hb",
-    "Platelet befor eDischarge": "platelet_discharge",
-    "Number of ransfused packet cells": "units_transfused",
-    "Duration of hospitalization (days)": "stay_duration",
-    "Complication Post Surgery": "complication_post_surgery",
-}
-EXPORT_FIELDS = tuple(HEADER_NAMES.values())
+# The wards' headers in file order, two of them misspelt at the source.
+HEADERS = (
+    "Case", "Age", "Gender", "Weight", "Height", "Descriptions", "BloodGroup", "Admission Date", "Date of Surgery",
+    "Surgery", "Pre-Creatinine", "Pre HB", "Platelet befor eDischarge", "Number of ransfused packet cells",
+    "Duration of hospitalization (days)", "Complication Post Surgery",
+)
+EXPORT_FIELDS = tuple(map(column_name, HEADERS))
 
 _HEADER_START = "Case,"
-_HEADER_SCHEMA = ", ".join(f"{quote(header)} string" for header in HEADER_NAMES)
+_HEADER_SCHEMA = ", ".join(f"{quote(header)} string" for header in HEADERS)
 # Possessive quantifiers keep matching linear in time and flat on the stack, however long a note is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CASE_NUMBER = r'(?:[0-9]{1,18}|"[0-9]{1,18}")'
-_WELL_FORMED = rf"\A{_CASE_NUMBER}(?:,{_FIELD}){{{len(HEADER_NAMES) - 1}}}\z"
+_WELL_FORMED = rf"\A{_CASE_NUMBER}(?:,{_FIELD}){{{len(HEADERS) - 1}}}\z"
 _NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder's CSV files, as ``file_name``, ``exported_at`` and ``line_text``."""
-    return spark.read.text(folder, pathGlobFilter="*.csv").select(
+    return spark.read.text(folder, pathGlobFilter="*.{csv,txt}").select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
         F.col("value").alias("line_text"),
@@ -73,7 +61,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
     fields = [
         _typed(F.col("fields")[header], SURGICAL_CASES.columns[name]).alias(name)
-        for header, name in HEADER_NAMES.items()
+        for header, name in zip(HEADERS, EXPORT_FIELDS, strict=True)
     ]
     return split.select(*lines.columns, "accepted", *fields)
 
