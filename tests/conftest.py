@@ -1,5 +1,8 @@
 """The Spark session and the data folders that all tests share."""
 
+import contextlib
+from collections.abc import Iterator
+
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +11,22 @@ from tests.messy_tables import write_messy_copy
 from tests.support import data_folder, read_frame
 from wardlens.session import build_session
 
+SHRUNK_LIMITS = {
+    "sources.small.BROADCAST_ROWS": 1,
+    "operators.ordering.SLICE_BYTES": 0,
+    "operators.ordering.SLICES_PER_TASK": 1,
+    "operators.joins.HOT_KEYS": 2,
+    "operators.encoding.BROADCAST_BYTES": 0,
+    "operators.rank_correlation.BROADCAST_RANKS": 40,
+    "operators.kdtree.LEAF_POINTS": 16,
+    "operators.neighbours.BROADCAST_NUMBERS": 0,
+    "operators.neighbours.TASK_ROWS": 64,
+    "operators.neighbours.SAMPLE_PER_REGION": 32,
+    "models.boosting.MAX_TASK_ROWS": 300,
+    "models.boosting.COLLECT_CELLS": 0,
+    "models.boosting.CHECKPOINT_EVERY": 8,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -21,16 +40,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # No result may depend on the time zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, Spark's workers cannot import the package, just as on a cluster without it.
+    with contextlib.chdir(scratch):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession):
-    """Keep shuffles in all their partitions and Arrow batches short, as they would be on a large table."""
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Shrink every size limit, so that small tables take the routes that are meant for large ones."""
+    for limit, value in SHRUNK_LIMITS.items():
+        monkeypatch.setattr(f"wardlens.{limit}", value)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     }
     for name, value in settings.items():
@@ -40,6 +64,13 @@ def many_partitions(spark: SparkSession):
         spark.conf.unset(name)
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request: pytest.FixtureRequest) -> None:
+    """Run the test twice: on the routes for small tables, and on those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest set of tables."""

@@ -83,9 +83,3 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     columns = [[(field.name, _type_name(field.type)) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1]
     assert_same_rows(_rows(actual), _rows(expected))
-
-
-def brute_force_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
-    """The share of positive-negative pairs that are ranked rightly, ties counting half."""
-    labels, scores = np.asarray(labels), np.asarray(scores)
-    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)

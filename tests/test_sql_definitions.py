@@ -8,17 +8,41 @@ import pytest
 from tests.support import assert_matches_sql
 from wardlens.catalog import jobs
 
+# Between them, these jobs use every operator that has a separate route for large tables.
+SIZE_DEPENDENT = (
+    "cohort_category_shares",
+    "cohort_model_metrics",
+    "duplicate_cases",
+    "histograms",
+    "knn_impute_body",
+    "lab_box_stats",
+    "merge_followup_calls",
+    "request_feature_diff",
+    "roc_curve",
+    "top_variance_block",
+    "training_matrix",
+    "upsert_registry_export",
+)
 
-def _defined_jobs() -> list:
-    """Each job with the constant of its own name from the ``_sql`` module beside it."""
-    defined = []
+
+def _definitions() -> dict[str, str]:
+    """For each job that has one, the constant of its own name from the ``_sql`` module beside it."""
+    found = {}
     for name, job in jobs().items():
         module = f"{job.__module__}_sql"
         if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
-            defined.append(pytest.param(job, sql, id=name))
-    return defined
+            found[name] = sql
+    return found
+
+
+DEFINITIONS = _definitions()
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_job_matches_its_definition(spark, messy_dir, name):
+    assert_matches_sql(jobs()[name](spark, messy_dir), messy_dir, DEFINITIONS[name])
 
 
-@pytest.mark.parametrize(("job", "sql"), _defined_jobs())
-def test_job_matches_its_definition(spark, messy_dir, job, sql):
-    assert_matches_sql(job(spark, messy_dir), messy_dir, sql)
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_job_matches_its_definition_on_the_routes_for_large_tables(spark, messy_dir, name, as_if_large):
+    assert_matches_sql(jobs()[name](spark, messy_dir), messy_dir, DEFINITIONS[name])
