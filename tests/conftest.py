@@ -21,9 +21,11 @@ SHRUNK_LIMITS = {
     "operators.kdtree.LEAF_POINTS": 16,
     "operators.neighbours.BROADCAST_NUMBERS": 0,
     "operators.neighbours.TASK_ROWS": 64,
+    "operators.neighbours.MAX_TASKS": 16,
     "operators.neighbours.SAMPLE_PER_REGION": 32,
     "models.boosting.MAX_TASK_ROWS": 300,
     "models.boosting.COLLECT_CELLS": 0,
+    "models.boosting.MERGE_FAN_IN": 3,
     "models.boosting.CHECKPOINT_EVERY": 8,
 }
 

@@ -1,5 +1,7 @@
 """Helpers that the tests share: the test data, DuckDB views of it, and comparing results."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -83,3 +85,10 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     columns = [[(field.name, _type_name(field.type)) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1]
     assert_same_rows(_rows(actual), _rows(expected))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The formatted plan of a DataFrame."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()

@@ -70,7 +70,8 @@ def test_sparse_and_adjacent_constant_columns_are_all_dropped(spark):
     table = spark.range(20).selectExpr(
         "id", "1 AS one", "'a' AS letter", "IF(id < 3, id, NULL) AS sparse", "IF(id < 4, id, NULL) AS just_enough"
     )
-    assert profiling.drop_uninformative_columns(table).columns == ["id", "just_enough"]
+    assert profiling.drop_sparse_columns(table).columns == ["id", "one", "letter", "just_enough"]
+    assert profiling.drop_constant_columns(table).columns == ["id", "sparse", "just_enough"]
 
 
 def test_marked_counts_are_selected_as_categories(spark):
@@ -118,4 +119,5 @@ def test_a_reloaded_encoder_applies_what_was_learned(spark):
 
 def test_scaling_uses_the_population_deviation(spark):
     vectors = small_table(spark, [([x, 0.1],) for x in (1.0, 2.0, 3.0, 4.0)], "features array<double>")
-    assert Scaler.fit(vectors) == Scaler((2.5, 0.1), (pytest.approx(1.25**0.5), 1.0))
+    assert Scaler.fit(vectors, 2) == Scaler((2.5, 0.1), (pytest.approx(1.25**0.5), 1.0))
+    assert Scaler.fit(vectors.limit(0), 2) == Scaler((0, 0), (1, 1))

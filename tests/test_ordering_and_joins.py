@@ -74,5 +74,6 @@ def test_upsert_sets_nulls_and_keeps_other_columns(spark):
 
 
 def test_latest_values_skip_newer_nulls(spark):
-    rows = small_table(spark, [(1, 1, "old", "old"), (1, 2, None, ""), (2, 1, None, None)], "id int, at int, a string, b string")
-    assert_rows(latest_values(rows, "id", ["at"], ["a", "b"]), [(1, 2, "old", ""), (2, 1, None, None)])
+    rows = [(1, 1, "old", "old"), (1, 2, None, ""), (2, 1, None, None)]
+    table = small_table(spark, rows, "id int, at int, a string, b string")
+    assert_rows(latest_values(table, "id", ["at"], ["a", "b"]), [(1, 2, "old", ""), (2, 1, None, None)])

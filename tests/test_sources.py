@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 from wardlens import registry
 from wardlens.plans import ingest
 from wardlens.sources import releases, scratch, sheets, tables
@@ -20,7 +20,7 @@ from wardlens.sources.ward_exports import HEADERS
 def test_awkward_values_survive_a_round_trip(spark, tmp_path, fmt):
     # Made-up notes with every character that CSV treats specially.
     notes = [None, "", " padded ", 'a "quote", a comma', "back\\slash\\", "two\nlines\r\n", "#جراحة", "x" * 20_000]
-    rows = [(place, note, 0.1 * place or None, datetime(2023, 9, 3, 0, 30, 0, place)) for place, note in enumerate(notes)]
+    rows = [(id_, note, 0.1 * id_ or None, datetime(2023, 9, 3, 0, 30, 0, id_)) for id_, note in enumerate(notes)]
     table = small_table(spark, rows, "id bigint, note string, dose double, at timestamp_ntz")
     assert_rows(save_table(table, str(tmp_path / "table"), fmt), rows)
 
@@ -40,8 +40,8 @@ def test_a_missing_column_is_named(spark, small_dir, tmp_path):
 def test_only_a_table_in_too_few_pieces_is_spread(spark, small_dir, messy_dir, monkeypatch):
     monkeypatch.setattr(tables, "MIN_TASK_BYTES", 40_000)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
-    assert "Repartition" in tables.read_cases(spark, small_dir, spread=True)._jdf.queryExecution().toString()
-    assert "Repartition" not in tables.read_cases(spark, messy_dir, spread=True)._jdf.queryExecution().toString()
+    assert "Exchange" in physical_plan(tables.read_cases(spark, small_dir, spread=True))
+    assert "Exchange" not in physical_plan(tables.read_cases(spark, messy_dir, spread=True))
 
 
 def test_a_rerun_replaces_the_set_and_a_failed_run_changes_nothing(spark, tmp_path):

@@ -2,10 +2,11 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 from wardlens.catalog import jobs
 
 # Between them, these jobs use every operator that has a separate route for large tables.
@@ -40,7 +41,9 @@ DEFINITIONS = _definitions()
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_job_matches_its_definition(spark, messy_dir, name):
-    assert_matches_sql(jobs()[name](spark, messy_dir), messy_dir, DEFINITIONS[name])
+    result = jobs()[name](spark, messy_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, messy_dir, DEFINITIONS[name])
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from wardlens.catalog import jobs
@@ -42,6 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, out_dir = options.pop("job"), options.pop("out_dir")
     if "search" in options:
         options["search"] = SEARCHES[options["search"]]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wardlens").setLevel(logging.INFO)
     job, spark = jobs()[name], build_session()
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, out_dir=out_dir, **options)

@@ -5,8 +5,10 @@ complete binary heaps: the root is node 1, and node ``k`` has the children ``2k`
 gradient and its curvature travel as one complex number, so that one addition accumulates both.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypedDict
 
 import numpy as np
 
@@ -30,6 +32,23 @@ class TreeSettings(NamedTuple):
     l2_penalty: float = 1.0
 
 
+class Block(TypedDict):
+    """Some rows of one ``sample``, as they are cached between passes.
+
+    Each row has a ``label``, a ``weight``, a random ``draw``, and in ``margins`` its log-odds under
+    each ensemble that the block serves. The other entries come from :meth:`SplitGrid.pack`.
+    """
+
+    sample: int
+    label: np.ndarray
+    weight: np.ndarray
+    draw: np.ndarray
+    margins: dict[int, np.ndarray | float]
+    bins: np.ndarray
+    cells: np.ndarray
+    cells_per_row: np.ndarray
+
+
 class SplitGrid:
     """The numbered candidate splits ``feature <= threshold``, and the histogram layout that serves them.
 
@@ -66,16 +85,33 @@ class SplitGrid:
 
 
 class Frontier(NamedTuple):
-    """What a pass must know of an ensemble.
+    """What pass number ``step`` must know of the ``ensemble`` of that number.
 
-    ``finished`` holds the splits and leaf values of the trees completed since the rows' margins were
-    last stored, and ``growing`` the number, level and splits of each unfinished tree.
+    ``splits`` has a row for each tree from ``first_tree`` on, which is the oldest that the rows' stored
+    margins lack. ``leaves`` has one for those of them that are finished.
     """
 
+    ensemble: int
     settings: TreeSettings
     seed: int
-    finished: tuple[np.ndarray, np.ndarray]
-    growing: list[tuple[int, int, np.ndarray]]
+    step: int
+    first_tree: int
+    splits: np.ndarray
+    leaves: np.ndarray
+
+    @property
+    def growing(self) -> list[tuple[int, int, np.ndarray]]:
+        """The number, level and splits of each unfinished tree."""
+        unfinished = enumerate(self.splits[len(self.leaves) :], self.first_tree + len(self.leaves))
+        return [(tree, self.step - tree, splits) for tree, splits in unfinished]
+
+
+class Choice(NamedTuple):
+    """For every node: its best split, that split's gain, and the values its two children would have as leaves."""
+
+    splits: np.ndarray
+    gains: np.ndarray
+    children: np.ndarray
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -94,17 +130,17 @@ def _descend(bins: np.ndarray, grid: SplitGrid, splits: np.ndarray, levels: int)
     return node
 
 
-def advance_margins(block: dict, margins: np.ndarray, grid: SplitGrid, frontier: Frontier) -> np.ndarray:
-    """Stored log-odds, brought up to date with the trees finished since."""
-    depth = frontier.settings.max_depth
-    for splits, leaves in zip(*frontier.finished, strict=True):
+def current_margins(block: Block, grid: SplitGrid, frontier: Frontier) -> np.ndarray:
+    """The block's stored log-odds under an ensemble, brought up to date with the trees finished since."""
+    margins, depth = block["margins"][frontier.ensemble], frontier.settings.max_depth
+    for splits, leaves in zip(frontier.splits, frontier.leaves, strict=False):
         margins = margins + leaves.take(_descend(block["bins"], grid, splits, depth) - len(leaves))
     return margins
 
 
-def add_gradients(histogram: np.ndarray, block: dict, margins: np.ndarray, grid: SplitGrid, frontier: Frontier) -> None:
+def add_gradients(histogram: np.ndarray, block: Block, grid: SplitGrid, frontier: Frontier) -> None:
     """Add a block to the node-by-cell histogram. The growing trees are at different levels, so they share it."""
-    fitted = _sigmoid(advance_margins(block, margins, grid, frontier))
+    fitted = _sigmoid(current_margins(block, grid, frontier))
     gradients = block["weight"] * ((fitted - block["label"]) + 1j * (fitted * (1 - fitted)))
     per_cell = np.repeat(gradients, block["cells_per_row"])
     for tree, level, splits in frontier.growing:
@@ -118,8 +154,8 @@ def add_gradients(histogram: np.ndarray, block: dict, margins: np.ndarray, grid:
         np.add.at(histogram.reshape(-1), places, per_cell)
 
 
-def best_splits(histogram: np.ndarray, grid: SplitGrid, frontier: Frontier) -> tuple[np.ndarray, ...]:
-    """For every node: its best split, that split's gain, and the values its two children would have as leaves."""
+def best_splits(histogram: np.ndarray, grid: SplitGrid, frontier: Frontier) -> Choice:
+    """Choose the next level of every growing tree from the histogram of all rows."""
     settings, width = frontier.settings, len(grid.cuts)
 
     def pull(sums: np.ndarray) -> np.ndarray:
@@ -143,7 +179,7 @@ def best_splits(histogram: np.ndarray, grid: SplitGrid, frontier: Frontier) -> t
     split[gains[nodes, split] < MIN_GAIN] = NO_SPLIT
     children = np.column_stack([side[nodes, split], rest[nodes, split]])
     children = np.where(grid.sums_left[split, None], children, children[:, ::-1])
-    return split, gains[nodes, split], -settings.learning_rate * pull(children) / stiffness(children)
+    return Choice(split, gains[nodes, split], -settings.learning_rate * pull(children) / stiffness(children))
 
 
 def predict(vectors: np.ndarray, features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray) -> np.ndarray:

@@ -5,7 +5,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from wardlens.functions.sqltext import literal, literals, quote
+from wardlens.functions.sqltext import literal, literals, quote, text_array
+
+OPEN_RANGE = (None, None)
 
 
 @dataclass(frozen=True)
@@ -18,26 +20,12 @@ class Cohort:
     allowed: Mapping[str, Sequence[str] | None] = field(default_factory=dict)
     ranges: Mapping[str, tuple[float | None, float | None]] = field(default_factory=dict)
 
-    @property
-    def lists(self) -> dict[str, str]:
-        """The active lists, as SQL constants by quoted column."""
-        return {quote(name): literals(values) for name, values in self.allowed.items() if values}
-
-    @property
-    def bounds(self) -> dict[str, str]:
-        """The active bounds, as SQL constants by the start of their comparison."""
-        return {
-            f"{quote(name)} {comparison}": literal(bound)
-            for name, limits in self.ranges.items()
-            for comparison, bound in zip((">=", "<="), limits, strict=True)
-            if bound is not None
-        }
-
 
 def cohort_filter(df: DataFrame, cohort: Cohort) -> DataFrame:
     """The rows of one cohort. Its filters reach the scan."""
-    tests = [f"{column} IN ({values})" for column, values in cohort.lists.items()]
-    tests += [f"{comparison} {bound}" for comparison, bound in cohort.bounds.items()]
+    tests = [f"{quote(name)} IN ({literals(values)})" for name, values in cohort.allowed.items() if values]
+    tests += [f"{quote(name)} >= {literal(low)}" for name, (low, _) in cohort.ranges.items() if low is not None]
+    tests += [f"{quote(name)} <= {literal(high)}" for name, (_, high) in cohort.ranges.items() if high is not None]
     return df.where(" AND ".join(tests) or "true")
 
 
@@ -49,23 +37,23 @@ def assign_cohorts(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
     """
     if not cohorts:
         return df.where("false").selectExpr("*", "bigint(NULL) AS cohort_id")
-    # For each cohort, its arguments to the tests that it uses; ``{0}`` stands for the argument.
-    arguments = {
-        cohort_id: {
-            **{f"array_contains({{0}}, {column})": _text_array(values) for column, values in cohort.lists.items()},
-            **{f"{comparison} {{0}}": bound for comparison, bound in cohort.bounds.items()},
-        }
-        for cohort_id, cohort in cohorts.items()
-    }
-    tests = {f"_argument_{place}": test for place, test in enumerate(sorted(set().union(*arguments.values())))}
-    records = ", ".join(
-        f"struct({', '.join([f'bigint({cohort_id})', *[own.get(test, 'NULL') for test in tests.values()]])})"
-        for cohort_id, own in arguments.items()
-    )
-    passes = " AND ".join(f"({name} IS NULL OR {test.replace('{0}', name)})" for name, test in tests.items())
-    candidates = df.selectExpr("*", f"inline(array({records})) AS ({', '.join(['cohort_id', *tests])})")
-    return candidates.where(passes or "true").drop(*tests)
-
-
-def _text_array(values: str) -> str:
-    return f"CAST(array({values}) AS array<string>)"
+    listed = sorted({name for cohort in cohorts.values() for name in cohort.allowed})
+    ranged = sorted({name for cohort in cohorts.values() for name in cohort.ranges})
+
+    def record(cohort_id: int, cohort: Cohort) -> str:
+        fields = [f"bigint({cohort_id}) AS cohort_id"]
+        for at, name in enumerate(listed):
+            fields.append(f"{text_array(cohort.allowed.get(name) or ())} AS _allowed_{at}")
+        for at, name in enumerate(ranged):
+            low, high = map(literal, cohort.ranges.get(name, OPEN_RANGE))
+            fields.append(f"double({low}) AS _low_{at}, double({high}) AS _high_{at}")
+        return f"struct({', '.join(fields)})"
+
+    tests = ["true"]
+    for at, name in enumerate(map(quote, listed)):
+        tests.append(f"(size(_allowed_{at}) = 0 OR array_contains(_allowed_{at}, {name}))")
+    for at, name in enumerate(map(quote, ranged)):
+        tests.append(f"(_low_{at} IS NULL OR {name} >= _low_{at}) AND (_high_{at} IS NULL OR {name} <= _high_{at})")
+    records = ", ".join(record(cohort_id, cohort) for cohort_id, cohort in cohorts.items())
+    members = df.selectExpr("*", f"inline(array({records}))").where(" AND ".join(tests))
+    return members.selectExpr(*map(quote, df.columns), "cohort_id")

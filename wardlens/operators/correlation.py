@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import clamp, significant, snap_to_zero
-from wardlens.functions.sqltext import literals, quote
+from wardlens.functions.sqltext import quote, text_array
 from wardlens.operators.ordering import top_rows
 from wardlens.operators.reshape import aggregate_cells, count_values, stack_rows
 from wardlens.operators.vectors import as_matrix, pack
@@ -55,7 +55,8 @@ class _Moments(NamedTuple):
         )
         low, high = extremes[mask_of].transpose(1, 2, 0)
         offset = sums / np.maximum(n, 1)
-        return cls(n, shift[:, None] + offset, squares - sums * offset, shifted.T @ shifted - sums * offset.T, low, high)
+        products = shifted.T @ shifted - sums * offset.T
+        return cls(n, shift[:, None] + offset, squares - sums * offset, products, low, high)
 
     def merge(self, other: Self) -> Self:
         """Combine two sets of rows (Chan, Golub and LeVeque, 1979)."""
@@ -116,7 +117,7 @@ def vector_correlations(df: DataFrame, vector: Column | str) -> DataFrame:
 
 def name_pairs(by_position: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A complete matrix from ``n`` and ``r`` by positions ``a < b``; pairs without an entry have no rows."""
-    names = f"CAST(array({literals(columns)}) AS array<string>)"
+    names = text_array(columns)
     return (
         by_position.sparkSession.range(len(columns) ** 2, numPartitions=1)
         .selectExpr(f"id DIV {len(columns)} AS a", f"id % {len(columns)} AS b")

@@ -169,15 +169,16 @@ class Scaler:
     scales: tuple[float, ...]
 
     @classmethod
-    def fit(cls, df: DataFrame) -> Self:
-        """Learn each entry's mean and deviation."""
+    def fit(cls, df: DataFrame, width: int) -> Self:
+        """Learn the mean and deviation of each of the ``width`` entries. Without rows, scaling changes nothing."""
         entries = df.select(F.posexplode_outer("features").alias("position", "value")).where("position IS NOT NULL")
-        return cls.from_table(
+        fitted = cls.from_table(
             entries.groupBy("position").agg(
                 F.expr("IF(min(value) < max(value), avg(value), min(value)) AS center"),
                 F.expr("IF(min(value) < max(value), stddev_pop(value), 1D) AS scale"),
             )
         )
+        return fitted if fitted.centers else cls((0.0,) * width, (1.0,) * width)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:

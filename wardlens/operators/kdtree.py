@@ -115,22 +115,24 @@ class PointIndex:
     def _improve(self, distances, ids, queries, visitors, leaf: int, search: Search) -> None:
         """Merge one leaf's points into the visitors' best lists, in place.
 
-        A matrix product screens the pairs, with a margin for its rounding error; only the
-        survivors get their exact distance.
+        A matrix product in single precision screens the pairs, with a margin for its rounding
+        error; only the survivors get their exact distance.
         """
         leaf_ids, points = self.leaves[leaf]
         k, width, centre = search.k, points.shape[1], points.mean(axis=0)
         norms = np.square(points - centre).sum(axis=1)
-        factors = np.vstack([-2 * (points - centre).T, norms])
+        factors = np.vstack([-2 * (points - centre).T, norms]).astype(np.float32)
+        rounding = 4 * (width + 4) * np.finfo(np.float32).eps
         for rows in np.array_split(visitors, 1 + len(visitors) * len(points) // PAIRS_AT_ONCE):
             centred = queries[rows] - centre
             own = np.square(centred).sum(axis=1)
-            rough = np.column_stack([centred, np.ones(len(rows))]) @ factors
+            rough = np.hstack([centred, np.ones((len(rows), 1))], dtype=np.float32) @ factors
             limit = distances[rows, -1] * width - own
             if len(points) >= k and (unbounded := np.isinf(limit)).any():
                 limit[unbounded] = np.partition(rough[unbounded], k - 1, axis=1)[:, k - 1]
-            limit += search.resolution * width + 1e-12 * (own + norms.max())
-            hit, point = np.divmod(np.flatnonzero(rough <= limit[:, None]), len(points))
+            limit += search.resolution * width + rounding * (own + norms.max())
+            # Negated, so that a product that overflowed to NaN survives too.
+            hit, point = np.divmod(np.flatnonzero(~(rough > limit.astype(np.float32)[:, None])), len(points))
             touched = np.unique(rows[hit])
             owner = np.concatenate([np.repeat(touched, k), rows[hit]])
             distance = np.concatenate([distances[touched].ravel(), search.distance(queries[rows[hit]], points[point])])

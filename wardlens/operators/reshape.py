@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import literals, quote
+from wardlens.functions.sqltext import quote, text_array
 
 # Columns counted per scan. Wider scans lose vectorised reading and compiled code, and a columnar
 # source reads no byte twice for being scanned in parts.
@@ -26,7 +26,7 @@ def _cells(df: DataFrame, columns: Sequence[str], ids: Sequence[str], as_type: s
 
 
 def _column_name(columns: Sequence[str]) -> Column:
-    return F.expr(f"CAST(array({literals(columns)}) AS array<string>)[_at]")
+    return F.expr(f"{text_array(columns)}[_at]")
 
 
 def unpivot_measures(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:

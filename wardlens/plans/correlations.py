@@ -125,7 +125,7 @@ def write_encoded(cases: DataFrame, release: Release, include_indicators: bool =
 def encode_for_correlation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Encode the registry as numbers, and judge each variable constant, a near-duplicate of another, or kept.
+    """Encode the registry as numbers, and mark each variable as constant, a near-duplicate of another, or kept.
 
     Writes ``encoded_cases``, ``encoding_log``, ``high_cardinality_columns``, the returned
     ``variable_verdicts``, and the kept variables as ``correlation_ready``. ``source`` may be the cleaned table.

@@ -18,7 +18,6 @@ from wardlens.plans import panels
 from wardlens.plans.cleaning import write_cleaned
 from wardlens.plans.cohorts import BY_COHORT, RANGE_FILTERS, SavedCohorts
 from wardlens.registry import TARGET
-from wardlens.session import concurrently
 from wardlens.sources.releases import publish
 from wardlens.sources.small import small_table
 from wardlens.sources.tables import COHORT_FILTERS, SURGICAL_CASES, read_cases
@@ -98,9 +97,17 @@ def age_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.age_by_gender(read_cases(spark, data_dir))
 
 
-def crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dashboard's five cross-tabulations in long form, keeping empty cells."""
-    return panels.crosstabs(read_cases(spark, data_dir))
+def crosstabs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the dashboard's five cross-tabulations, keeping empty cells.
+
+    Writes the returned ``crosstabs`` in long form, and ``insurance_by_governorate`` in wide form.
+    """
+    builders = {
+        "crosstabs": partial(panels.crosstabs, read_cases(spark, data_dir)),
+        "insurance_by_governorate": partial(insurance_by_governorate, spark, data_dir),
+    }
+    with publish(spark, out_dir) as release:
+        return release.build_all(builders)["crosstabs"]
 
 
 def insurance_by_governorate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,14 +178,10 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     with publish(spark, out_dir) as release:
         cleaned = write_cleaned(read_cases(spark, data_dir, spread=True), release)
         saved = SavedCohorts(COHORT_FILTERS.read(spark, data_dir), cleaned)
-        builders = {
+        by_cohort = {
             **{panel.__name__: partial(panel, saved.members, BY_COHORT) for panel in COHORT_PANELS},
             **{panel.__name__: panel for panel in (saved.overview, saved.followup_outcomes, saved.lab_correlations)},
         }
-
-        def write(name: str) -> DataFrame:
-            return release.write(name, builders[name]()).select(F.lit(name).alias("table_name"), *BY_COHORT)
-
-        release.write("filter_domains", _domains(cleaned))
-        rows = union_all(concurrently(spark, [partial(write, name) for name in builders]))
+        written = release.build_all({**by_cohort, "filter_domains": partial(_domains, cleaned)})
+        rows = union_all(written[name].select(F.lit(name).alias("table_name"), *BY_COHORT) for name in by_cohort)
         return release.write("manifest", rows.groupBy(rows.columns).agg(F.count("*").alias("row_count")))

@@ -142,7 +142,9 @@ SELECT y_measure, x_measure, gender, count(*) AS n,
     {snapped(f"pow({correlation('x', 'y')}, 2)")} AS r_squared
 FROM ({_SCATTER}) WHERE COLUMNS(*) IS NOT NULL GROUP BY y_measure, x_measure, gender"""
 
-TREND_POINTS = f"WITH {CASES} SELECT *, count(*) AS patients FROM ({_SCATTER}) WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL"
+TREND_POINTS = f"""
+WITH {CASES}
+SELECT *, count(*) AS patients FROM ({_SCATTER}) WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL"""
 
 LABS_LONG = f"""
 WITH {CASES}

@@ -81,7 +81,7 @@ def standardize_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     cases, measures = read_cases(spark, data_dir), registry.REQUEST_NUMBERS
     encoder = FeatureEncoder.fit(cases, measures, keep_constants=True)
-    scaler = Scaler.fit(encoder.transform(cases, []))
+    scaler = Scaler.fit(encoder.transform(cases, []), len(measures))
     state = zip(measures, [feature.fill for feature in encoder.features], scaler.centers, scaler.scales, strict=True)
     with publish(spark, out_dir) as release:
         schema = "measure string, median double, mean double, deviation double"

@@ -6,7 +6,7 @@ that ``RiskModel.load_latest`` can score with it.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +16,21 @@ from wardlens.functions.clinical import with_derived
 from wardlens.functions.risk import prediction
 from wardlens.models import tuning
 from wardlens.models.boosting import Forest
+from wardlens.models.experiment import Experiment
 from wardlens.models.logistic import STRICT_TOLERANCE, LogisticSettings, train_logistic
 from wardlens.models.risk_model import RiskModel
 from wardlens.models.trees import TreeSettings
-from wardlens.models.tuning import ALL_FOLDS, LOGISTIC, TREES, Classifier, Learner, Tuned
+from wardlens.models.tuning import ALL_FOLDS, LOGISTIC, TREES, Learner, Tuned
 from wardlens.operators import evaluation
-from wardlens.operators.features import FeatureEncoder, Scaler
 from wardlens.operators.reshape import union_all
 from wardlens.operators.sampling import HELD_OUT, TEST_SHARE, split_name, stratified_folds
 from wardlens.plans.evaluation import model_metrics, rank_models
 from wardlens.plans.feature_selection import saved_features
 from wardlens.plans.matrices import labelled
-from wardlens.registry import CASE_ID, FLAGS, PREDICTORS
+from wardlens.registry import CASE_ID, PREDICTORS
 from wardlens.session import concurrently
 from wardlens.sources.releases import Release, publish
-from wardlens.sources.scratch import checkpoint, materialize
+from wardlens.sources.scratch import materialize
 from wardlens.sources.small import small_table
 from wardlens.sources.tables import read_cases
 
@@ -83,35 +83,6 @@ def _split_cases(cases: DataFrame, features: Sequence[str] = PREDICTORS) -> Data
     return stratified_folds(rows, CASE_ID, test_share=TEST_SHARE)
 
 
-class Experiment:
-    """Labelled cases with a ``fold``, encoded by what is learned from those not in the ``unseen`` folds."""
-
-    def __init__(self, cases: DataFrame, features: Sequence[str] = PREDICTORS, unseen: Sequence[int] = (HELD_OUT,)):
-        self._is_seen = ~F.col("fold").isin(*unseen)
-        self.encoder = FeatureEncoder.fit(cases.where(self._is_seen), features, FLAGS)
-        if not self.encoder.features:
-            raise ValueError("Nothing to learn from: there are no labelled cases, or no feature varies among them")
-        encoded = self.encoder.transform(cases, [CASE_ID, "label", "fold"])
-        self.matrix = checkpoint(encoded.withColumnRenamed(CASE_ID, "key"))
-
-    @cached_property
-    def scaler(self) -> Scaler:
-        return Scaler.fit(self.matrix.where(self._is_seen))
-
-    def training(self, learner: Learner) -> DataFrame:
-        """The rows that are not held out, scaled if the learner needs it."""
-        rows = self.matrix.where(F.col("fold") != HELD_OUT)
-        return self.scaler.standardize(rows) if learner.needs_scaling else rows
-
-    def model(self, learner: Learner, classifier: Classifier) -> RiskModel:
-        """A classifier fitted on :meth:`training` rows, with the preparation it needs."""
-        return RiskModel(self.encoder, self.scaler if learner.needs_scaling else None, classifier)
-
-    def scores(self, model: RiskModel) -> DataFrame:
-        """Every case's ``label``, ``fold`` and ``probability``."""
-        return model.score_vectors(self.matrix.withColumnRenamed("key", CASE_ID))
-
-
 def _save(spark: SparkSession, out_dir: str | None, model: RiskModel, **reports: DataFrame) -> None:
     with publish(spark, out_dir) as release:
         release.write_all(model.tables(spark) | reports)
@@ -119,8 +90,7 @@ def _save(spark: SparkSession, out_dir: str | None, model: RiskModel, **reports:
 
 def _fit_on_all_cases(cases: DataFrame, candidates: Sequence[LogisticSettings]) -> tuple[Experiment, list[RiskModel]]:
     experiment = Experiment(labelled(cases).withColumn("fold", F.lit(0)))
-    rows = tuning.balance(experiment.training(LOGISTIC).withColumn("sample", F.lit(0)), LOGISTIC, oversample=False)
-    (fitted,) = train_logistic(rows, candidates, STRICT_TOLERANCE).values()
+    fitted = train_logistic(experiment.weighted(LOGISTIC), candidates, STRICT_TOLERANCE)[ALL_FOLDS]
     return experiment, [experiment.model(LOGISTIC, classifier) for classifier in fitted]
 
 
@@ -145,7 +115,8 @@ def logistic_penalty_coefficients(spark: SparkSession, data_dir: str) -> DataFra
 def boosted_trees_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save class-weighted boosted trees, and score both the training and the held-out cases."""
     experiment = Experiment(_split_cases(read_cases(spark, data_dir, spread=True)))
-    model = experiment.model(TREES, tuning.fit_once(experiment.training(TREES), TREES, TreeSettings()))
+    (forest,) = TREES.fit(experiment.weighted(TREES), [TreeSettings()])[ALL_FOLDS]
+    model = experiment.model(TREES, forest)
     _save(spark, out_dir, model)
     predicted = prediction(F.col("probability")).alias("prediction")
     return experiment.scores(model).select(CASE_ID, "label", split_name().alias("split"), "probability", predicted)
@@ -167,8 +138,9 @@ def logistic_grid_search(
         experiment = Experiment(cases, unseen=[sample])
         return experiment, experiment.training(LOGISTIC).withColumn("sample", F.lit(sample))
 
-    experiments, sets = zip(*concurrently(spark, [partial(prepare, n) for n in range(ALL_FOLDS + 1)]), strict=True)
-    tuned = tuning.tune(union_all(sets), LOGISTIC, candidates)
+    experiments, parts = zip(*concurrently(spark, [partial(prepare, n) for n in tuning.EVERY_SAMPLE]), strict=True)
+    samples = union_all(parts)
+    tuned = tuning.tune(samples, tuning.weighted(samples, LOGISTIC), LOGISTIC, candidates)
     rows = [(*trial.settings, trial.fold_aucs, trial.mean_auc, trial is tuned.best) for trial in tuned.trials]
     trials = small_table(spark, rows, f"c double, l1_ratio double, {_TRIAL_RESULTS}")
     _save(spark, out_dir, experiments[ALL_FOLDS].model(LOGISTIC, tuned.classifier), trials=trials)
@@ -183,7 +155,8 @@ def boosted_random_search(
 ) -> DataFrame:
     """Cross-validate class-weighted boosted trees over 50 sampled settings, then refit and save the best."""
     experiment = Experiment(_split_cases(read_cases(spark, data_dir, spread=True)))
-    tuned = tuning.tune(tuning.fold_sets(experiment.training(TREES)), TREES, candidates)
+    samples = tuning.as_samples(experiment.training(TREES))
+    tuned = tuning.tune(samples, tuning.weighted(samples, TREES), TREES, candidates)
     rows = []
     for number, trial in enumerate(tuned.trials, 1):
         searched = [getattr(trial.settings, name) for name in tuning.TREE_GRID]
@@ -206,28 +179,37 @@ def _top_features(spark: SparkSession, names: Sequence[str], forests: dict[str,
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 predictors with the largest share of split gain in each boosted-tree variant."""
     experiment = Experiment(_split_cases(read_cases(spark, data_dir, spread=True)))
-    variants = [(name, variant) for name, variant in VARIANTS.items() if variant.learner is TREES]
+    variants = {
+        "trees_weighted": experiment.weighted(TREES),
+        "trees_smote": tuning.oversampled(experiment.training(TREES), [ALL_FOLDS]),
+    }
     # As two samples of one table, both variants are trained in the same passes.
-    samples = union_all(
-        tuning.balance(experiment.training(TREES).withColumn("sample", F.lit(sample)), *variant)
-        for sample, (_, variant) in enumerate(variants)
-    )
+    samples = union_all(rows.withColumn("sample", F.lit(sample)) for sample, rows in enumerate(variants.values()))
     fitted = TREES.fit(samples, [TreeSettings()])
-    forests = {name: fitted[sample][0] for sample, (name, _) in enumerate(variants)}
+    forests = {name: fitted[sample][0] for sample, name in enumerate(variants)}
     return _top_features(spark, experiment.encoder.names, forests)
 
 
+def _tune_variants(spark: SparkSession, experiment: Experiment, search: Search) -> dict[str, Tuned]:
+    rows = {learner: experiment.training(learner) for learner in (LOGISTIC, TREES)}
+
+    def tune(learner: Learner, oversample: bool) -> Tuned:
+        samples = tuning.as_samples(rows[learner])
+        if oversample:
+            learning = tuning.oversampled(rows[learner], tolerance=search.neighbour_tolerance)
+        else:
+            learning = tuning.weighted(samples, learner)
+        return tuning.tune(samples, learning, learner, search.trees if learner is TREES else search.logistic)
+
+    tuned = concurrently(spark, [partial(tune, *variant) for variant in VARIANTS.values()])
+    return dict(zip(VARIANTS, tuned, strict=True))
+
+
 def write_trained(cases: DataFrame, release: Release, features: Sequence[str], search: Search) -> DataFrame:
     """Write what ``train_risk_model`` describes for raw or cleaned cases, and return the held-out scores."""
     spark, by = release.spark, ["variant"]
     experiment = Experiment(_split_cases(cases, features), features)
-    sets = {learner: tuning.fold_sets(experiment.training(learner)) for learner in (LOGISTIC, TREES)}
-    candidates = {LOGISTIC: search.logistic, TREES: search.trees}
-    searches = [
-        partial(tuning.tune, sets[learner], learner, candidates[learner], oversample, search.neighbour_tolerance)
-        for learner, oversample in VARIANTS.values()
-    ]
-    tuned: dict[str, Tuned] = dict(zip(VARIANTS, concurrently(spark, searches), strict=True))
+    tuned = _tune_variants(spark, experiment, search)
     models = {name: experiment.model(VARIANTS[name].learner, tuned[name].classifier) for name in VARIANTS}
 
     scores = union_all(experiment.scores(model).withColumn("variant", F.lit(name)) for name, model in models.items())

@@ -7,6 +7,7 @@ expiring old releases is left to the storage's retention rules.
 """
 
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -24,6 +25,8 @@ from wardlens.sources.scratch import scratch_folder
 PUBLISHED_MARKER = "_PUBLISHED"
 RELEASE_NAME = re.compile(r"release-(\d{9})-[0-9a-f]{8}")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Release:
@@ -49,6 +52,14 @@ class Release:
         written = concurrently(self.spark, [partial(self.write, name, df, fmt) for name, df in tables.items()])
         return dict(zip(tables, written, strict=True))
 
+    def build_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Do what :meth:`write_all` does for tables that already run Spark jobs while they are being built."""
+
+        def build(name: str) -> DataFrame:
+            return self.write(name, builders[name]())
+
+        return dict(zip(builders, concurrently(self.spark, [partial(build, name) for name in builders]), strict=True))
+
 
 def _release_names(spark: SparkSession, folder: str) -> list[re.Match]:
     return [match for name in files.children(spark, folder) if (match := RELEASE_NAME.fullmatch(name))]
@@ -62,6 +73,7 @@ def publish(spark: SparkSession, folder: str | None) -> Iterator[Release]:
     release = Release(spark, f"{folder}/release-{number:09d}-{uuid.uuid4().hex[:8]}")
     yield release
     files.touch(spark, f"{release.path}/{PUBLISHED_MARKER}")
+    log.info("Published %s", release.path)
 
 
 def history(spark: SparkSession, folder: str) -> Iterator[Release]:
@@ -91,6 +103,7 @@ def resumable_stage(spark: SparkSession, folder: str, inputs: object, build: Cal
     marker = f"_INPUTS_{hashlib.sha256(repr(inputs).encode()).hexdigest()}"
     finished = find_latest(spark, folder)
     if finished and finished.has(marker):
+        log.info("Reusing %s", finished.path)
         return finished
     with publish(spark, folder) as release:
         build(release)

@@ -43,7 +43,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 class SharedValue:
     """A broadcast of this package's own objects, which executors can open without the package installed.
 
-    Spark pickles broadcasts by reference to their classes, so the value travels as bytes instead.
+    A plain broadcast holds only the names of their classes, so the value travels as bytes instead.
     """
 
     def __init__(self, spark: SparkSession, value: object):

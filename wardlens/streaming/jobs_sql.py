@@ -15,7 +15,8 @@ _BROKEN = ", ".join(
 
 VALIDATE_REQUEST_STREAM = f"""
 SELECT request_id, len(broken) = 0 AS is_valid, broken
-FROM (SELECT DISTINCT request_id, list_filter([{_BROKEN}], lambda name: name IS NOT NULL) AS broken FROM risk_requests)"""
+FROM (
+    SELECT DISTINCT request_id, list_filter([{_BROKEN}], lambda name: name IS NOT NULL) AS broken FROM risk_requests)"""
 
 FOLLOWUP_STATE_STREAM = f"""
 SELECT case_id, call_id, called_at, received_at, answered_call, {", ".join(registry.FOLLOW_UP_FLAGS)}
