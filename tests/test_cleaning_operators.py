@@ -117,6 +117,12 @@ def test_a_reloaded_encoder_applies_what_was_learned(spark):
     assert_rows(FeatureEncoder.load(release).transform(new, []), [([1.5, 1.5, 0, 0],), ([9, -1, 1, 1],)])
 
 
+def test_kept_columns_stay_as_they_are_even_if_they_are_features(spark):
+    table = spark.range(50).selectExpr("string(id) AS surgeon", "make_date(2000 + int(id), 1, 1) AS day")
+    encoded = FeatureEncoder.fit(table, table.columns).transform(table, table.columns)
+    assert_rows(encoded.drop("features"), table.collect())
+
+
 def test_scaling_uses_the_population_deviation(spark):
     vectors = small_table(spark, [([x, 0.1],) for x in (1.0, 2.0, 3.0, 4.0)], "features array<double>")
     assert Scaler.fit(vectors, 2) == Scaler((2.5, 0.1), (pytest.approx(1.25**0.5), 1.0))

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import read_frame
 from wardlens import registry
+from wardlens.operators.profiling import approx_distinct_counts
 from wardlens.plans import cleaning, correlations, evaluation, quality
 from wardlens.sources.releases import latest
 
@@ -46,6 +47,15 @@ def test_sketched_distinct_counts(spark, request, folder):
         assert is_high == (estimate > 10 and name not in registry.FREE_TEXT_COLUMNS)
 
 
+def test_repeating_or_rearranging_rows_changes_no_estimate(spark):
+    table = spark.range(60_000, numPartitions=1).selectExpr("string(id) AS many", "string(id % 2000) AS some")
+    estimates = [
+        dict(approx_distinct_counts(rows)["column_name", "distinct_estimate"].collect())
+        for rows in (table, table.union(table), table.repartition(40))
+    ]
+    assert estimates[0] == estimates[1] == estimates[2]
+
+
 def test_outliers_are_counted_exactly_against_sketched_fences(spark, messy_dir, messy_cases, tmp_path):
     rows = cleaning.outlier_fences_approx(spark, messy_dir, str(tmp_path)).collect()
     flags = latest(spark, str(tmp_path)).read("outlier_flags").toPandas().set_index("case_id")

@@ -46,7 +46,7 @@ def test_ridge_risks_are_those_of_the_unique_minimum(spark, messy_dir, scaled, t
     problem = brute_force.LogisticProblem(features.to_numpy(), labels, c=1.0, l1_ratio=0.0)
     assert len(risks) == len(labels) and list(risks.label[features.index]) == list(labels)
     expected = brute_force.sigmoid(problem.design @ problem.solve())
-    np.testing.assert_allclose(risks.probability[features.index], expected, atol=1e-6)
+    np.testing.assert_allclose(risks.probability[features.index], expected, rtol=1e-9)
     np.testing.assert_array_equal(_reloaded_scores(spark, messy_dir, tmp_path)[risks.index], risks.probability)
 
 

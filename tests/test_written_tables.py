@@ -82,6 +82,11 @@ def test_the_correlation_ready_table_holds_the_kept_variables(spark, messy_dir,
     assert not {"gender", *registry.IDENTITY_COLUMNS} & set(encoded)
     assert encoded.gender_female.to_dict() == (messy_cases.gender == "female").to_dict()
 
+    source = f"{latest(spark, str(tmp_path)).path}/correlation_ready"
+    strong = correlations.correlation_report(spark, messy_dir, source=source).where("method = 'pearson'")
+    expected = [(a, b, r) for (a, b), r in ready.corr().stack().items() if a < b and abs(r) >= 0.5]
+    assert_rows(strong["var_a", "var_b", "r"], expected)
+
 
 def test_one_cohort_can_be_read_alone(spark, messy_dir, tmp_path):
     members = cohorts.cohort_members(spark, messy_dir, str(tmp_path)).where("cohort_id = 3").select("case_id")

@@ -1,25 +1,30 @@
 """Weighted, penalised logistic regression on MLlib."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.sqltext import compiled_apart, literal
+from wardlens.operators.vectors import as_matrix
 from wardlens.session import concurrently, task_count
 from wardlens.sources.scratch import checkpoint
 
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 250_000
 MAX_ITERATIONS = 1000
-# The usual tolerance leaves ROC-AUC within 0.0001 of the optimum's; the strict one goes as far as doubles do.
+# The usual tolerance leaves ROC-AUC within 0.0001 of the optimum's; the strict one is for reporting coefficients.
 USUAL_TOLERANCE = 1e-4
-STRICT_TOLERANCE = 1e-14
+STRICT_TOLERANCE = 1e-8
+# Each Newton step squares the error, so after a step this small only rounding is left.
+LAST_NEWTON_STEP = 1e-7
+MAX_NEWTON_STEPS = 20
 
 
 class LogisticSettings(NamedTuple):
@@ -81,3 +86,41 @@ def train_logistic(
     ]
     models = iter(concurrently(spark, fits))
     return {size.sample: [next(models) for _ in candidates] for size in sizes}
+
+
+def refine_ridge(rows: DataFrame, model: LogisticModel, c: float) -> LogisticModel:
+    """Take a ridge model that was fitted on the rows the rest of the way to its minimum.
+
+    MLlib stops when the objective no longer changes, which at best leaves five or six right digits
+    in a probability. From there two or three Newton steps, of one pass each, give the others.
+    """
+    terms = np.array([model.intercept, *model.coefficients])
+    if not np.isfinite(terms).all():
+        return model
+    penalty = (np.arange(len(terms)) > 0) / c
+    for _ in range(MAX_NEWTON_STEPS):
+        gradient, hessian = _loss_derivatives(rows, model)
+        step = np.linalg.solve(hessian + np.diag(penalty), gradient + penalty * terms)
+        terms = terms - step
+        model = LogisticModel(terms[0].item(), tuple(terms[1:].tolist()))
+        if np.abs(step).max() < LAST_NEWTON_STEP:
+            return model
+    raise ArithmeticError(f"The ridge model did not reach its minimum in {MAX_NEWTON_STEPS} Newton steps")
+
+
+def _loss_derivatives(rows: DataFrame, model: LogisticModel) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and Hessian of the weighted log loss, with the intercept as the first term."""
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(model.coefficients) + 2, len(model.coefficients) + 1))
+        for batch in batches:
+            vectors, weights = as_matrix(batch["features"]), batch["weight"].to_numpy()
+            design, fitted = np.column_stack([np.ones(len(vectors)), vectors]), model.predict(vectors)
+            sums[0] += design.T @ (weights * (fitted - batch["label"].to_numpy()))
+            sums[1:] += design.T * (weights * fitted * (1 - fitted)) @ design
+        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
+
+    parts = rows.select("label", "weight", "features").mapInArrow(sum_batches, "cell bigint, part double")
+    cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
+    totals = cells["total"].to_numpy().reshape(-1, len(model.coefficients) + 1)
+    return totals[0], totals[1:]

@@ -138,9 +138,10 @@ class FeatureEncoder:
             else:
                 packed.append(pack(map(self._entry_sql, run)).alias(f"_run_{len(pieces)}"))
                 pieces.append(F.col(f"_run_{len(pieces)}"))
-        narrow = df.withColumns(days).select(*keep, *map(quote, joined), *packed)
+        kept = df.withColumn("_kept", F.struct(*keep))
+        narrow = kept.withColumns(days).select("_kept", *map(quote, joined), *packed)
         vector = F.concat(*pieces) if pieces else pack([])
-        return self.vocabulary.label_encode(narrow, joined).select(*keep, vector.alias("features"))
+        return self.vocabulary.label_encode(narrow, joined).select("_kept.*", vector.alias("features"))
 
     def layout(self, spark: SparkSession) -> DataFrame:
         """Each entry's ``position``, from 0, with its source, kind, fill, origin and level."""

@@ -45,7 +45,10 @@ class SavedCohorts:
         self.members = assign_cohorts(self.cases, self.cohorts)
 
     def assign(self, records: DataFrame) -> DataFrame:
-        """Repeat each record for the cohorts of its case, after the join so that no copy is shuffled."""
+        """Repeat each record for the cohorts of its case, after the join so that no copy is shuffled.
+
+        Nothing relies on the join's partitioning, so adaptive execution can split a case with very many records.
+        """
         filtered_on = self.cases.select(registry.CASE_ID, *LIST_FILTERS.values(), *RANGE_FILTERS.values())
         return assign_cohorts(records.join(filtered_on, registry.CASE_ID), self.cohorts)
 

@@ -17,7 +17,7 @@ from wardlens.functions.risk import prediction
 from wardlens.models import tuning
 from wardlens.models.boosting import Forest
 from wardlens.models.experiment import Experiment
-from wardlens.models.logistic import STRICT_TOLERANCE, LogisticSettings, train_logistic
+from wardlens.models.logistic import STRICT_TOLERANCE, LogisticSettings, refine_ridge, train_logistic
 from wardlens.models.risk_model import RiskModel
 from wardlens.models.trees import TreeSettings
 from wardlens.models.tuning import ALL_FOLDS, LOGISTIC, TREES, Learner, Tuned
@@ -35,6 +35,7 @@ from wardlens.sources.small import small_table
 from wardlens.sources.tables import read_cases
 
 TOP_FEATURES = 20
+RIDGE = LogisticSettings(c=1.0, l1_ratio=0.0)
 PENALTY_COMPARISON = tuple(LogisticSettings(c=0.01, l1_ratio=ratio) for ratio in (0.0, 0.5, 1.0))
 
 _TRIAL_RESULTS = "fold_aucs array<double>, mean_auc double, is_best boolean"
@@ -88,26 +89,27 @@ def _save(spark: SparkSession, out_dir: str | None, model: RiskModel, **reports:
         release.write_all(model.tables(spark) | reports)
 
 
-def _fit_on_all_cases(cases: DataFrame, candidates: Sequence[LogisticSettings]) -> tuple[Experiment, list[RiskModel]]:
-    experiment = Experiment(labelled(cases).withColumn("fold", F.lit(0)))
-    fitted = train_logistic(experiment.weighted(LOGISTIC), candidates, STRICT_TOLERANCE)[ALL_FOLDS]
-    return experiment, [experiment.model(LOGISTIC, classifier) for classifier in fitted]
+def _on_all_cases(spark: SparkSession, data_dir: str) -> Experiment:
+    return Experiment(labelled(read_cases(spark, data_dir, spread=True)).withColumn("fold", F.lit(0)))
 
 
 def logistic_weighted_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save a class-weighted ridge logistic regression, and give each labelled case its fitted risk."""
-    experiment, (model,) = _fit_on_all_cases(read_cases(spark, data_dir, spread=True), [LogisticSettings()])
+    experiment = _on_all_cases(spark, data_dir)
+    rows = experiment.weighted(LOGISTIC)
+    (fitted,) = train_logistic(rows, [RIDGE])[ALL_FOLDS]
+    model = experiment.model(LOGISTIC, refine_ridge(rows, fitted, RIDGE.c))
     _save(spark, out_dir, model)
     return experiment.scores(model).drop("fold")
 
 
 def logistic_penalty_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the standardised coefficients of strongly penalised ridge, elastic-net and lasso models."""
-    _, models = _fit_on_all_cases(read_cases(spark, data_dir, spread=True), PENALTY_COMPARISON)
+    experiment = _on_all_cases(spark, data_dir)
+    fitted = train_logistic(experiment.weighted(LOGISTIC), PENALTY_COMPARISON, STRICT_TOLERANCE)[ALL_FOLDS]
     rows = []
-    for settings, model in zip(PENALTY_COMPARISON, models, strict=True):
-        intercept, coefficients = model.classifier
-        terms = zip(["intercept", *model.encoder.names], [intercept, *coefficients], strict=True)
+    for settings, (intercept, coefficients) in zip(PENALTY_COMPARISON, fitted, strict=True):
+        terms = zip(["intercept", *experiment.encoder.names], [intercept, *coefficients], strict=True)
         rows += [(settings.l1_ratio, *term) for term in terms]
     return small_table(spark, rows, "l1_ratio double, feature string, coefficient double")
 

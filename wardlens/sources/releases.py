@@ -3,7 +3,7 @@
 Each run of a job writes its tables into a new numbered *release* below the job's output folder,
 and marks it as published last. Readers take the newest published release, so a rerun replaces
 the whole set at once, and a run that stops half-way changes nothing. Nothing is ever deleted:
-expiring old releases is left to the storage's retention rules.
+expiring old releases is left to the storage's retention rules. A folder has one writer at a time.
 """
 
 import hashlib
