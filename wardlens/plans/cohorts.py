@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from wardlens import registry
 from wardlens.functions.numbers import percent
 from wardlens.operators.cohorts import Cohort, assign_cohorts
+from wardlens.operators.joins import salted_look_up
 from wardlens.plans import panels
 from wardlens.sources.releases import publish
+from wardlens.sources.scratch import materialize
 from wardlens.sources.small import collect_at_most, small_table
 from wardlens.sources.tables import COHORT_FILTERS, read_cases
 
@@ -47,10 +49,13 @@ class SavedCohorts:
     def assign(self, records: DataFrame) -> DataFrame:
         """Repeat each record for the cohorts of its case, after the join so that no copy is shuffled.
 
-        Nothing relies on the join's partitioning, so adaptive execution can split a case with very many records.
+        One case may have a large share of the records. Those of unknown cases are left out.
         """
-        filtered_on = self.cases.select(registry.CASE_ID, *LIST_FILTERS.values(), *RANGE_FILTERS.values())
-        return assign_cohorts(records.join(filtered_on, registry.CASE_ID), self.cohorts)
+        filtered_on = F.struct(*LIST_FILTERS.values(), *RANGE_FILTERS.values()).alias("_case")
+        counts = records.groupBy(registry.CASE_ID).agg(F.count("*").alias("n"))
+        entries = materialize(self.cases.select(registry.CASE_ID, filtered_on).join(counts, registry.CASE_ID))
+        known = salted_look_up(records, entries, [registry.CASE_ID], "_case").where("_case IS NOT NULL")
+        return assign_cohorts(known.select(*records.columns, "_case.*"), self.cohorts)
 
     def _for_every_cohort(self, panel: DataFrame, keys: tuple[str, ...] = (), values: tuple = ((),)) -> DataFrame:
         rows = [(cohort_id, *value) for cohort_id, value in itertools.product(self.cohorts, values)]

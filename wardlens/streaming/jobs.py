@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from wardlens.functions.dates import year_month
 from wardlens.models import requests
 from wardlens.plans import panels
-from wardlens.plans.scoring import REQUEST_ID, REQUEST_ORDER, load_model
+from wardlens.plans.scoring import REQUEST_ORDER, load_model
 from wardlens.registry import CASE_ID, FOLLOW_UP_FLAGS
 from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.tables import FOLLOWUP_CALLS, RISK_REQUESTS, SURGICAL_CASES, nonfinite_to_null
+from wardlens.streaming.deliveries import first_deliveries
 from wardlens.streaming.sinks import AppendedTable, KeyedTable, ReplacedTable, run
 
 FILES_PER_BATCH = 1000
@@ -31,7 +32,7 @@ def score_request_stream(
     """Score requests as they are submitted, and append each request's score to ``scores`` exactly once."""
     model = load_model(spark, data_dir, model_dir)
     scored = requests.score(RISK_REQUESTS.stream(spark, data_dir, files_per_batch), model)
-    scores = AppendedTable(scored.dropDuplicates(REQUEST_ID), f"{out_dir or scratch_folder(spark)}/scores")
+    scores = AppendedTable(first_deliveries(scored, "request_id"), f"{out_dir or scratch_folder(spark)}/scores")
     run(scores, every=every)
     return scores.read()
 
@@ -46,8 +47,8 @@ def validate_request_stream(
     """Check arriving requests against the form's bounds, appending each to ``valid`` or to ``quarantine``."""
     out_dir = out_dir or scratch_folder(spark)
     checked = requests.validate(RISK_REQUESTS.stream(spark, data_dir, files_per_batch))
-    valid = AppendedTable(checked.where("is_valid").dropDuplicates(REQUEST_ID), f"{out_dir}/valid")
-    quarantine = AppendedTable(checked.where("NOT is_valid").dropDuplicates(REQUEST_ID), f"{out_dir}/quarantine")
+    valid = AppendedTable(first_deliveries(checked.where("is_valid"), "request_id"), f"{out_dir}/valid")
+    quarantine = AppendedTable(first_deliveries(checked.where("NOT is_valid"), "request_id"), f"{out_dir}/quarantine")
     run(valid, quarantine, every=every)
     return valid.read().unionByName(quarantine.read()).select("request_id", "is_valid", "broken")
 
