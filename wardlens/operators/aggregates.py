@@ -149,8 +149,8 @@ def histogram(
 ) -> DataFrame:
     """The count ``n`` of each non-empty, equal-width ``bin`` between ``low_edge`` and ``high_edge``.
 
-    Each group of ``by`` is one chart, whose bins run from its minimum to its maximum and are
-    shared by its ``series``. Rows with a null value or series are left out.
+    Each group of the non-empty ``by`` is one chart, whose bins run from its minimum to its maximum
+    and are shared by its ``series``. Rows with a null value or series are left out.
     """
     points = df.select(*by, *series, F.col(value).cast("double").alias("value")).dropna()
     extent = F.expr("min(value) AS low"), F.expr("max(value) - min(value) AS span")

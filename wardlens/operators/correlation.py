@@ -38,25 +38,35 @@ class _Moments(NamedTuple):
 
     @classmethod
     def of(cls, rows: np.ndarray) -> Self:
+        """The moments of a matrix in which NaN marks the gaps."""
         present = ~np.isnan(rows)
         # Complete variables all select the same rows, so they share the first mask.
         gappy = ~present.all(axis=0)
         masks = np.column_stack([np.ones(len(rows), bool), present[:, gappy]])
         mask_of = np.cumsum(gappy) * gappy
+
+        def sum_by_partner(cells: np.ndarray) -> np.ndarray:
+            return (cells.T @ masks.astype(float))[:, mask_of]
+
+        lows, highs = [], []
+        for mask in masks.T:
+            selected = rows[mask]
+            lows.append(np.fmin.reduce(selected, initial=np.inf))
+            highs.append(np.fmax.reduce(selected, initial=-np.inf))
+
         # Shifting by the median keeps sums of squares precise under large offsets and wild outliers.
         shift = np.array([np.median(x[has]) if has.any() else 0.0 for x, has in zip(rows.T, present.T, strict=True)])
-        shifted, weights = np.where(present, rows - shift, 0.0), masks.astype(float)
-        n, sums, squares = ((part.T @ weights)[:, mask_of] for part in (present.astype(float), shifted, shifted**2))
-        extremes = np.array(
-            [
-                (np.fmin.reduce(part, initial=np.inf), np.fmax.reduce(part, initial=-np.inf))
-                for part in map(rows.__getitem__, masks.T)
-            ]
-        )
-        low, high = extremes[mask_of].transpose(1, 2, 0)
+        shifted = np.where(present, rows - shift, 0.0)
+        n, sums = sum_by_partner(present.astype(float)), sum_by_partner(shifted)
         offset = sums / np.maximum(n, 1)
-        products = shifted.T @ shifted - sums * offset.T
-        return cls(n, shift[:, None] + offset, squares - sums * offset, products, low, high)
+        return cls(
+            n=n,
+            mean=shift[:, None] + offset,
+            squares=sum_by_partner(shifted**2) - sums * offset,
+            products=shifted.T @ shifted - sums * offset.T,
+            low=np.column_stack(lows)[:, mask_of],
+            high=np.column_stack(highs)[:, mask_of],
+        )
 
     def merge(self, other: Self) -> Self:
         """Combine two sets of rows (Chan, Golub and LeVeque, 1979)."""
@@ -79,6 +89,7 @@ _PARTIALS = "a bigint, b bigint, n bigint, products double, " + ", ".join(
 
 
 def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's moments, as one row per pair of positions."""
     parts = (_Moments.of(as_matrix(batch[0])) for batch in batches if batch.num_rows)
     if first := next(parts, None):
         total = reduce(_Moments.merge, parts, first)

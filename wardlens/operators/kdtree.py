@@ -13,7 +13,12 @@ NO_POINT = np.iinfo(np.int64).max
 
 
 class Splits:
-    """Median cuts that divide space into cells with about equal shares of a sample."""
+    """Median cuts that divide space into cells with about equal shares of a sample.
+
+    The tree is held as arrays by node. A node sends what is at most ``cut`` on its ``axis`` to the node
+    ``left`` and the rest to the next one; ``low`` and ``high`` bound its region on that axis. A cell is a
+    node with axis -1.
+    """
 
     def __init__(self, sample: np.ndarray, cell_size: int):
         unbounded = np.full(sample.shape[1], np.inf)
@@ -112,7 +117,15 @@ class PointIndex:
                 self._improve(distances, ids, queries, rows[visits], leaf, search)
         return distances, ids
 
-    def _improve(self, distances, ids, queries, visitors, leaf: int, search: Search) -> None:
+    def _improve(
+        self,
+        distances: np.ndarray,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        visitors: np.ndarray,
+        leaf: int,
+        search: Search,
+    ) -> None:
         """Merge one leaf's points into the visitors' best lists, in place.
 
         A matrix product in single precision screens the pairs, with a margin for its rounding
@@ -133,10 +146,17 @@ class PointIndex:
             limit += search.resolution * width + rounding * (own + norms.max())
             # Negated, so that a product that overflowed to NaN survives too.
             hit, point = np.divmod(np.flatnonzero(~(rough > limit.astype(np.float32)[:, None])), len(points))
-            touched = np.unique(rows[hit])
-            owner = np.concatenate([np.repeat(touched, k), rows[hit]])
-            distance = np.concatenate([distances[touched].ravel(), search.distance(queries[rows[hit]], points[point])])
-            point_id = np.concatenate([ids[touched].ravel(), leaf_ids[point]])
-            order = np.lexsort((point_id, distance, owner))
-            best = order[np.searchsorted(owner[order], touched)[:, None] + np.arange(k)]
-            distances[touched], ids[touched] = distance[best], point_id[best]
+            _keep_best(distances, ids, rows[hit], search.distance(queries[rows[hit]], points[point]), leaf_ids[point])
+
+
+def _keep_best(
+    distances: np.ndarray, ids: np.ndarray, queries: np.ndarray, new_distances: np.ndarray, new_ids: np.ndarray
+) -> None:
+    """Merge new matches, each for one of the numbered queries, into the best lists, in place."""
+    k, touched = distances.shape[1], np.unique(queries)
+    owner = np.concatenate([np.repeat(touched, k), queries])
+    distance = np.concatenate([distances[touched].ravel(), new_distances])
+    point_id = np.concatenate([ids[touched].ravel(), new_ids])
+    order = np.lexsort((point_id, distance, owner))
+    best = order[np.searchsorted(owner[order], touched)[:, None] + np.arange(k)]
+    distances[touched], ids[touched] = distance[best], point_id[best]

@@ -62,7 +62,7 @@ def box_stats(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Each group's ``n``, ``mean``, ``std``, quartiles, whiskers and number of outliers.
 
     The whiskers end at the furthest values within 1.5 interquartile ranges of the box. Rows with
-    a null value or key are left out.
+    a null value or key are left out; ``by`` must not be empty.
     """
     values = df.select(*by, F.col(column).cast("double").alias("value")).dropna()
     counts = slice_in_order(values.groupBy(*by, "value").agg(F.count("*").alias("n")), by, ["value"])

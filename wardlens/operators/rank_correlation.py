@@ -70,11 +70,7 @@ def spearman_matrix(df: DataFrame, key: str, columns: Sequence[str], exact: bool
     rows = df.select(key, pack(map(quote, columns)).alias("vector"))
     tallies = checkpoint(_tally(rows, layout))
 
-    room, joined = BROADCAST_RANKS // len(layout.scope_names), []
-    for variable, size in sorted(tallies.groupBy("variable").count().collect(), key=lambda row: row["count"]):
-        room -= size
-        if room < 0 and variable not in layout.edges:
-            joined.append(variable)
+    joined = _too_rich_to_broadcast(tallies, layout)
     is_joined = F.col("variable").isin(joined)
     table = SharedValue(df.sparkSession, _rank_table(tallies.where(~is_joined).toArrow(), layout))
     if joined:
@@ -85,7 +81,19 @@ def spearman_matrix(df: DataFrame, key: str, columns: Sequence[str], exact: bool
     return name_pairs(sums.agg(F.sum("n").alias("n"), r.alias("r")), columns)
 
 
+def _too_rich_to_broadcast(tallies: DataFrame, layout: _Layout) -> list[int]:
+    """The variables left over when those with the fewest values have used up the broadcast budget."""
+    room, left_over = BROADCAST_RANKS // len(layout.scope_names), []
+    for variable, size in sorted(tallies.groupBy("variable").count().collect(), key=lambda row: row["count"]):
+        room -= size
+        # A banded variable has a bounded number of values, and is always broadcast.
+        if room < 0 and variable not in layout.edges:
+            left_over.append(variable)
+    return left_over
+
+
 def _band_edges(df: DataFrame, columns: Sequence[str]) -> dict[int, np.ndarray]:
+    """The sketched quantiles of each floating-point column, by its position."""
     continuous = [name for name, data_type in df.dtypes if name in columns and data_type in ("double", "float")]
     shares = literals(band / APPROXIMATE_BANDS for band in range(APPROXIMATE_BANDS + 1))
     edges = F.expr(f"percentile_approx(value, array({shares}), {2 * APPROXIMATE_BANDS})")
@@ -115,6 +123,7 @@ def _tally(rows: DataFrame, layout: _Layout) -> DataFrame:
 
 
 def _rank_table(tallies: pa.Table, layout: _Layout) -> _RankTable:
+    """Each value's average rank in every scope, less the mean rank there."""
     tallies = tallies.sort_by([("variable", "ascending"), ("value", "ascending")])
     counts = np.array([tallies[name].to_numpy() for name in layout.scope_names])
     ranks, distinct, values = np.zeros(counts.shape), tallies["value"].to_numpy(), {}
@@ -155,7 +164,8 @@ def _look_up(batch: pa.RecordBatch, values: np.ndarray, table: _RankTable) -> tu
 def _rank_products(rows: DataFrame, shared_table: SharedValue, layout: _Layout) -> DataFrame:
     """Each task's ``n``, sums of squares and sum of products of centred ranks, for positions ``a < b``."""
     complete = [variable for variable in range(layout.width) if variable not in layout.gappy]
-    members = [np.array(variables, int) for variables in (complete, *zip(layout.gappy, strict=True))]
+    # The variables of each scope. In a pair of scopes, those of either take their ranks from the other.
+    members = [np.array(complete, int), *[np.array([variable]) for variable in layout.gappy]]
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared_table.open()

@@ -1,4 +1,9 @@
-"""Figures for every saved cohort, each from a single pass over the registry."""
+"""Figures for all saved cohorts at once.
+
+A cohort is a row of ``cohort_filters``: the cases whose gender, governorate, BMI category and
+emergency status are in its lists, and whose age and number of comorbidities are in its ranges.
+Cohorts may overlap. These jobs read the registry as recorded; ``refresh_dashboard`` cleans it first.
+"""
 
 import itertools
 
@@ -86,9 +91,10 @@ def read_cohorts(spark: SparkSession, data_dir: str, spread: bool = False) -> Sa
 
 
 def cohort_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the cases of every saved cohort.
+    """Resolve the saved filters into lists of cases, for work that needs the patients themselves.
 
-    Writes ``cohort_members`` with one folder per cohort, so that each can be read alone.
+    One row per cohort and case. Writes ``cohort_members`` with one folder per cohort, so that each can
+    be read alone.
     """
     members = read_cohorts(spark, data_dir).members.select("cohort_id", registry.CASE_ID)
     with publish(spark, out_dir) as release:
@@ -96,32 +102,55 @@ def cohort_members(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def cohort_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each saved cohort its key figures: size, age, stay, complications, readmissions and deaths."""
+    """Sum up each cohort in one row, for comparing cohorts at a glance.
+
+    It has the size and share of all cases, mean age and stay, and the counts and rates of
+    complications, readmissions and deaths. An empty cohort has zero counts and null means and rates.
+    """
     return read_cohorts(spark, data_dir).overview()
 
 
 def cohort_monthly_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count admissions per month for every saved cohort."""
+    """Show how each cohort's workload developed over time.
+
+    One row per cohort and calendar month in which it had admissions; undated cases are left out.
+    """
     return panels.monthly_admissions(read_cohorts(spark, data_dir).members, BY_COHORT)
 
 
 def cohort_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each value of the dashboard's categorical columns within every saved cohort."""
+    """Show what each cohort is made up of, for the pie and bar charts.
+
+    One row per cohort, charted column and value as recorded, with its count, its share of the column's
+    non-null values, and its rank.
+    """
     return panels.category_shares(read_cohorts(spark, data_dir, spread=True).members, BY_COHORT)
 
 
 def cohort_top_surgeries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 20 commonest surgeries of every saved cohort."""
+    """Show which operations dominate each cohort.
+
+    Up to 20 rows per cohort, commonest first and ties by name, each with the cohort's total number of
+    different operations.
+    """
     return panels.top_surgeries(read_cohorts(spark, data_dir).members, BY_COHORT)
 
 
 def cohort_flag_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how common each condition, medication and complication is in every saved cohort."""
+    """Show each cohort's burden of conditions, medications and complications.
+
+    One row per cohort and flag. Percentages are of all the cohort's cases, so an unknown answer counts
+    as no. Complications that never occur are left out.
+    """
     return panels.flag_prevalence(read_cohorts(spark, data_dir, spread=True).members, BY_COHORT)
 
 
 def cohort_followup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the post-discharge outcomes among the followed-up patients of every saved cohort."""
+    """Show what happened after discharge, without mistaking "never reached" for "doing well".
+
+    Seven rows per cohort, empty ones too. Each outcome's percentage is of the cases that have any
+    follow-up entry.
+    """
     return read_cohorts(spark, data_dir).followup_outcomes()
 
 
@@ -131,10 +160,17 @@ def cohort_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise labs, durations, waiting time and condition counts for every saved cohort."""
+    """Describe the centre and spread of each cohort's labs, durations, waiting time and condition counts.
+
+    One row per cohort and measure that has values, with the exact median and the sample deviation.
+    """
     return panels.measure_stats(read_cohorts(spark, data_dir, spread=True).members, BY_COHORT)
 
 
 def cohort_lab_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the five pre-operative labs within every saved cohort."""
+    """Show which pre-operative labs move together in each cohort.
+
+    Ten rows per cohort, one for each pair, with Pearson's r over the cases that have both; null where
+    it is undefined.
+    """
     return read_cohorts(spark, data_dir, spread=True).lab_correlations()

@@ -67,25 +67,39 @@ def _heatmap_block(pearson: DataFrame, spearman: DataFrame, names: Sequence[str]
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute Pearson's r for every pair of measures and flags, each over its own complete rows."""
+    """Measure the linear relation of every pair of measures and flags.
+
+    One row per pair, in name order. Each uses the ``n`` cases that have both values, because hardly any
+    case has them all. A flag is 1 for yes and 0 otherwise; ``r`` is null where a side is constant.
+    """
     variables, names = _variables(read_cases(spark, data_dir))
     return correlation.pearson_matrix(variables, sorted(names))
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute Spearman's r for every pair of measures and flags, ranking afresh within its complete rows."""
+    """Measure the monotone relation of every pair of measures and flags, which wild entries cannot distort.
+
+    The rows are those of ``pearson_matrix``. Values are ranked among the cases that have both of the
+    pair, ties sharing their average rank.
+    """
     variables, names = _variables(read_cases(spark, data_dir))
     return ranks.spearman_matrix(variables, CASE_ID, sorted(names))
 
 
 def spearman_matrix_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the Spearman matrix from quantile bands, which never shuffles a row."""
+    """Estimate ``spearman_matrix`` from a thousand quantile bands per measure, which never shuffles a row.
+
+    It is the cheaper choice when measures have millions of different values. ``n`` is still exact.
+    """
     variables, names = _variables(read_cases(spark, data_dir))
     return ranks.spearman_matrix(variables, CASE_ID, sorted(names), exact=False)
 
 
 def top_variance_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give both correlations among the 30 variables that vary most, for the heatmaps."""
+    """Cut both correlation matrices down to a readable heatmap: the 30 variables of highest variance.
+
+    One row per pair of them, with their variance ranks, ``pearson`` and ``spearman``.
+    """
     variables, names = _variables(read_cases(spark, data_dir))
     top = correlation.top_variance_columns(variables, names)
     spearman = ranks.spearman_matrix(variables, CASE_ID, top)
@@ -93,7 +107,11 @@ def top_variance_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def themed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the demographic, medical history and outcome blocks of the Pearson matrix."""
+    """Group related variables into three small Pearson tables: demographic, history and outcome.
+
+    One row per theme and pair. The last two themes take the first ten variables whose names match
+    ``THEME_FRAGMENTS``.
+    """
     variables, names = _variables(with_derived(read_cases(spark, data_dir), "comorbidity_count", "complication_count"))
     themed = sorted({name for members in _themes(names).values() for name in members})
     return _themed_blocks(correlation.pearson_matrix(variables, themed), names)

@@ -46,7 +46,10 @@ COHORT_PANELS = (
 
 
 def adult_emergency_complications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the complication rate by age group among adult emergency patients."""
+    """Show how the risk of emergency surgery rises with age, for patients from 18 to 100.
+
+    One row per age group. Cases with an unknown outcome count as patients without a complication.
+    """
     # The range excludes NaN by itself, and on the table as stored both filters reach the scan.
     adults = cohort_filter(SURGICAL_CASES.read(spark, data_dir), ADULT_EMERGENCIES)
     counts = adults.groupBy(derived("age_group").alias("age_group")).agg(
@@ -70,12 +73,21 @@ def _domains(cases: DataFrame) -> DataFrame:
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the choices and ranges that fill the dashboard's filters and the request form."""
+    """Tell a front end what users can choose from, so that it offers only what occurs in the registry.
+
+    One row per field: the sorted ``choices`` of each nominal column, and ``low`` and ``high`` for age
+    and the number of comorbidities.
+    """
     return _domains(read_cases(spark, data_dir))
 
 
 def surgeon_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each surgeon's outcome rates, median durations and commonest surgery."""
+    """Profile each surgeon's practice in one row.
+
+    It has the number of cases, complication and in-hospital death rates, exact median surgery time and
+    stay, and the variety and commonest of the operations. The rates are not adjusted for how ill the
+    patients were.
+    """
     cases, by = read_cases(spark, data_dir).where("surgeon_code IS NOT NULL"), ["surgeon_code"]
     rates = cases.groupBy(*by).agg(
         F.count("*").alias("patients"),
@@ -93,14 +105,19 @@ def surgeon_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise age for each gender, with its box plot figures."""
+    """Compare the genders' ages.
+
+    One row per gender as recorded, with mean, deviation, exact quartiles, whiskers and the number of
+    outliers.
+    """
     return panels.age_by_gender(read_cases(spark, data_dir))
 
 
 def crosstabs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the dashboard's five cross-tabulations, keeping empty cells.
+    """Count five pairs of categories against each other, for the stacked charts.
 
-    Writes the returned ``crosstabs`` in long form, and ``insurance_by_governorate`` in wide form.
+    Combinations that never occur get a row with 0, so that every series is complete. Writes the
+    returned ``crosstabs`` in long form, and ``insurance_by_governorate`` in wide form.
     """
     builders = {
         "crosstabs": partial(panels.crosstabs, read_cases(spark, data_dir)),
@@ -116,27 +133,45 @@ def insurance_by_governorate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give condition, complication and death rates by age group, gender and number of comorbidities."""
+    """Show how conditions and outcomes vary with age group, gender and number of comorbidities.
+
+    One row per group and flag listed in ``panels.RATES_BY_GROUP``; unknown answers stay in the
+    denominator.
+    """
     return panels.rates_by_group(read_cases(spark, data_dir))
 
 
 def diabetes_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare antidiabetic use between patients with and without diabetes."""
+    """Reveal diabetics without recorded treatment, and treated patients without the diagnosis.
+
+    Always two rows, with and without diabetes; cases whose diabetes is unknown are in neither.
+    """
     return panels.diabetes_treatment(read_cases(spark, data_dir))
 
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin every measure that the dashboard shows as a histogram."""
+    """Give the shape of twelve measures' distributions, without sending their rows to a chart.
+
+    One row per measure, group and non-empty bin. The bins are equally wide from the measure's minimum
+    to its maximum, and the same for all its groups so that they can be overlaid.
+    """
     return panels.histograms(read_cases(spark, data_dir))
 
 
 def lab_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give box plot figures for the pre-operative labs and their day-1 changes."""
+    """Compare lab values between genders and age groups, and show how they changed on day 1.
+
+    One box per measure and group: exact quartiles, whiskers and the number of outliers.
+    """
     return panels.lab_box_stats(read_cases(spark, data_dir))
 
 
 def duration_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give box plot figures for surgery time and hospital stay."""
+    """Show what goes with longer operations and longer stays.
+
+    One box per measure and group in ``panels.DURATION_BOXES``: exact quartiles, whiskers and the number
+    of outliers.
+    """
     return panels.duration_box_stats(read_cases(spark, data_dir))
 
 
@@ -146,7 +181,11 @@ def paired_lab_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the dashboard's three least-squares trend lines for each gender."""
+    """Quantify how weight follows height, BMI age, and medications comorbidities.
+
+    One least-squares line per pair and gender, with its ``r_squared``; null where a measure does not
+    vary.
+    """
     return panels.trend_lines(read_cases(spark, data_dir))
 
 
@@ -156,17 +195,27 @@ def trend_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labs_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape the wide lab columns and their day-1 changes into one row per measurement."""
+    """List the lab results one per row, the form that charting and statistics tools expect.
+
+    Covers the pre-operative labs and three day-1 changes, each with the case's gender and age group.
+    """
     return panels.labs_long(read_cases(spark, data_dir))
 
 
 def paired_lab_timepoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair haemoglobin and creatinine before surgery and on day 1, for patients who have both readings."""
+    """Set haemoglobin and creatinine before surgery against day 1, in the very same patients.
+
+    Two rows per case and lab. A case with only one reading is left out, as it would bias the
+    comparison.
+    """
     return panels.paired_lab_timepoints(read_cases(spark, data_dir))
 
 
 def transfusion_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the complete cases behind the scatter of transfused units against surgery time."""
+    """Give the points that show whether longer operations need more blood.
+
+    One row per case that has both the surgery time and the number of units, as recorded.
+    """
     return panels.transfusion_points(read_cases(spark, data_dir))
 
 

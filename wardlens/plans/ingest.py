@@ -32,9 +32,10 @@ def _load_lines(lines: DataFrame, out_dir: str | None) -> DataFrame:
 
 
 def load_registry_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the wards' exported lines into typed cases, setting malformed lines aside.
+    """Type the CSV lines that the wards sent, so that one broken line cannot hold up a whole delivery.
 
-    Writes ``accepted_cases`` and ``rejected_lines``; returns every data line with its verdict.
+    Writes ``accepted_cases``, and ``rejected_lines`` with file name and text for the ward to correct.
+    Returns every line that is neither empty nor a header, with ``accepted`` and its 16 fields.
     """
     lines = EXPORT_LINES.read(spark, data_dir, spread=True)
     return _load_lines(lines, out_dir).select("line_id", "accepted", *EXPORT_FIELDS)
@@ -112,9 +113,11 @@ def merge_followup_calls(spark: SparkSession, data_dir: str, out_dir: str | None
 def export_analysis_subsets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Write the complete-lab and follow-up subsets without identity and sparse columns, as Parquet or CSV.
+    """Hand analysts the cases with a full lab panel, or with any follow-up, stripped of identity and sparse columns.
 
-    Returns which cases each written table holds.
+    Labs and outcomes are never imputed, so studies of them need the cases that really have them. Writes
+    ``pre_labs``, ``post_labs``, ``discharge_labs`` and ``followup`` as Parquet or CSV, and returns
+    which cases each written table holds.
     """
     flags = registry.SUBSET_FLAGS
     cases = with_derived(read_cases(spark, data_dir), *flags.values())

@@ -20,9 +20,10 @@ def labelled(cases: DataFrame) -> DataFrame:
 
 
 def one_hot_nominals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give each case one 0/1 indicator per level of the nominal columns that have 2 to 10 levels.
+    """Express unordered categories as 0/1 indicators, so that no order is read into them.
 
-    Writes the ordered list of columns and levels as ``indicator_layout``.
+    Only columns with 2 to 10 levels take part. Returns each case's ``indicators`` and the names of the
+    ``active`` ones; writes what each position stands for as ``indicator_layout``.
     """
     cases = read_cases(spark, data_dir)
     indicators = fit_one_hot(cases, registry.NOMINAL_COLUMNS)
@@ -40,9 +41,10 @@ def one_hot_nominals(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def label_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the integer codes of every text predictor, so that training and scoring encode alike.
+    """Number the values of every text predictor once, so that a value has the same code wherever it turns up.
 
-    Writes ``vocabulary``, which ``Vocabulary.from_table`` reopens.
+    One row per column and value, in sorted order; ``is_fill`` marks the commonest, which stands in for
+    gaps. Writes ``vocabulary``, which ``Vocabulary.from_table`` reopens and applies.
     """
     vocabulary = Vocabulary.fit(read_cases(spark, data_dir), registry.PREDICTOR_TEXT)
     with publish(spark, out_dir) as release:
@@ -51,9 +53,10 @@ def label_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def training_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare the labelled cases for learning: fill gaps, code text and dates, and drop constant columns.
+    """Turn every case with a known outcome into a label and a complete vector of numbers, for any learner to use.
 
-    Writes the fitted state, which ``FeatureEncoder.load`` reopens.
+    Gaps take the median or mode, text its code, and dates the days since the earliest. Columns that do
+    not vary are left out. Writes the fitted state, which ``FeatureEncoder.load`` reopens.
     """
     cases = labelled(read_cases(spark, data_dir, spread=True))
     encoder = FeatureEncoder.fit(cases, (*registry.DATE_COLUMNS, *PREDICTORS), FLAGS)
@@ -63,9 +66,11 @@ def training_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the all-numeric matrix of predictors for collinearity checks, one-hot encoding text with few levels.
+    """Turn every case's predictors into the vector on which collinearity is measured.
 
-    Writes the fitted state, whose ``feature_layout`` tells each entry's source column and level.
+    Text with up to ten levels becomes indicators of all but the first, since a full set would be
+    collinear by construction. Writes the fitted state, whose ``feature_layout`` tells each entry's
+    source column and level.
     """
     cases = read_cases(spark, data_dir, spread=True)
     encoder = FeatureEncoder.fit(cases, PREDICTORS, FLAGS, ONE_HOT_LEVELS, keep_constants=True)
@@ -75,9 +80,10 @@ def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def standardize_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit median fills and scaling on the registry, and apply them unchanged to the requests' numbers.
+    """Express each request's ten numbers in standard deviations from the registry's mean.
 
-    Writes each measure's median, mean and deviation as ``standardization``.
+    Everything is learned from the registry, so no request affects another; a missing number takes the
+    registry's median. Writes each measure's median, mean and deviation as ``standardization``.
     """
     cases, measures = read_cases(spark, data_dir), registry.REQUEST_NUMBERS
     encoder = FeatureEncoder.fit(cases, measures, keep_constants=True)

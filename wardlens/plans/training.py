@@ -94,7 +94,11 @@ def _on_all_cases(spark: SparkSession, data_dir: str) -> Experiment:
 
 
 def logistic_weighted_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save a class-weighted ridge logistic regression, and give each labelled case its fitted risk."""
+    """Fit and save the plain, interpretable baseline: class-weighted ridge regression on all labelled cases.
+
+    Returns each of those cases' fitted probability. Nothing is held out, so it describes rather than
+    tests.
+    """
     experiment = _on_all_cases(spark, data_dir)
     rows = experiment.weighted(LOGISTIC)
     (fitted,) = train_logistic(rows, [RIDGE])[ALL_FOLDS]
@@ -104,7 +108,11 @@ def logistic_weighted_risk(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def logistic_penalty_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the standardised coefficients of strongly penalised ridge, elastic-net and lasso models."""
+    """Show which predictors keep their effect under a strong ridge, elastic-net or lasso penalty.
+
+    One row per ``l1_ratio`` and term. The coefficients are per standard deviation, so they can be
+    compared.
+    """
     experiment = _on_all_cases(spark, data_dir)
     fitted = train_logistic(experiment.weighted(LOGISTIC), PENALTY_COMPARISON, STRICT_TOLERANCE)[ALL_FOLDS]
     rows = []
@@ -115,7 +123,11 @@ def logistic_penalty_coefficients(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def boosted_trees_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save class-weighted boosted trees, and score both the training and the held-out cases."""
+    """Train and save 100 class-weighted boosted trees, which can learn thresholds and interactions.
+
+    Returns every labelled case's probability with its ``split``, so that overfitting shows as a gap
+    between the two.
+    """
     experiment = Experiment(_split_cases(read_cases(spark, data_dir, spread=True)))
     (forest,) = TREES.fit(experiment.weighted(TREES), [TreeSettings()])[ALL_FOLDS]
     model = experiment.model(TREES, forest)
@@ -179,7 +191,11 @@ def _top_features(spark: SparkSession, names: Sequence[str], forests: dict[str,
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 20 predictors with the largest share of split gain in each boosted-tree variant."""
+    """Show what the boosted trees rely on, and whether that depends on how the classes were balanced.
+
+    Twenty rows for each of the two variants: the predictors with the largest shares of the total split
+    gain.
+    """
     experiment = Experiment(_split_cases(read_cases(spark, data_dir, spread=True)))
     variants = {
         "trees_weighted": experiment.weighted(TREES),
