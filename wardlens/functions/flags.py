@@ -60,7 +60,8 @@ def normalized_yes_no(column: str) -> Column:
     """The answer in lower case, with synonyms spelt ``yes`` and ``no`` and the text ``nan`` made null."""
     name = quote(column)
     return F.expr(
-        f"CASE WHEN {name} IN ({_NO}) THEN 'no' WHEN {name} IN ({_YES}) THEN 'yes'"
+        f"CASE WHEN {name} IN ('no', 'yes') THEN {name}"
+        f" WHEN {name} IN ({_NO}) THEN 'no' WHEN {name} IN ({_YES}) THEN 'yes'"
         f" WHEN lower({name}) != 'nan' THEN lower({name}) END"
     )
 

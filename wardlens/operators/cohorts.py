@@ -56,4 +56,4 @@ def assign_cohorts(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
         tests.append(f"(_low_{at} IS NULL OR {name} >= _low_{at}) AND (_high_{at} IS NULL OR {name} <= _high_{at})")
     records = ", ".join(record(cohort_id, cohort) for cohort_id, cohort in cohorts.items())
     members = df.selectExpr("*", f"inline(array({records}))").where(" AND ".join(tests))
-    return members.selectExpr(*map(quote, df.columns), "cohort_id")
+    return members.drop(*set(members.columns) - {*df.columns, "cohort_id"})
