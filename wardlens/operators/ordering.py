@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardlens.session import shuffle_partitions
 from wardlens.sources.scratch import checkpoint, materialize_with_size
 
 SLICE = "_slice"
@@ -25,7 +26,7 @@ type Order = Sequence[Column | str]
 
 def slice_count(df: DataFrame) -> int:
     """How many slices a large table should be cut into."""
-    return SLICES_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return SLICES_PER_TASK * shuffle_partitions(df.sparkSession)
 
 
 def as_single_slice(df: DataFrame) -> DataFrame:

@@ -57,3 +57,10 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application made removed when the application ends."""
     system, location = _resolve(spark, own_folder)
     system.deleteOnExit(location)
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this application made."""
+    system, location = _resolve(spark, own_folder)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)

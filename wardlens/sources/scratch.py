@@ -3,14 +3,19 @@
 import tempfile
 import threading
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.session import temporary_settings
 from wardlens.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Nothing reads the shuffles behind a stored table again, so they need not wait for a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _setup_lock = threading.Lock()
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.conf.get(CHECKPOINT_SETTING, None)
             if not folder and context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wardlens-"))
+            if not folder:
+                folder = f"file://{tempfile.mkdtemp(prefix='wardlens-')}"
+                files.remove_at_exit(spark, folder)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -39,24 +47,29 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _store(df: DataFrame) -> tuple[DataFrame, str]:
-    spark = df.sparkSession
-    path = scratch_folder(spark)
-    # The write refuses an existing path, so the folder that is removed later is one made here.
-    df.write.parquet(path, mode="errorifexists")
-    files.remove_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path), path
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into Parquet, so that readers can prune it and the planner knows its size.
 
-    The copy lasts until the application ends.
+    The copy lasts until it is discarded, or else until the application ends.
     """
-    return _store(df)[0]
+    spark = df.sparkSession
+    path = scratch_folder(spark)
+    with temporary_settings(spark, _DROP_SHUFFLE_FILES):
+        # The write refuses an existing path, so the folder that is removed later is one made here.
+        df.write.parquet(path, mode="errorifexists")
+    files.remove_at_exit(spark, path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _folders[stored] = path
+    return stored
 
 
 def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize` a table, and tell how many bytes it takes."""
-    stored, path = _store(df)
-    return stored, files.usage(df.sparkSession, path).bytes
+    stored = materialize(df)
+    return stored, files.usage(df.sparkSession, _folders[stored]).bytes
+
+
+def discard(*stored: DataFrame) -> None:
+    """Remove copies made by :func:`materialize` that nothing will read again."""
+    for table in stored:
+        files.remove(table.sparkSession, _folders.pop(table))
