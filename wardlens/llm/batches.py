@@ -1,0 +1,68 @@
+"""Array helpers for the Arrow batches of text that a task receives."""
+
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+
+# A kernel needs some tens of bytes for each byte of text that it works on at once.
+LOT_BYTES = 4 << 20
+
+
+class Words(NamedTuple):
+    """The words of several texts: text ``i`` consists of ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
+
+    distinct: pa.Array
+    codes: np.ndarray
+    bounds: np.ndarray
+
+
+def in_lots(batches: Iterable[pa.RecordBatch], lot_bytes: int = LOT_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``lot_bytes`` of ``text``; a longer text stays whole."""
+    for batch in batches:
+        if batch.num_rows:
+            lots = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // lot_bytes
+            for start, end in pairwise([*run_starts(lots), batch.num_rows]):
+                yield batch.slice(start, end - start)
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Split texts at ASCII white space; a null text has no words."""
+    parts = pc.ascii_split_whitespace(texts.fill_null(""))
+    encoded = parts.flatten().dictionary_encode()
+    codes, bounds = encoded.indices.to_numpy(), parts.offsets.to_numpy().astype(np.int64)
+    # White space at either end of a text leaves an empty part.
+    blanks = np.flatnonzero(codes == pc.index(encoded.dictionary, "").as_py())
+    return Words(encoded.dictionary, np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds))
+
+
+def as_bytes(strings: pa.Array) -> np.ndarray:
+    """Each string as a ``bytes`` object; null is empty."""
+    return strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The index at which each run of equal neighbours begins."""
+    is_start = np.ones(len(values), bool)
+    is_start[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(is_start)
+
+
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """Where consecutive stretches of the given lengths begin, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> np.ndarray:
+    """For each start, ``length`` numbers counting up from it, all in one array."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - step * bounds[:-1], lengths) + step * np.arange(bounds[-1])

@@ -1,0 +1,67 @@
+"""The word pairs of a corpus, and the grid that spreads them over the cluster."""
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from wardlens.llm import parcels
+from wardlens.llm.batches import hash_strings, in_lots, split_words
+
+# The token that ends every text. It is also the context of a text's first token.
+BOUNDARY = 0
+_MULTIPLIER = 0x2545F4914F6CDD1D
+
+
+@dataclass(frozen=True)
+class Grid:
+    """A square of cells, in which a pair's context picks the row and its word the column.
+
+    The pairs of even the commonest word are thus spread over ``side`` cells, while no word concerns more than
+    twice as many.
+    """
+
+    side: int
+
+    @classmethod
+    def for_corpus(cls, texts: DataFrame) -> "Grid":
+        """A grid whose cells fit a task when they share the pairs of these texts."""
+        return cls(math.isqrt(parcels.cell_count(texts) - 1) + 1)
+
+    @property
+    def cells(self) -> int:
+        return self.side * self.side
+
+    def cell_of_pair(self, pairs: parcels.Records) -> np.ndarray:
+        """The cell of each pair of ``context`` and ``word``."""
+        return self._line(pairs["context"] >> 32) * self.side + self._line(pairs["word"])
+
+    def home_of_word(self, records: parcels.Records) -> np.ndarray:
+        """The cell that keeps the totals of each ``word``: where its row and its column cross."""
+        return self.cell_of_pair({"context": records["word"], "word": records["word"]})
+
+    def _line(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes & 0xFFFFFFFF) * self.side) >> 32
+
+
+def word_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[parcels.Records]:
+    """Every token of the texts as a 64-bit hash ``word``, with the ``context`` before it and its ``doc_id``."""
+    for lot in in_lots(batches):
+        words = split_words(pc.ascii_lower(lot["text"]))
+        tokens = np.insert(hash_strings(words.distinct).view(np.int64)[words.codes], words.bounds[1:], BOUNDARY)
+        doc_ids = np.repeat(lot["doc_id"].to_numpy(), np.diff(words.bounds) + 1)
+        yield {"context": np.roll(tokens, 1), "word": tokens, "doc_id": doc_ids}
+
+
+def count_pairs(pairs: parcels.Records) -> parcels.Records:
+    """The distinct pairs with their number ``n``; a pair that has no ``n`` yet counts once."""
+    codes, keys = pd.factorize(pairs["context"] * _MULTIPLIER + pairs["word"])
+    contexts = np.empty(len(keys), np.int64)
+    contexts[codes] = pairs["context"]
+    counts = np.bincount(codes, pairs.get("n")).astype(np.int64)
+    return {"context": contexts, "word": keys - contexts * _MULTIPLIER, "n": counts}

@@ -1,0 +1,74 @@
+"""A pair of Bloom filters that tells which hashes of a corpus may occur more than once."""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+PROBES = 4
+BITS_PER_HASH = 10
+# The filter is broadcast, so it never outgrows this. A fuller one suspects more hashes, but still misses none.
+MAX_FILTER_BYTES = 64 << 20
+SEGMENT_BYTES = 16 << 10
+
+
+def _bits(hashes: np.ndarray, filter_bytes: int) -> np.ndarray:
+    """The ``PROBES`` bit positions of each hash, by double hashing."""
+    steps = (hashes >> np.uint64(32)) | np.uint64(1)
+    probes = hashes[:, None] + steps[:, None] * np.arange(PROBES, dtype=np.uint64)
+    return (probes % np.uint64(8 * filter_bytes)).astype(np.int64)
+
+
+def _masks(bits: np.ndarray) -> np.ndarray:
+    return (1 << (bits & 7)).astype(np.uint8)
+
+
+def may_contain(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each hash, whether the filter has all of its bits."""
+    bits = _bits(hashes, len(bloom))
+    return (bloom[bits >> 3] & _masks(bits)).all(axis=1)
+
+
+def _add(once: np.ndarray, twice: np.ndarray, hashes: np.ndarray) -> None:
+    bits, hits = np.unique(_bits(hashes, len(once)), return_counts=True)
+    again = bits[(hits > 1) | (once[bits >> 3] & _masks(bits) > 0)]
+    np.bitwise_or.at(twice, again >> 3, _masks(again))
+    np.bitwise_or.at(once, bits >> 3, _masks(bits))
+
+
+def _merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the tasks' versions of a segment: what two tasks have each seen once has been seen twice."""
+    once, twice = np.zeros((2, SEGMENT_BYTES), np.uint8)
+    for batch in batches:
+        for versions in zip(batch["once"], batch["twice"], strict=True):
+            task_once, task_twice = (np.frombuffer(version.as_buffer(), np.uint8) for version in versions)
+            twice |= task_twice | (once & task_once)
+            once |= task_once
+    yield pa.record_batch({"segment": [key[0].as_py()], "twice": [twice.tobytes()]})
+
+
+def seen_twice(
+    df: DataFrame, hashes_of: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]], expected: int
+) -> np.ndarray:
+    """A filter that holds every hash that ``hashes_of`` yields more than once over the whole table.
+
+    Each task fills a once-seen and a twice-seen filter, sized for about ``expected`` hashes. They are merged
+    segment by segment on the executors.
+    """
+    segments = min(expected * BITS_PER_HASH // 8, MAX_FILTER_BYTES - 1) // SEGMENT_BYTES + 1
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once, twice = np.zeros((2, segments, SEGMENT_BYTES), np.uint8)
+        for hashes in hashes_of(batches):
+            _add(once.reshape(-1), twice.reshape(-1), hashes)
+        for segment in np.flatnonzero(once.any(axis=1)):
+            yield pa.record_batch(
+                {"segment": [segment], "once": [once[segment].tobytes()], "twice": [twice[segment].tobytes()]}
+            )
+
+    versions = df.mapInArrow(fill, "segment long, once binary, twice binary")
+    bloom = np.zeros((segments, SEGMENT_BYTES), np.uint8)
+    for segment, bits in versions.groupBy("segment").applyInArrow(_merge, "segment long, twice binary").collect():
+        bloom[segment] = np.frombuffer(bits, np.uint8)
+    return bloom.reshape(-1)

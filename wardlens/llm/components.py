@@ -1,0 +1,55 @@
+"""Connected components of a graph that is spread over the cluster."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlens.sources.scratch import discard, materialize
+
+_STARS = "node long, root long"
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace one partition's edges by stars around the least node of each part that they connect."""
+    parts = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
+    if not parts:
+        return
+    nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+    root = np.arange(len(nodes))
+    while np.ptp(roots := root[ends], axis=0).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    is_leaf = root != np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes[is_leaf], "root": nodes[root[is_leaf]]})
+
+
+def _checksum(stars: DataFrame) -> tuple:
+    return tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A stored table that gives each ``node`` the least node that it can reach, its ``root``; roots have no row.
+
+    ``edges`` has two columns of long ids. Every round contracts each partition, brings the roots of a node
+    together, and lets it skip to its root's root. A node has at most one root from each partition, so no
+    task ever holds all neighbours of a hub.
+    """
+    stars = materialize(edges.toDF("node", "root").mapInArrow(_contract, _STARS))
+    before, after = (0, None), _checksum(stars)
+    while before != after:
+        above = stars.select(F.col("node").alias("root"), F.col("root").alias("higher"))
+        skipped = stars.join(above, "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
+        previous, stars = stars, materialize(skipped.repartition("node").mapInArrow(_contract, _STARS))
+        discard(previous)
+        before, after = after, _checksum(stars)
+    return stars
+
+
+def relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their roots, as found by :func:`connected_components`."""
+    joined = df.join(roots.select(F.col("node").alias(column), "root"), column, "left")
+    return joined.withColumn(column, F.coalesce("root", column)).select(*df.columns)

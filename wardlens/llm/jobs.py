@@ -1,0 +1,120 @@
+"""The corpus operators with their production settings, as jobs over a folder of tables.
+
+Each job reports on every document, with digests in place of texts; the operators themselves return the texts.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlens.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, in_fold, text_or_empty, texts_by_id
+from wardlens.llm.decontamination import benchmark_leaks
+from wardlens.llm.jaccard_join import near_duplicates
+from wardlens.llm.language_id import fit_language_profiles, identify_languages
+from wardlens.llm.language_model import fit_language_model, score_texts
+from wardlens.llm.line_dedup import drop_repeated_lines
+from wardlens.llm.packing import Limits, assemble, pack
+from wardlens.llm.quality import fit_quality_model
+from wardlens.llm.sharding import assign_shards, links_by_key
+from wardlens.llm.suffix_dedup import drop_repeated_passages
+from wardlens.llm.tokens import conversation_pieces, document_pieces, tokenizer_file
+from wardlens.sources.scratch import materialize
+
+SHARDS = 24
+MIN_QUALITY = 0.5
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+DOCUMENT_LIMITS = Limits(tokens=2048, segments=64, loss_tokens=2048)
+CONVERSATION_LIMITS = Limits(tokens=2048, segments=16, loss_tokens=1536)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, linked at a Jaccard similarity of 0.8."""
+    return near_duplicates(DOCUMENTS.read(spark, data_dir, spread=True)).classes
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of 24 shards of equal count, with equal texts kept together.
+
+    ``size`` is what the document takes in a shard: its UTF-8 bytes and an 8-byte header. ``law`` names the balance
+    that holds. ``grown_shard`` is null, since a place depends on the links and not on the id alone.
+    """
+    records = materialize(
+        texts_by_id(DOCUMENTS.read(spark, data_dir)).select(
+            "doc_id",
+            (F.octet_length("text").cast("long") + 8).alias("size"),
+            F.crc32("text").alias("text_crc32"),
+            F.xxhash64("text").alias("text_hash"),
+        )
+    )
+    places = assign_shards(records, links_by_key(records, F.struct("size", "text_crc32", "text_hash")), SHARDS)
+    return records.join(places, "doc_id").selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learnt without the labels of the third that is held out."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir, spread=True), in_fold(1, 3)
+    model = fit_quality_model(docs, LABELS.read(spark, data_dir).where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 200-byte string that occurs twice in the corpus is removed."""
+    return drop_repeated_passages(DOCUMENTS.read(spark, data_dir, spread=True)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "CAST(size(spans) AS long) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when long lines found in five documents stay only in the last of them."""
+    cleaned = drop_repeated_lines(DOCUMENTS.read(spark, data_dir, spread=True).select("doc_id", "text"), keep="last")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity, under a model that never saw the seventh that is held out."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir, spread=True), in_fold(2, 7)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return score_texts(model, docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and number of spans, learnt without the fifth that is held out."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir, spread=True), in_fold(0, 5)
+    labelled = identify_languages(docs, fit_language_profiles(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies among the sequences of 2,048 tokens."""
+    docs, tokenizer = DOCUMENTS.read(spark, data_dir, spread=True), tokenizer_file(TOKENIZER, tokenizer_dir)
+    pieces = document_pieces(docs, tokenizer, DOCUMENT_LIMITS.tokens, END_ID, with_ids=False)
+    return pack(pieces, ["doc_id", "start"], DOCUMENT_LIMITS).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def packed_conversations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Padded sequences of conversations, with at most 16 segments and 1,536 tokens of answers to learn from."""
+    turns, tokenizer = CONVERSATIONS.read(spark, data_dir, spread=True), tokenizer_file(TOKENIZER, tokenizer_dir)
+    pieces = conversation_pieces(turns, tokenizer, CONVERSATION_LIMITS.loss_tokens, END_ID)
+    return assemble(pack(pieces, ["conv_id", "start"], CONVERSATION_LIMITS), CONVERSATION_LIMITS)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away benchmark items, how many, and how many of their tokens and changed slots."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    leaks = benchmark_leaks(docs, BENCHMARK.read(spark, data_dir))
+    sums = [F.sum(name).alias(name) for name in ("matched_tokens", "changed_slots")]
+    found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), *sums)
+    report = docs.select("doc_id").dropna().distinct().join(found, "doc_id", "left").fillna(0)
+    return report.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "matched_tokens", "changed_slots")

@@ -1,0 +1,64 @@
+"""Gibbs sampling of the seating in Pitman-Yor Chinese restaurants.
+
+Predictions depend only on how many tables serve each dish, so only that number is kept. A Gibbs step takes a
+random customer away and seats them again. The chance that they sat alone, and so leave an empty table, is a ratio
+of generalised Stirling numbers (Chen, Du and Buntine, "Sampling table configurations for the hierarchical
+Poisson-Dirichlet process", 2011). Every step is taken for all dishes at once.
+"""
+
+import numpy as np
+
+# A dish with more customers than this reseats them in as many parties, so that a sweep takes bounded time.
+STEPS_PER_SWEEP = 48
+# Beyond this many customers, the chance of sitting alone depends in effect only on the tables per customer.
+EXACT_CUSTOMERS = 256
+
+
+class Seating:
+    """A Gibbs sampler for restaurants with the given discount."""
+
+    def __init__(self, discount: float):
+        self.discount = discount
+        self.alone = np.zeros((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1))
+        log_stirling = np.zeros(1)
+        for customers in range(2, EXACT_CUSTOMERS + 1):
+            opened = np.append(-np.inf, log_stirling)
+            joined = np.append(log_stirling + np.log(customers - 1 - discount * np.arange(1, customers)), -np.inf)
+            log_stirling = np.logaddexp(opened, joined)
+            self.alone[customers, 1 : customers + 1] = np.exp(opened - log_stirling)
+
+    def sweep(
+        self, customers: np.ndarray, tables: np.ndarray, elsewhere: np.ndarray, parent: np.ndarray, rng: np.random.Generator
+    ) -> np.ndarray:
+        """The number of tables of each dish after as many Gibbs steps as it has customers.
+
+        A new table has the weight ``(elsewhere + discount * tables) * parent``. Here ``elsewhere`` is the
+        restaurant's strength plus the discount for each table of its other dishes, and ``parent`` is the dish's
+        probability in the parent restaurant.
+        """
+        # A single customer has no choice. The rest go busiest first, so each step works on a leading part.
+        busy = np.flatnonzero(customers > 1)
+        busy = busy[np.argsort(-np.minimum(customers[busy], EXACT_CUSTOMERS + 1).astype(np.int16), kind="stable")]
+        counts, seated, elsewhere, parent = (values[busy] for values in (customers, tables, elsewhere, parent))
+        parties = -(-counts // STEPS_PER_SWEEP)
+        n_crowds, n_parties = np.count_nonzero(counts > EXACT_CUSTOMERS), np.count_nonzero(parties > 1)
+
+        def successes(chances: np.ndarray) -> np.ndarray:
+            singles = rng.random(len(chances) - n_parties) < chances[n_parties:]
+            return np.concatenate([rng.binomial(parties[:n_parties], chances[:n_parties]), singles])
+
+        n = len(busy)
+        for step in range(min(STEPS_PER_SWEEP, counts.max(initial=0))):
+            n = np.count_nonzero(counts[:n] > step)
+            c, t, staying = counts[:n], seated[:n], counts[:n] - parties[:n]
+            alone = np.concatenate([self._alone_in_crowd(c[:n_crowds], t[:n_crowds]), self.alone[c[n_crowds:], t[n_crowds:]]])
+            t = np.clip(t - successes(alone), 1, staying)
+            opening = (elsewhere[:n] + self.discount * t) * parent[:n]
+            seated[:n] = t + successes(opening / (opening + staying - self.discount * t))
+        tables = tables.copy()
+        tables[busy] = seated
+        return tables
+
+    def _alone_in_crowd(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        scaled = 1 + (tables - 1) * ((EXACT_CUSTOMERS - 1) / (customers - 1))
+        return np.interp(scaled, np.arange(EXACT_CUSTOMERS + 1), self.alone[EXACT_CUSTOMERS])

@@ -1,0 +1,85 @@
+"""The sets of word shingles of documents, and how many documents hold each shingle."""
+
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlens.llm import parcels
+from wardlens.llm.batches import bounds_of, hash_strings, in_lots, ranges, split_words
+
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# ``doc_id`` is one of the ``holders`` documents that have the shingle.
+_HOLDINGS = parcels.Layout(shingle=np.int64, holders=np.int64, doc_id=np.int64)
+
+
+def shingle_sets(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct 64-bit shingle hashes of each text in one array, and the bounds between the texts.
+
+    A-Z are lower-cased. A text with too few words has one shingle, and one without words has none.
+    """
+    words = split_words(pc.ascii_lower(texts))
+    counts = np.diff(words.bounds)
+    missing = np.maximum(words_per_shingle - counts, 0)
+    padded = np.insert(hash_strings(words.distinct)[words.codes], np.repeat(words.bounds[1:], missing), 0)
+    windows = len(padded) - words_per_shingle + 1
+    rolled = padded[:windows].copy()
+    for shift in range(1, words_per_shingle):
+        rolled *= _MULTIPLIER
+        rolled += padded[shift : shift + windows]
+    sizes = np.where(counts > 0, counts + missing - words_per_shingle + 1, 0)
+    shingles, bounds = rolled[ranges(bounds_of(counts + missing)[:-1], sizes)].view(np.int64), bounds_of(sizes)
+    for start, end in pairwise(bounds.tolist()):
+        shingles[start:end].sort()
+    repeats = np.setdiff1d(np.flatnonzero(shingles[1:] == shingles[:-1]) + 1, bounds)
+    return np.delete(shingles, repeats), bounds - np.searchsorted(repeats, bounds)
+
+
+def _add_up(holdings: parcels.Records) -> parcels.Records:
+    codes, shingles = pd.factorize(holdings["shingle"])
+    holder = np.empty(len(shingles), np.int64)
+    holder[codes] = holdings["doc_id"]
+    return {"shingle": shingles, "holders": np.bincount(codes, holdings["holders"]).astype(np.int64), "doc_id": holder}
+
+
+def _tally(cell: pa.Table) -> pa.Table:
+    totals = _add_up(_HOLDINGS.unpack(cell))
+    is_shared = totals["holders"] > 1
+    doc_ids, own = np.unique(totals["doc_id"][~is_shared], return_counts=True)
+    return pa.table(
+        {
+            "is_shingle": np.repeat([True, False], [is_shared.sum(), len(doc_ids)]),
+            "key": np.concatenate([totals["shingle"][is_shared], doc_ids]),
+            "n": np.concatenate([totals["holders"][is_shared], own]),
+        }
+    )
+
+
+def shingle_census(texts: DataFrame, words_per_shingle: int) -> DataFrame:
+    """Count every shingle of the corpus once; :func:`shared_shingles` and :func:`own_shingles` read the result."""
+    cells = parcels.cell_count(texts)
+
+    def holdings(batches: Iterable[pa.RecordBatch]) -> Iterator[parcels.Records]:
+        for lot in in_lots(batches):
+            shingles, bounds = shingle_sets(lot["text"], words_per_shingle)
+            doc_ids = np.repeat(lot["doc_id"].to_numpy(), np.diff(bounds))
+            yield {"shingle": shingles, "holders": np.ones(len(shingles)), "doc_id": doc_ids}
+
+    sent = parcels.send(texts, holdings, _HOLDINGS, lambda lot: lot["shingle"] % cells, cells, _add_up)
+    tallies = sent.groupBy("cell").applyInArrow(_tally, "is_shingle boolean, key long, n long")
+    return tallies.groupBy("is_shingle", "key").agg(F.sum("n").alias("n"))
+
+
+def shared_shingles(census: DataFrame) -> DataFrame:
+    """Each ``shingle`` that several documents have, with the number of its ``holders``."""
+    return census.where("is_shingle").selectExpr("key AS shingle", "n AS holders")
+
+
+def own_shingles(census: DataFrame) -> DataFrame:
+    """For each ``doc_id`` that has any, the number ``n_own`` of shingles found in no other document."""
+    return census.where("NOT is_shingle").selectExpr("key AS doc_id", "n AS n_own")

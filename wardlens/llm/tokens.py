@@ -1,0 +1,135 @@
+"""Turning documents and conversations into pieces of token ids that fit a training sequence."""
+
+import os
+import zlib
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import batched
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from wardlens.llm.batches import bounds_of, in_lots, ranges, split_words
+from wardlens.llm.corpus import text_or_empty, texts_by_id
+from wardlens.operators.ordering import running_totals
+
+REMEMBERED_WORDS = 1 << 20
+ENCODED_AT_ONCE = 1024
+# A tokenizer that encodes this text as it does the words in it takes no notice of white space.
+_PROBE = " It's  one\ttext,\r\nof 12 words\x0b.\x0cEnd \n"
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file in the folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
+
+
+class Encoder:
+    """Encodes texts exactly as its tokenizer does, but each distinct word only once where that comes to the same."""
+
+    def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
+        self._known: dict[str, bytes] = {}
+
+    def _encode(self, texts: Iterable[str]) -> list[bytes]:
+        return [
+            array("I", encoding.ids).tobytes()
+            for some in batched(texts, ENCODED_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, each text's followed by ``end_id``, and the bounds between the texts."""
+        if self._by_word:
+            words = split_words(texts)
+            distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
+            if len(self._known) > REMEMBERED_WORDS:
+                self._known.clear()
+            new = [word for word in distinct if word not in self._known]
+            self._known.update(zip(new, self._encode(new), strict=True))
+            encoded, codes, bounds = list(map(self._known.get, distinct)), words.codes, words.bounds
+        else:
+            encoded, codes, bounds = self._encode(texts.to_pylist()), np.arange(len(texts)), np.arange(len(texts) + 1)
+        _, offsets, data = pa.array(encoded, pa.large_binary()).take(codes).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[bounds] // 4
+        ids = np.frombuffer(data, np.int32, bounds[-1])
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+
+def document_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, with_ids: bool = True) -> DataFrame:
+    """Encode every whole text, add ``end_id``, and cut the ids after every ``max_tokens``.
+
+    A piece has its ``doc_id``, the document's ``doc_tokens``, its ``start`` among them, its ``length``, all of which
+    are ``loss_tokens``, the CRC-32 of its ids as little-endian 32-bit numbers, and the ``ids`` if they are wanted.
+    A null or empty text is just the end id. Rows count as in :func:`~wardlens.llm.corpus.texts_by_id`. Only the
+    machine that starts the job needs the tokenizer's file.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for lot in in_lots(batches):
+            encoder = encoder or Encoder(definition.value)
+            ids, bounds = encoder.encode(lot["text"], end_id)
+            totals = np.diff(bounds)
+            counts = -(-totals // max_tokens)
+            starts = ranges(np.zeros_like(counts), counts, max_tokens)
+            lengths = np.minimum(np.repeat(totals, counts) - starts, max_tokens)
+            cuts = bounds_of(lengths)
+            pieces = {
+                "doc_id": np.repeat(lot["doc_id"].to_numpy(), counts),
+                "doc_tokens": np.repeat(totals, counts),
+                "start": starts,
+                "length": lengths,
+                "loss_tokens": lengths,
+                "ids_crc32": [zlib.crc32(part.astype("<u4")) for part in np.split(ids, cuts[1:-1])],
+            }
+            yield pa.record_batch(pieces | ({"ids": pa.ListArray.from_arrays(cuts, ids)} if with_ids else {}))
+
+    schema = "doc_id long, doc_tokens long, start long, length long, loss_tokens long, ids_crc32 long"
+    return texts_by_id(docs).mapInArrow(cut, schema + (", ids array<int>" if with_ids else ""))
+
+
+def conversation_pieces(
+    turns: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, learnt_role: str = "assistant"
+) -> DataFrame:
+    """Encode each conversation turn by turn, each followed by ``end_id``, and cut it after every ``max_tokens``.
+
+    A piece has its ``conv_id``, its ``start`` in the conversation, its ``length``, its ``ids``, a ``loss_mask`` that
+    is true on the turns of ``learnt_role``, and the number of those ``loss_tokens``. Equal rows count once and rows
+    without a ``conv_id`` not at all. Turns are ordered by ``turn``, nulls first, then by role and ids. A null text
+    is empty.
+    """
+    definition = turns.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for lot in in_lots(batches):
+            encoder = encoder or Encoder(definition.value)
+            ids, bounds = encoder.encode(lot["text"], end_id)
+            yield lot.drop_columns("text").append_column("ids", pa.ListArray.from_arrays(bounds, ids))
+
+    spoken = turns.where("conv_id IS NOT NULL").select(
+        F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", text_or_empty().alias("text")
+    )
+    encoded = spoken.mapInArrow(encode, "conv_id long, turn long, role string, ids array<int>").distinct()
+    order = ["turn", "role", "digest"]
+    sized = encoded.withColumns({"n": F.size("ids"), "digest": F.xxhash64("ids")})
+    placed = running_totals(sized, ["conv_id"], order, ["n"]).withColumn("first", F.expr("running_n - n"))
+    starts = F.expr(f"explode(sequence(first DIV {max_tokens} * {max_tokens}, running_n - 1, {max_tokens}))")
+    within = f"slice(ids, greatest(start - first, 0) + 1, start + {max_tokens} - greatest(start, first))"
+    parts = placed.withColumn("start", starts).withColumn("ids", F.expr(within))
+    mask = F.array_repeat(F.col("role").eqNullSafe(learnt_role), F.size("ids")).alias("mask")
+    pieces = parts.groupBy("conv_id", "start").agg(F.sort_array(F.collect_list(F.struct("first", "ids", mask))).alias("parts"))
+    return pieces.selectExpr("conv_id", "start", "flatten(parts.ids) AS ids", "flatten(parts.mask) AS loss_mask").selectExpr(
+        "*", "CAST(size(ids) AS long) AS length", "CAST(size(array_remove(loss_mask, false)) AS long) AS loss_tokens"
+    )
