@@ -192,9 +192,9 @@ def viterbi(scores: np.ndarray, codes: np.ndarray, bounds: np.ndarray, priors: n
     # How far each state's best path is behind the best of all; one that is a penalty behind is replaced by a switch.
     behind, trellis = np.repeat(priors[:, None] - priors.max(), len(starts), axis=1), []
     for step, n in enumerate(alive):
-        behind = np.maximum(behind[:, :n], -penalty) + scores.take(codes[starts[:n] + step], axis=1)
-        behind -= behind.max(axis=0)
-        trellis.append(behind)
+        reached = behind[:, :n] + scores.take(codes[starts[:n] + step], axis=1)
+        trellis.append(reached - reached.max(axis=0))
+        behind = np.maximum(trellis[-1], -penalty)
     states, current, columns = np.empty(len(codes), np.int64), np.zeros(len(starts), np.int64), np.arange(len(starts))
     continuing = 0
     for step, n in reversed(list(enumerate(alive))):

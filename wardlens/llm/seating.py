@@ -50,11 +50,14 @@ class Seating:
         n = len(busy)
         for step in range(min(STEPS_PER_SWEEP, counts.max(initial=0))):
             n = np.count_nonzero(counts[:n] > step)
-            c, t, staying = counts[:n], seated[:n], counts[:n] - parties[:n]
-            alone = np.concatenate([self._alone_in_crowd(c[:n_crowds], t[:n_crowds]), self.alone[c[n_crowds:], t[n_crowds:]]])
-            t = np.clip(t - successes(alone), 1, staying)
-            opening = (elsewhere[:n] + self.discount * t) * parent[:n]
-            seated[:n] = t + successes(opening / (opening + staying - self.discount * t))
+            c, t = counts[:n], seated[:n]
+            in_crowd = self._alone_in_crowd(c[:n_crowds], t[:n_crowds])
+            closed = successes(np.concatenate([in_crowd, self.alone[c[n_crowds:], t[n_crowds:]]]))
+            # Each member of a party chooses as if they alone had got up.
+            others = t - closed / parties[:n]
+            opening = (elsewhere[:n] + self.discount * others) * parent[:n]
+            opened = successes(opening / (opening + c - 1 - self.discount * others))
+            seated[:n] = np.clip(t - closed + opened, 1, c)
         tables = tables.copy()
         tables[busy] = seated
         return tables
