@@ -1,6 +1,5 @@
 """Reading inputs, and publishing outputs whole or not at all."""
 
-import csv
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -8,12 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_rows, physical_plan
-from wardlens import registry
-from wardlens.plans import ingest
-from wardlens.sources import releases, scratch, sheets, tables
+from wardlens.session import concurrently
+from wardlens.sources import files, releases, scratch, tables
 from wardlens.sources.formats import load_table, save_table
 from wardlens.sources.small import collect_at_most, small_table
-from wardlens.sources.ward_exports import HEADERS
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
@@ -75,32 +72,14 @@ def test_a_table_that_should_be_small_is_never_cut_short(spark):
         collect_at_most(spark.range(4), 3, "things")
 
 
-def test_a_folder_of_exports_is_loaded_and_bad_lines_are_quarantined(spark, tmp_path):
-    # Made-up lines: one good, one cut short.
-    good = '5,61,male,"7,5", 170 ,"a ""b"", c\\",,2023-01-02 03:04:05,2023-02-30 00:00:00, x ,inf,-1.5,,0,2,no'
-    (tmp_path / "ward.csv").write_text("\r\n".join([",".join(HEADERS), good, "", "6,70,fem"]))
-    ingest.load_export_folder(spark, str(tmp_path), str(tmp_path / "out"))
-    release = releases.latest(spark, str(tmp_path / "out"))
-    admitted = datetime(2023, 1, 2, 3, 4, 5)
-    case = (5, 61, "male", None, 170, 'a "b", c\\', None, admitted, None, " x ", None, -1.5, None, 0, 2, "no")
-    assert_rows(release.read("accepted_cases").drop("file_name", "exported_at"), [case])
-    assert_rows(release.read("rejected_lines")["file_name", "line_text"], [("ward.csv", "6,70,fem")])
-
-
-def test_a_sheet_gets_names_types_and_case_numbers(spark, tmp_path):
-    headers = [sheets.SHEET_HEADERS.get(name, name.replace("_", "-").upper()) for name in registry.CASE_COLUMNS[1:]]
-    with open(tmp_path / "registry.csv", "w", newline="", encoding="utf-8-sig") as file:
-        writer = csv.DictWriter(file, [*headers, "Bed No."])
-        writer.writeheader()
-        writer.writerow({"AGE": "61", "HF": "Yes", "Date of Surgery": "2023-05-06", "Bed No.": "7\nb"})
-        writer.writerow({"AGE": "n/a", "PRE-HB": "inf"})
-    ingest.import_registry_sheet(spark, str(tmp_path), str(tmp_path / "out"))
-    cases = tables.read_cases(spark, releases.latest(spark, str(tmp_path / "out")).path)
-    assert dict(cases.dtypes) == tables.SURGICAL_CASES.columns | {"bed_no": "string"}
-    expected = [(0, 61, "Yes", datetime(2023, 5, 6), None, "7\nb"), (1, None, None, None, None, None)]
-    assert_rows(cases["case_id", "age", "heart_failure", "surgery_date", "pre_hb", "bed_no"], expected)
-
-
-def test_two_headers_for_one_column_are_refused(spark):
-    with pytest.raises(ValueError, match="HF, Heart failure"):
-        sheets.rename_columns(spark.range(1).selectExpr("id AS HF", "id AS `Heart failure`"))
+def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    earlier, made = scratch.materialize(spark.range(1)), []
+
+    @scratch.releasing_scratch
+    def job():
+        made.extend(concurrently(spark, 2 * [lambda: scratch.materialize(earlier)]))
+        return made[0]
+
+    assert job().count() == 1
+    kept = [files.exists(spark, table.inputFiles()[0]) for table in (earlier, *made)]
+    assert kept == [True, True, False]

@@ -19,3 +19,13 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 def year_month(time: str) -> Column:
     """The month as ``yyyy-MM``."""
     return F.substring_index(F.col(time).cast("date").cast("string"), "-", 2)
+
+
+def parse_time(text: Column, pattern: str) -> Column:
+    """The local time that the text spells in ISO form or in the datetime ``pattern``; else null."""
+    text = F.trim(text)
+    is_iso = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?\z")
+    # Read as UTC, where no clock time is skipped for daylight saving.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    local = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.when(is_iso, text.try_cast("timestamp_ntz")).otherwise(local)

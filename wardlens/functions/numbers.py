@@ -10,6 +10,8 @@ from wardlens.functions.sqltext import quote
 # Statistics smaller than this are rounding noise around zero.
 NOISE_FLOOR = 1e-10
 
+_DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+
 
 def finite_sql(column: str) -> str:
     """SQL text of :func:`finite` for a named column."""
@@ -23,6 +25,11 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def parse_decimal(text: Column) -> Column:
+    """The finite number that the text spells as a decimal, with optional spaces, sign and exponent; else null."""
+    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value moved into ``[low, high]``. Null stays null, unlike with ``least`` and ``greatest``."""
     return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)

@@ -1,9 +1,13 @@
 """The few file operations that jobs need, on whichever file system Spark resolves a path to."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_TEXT_FILE = re.compile(r"[^._].*\.(csv|txt)(\.(gz|bz2|deflate))?", re.IGNORECASE | re.DOTALL)
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class Usage:
@@ -39,6 +43,25 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def as_pattern(path: str) -> str:
+    """The path with the characters escaped that Spark's readers would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def text_files(spark: SparkSession, folder: str, output: str | None = None) -> list[str]:
+    """The CSV and text files in a folder, compressed or not, ready to be passed to a reader.
+
+    Raises if the folder holds anything else but the job's own ``output`` folder, so that no delivery goes unnoticed.
+    """
+    names = [name for name in children(spark, folder) if not _BOOKKEEPING.fullmatch(name)]
+    names = [name for name in names if f"{folder.rstrip('/')}/{name}" != (output or "").rstrip("/")]
+    if others := [name for name in names if not _TEXT_FILE.fullmatch(name)]:
+        raise ValueError(f"{folder} holds entries that cannot be read as CSV: {', '.join(others)}")
+    if not names:
+        raise FileNotFoundError(f"No CSV files in {folder}")
+    return [as_pattern(f"{folder}/{name}") for name in names]
+
+
 def usage(spark: SparkSession, path: str) -> Usage:
     """The size of a file or of everything below a folder."""
     system, location = _resolve(spark, path)

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_by_job: ContextVar[list[DataFrame]] = ContextVar("made_by_job")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,6 +64,7 @@ def materialize(df: DataFrame) -> DataFrame:
     files.remove_at_exit(spark, path)
     stored = spark.read.schema(df.schema).parquet(path)
     _folders[stored] = path
+    _made_by_job.get([]).append(stored)
     return stored
 
 
@@ -73,3 +78,21 @@ def discard(*stored: DataFrame) -> None:
     """Remove copies made by :func:`materialize` that nothing will read again."""
     for table in stored:
         files.remove(table.sparkSession, _folders.pop(table))
+
+
+def releasing_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Have a job :func:`discard`, when it returns, all copies that it made and that its result does not read."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        made = []
+        token = _made_by_job.set(made)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _made_by_job.reset(token)
+        read = {uri.split("/")[-2] for uri in result.inputFiles()}
+        discard(*[table for table in made if table in _folders and _folders[table].split("/")[-1] not in read])
+        return result
+
+    return run

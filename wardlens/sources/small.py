@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 BROADCAST_ROWS = 100_000
 
 
+class TooManyRowsError(ValueError):
+    """A table that had to be small is not."""
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows that the planner sees as a constant, with no Python task behind it."""
     struct = StructType.fromDDL(schema)
@@ -24,7 +28,7 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that must be small; raises rather than cut it short or run out of memory."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"Expected at most {limit:,} {what}")
+        raise TooManyRowsError(f"Expected at most {limit:,} {what}")
     return rows
 
 

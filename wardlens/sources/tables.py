@@ -3,14 +3,13 @@
 A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
 """
 
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import registry
-from wardlens.functions.numbers import finite_sql
+from wardlens.functions.numbers import finite
 from wardlens.functions.sqltext import quote
 from wardlens.sources import files
 from wardlens.sources.formats import load_table
@@ -50,8 +49,7 @@ class Table:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file source refuses the path of a single file, but accepts a pattern that matches it.
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-        return reader.parquet(f"{folder}/{{{self.name}.parquet}}")
+        return reader.parquet(f"{files.as_pattern(data_dir)}/{{{self.name}.parquet}}")
 
 
 def _tasks_if_spread(df: DataFrame, path: str) -> int | None:
@@ -93,6 +91,9 @@ EXPORT_LINES = Table(
         "line_text": "string",
     },
 )
+SHEET_LINES = Table(
+    "registry_sheet_lines", {"line_id": "bigint", "file_name": "string", "line_no": "int", "line_text": "string"}
+)
 RISK_REQUESTS = Table(
     "risk_requests",
     {
@@ -151,10 +152,12 @@ DEPLOYED_MODEL = Table(
 
 def nonfinite_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null, which is the only kind of missing number that operators know."""
-    return df.selectExpr(
+    return df.select(
         *[
-            f"{finite_sql(name)} AS {quote(name)}" if kind in ("double", "float") else quote(name)
-            for name, kind in df.dtypes
+            finite(field.name).alias(field.name, metadata=field.metadata)
+            if field.dataType.typeName() in ("double", "float")
+            else quote(field.name)
+            for field in df.schema
         ]
     )
 
