@@ -23,10 +23,8 @@ SHRUNK_LIMITS = {
     "operators.neighbours.TASK_ROWS": 64,
     "operators.neighbours.MAX_TASKS": 16,
     "operators.neighbours.SAMPLE_PER_REGION": 32,
-    "models.boosting.MAX_TASK_ROWS": 300,
-    "models.boosting.COLLECT_CELLS": 0,
-    "models.boosting.MERGE_FAN_IN": 3,
-    "models.boosting.CHECKPOINT_EVERY": 8,
+    "models.fitting.MAX_TASK_ROWS": 300,
+    "sources.stores.KEYS_PER_RANGE": 500,
 }
 
 

@@ -12,9 +12,10 @@ import pytest
 from tests import brute_force
 from wardlens import registry
 from wardlens.functions.clinical import with_derived
+from wardlens.models import logistic
+from wardlens.models.boosting import TreeSettings
 from wardlens.models.logistic import LogisticSettings
 from wardlens.models.risk_model import RiskModel
-from wardlens.models.trees import TreeSettings
 from wardlens.models.tuning import TREE_GRID
 from wardlens.plans import sampling, training
 from wardlens.sources.releases import latest
@@ -60,6 +61,13 @@ def test_every_penalty_reaches_its_minimum(spark, messy_dir, scaled):
         assert problem.objective(own.to_numpy()) == pytest.approx(problem.objective(problem.solve()), rel=1e-7)
 
 
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    columns = ["0 AS sample", "id AS key", "int(id > 30) AS label", "1D AS weight", "array(id / 9) AS features"]
+    with pytest.warns(logistic.ConvergenceWarning, match="did not converge"):
+        logistic.train_logistic(spark.range(50).selectExpr(*columns), [LogisticSettings()])
+
+
 def test_boosted_trees_predict_held_out_cases(spark, learning_dir, tmp_path):
     risks = training.boosted_trees_risk(spark, learning_dir, str(tmp_path)).toPandas().set_index("case_id")
     split = sampling.stratified_split(spark, learning_dir).toPandas().set_index("case_id")
@@ -108,7 +116,8 @@ def test_tree_search_saves_the_best_candidate(spark, learning_dir, tmp_path):
     assert trials[0].mean_auc < trials[1].mean_auc
     _assert_best_is_marked(trials)
     best = next(row for row in trials if row.is_best)
-    assert RiskModel.load_latest(spark, str(tmp_path)).classifier.leaves.shape == (best.trees, 2**best.max_depth)
+    trees = RiskModel.load_latest(spark, str(tmp_path)).classifier.model.trees
+    assert (len(trees), max(tree.depth for tree in trees)) == (best.trees, best.max_depth)
 
 
 def test_the_full_search_covers_the_penalty_grid_and_fifty_tree_settings():
@@ -119,6 +128,13 @@ def test_the_full_search_covers_the_penalty_grid_and_fifty_tree_settings():
         assert {getattr(settings, name) for settings in training.FULL_SEARCH.trees} == set(values)
 
 
+def test_the_routine_search_varies_depth_and_step_within_the_grid():
+    candidates = training.Search().trees
+    assert all(value in TREE_GRID[name] for settings in candidates for name, value in settings._asdict().items())
+    assert len({settings.max_depth for settings in candidates}) > 1
+    assert len({settings.learning_rate for settings in candidates}) > 1
+
+
 def test_four_variants_are_compared_and_the_winner_saved(spark, learning_dir, tmp_path):
     scores = training.train_risk_model(spark, learning_dir, str(tmp_path)).toPandas()
     held_out = sampling.stratified_split(spark, learning_dir).where("split = 'test'").toPandas()
@@ -137,6 +153,9 @@ def test_four_variants_are_compared_and_the_winner_saved(spark, learning_dir, tm
     release = latest(spark, str(tmp_path))
     metadata = release.read("model_metadata").first()
     assert (metadata.variant, metadata.test_size) == (winner.variant.iloc[0], len(held_out))
+    chosen = dict(release.read("model_comparison")["variant", "settings"].collect())
+    assert chosen[metadata.variant] == metadata.settings
+    assert all(TreeSettings(**chosen[name]) in training.Search().trees for name in ("trees_weighted", "trees_smote"))
     sizes = {"model_comparison": 4, "confusion_matrices": 16, "classification_reports": 16, "feature_importance": 40}
     assert {name: release.read(name).count() for name in sizes} == sizes
     for name in ("roc_curves", "precision_recall_curves", "calibration_curves"):

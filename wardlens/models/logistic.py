@@ -1,23 +1,22 @@
 """Weighted, penalised logistic regression on MLlib."""
 
+import warnings
 from collections.abc import Iterator, Sequence
-from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.sqltext import compiled_apart, literal
+from wardlens.models.fitting import fit_on_samples
 from wardlens.operators.vectors import as_matrix
-from wardlens.session import concurrently, task_count
-from wardlens.sources.scratch import checkpoint
+from wardlens.sources.releases import Release
+from wardlens.sources.small import small_table
 
-MIN_TASK_ROWS = 20_000
-MAX_TASK_ROWS = 250_000
 MAX_ITERATIONS = 1000
 # The usual tolerance leaves ROC-AUC within 0.0001 of the optimum's; the strict one is for reporting coefficients.
 USUAL_TOLERANCE = 1e-4
@@ -27,6 +26,10 @@ LAST_NEWTON_STEP = 1e-7
 MAX_NEWTON_STEPS = 20
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit ran out of iterations before it reached its minimum."""
+
+
 class LogisticSettings(NamedTuple):
     """The objective ``c * Σ weight * log loss + l1_ratio * Σ|β| + (1 - l1_ratio) / 2 * Σβ²``."""
 
@@ -40,14 +43,25 @@ class LogisticModel(NamedTuple):
     intercept: float
     coefficients: tuple[float, ...]
 
-    def predict(self, vectors: np.ndarray) -> np.ndarray:
-        """The probability for each row of a matrix."""
-        return 0.5 + 0.5 * np.tanh((self.intercept + vectors @ np.array(self.coefficients)) / 2)
-
-    def probability(self) -> Column:
-        """The probability for the column ``features``."""
+    def score(self, df: DataFrame) -> DataFrame:
+        """Replace ``features`` with their ``probability``."""
         terms = compiled_apart(f"{literal(slope)} * features[{place}]" for place, slope in enumerate(self.coefficients))
-        return F.expr(f"1 / (1 + exp(-({' + '.join([literal(self.intercept), *terms])})))")
+        probability = F.expr(f"1 / (1 + exp(-({' + '.join([literal(self.intercept), *terms])})))")
+        return df.withColumn("probability", probability).drop("features")
+
+    def save(self, release: Release) -> None:
+        """Write the model as the one-row table ``logistic``."""
+        release.write("logistic", small_table(release.spark, [self], "intercept double, coefficients array<double>"))
+
+    @classmethod
+    def load(cls, release: Release) -> Self:
+        """Reopen what :meth:`save` wrote."""
+        row = release.read("logistic").first()
+        return cls(row.intercept, tuple(row.coefficients))
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
 def train_logistic(
@@ -57,13 +71,6 @@ def train_logistic(
 
     The features must be standardised already; the penalty applies to them as they are.
     """
-    spark = samples.sparkSession
-    sizes = samples.groupBy("sample").agg(F.count("*").alias("rows"), F.sum("weight").alias("weight")).collect()
-
-    def store(sample: int, rows: int) -> DataFrame:
-        tasks = task_count(spark, rows, MIN_TASK_ROWS, MAX_TASK_ROWS)
-        ordered = samples.where(F.col("sample") == sample).repartition(tasks, "key").sortWithinPartitions("key")
-        return checkpoint(ordered.select("label", "weight", array_to_vector("features").alias("features")))
 
     def fit(rows: DataFrame, total_weight: float, settings: LogisticSettings) -> LogisticModel:
         # MLlib averages the loss over the total weight, so the penalty shrinks by the same factor.
@@ -76,16 +83,24 @@ def train_logistic(
             maxIter=MAX_ITERATIONS,
             tol=tolerance,
         ).fit(rows)
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            warnings.warn(f"{settings} did not converge in {MAX_ITERATIONS} iterations", ConvergenceWarning, 2)
         return LogisticModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
-    stored = concurrently(spark, [partial(store, size.sample, size.rows) for size in sizes])
-    fits = [
-        partial(fit, rows, size.weight, settings)
-        for size, rows in zip(sizes, stored, strict=True)
-        for settings in candidates
-    ]
-    models = iter(concurrently(spark, fits))
-    return {size.sample: [next(models) for _ in candidates] for size in sizes}
+    vector = array_to_vector("features").alias("features")
+    return fit_on_samples(samples, lambda _: vector, candidates, fit, store=len(candidates) > 1)
+
+
+def score_logistic_models(rows: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
+    """Each row's ``label`` with its ``score`` under every ``candidate``, as one product of matrices."""
+    intercepts, slopes = (np.array(part) for part in zip(*models, strict=True))
+
+    def scores(vectors: pa.Array) -> pa.Array:
+        table = _sigmoid(intercepts + as_matrix(vectors) @ slopes.T)
+        return pa.ListArray.from_arrays(np.arange(0, table.size + 1, len(slopes)), table.ravel())
+
+    scored = rows.select("label", F.arrow_udf(scores, "array<double>")("features").alias("scores"))
+    return scored.select("label", F.posexplode_outer("scores").alias("candidate", "score"))
 
 
 def refine_ridge(rows: DataFrame, model: LogisticModel, c: float) -> LogisticModel:
@@ -110,17 +125,19 @@ def refine_ridge(rows: DataFrame, model: LogisticModel, c: float) -> LogisticMod
 
 def _loss_derivatives(rows: DataFrame, model: LogisticModel) -> tuple[np.ndarray, np.ndarray]:
     """The gradient and Hessian of the weighted log loss, with the intercept as the first term."""
+    terms = np.array([model.intercept, *model.coefficients])
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(model.coefficients) + 2, len(model.coefficients) + 1))
+        sums = np.zeros((len(terms) + 1, len(terms)))
         for batch in batches:
             vectors, weights = as_matrix(batch["features"]), batch["weight"].to_numpy()
-            design, fitted = np.column_stack([np.ones(len(vectors)), vectors]), model.predict(vectors)
+            design = np.column_stack([np.ones(len(vectors)), vectors])
+            fitted = _sigmoid(design @ terms)
             sums[0] += design.T @ (weights * (fitted - batch["label"].to_numpy()))
             sums[1:] += design.T * (weights * fitted * (1 - fitted)) @ design
         yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
     parts = rows.select("label", "weight", "features").mapInArrow(sum_batches, "cell bigint, part double")
     cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
-    totals = cells["total"].to_numpy().reshape(-1, len(model.coefficients) + 1)
+    totals = cells["total"].to_numpy().reshape(-1, len(terms))
     return totals[0], totals[1:]

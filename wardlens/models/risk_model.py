@@ -1,22 +1,21 @@
-"""A classifier with everything needed to prepare its input, saved as plain Parquet tables."""
+"""A classifier with everything needed to prepare its input."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.models.boosting import Forest
 from wardlens.models.logistic import LogisticModel
 from wardlens.operators.encoding import ColumnCodes, Vocabulary
 from wardlens.operators.features import Feature, FeatureEncoder, Scaler
+from wardlens.session import concurrently
 from wardlens.sources.releases import Release, find_latest
-from wardlens.sources.small import collect_at_most, small_table
+from wardlens.sources.small import collect_at_most
 
 MAX_TERMS = 10_000
 
-_FOREST_SCHEMA = "tree int, features array<int>, thresholds array<double>, gains array<double>, leaves array<double>"
-
 
 class ModelNotFoundError(FileNotFoundError):
     """There is no saved model where one was expected."""
@@ -24,11 +23,15 @@ class ModelNotFoundError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Fills, codes and column order; scaling, if the classifier needs it; and the classifier."""
+    """Fills, codes and column order; scaling, if the classifier needs it; and the classifier.
+
+    A model that ``bands_filled_bmi`` expects a missing BMI category to follow the BMI that it sees, even a filled one.
+    """
 
     encoder: FeatureEncoder
     scaler: Scaler | None
     classifier: LogisticModel | Forest
+    bands_filled_bmi: bool = False
 
     def score(self, df: DataFrame, keep: list[str]) -> DataFrame:
         """The columns ``keep`` and each row's ``probability``. Nothing is refitted, so it works on streams."""
@@ -36,32 +39,20 @@ class RiskModel:
 
     def score_vectors(self, encoded: DataFrame) -> DataFrame:
         """Replace already encoded ``features`` with their ``probability``."""
-        prepared = self.scaler.standardize(encoded) if self.scaler else encoded
-        return prepared.withColumn("probability", self.classifier.probability()).drop("features")
-
-    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """Everything that :meth:`load` needs, by table name."""
-        tables = self.encoder.tables(spark)
-        if self.scaler:
-            tables["scaling"] = self.scaler.table(spark)
-        if isinstance(self.classifier, Forest):
-            rows = enumerate(zip(*[part.tolist() for part in self.classifier], strict=True))
-            tables["forest"] = small_table(spark, [(tree, *parts) for tree, parts in rows], _FOREST_SCHEMA)
-        else:
-            tables["logistic"] = small_table(spark, [self.classifier], "intercept double, coefficients array<double>")
-        return tables
+        return self.classifier.score(self.scaler.standardize(encoded) if self.scaler else encoded)
+
+    def save(self, release: Release, **reports: DataFrame) -> None:
+        """Write everything that :meth:`load` needs, and the named reports beside it."""
+        scaling = {"scaling": self.scaler.table(release.spark)} if self.scaler else {}
+        tables = self.encoder.tables(release.spark) | scaling | reports
+        concurrently(release.spark, [partial(self.classifier.save, release), partial(release.write_all, tables)])
 
     @classmethod
     def load(cls, release: Release) -> Self:
-        """Reopen a model whose :meth:`tables` were written to the release."""
-        if release.has("forest"):
-            rows = sorted(release.read("forest").collect(), key=lambda row: row.tree)
-            classifier = Forest(*[np.array([row[part] for row in rows]) for part in Forest._fields])
-        elif release.has("logistic"):
-            row = release.read("logistic").first()
-            classifier = LogisticModel(row.intercept, tuple(row.coefficients))
-        else:
+        """Reopen a model that was saved to the release."""
+        if not (release.has("forest") or release.has("logistic")):
             raise ModelNotFoundError(f"No saved model in {release.path}")
+        classifier = (Forest if release.has("forest") else LogisticModel).load(release)
         scaler = Scaler.from_table(release.read("scaling")) if release.has("scaling") else None
         return cls(FeatureEncoder.load(release), scaler, classifier)
 
@@ -91,4 +82,5 @@ class RiskModel:
             FeatureEncoder(tuple(features), Vocabulary(codes)),
             Scaler(tuple(row.center for row in rows), tuple(row.scale for row in rows)),
             LogisticModel(intercepts[0], tuple(row.coefficient for row in rows)),
+            bands_filled_bmi=True,
         )

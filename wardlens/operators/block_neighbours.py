@@ -1,0 +1,66 @@
+"""Near neighbours among a fixed number of candidates per row, for vectors too wide for an exact search.
+
+With dozens of features hardly any region of space can be ruled out, and an exact search comes close to comparing
+all pairs. Here the rows are instead put in several random orders that keep similar rows together, by the side on
+which they lie of a series of hyperplanes. Each order is cut into blocks, and a row is compared only with its own
+blocks. The work per row is the same at every size, and a group that fits one block is searched exactly.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlens.functions.numbers import uniform
+from wardlens.operators.ordering import row_numbers
+from wardlens.operators.sampling import SEED
+from wardlens.operators.vectors import as_matrix, runs_of
+
+ORDERS = 6
+BLOCK_ROWS = 512
+PLANES = 62
+
+
+def candidate_blocks(points: DataFrame, seed: int = SEED) -> DataFrame:
+    """The ``block`` of at most ``BLOCK_ROWS`` rows of its ``label`` that each ``id`` is in, for every ``ordering``."""
+    drawn = points.orderBy(uniform(seed, "planes", "id"), "id").limit(2 * ORDERS * PLANES).toArrow()
+    anchors = as_matrix(drawn["vector"])
+    # Each plane lies halfway between two rows, so the planes follow the data whatever its scales.
+    one, other = anchors[np.random.default_rng(seed).integers(len(anchors), size=(2, ORDERS * PLANES))]
+    normals, levels = (one - other).T, ((one - other) * (one + other)).sum(axis=1) / 2
+
+    def sides(vectors: pa.Array) -> pa.Array:
+        bits = (as_matrix(vectors) @ normals > levels).reshape(-1, PLANES)
+        codes = bits @ (1 << np.arange(PLANES))
+        return pa.ListArray.from_arrays(np.arange(0, len(codes) + 1, ORDERS), codes)
+
+    coded = points.select("id", "label", F.arrow_udf(sides, "array<long>")("vector").alias("codes"))
+    listed = coded.select("id", "label", F.posexplode_outer("codes").alias("ordering", "code"))
+    block = f"floor((position - 1) / group_size * ceil(group_size / {BLOCK_ROWS})) AS block"
+    return row_numbers(listed, ["label", "ordering"], ["code", "id"]).selectExpr("id", "label", "ordering", block)
+
+
+def near_by_fold(points: DataFrame, k: int, seed: int = SEED) -> DataFrame:
+    """For each row, its ``k`` nearest candidates from every fold, or more: ``neighbor_id``, ``fold`` and ``distance``.
+
+    ``points`` is a stored, non-empty table of ``id``, ``label``, ``fold`` and ``vector``. Distances are squared.
+    """
+
+    def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        ids, vectors, found = block["id"].to_numpy(), as_matrix(block["vector"]), []
+        centred = vectors - np.median(vectors, axis=0)
+        # A row's own squared length is the same for all its candidates, and is left out.
+        ranking = (centred**2).sum(axis=1) - 2 * centred @ centred.T
+        np.fill_diagonal(ranking, np.inf)
+        for fold, members in runs_of(block["fold"].to_numpy()):
+            nearest = members[np.argsort(ranking[:, members], axis=1, kind="stable")[:, :k]]
+            rows, ranks = np.nonzero(nearest != np.arange(len(ids))[:, None])
+            others = nearest[rows, ranks]
+            distances = ((vectors[rows] - vectors[others]) ** 2).sum(axis=1)
+            folds = np.full(len(rows), fold, np.int32)
+            found.append(pa.table({"id": ids[rows], "neighbor_id": ids[others], "fold": folds, "distance": distances}))
+        return pa.concat_tables(found)
+
+    blocks = candidate_blocks(points, seed).join(points.drop("label"), "id").groupBy("label", "ordering", "block")
+    return blocks.applyInArrow(search, "id bigint, neighbor_id bigint, fold int, distance double")

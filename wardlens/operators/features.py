@@ -9,6 +9,9 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,15 +80,20 @@ class FeatureEncoder:
         times = columns_by_type(df, "time")
         origins = df.agg(*[F.min(name).cast("string").alias(name) for name in times]).first().asDict() if times else {}
         numeric = binary_encode(df, flags).withColumns({name: _days_since(origins[name], name) for name in times})
-        described, vocabulary = concurrently(
+        numbers = [name for name in columns if name not in (*text, *flags)]
+        described, (rows, *yes_counts), vocabulary = concurrently(
             df.sparkSession,
             [
-                lambda: measure_stats(numeric, [name for name in columns if name not in text]).collect(),
+                lambda: measure_stats(numeric, numbers).collect(),
+                lambda: numeric.agg(F.count("*"), *[F.sum(quote(name)) for name in flags]).first(),
                 lambda: Vocabulary.fit(df, text) if text else Vocabulary({}),
             ],
         )
+        answered = dict(zip(flags, yes_counts, strict=True)) if rows else {}
         medians = {row.measure: row.median for row in described}
+        medians |= {name: 0.5 if 2 * n == rows else float(2 * n > rows) for name, n in answered.items()}
         varying = {row.measure for row in described if row.min_value < row.max_value}
+        varying |= {name for name, n in answered.items() if 0 < n < rows}
         varying |= {name for name, codes in vocabulary.columns.items() if codes.size > 1}
 
         def entries(name: str) -> list[Feature]:
@@ -172,14 +180,13 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, width: int) -> Self:
         """Learn the mean and deviation of each of the ``width`` entries. Without rows, scaling changes nothing."""
-        entries = df.select(F.posexplode_outer("features").alias("position", "value")).where("position IS NOT NULL")
-        fitted = cls.from_table(
-            entries.groupBy("position").agg(
-                F.expr("IF(min(value) < max(value), avg(value), min(value)) AS center"),
-                F.expr("IF(min(value) < max(value), stddev_pop(value), 1D) AS scale"),
-            )
-        )
-        return fitted if fitted.centers else cls((0.0,) * width, (1.0,) * width)
+        if not width or df.isEmpty():
+            return cls((0.0,) * width, (1.0,) * width)
+        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(array_to_vector("features"))
+        n, *vectors = df.agg(summary).first()[0]
+        mean, variance, low, high = (vector.toArray() for vector in vectors)
+        centers, scales = np.where(low < high, [mean, np.sqrt(variance * (n - 1) / n)], [low, np.ones(width)])
+        return cls(tuple(centers.tolist()), tuple(scales.tolist()))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:

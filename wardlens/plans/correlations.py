@@ -17,7 +17,7 @@ from wardlens.operators.selection import columns_by_name, is_identifier
 from wardlens.registry import CASE_ID
 from wardlens.session import concurrently
 from wardlens.sources.releases import Release, publish
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, releasing_scratch
 from wardlens.sources.small import small_table
 from wardlens.sources.tables import read_cases
 
@@ -140,6 +140,7 @@ def write_encoded(cases: DataFrame, release: Release, include_indicators: bool =
     return verdicts
 
 
+@releasing_scratch
 def encode_for_correlation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
@@ -177,6 +178,7 @@ def write_correlations(cases: DataFrame, release: Release) -> DataFrame:
     return release.write_all(tables)[STRONG_PAIRS]
 
 
+@releasing_scratch
 def correlation_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:

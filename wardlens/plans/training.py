@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from wardlens.functions.clinical import with_derived
 from wardlens.functions.risk import prediction
 from wardlens.models import tuning
-from wardlens.models.boosting import Forest
+from wardlens.models.boosting import Forest, TreeSettings
 from wardlens.models.experiment import Experiment
 from wardlens.models.logistic import STRICT_TOLERANCE, LogisticSettings, refine_ridge, train_logistic
 from wardlens.models.risk_model import RiskModel
-from wardlens.models.trees import TreeSettings
 from wardlens.models.tuning import ALL_FOLDS, LOGISTIC, TREES, Learner, Tuned
 from wardlens.operators import evaluation
 from wardlens.operators.reshape import union_all
@@ -30,7 +29,7 @@ from wardlens.plans.matrices import labelled
 from wardlens.registry import CASE_ID, PREDICTORS
 from wardlens.session import concurrently
 from wardlens.sources.releases import Release, publish
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, releasing_scratch
 from wardlens.sources.small import small_table
 from wardlens.sources.tables import read_cases
 
@@ -60,21 +59,16 @@ VARIANTS = {
 class Search:
     """The candidates that each learner chooses among, and how the winner is found.
 
-    The default is a short list for routine retraining; ``FULL_SEARCH`` is the thorough one.
-    ``neighbour_tolerance`` is how much farther than the true fifth nearest a SMOTE neighbour may be.
+    The default is a short list from the same grids as ``FULL_SEARCH``, for routine retraining.
     ``rank_by`` is the held-out ``roc_auc``, or ``cv_auc`` to keep the held-out cases out of the choice.
     """
 
     logistic: Sequence[LogisticSettings] = (LogisticSettings(c=0.01, l1_ratio=0.5), LogisticSettings(c=1.0))
-    trees: Sequence[TreeSettings] = (TreeSettings(trees=30), TreeSettings(trees=60))
-    neighbour_tolerance: float = 0.0
+    trees: Sequence[TreeSettings] = (TreeSettings(100, 3, 0.1, 0.9, 0.9), TreeSettings(100, 4, 0.05, 0.8, 0.8))
     rank_by: str = "roc_auc"
 
 
-FULL_SEARCH = Search(
-    tuning.grid_candidates(LogisticSettings, tuning.LOGISTIC_GRID),
-    tuning.random_candidates(TreeSettings, tuning.TREE_GRID, tuning.TREE_DRAWS),
-)
+FULL_SEARCH = Search(tuning.grid_candidates(LogisticSettings, tuning.LOGISTIC_GRID), tuning.random_tree_candidates())
 SEARCHES = {"routine": Search(), "full": FULL_SEARCH}
 
 
@@ -86,13 +80,14 @@ def _split_cases(cases: DataFrame, features: Sequence[str] = PREDICTORS) -> Data
 
 def _save(spark: SparkSession, out_dir: str | None, model: RiskModel, **reports: DataFrame) -> None:
     with publish(spark, out_dir) as release:
-        release.write_all(model.tables(spark) | reports)
+        model.save(release, **reports)
 
 
 def _on_all_cases(spark: SparkSession, data_dir: str) -> Experiment:
     return Experiment(labelled(read_cases(spark, data_dir, spread=True)).withColumn("fold", F.lit(0)))
 
 
+@releasing_scratch
 def logistic_weighted_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the plain, interpretable baseline: class-weighted ridge regression on all labelled cases.
 
@@ -122,6 +117,7 @@ def logistic_penalty_coefficients(spark: SparkSession, data_dir: str) -> DataFra
     return small_table(spark, rows, "l1_ratio double, feature string, coefficient double")
 
 
+@releasing_scratch
 def boosted_trees_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save 100 class-weighted boosted trees, which can learn thresholds and interactions.
 
@@ -136,6 +132,7 @@ def boosted_trees_risk(spark: SparkSession, data_dir: str, out_dir: str | None =
     return experiment.scores(model).select(CASE_ID, "label", split_name().alias("split"), "probability", predicted)
 
 
+@releasing_scratch
 def logistic_grid_search(
     spark: SparkSession,
     data_dir: str,
@@ -161,6 +158,7 @@ def logistic_grid_search(
     return trials
 
 
+@releasing_scratch
 def boosted_random_search(
     spark: SparkSession,
     data_dir: str,
@@ -184,12 +182,13 @@ def boosted_random_search(
 def _top_features(spark: SparkSession, names: Sequence[str], forests: dict[str, Forest]) -> DataFrame:
     rows = []
     for variant, forest in forests.items():
-        shares = zip(names, forest.importances(len(names)), strict=True)
+        shares = zip(names, forest.importances(), strict=True)
         top = sorted(shares, key=lambda share: (-share[1], share[0]))[:TOP_FEATURES]
         rows += [(variant, rank, *share) for rank, share in enumerate(top, 1)]
     return small_table(spark, rows, "variant string, importance_rank int, feature string, importance double")
 
 
+@releasing_scratch
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the boosted trees rely on, and whether that depends on how the classes were balanced.
 
@@ -201,7 +200,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         "trees_weighted": experiment.weighted(TREES),
         "trees_smote": tuning.oversampled(experiment.training(TREES), [ALL_FOLDS]),
     }
-    # As two samples of one table, both variants are trained in the same passes.
+    # As two samples of one table, both variants are trained side by side.
     samples = union_all(rows.withColumn("sample", F.lit(sample)) for sample, rows in enumerate(variants.values()))
     fitted = TREES.fit(samples, [TreeSettings()])
     forests = {name: fitted[sample][0] for sample, name in enumerate(variants)}
@@ -213,10 +212,7 @@ def _tune_variants(spark: SparkSession, experiment: Experiment, search: Search)
 
     def tune(learner: Learner, oversample: bool) -> Tuned:
         samples = tuning.as_samples(rows[learner])
-        if oversample:
-            learning = tuning.oversampled(rows[learner], tolerance=search.neighbour_tolerance)
-        else:
-            learning = tuning.weighted(samples, learner)
+        learning = tuning.oversampled(rows[learner]) if oversample else tuning.weighted(samples, learner)
         return tuning.tune(samples, learning, learner, search.trees if learner is TREES else search.logistic)
 
     tuned = concurrently(spark, [partial(tune, *variant) for variant in VARIANTS.values()])
@@ -246,22 +242,21 @@ def write_trained(cases: DataFrame, release: Release, features: Sequence[str], s
     )
     points = evaluation.curve_points(judged, by)
     forests = {name: tuned[name].classifier for name, variant in VARIANTS.items() if variant.learner is TREES}
-    release.write_all(
-        {
-            **models[winner.first().variant].tables(spark),
-            "model_metadata": metadata,
-            "confusion_matrices": evaluation.confusion_matrix(judged, by),
-            "classification_reports": evaluation.classification_report(judged, by),
-            "roc_curves": evaluation.roc_curve(points),
-            "precision_recall_curves": evaluation.precision_recall_curve(points),
-            "calibration_curves": evaluation.calibration_curve(judged, by),
-            "feature_importance": _top_features(spark, experiment.encoder.names, forests),
-        }
+    models[winner.first().variant].save(
+        release,
+        model_metadata=metadata,
+        confusion_matrices=evaluation.confusion_matrix(judged, by),
+        classification_reports=evaluation.classification_report(judged, by),
+        roc_curves=evaluation.roc_curve(points),
+        precision_recall_curves=evaluation.precision_recall_curve(points),
+        calibration_curves=evaluation.calibration_curve(judged, by),
+        feature_importance=_top_features(spark, experiment.encoder.names, forests),
     )
     summary = comparison.selectExpr("variant", "cv_auc", "roc_auc AS test_auc", "model_rank = 1 AS is_best")
     return held_out.join(summary, by)
 
 
+@releasing_scratch
 def train_risk_model(
     spark: SparkSession,
     data_dir: str,
