@@ -32,6 +32,12 @@ def test_unreadable_numbers_take_the_interpolated_median(spark):
     assert_rows(coerced, zip([1.0, 2.0, 3.0, 4.0, 2.5, 2.5, 2.5]))
 
 
+def test_only_finite_decimals_are_readable(spark):
+    unreadable = ["7,5", "1d", "0x1p3", "1e999", "\t1", ".", "nan"]
+    coerced = imputation.coerce_numeric(_column(spark, [" 5. ", "+.5", "-1E2", *unreadable]), ["x"], count_as="filled")
+    assert_rows(coerced, [(5.0, 0), (0.5, 0), (-100.0, 0)] + len(unreadable) * [(0.5, 1)])
+
+
 def test_a_fourth_spelling_late_in_the_table_rules_a_column_out(spark):
     answers = "element_at(array('yes', 'no', 'Yes'), int(id % 3) + 1)"
     table = spark.range(3 * spelling.PROBE_ROWS).selectExpr(

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.flags import is_blank
-from wardlens.functions.numbers import finite
+from wardlens.functions.numbers import parse_decimal
 from wardlens.functions.sqltext import literal, quote
 from wardlens.operators.quantiles import measure_stats
 from wardlens.operators.reshape import count_values
+from wardlens.sources.scratch import materialize
 from wardlens.sources.small import small_table
 
 # The level that stands for a missing category.
@@ -97,9 +98,15 @@ def median_impute(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({name: F.coalesce(name, F.lit(median)) for name, median in medians(df, columns).items()})
 
 
-def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Force columns of any type into complete doubles: what is unreadable or not finite takes the median."""
-    return median_impute(df.withColumns({name: finite(F.col(name).try_cast("double")) for name in columns}), columns)
+def coerce_numeric(df: DataFrame, columns: Sequence[str], count_as: str | None = None) -> DataFrame:
+    """Force columns of any type into complete doubles: what is no finite decimal takes the column's median.
+
+    With ``count_as``, a column of that name tells how many of each row's values were replaced.
+    """
+    numbers = df.withColumns({name: parse_decimal(F.col(name).cast("string")) for name in columns})
+    if count_as:
+        numbers = numbers.withColumn(count_as, sum(F.col(name).isNull().cast("int") for name in columns))
+    return median_impute(materialize(numbers), columns)
 
 
 def blank_to_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:

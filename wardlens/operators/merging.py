@@ -9,15 +9,21 @@ from wardlens.functions.sqltext import quote
 from wardlens.sources.scratch import materialize
 
 
-def upsert(table: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def upsert(table: DataFrame, changes: DataFrame, key: str, version: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The table with one change per key merged in, and the changes with their ``merge_action``.
 
     A change is ``inserted`` or ``updated``, and sets all of the table's columns that it has, nulls
     included. The other columns stay, and are null for new keys. Only keys are compared to tell the
     two apart, so few changes reach a wide table by broadcast, without shuffling it.
+
+    ``version`` names a column of both sides; a change that is older than the row it meets is left out.
     """
-    known = table.select(key, F.lit("updated").alias("merge_action"))
-    judged = materialize(changes.join(known, key, "left").fillna({"merge_action": "inserted"}))
+    stored_version = F.col(version) if version else F.lit(None)
+    known = table.select(key, F.lit("updated").alias("merge_action"), stored_version.alias("_stored"))
+    met = changes.join(known, key, "left").fillna({"merge_action": "inserted"})
+    if version:
+        met = met.where(F.col("_stored").isNull() | (F.col(version) >= F.col("_stored")))
+    judged = materialize(met.drop("_stored"))
     changed = [name for name in changes.columns if name != key and name in table.columns]
     updates = judged.where("merge_action = 'updated'").select(key, F.struct(*changed).alias("_change"))
     inserts = judged.where("merge_action = 'inserted'").select(key, *changed)

@@ -1,26 +1,36 @@
 """Bringing data into the registry, and handing parts of it out."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import registry
 from wardlens.functions.clinical import derived, with_derived
 from wardlens.functions.flags import is_yes
+from wardlens.operators.imputation import coerce_numeric
 from wardlens.operators.joins import look_up
 from wardlens.operators.merging import latest_values, upsert
 from wardlens.operators.ordering import latest_per_key
 from wardlens.operators.reshape import union_all
 from wardlens.operators.selection import flag_subsets
-from wardlens.registry import CASE_ID
-from wardlens.sources.releases import find_latest, publish
-from wardlens.sources.scratch import materialize
-from wardlens.sources.sheets import read_sheets, sheet_to_cases
-from wardlens.sources.tables import EXPORT_LINES, FOLLOWUP_CALLS, SURGICAL_CASES, read_cases
+from wardlens.registry import CASE_ID, FOLLOW_UP_FLAGS
+from wardlens.sources.files import text_files
+from wardlens.sources.releases import history, publish
+from wardlens.sources.scratch import materialize, releasing_scratch, scratch_folder
+from wardlens.sources.sheet_import import DAY_FIRST, import_sheets, read_sheet_lines
+from wardlens.sources.stores import RangedTable
+from wardlens.sources.tables import EXPORT_LINES, FOLLOWUP_CALLS, SHEET_LINES, SURGICAL_CASES, read_cases
 from wardlens.sources.ward_exports import EXPORT_FIELDS, parse_export_lines, read_export_files, rejected_lines
 
 # Named as in a data folder, so that a release can be the input of any job that reads only the registry.
 STORED_REGISTRY = "surgical_cases.parquet"
+MERGED_CASES = "merged_cases"
 MERGE_LOG = "merge_log"
+# What a store keeps beside each case, so that the order of deliveries does not matter: the export line that last
+# set it, and its follow-up flags from before any call.
+LAST_EXPORT = "last_export"
+OWN_ANSWERS = "own_answers"
 
 
 def _load_lines(lines: DataFrame, out_dir: str | None) -> DataFrame:
@@ -42,70 +52,137 @@ def load_registry_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def load_export_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Do what ``load_registry_export`` does for a folder that holds the CSV files themselves."""
-    return _load_lines(read_export_files(spark, data_dir), out_dir).select("file_name", "accepted", *EXPORT_FIELDS)
+    """Do what ``load_registry_export`` does for a folder that holds the CSV files themselves.
+
+    Files may be compressed. Anything in the folder that is no CSV or text file stops the job, and is named.
+    """
+    lines = read_export_files(spark, text_files(spark, data_dir, out_dir))
+    return _load_lines(lines, out_dir).select("file_name", "accepted", *EXPORT_FIELDS)
 
 
-def import_registry_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn a folder of CSV sheets with the clinicians' own headers into the typed registry, and store it."""
-    with publish(spark, out_dir) as release:
-        return release.write(STORED_REGISTRY, sheet_to_cases(read_sheets(spark, data_dir)))
+def coerce_export_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the wards' number fields complete, for analyses that cannot work with gaps.
+
+    One row per accepted line. A field that is no finite decimal takes the exact median of the readable ones, and
+    ``filled`` counts the line's replaced fields. Readable values stay, even impossible ones.
+    """
+    numbers = [name for name in EXPORT_FIELDS if name in registry.MEASURES]
+    parsed = parse_export_lines(EXPORT_LINES.read(spark, data_dir, spread=True), as_text=numbers)
+    return coerce_numeric(parsed.where("accepted").select("line_id", CASE_ID, *numbers), numbers, count_as="filled")
+
+
+def _import_lines(lines: DataFrame, out_dir: str | None, date_format: str) -> DataFrame:
+    cases, rejected, unreadable = import_sheets(lines, date_format)
+    with publish(lines.sparkSession, out_dir) as release:
+        tables = {STORED_REGISTRY: cases, "rejected_lines": rejected, "unreadable_cells": unreadable}
+        return release.write_all(tables)[STORED_REGISTRY]
+
+
+@releasing_scratch
+def import_sheet_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_format: str = DAY_FIRST
+) -> DataFrame:
+    """Turn the lines of the clinicians' sheets, under their own headers, into the typed registry, and store it.
+
+    Also writes ``rejected_lines`` with the reason for each, and ``unreadable_cells``: for every number and time
+    column, how many cells held text that became null.
+    """
+    return _import_lines(SHEET_LINES.read(spark, data_dir, spread=True), out_dir, date_format)
+
+
+@releasing_scratch
+def import_registry_sheet(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_format: str = DAY_FIRST
+) -> DataFrame:
+    """Do what ``import_sheet_lines`` does for a folder that holds the CSV sheets themselves.
+
+    Files may be compressed. Anything in the folder that is no CSV or text file stops the job, and is named.
+    """
+    return _import_lines(read_sheet_lines(spark, text_files(spark, data_dir, out_dir)), out_dir, date_format)
+
 
+def _stored_cases(spark: SparkSession, data_dir: str, store: str) -> RangedTable:
+    """The registry as last merged. A store starts from its newest whole copy, or else from the input table."""
+    releases = list(history(spark, store))
+    merges = list(takewhile(lambda release: not release.has(STORED_REGISTRY), releases))
 
-def _stored_registry(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
-    """The registry as last merged into the store, or the input table before the first merge."""
-    release = find_latest(spark, store)
-    return release.read(STORED_REGISTRY) if release else SURGICAL_CASES.read(spark, data_dir, spread=True)
+    def start() -> DataFrame:
+        folder = releases[len(merges)].path if len(merges) < len(releases) else data_dir
+        no_export = F.lit(None).cast("struct<exported_at: timestamp_ntz, line_id: bigint>")
+        cases = SURGICAL_CASES.read(spark, folder, spread=True)
+        return cases.withColumns({LAST_EXPORT: no_export, OWN_ANSWERS: F.struct(*FOLLOW_UP_FLAGS)})
 
+    return RangedTable.open(merges, MERGED_CASES, CASE_ID, start)
 
+
+@releasing_scratch
 def upsert_registry_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the wards' new and corrected cases into the registry stored in ``out_dir``.
 
-    Each case's most recently exported line sets all its export fields. Writes the registry,
-    ``rejected_lines`` and the ``merge_log`` of changed cases. Returns every case's export fields
-    with what happened to it: ``inserted``, ``updated`` or ``kept``.
+    Each case's most recently exported line sets all its export fields, in whichever run it arrives. Writes the
+    touched ranges of the registry, ``rejected_lines`` and the ``merge_log`` of changed cases. Returns every case's
+    export fields with what this run did to it: ``inserted``, ``updated`` or ``kept``.
     """
+    out_dir = out_dir or scratch_folder(spark)
     parsed = materialize(parse_export_lines(EXPORT_LINES.read(spark, data_dir, spread=True)))
     accepted = parsed.where("accepted").select("exported_at", "line_id", *EXPORT_FIELDS)
-    changes = latest_per_key(accepted, [CASE_ID], ["exported_at", "line_id"])
-    merged, judged = upsert(_stored_registry(spark, data_dir, out_dir), changes, CASE_ID)
-    tables = {
-        STORED_REGISTRY: merged,
-        "rejected_lines": rejected_lines(parsed),
-        MERGE_LOG: judged.select(CASE_ID, "merge_action", "line_id"),
-    }
+    newest_by = ["exported_at", "line_id"]
+    changes = latest_per_key(accepted, [CASE_ID], newest_by).withColumn(LAST_EXPORT, F.struct(*newest_by))
+    cases = _stored_cases(spark, data_dir, out_dir)
+    merged, judged = upsert(cases.around(accepted), changes, CASE_ID, LAST_EXPORT)
+    reports = {"rejected_lines": rejected_lines(parsed), MERGE_LOG: judged.select(CASE_ID, "merge_action", "line_id")}
     with publish(spark, out_dir) as release:
-        written = release.write_all(tables)
+        cases, log = cases.write(release, merged), release.write_all(reports)[MERGE_LOG]
     fields = [f"nanvl({name}, NULL) AS {name}" if name in registry.MEASURES else name for name in EXPORT_FIELDS[1:]]
-    logged = written[STORED_REGISTRY].join(written[MERGE_LOG], CASE_ID, "left")
+    logged = cases.rows.join(log, CASE_ID, "left")
     return logged.selectExpr(CASE_ID, "coalesce(merge_action, 'kept') AS merge_action", "line_id", *fields)
 
 
+def _with_rejections(calls: DataFrame, cases: DataFrame) -> DataFrame:
+    """The calls, each marked ``is_rejected`` if it has no time or no known case."""
+    is_placed = F.col("called_at").isNotNull() & F.col(CASE_ID).isNotNull()
+    called = calls.where(is_placed).groupBy(CASE_ID).agg(F.count("*").alias("n"))
+    strangers = called.join(cases, CASE_ID, "left_anti").withColumn("is_unknown", F.lit(True))
+    judged = look_up(calls, strangers, [CASE_ID], "is_unknown")
+    return judged.select(*calls.columns, (F.col("is_unknown").isNotNull() | ~is_placed).alias("is_rejected"))
+
+
+def _with_answers(cases: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``answers``: each follow-up flag from the calls in the log, or else the case's own."""
+    called = cases.join(log.select(CASE_ID, F.struct(*FOLLOW_UP_FLAGS).alias("called")), CASE_ID, "left")
+    answers = [F.coalesce(f"called.{name}", f"{OWN_ANSWERS}.{name}").alias(name) for name in FOLLOW_UP_FLAGS]
+    return called.withColumn("answers", F.struct(*answers)).drop("called")
+
+
+@releasing_scratch
 def merge_followup_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge answered follow-up calls into the post-discharge columns of the registry stored in ``out_dir``.
 
-    A correction replaces its call, and each flag takes the answer of the latest call that gave
-    one. Writes the registry, ``rejected_calls`` (no time, or no known case) and the ``merge_log`` of
-    each called case's answers. Returns every case's follow-up flags with its number of ``calls_used``.
+    A correction replaces its call, and each flag takes the answer of the latest call that gave one. The store keeps
+    every call's latest row, so a correction can also withdraw an answer that an earlier run merged. Writes the
+    changed ranges of the registry, ``rejected_calls`` (no time, or no known case) and the ``merge_log`` of each
+    called case's answers. Returns every case's follow-up flags with its number of ``calls_used``.
     """
-    cases, flags = _stored_registry(spark, data_dir, out_dir), registry.FOLLOW_UP_FLAGS
-    corrected = latest_per_key(FOLLOWUP_CALLS.read(spark, data_dir), ["call_id"], ["received_at"])
-    calls = materialize(corrected.withColumn("is_placed", F.col("called_at").isNotNull() & F.col(CASE_ID).isNotNull()))
-    called = calls.where("is_placed").groupBy(CASE_ID).agg(F.count("*").alias("n"))
-    strangers = called.join(cases, CASE_ID, "left_anti").withColumn("is_unknown", F.lit(True))
-    judged = look_up(calls, strangers, [CASE_ID], "is_unknown")
-    is_rejected = F.expr("is_unknown IS NOT NULL OR NOT is_placed")
-    used = judged.where(~is_rejected & is_yes("answered_call"))
+    out_dir, arrived = out_dir or scratch_folder(spark), FOLLOWUP_CALLS.read(spark, data_dir)
+    cases = _stored_cases(spark, data_dir, out_dir)
+    calls = RangedTable.open(history(spark, out_dir), "merged_calls", "call_id", lambda: arrived.where("false"))
+    corrected = latest_per_key(calls.around(arrived).unionByName(arrived), ["call_id"], ["received_at"])
     with publish(spark, out_dir) as release:
-        log = release.write(MERGE_LOG, latest_values(used, CASE_ID, ["called_at", "call_id"], flags))
-        answered = cases.join(log.select(CASE_ID, F.struct(*flags).alias("answers")), CASE_ID, "left")
-        merged = answered.withColumns({name: F.coalesce(f"answers.{name}", name) for name in flags}).drop("answers")
-        tables = {STORED_REGISTRY: merged, "rejected_calls": judged.where(is_rejected).select(corrected.columns)}
-        stored = release.write_all(tables)[STORED_REGISTRY]
-    return stored.join(log.select(CASE_ID, "n"), CASE_ID, "left").select(
+        judged = _with_rejections(calls.write(release, corrected).rows, cases.rows)
+        used = judged.where(~F.col("is_rejected") & is_yes("answered_call"))
+        reports = {
+            MERGE_LOG: latest_values(used, CASE_ID, ["called_at", "call_id"], FOLLOW_UP_FLAGS),
+            "rejected_calls": judged.where("is_rejected").drop("is_rejected"),
+        }
+        log = release.write_all(reports)[MERGE_LOG]
+        changed = _with_answers(cases.rows, log).where(F.col("answers") != F.struct(*FOLLOW_UP_FLAGS))
+        merged = _with_answers(cases.around(changed), log)
+        merged = merged.withColumns({name: F.col(f"answers.{name}") for name in FOLLOW_UP_FLAGS}).drop("answers")
+        cases = cases.write(release, merged)
+    return cases.rows.join(log.select(CASE_ID, "n"), CASE_ID, "left").select(
         CASE_ID,
         F.coalesce("n", F.lit(0)).alias("calls_used"),
-        *flags,
+        *FOLLOW_UP_FLAGS,
         derived("follow_up_available").alias("follow_up_available"),
     )
 
@@ -128,7 +205,16 @@ def export_analysis_subsets(
     return union_all(table.select(F.lit(name).alias("subset"), CASE_ID) for name, table in written.items())
 
 
-def snapshot_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write an untouched copy of the raw registry, as a backup or to start a store for the merges."""
+def snapshot_registry(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Write a whole copy of the raw registry, or of the one that the merges keep in ``store``.
+
+    The published release serves as a backup, as the data folder of other jobs, or to start a new store from.
+    """
+    if store:
+        cases = _stored_cases(spark, data_dir, store).rows.drop(LAST_EXPORT, OWN_ANSWERS)
+    else:
+        cases = SURGICAL_CASES.read(spark, data_dir, spread=True)
     with publish(spark, out_dir) as release:
-        return release.write(STORED_REGISTRY, SURGICAL_CASES.read(spark, data_dir, spread=True))
+        return release.write(STORED_REGISTRY, cases)

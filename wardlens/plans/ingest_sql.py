@@ -21,8 +21,8 @@ def _merged(name: str) -> str:
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
-LOAD_REGISTRY_EXPORT = rf"""
-WITH split AS (
+_JUDGED = rf"""
+split AS (
     SELECT line_id, regexp_full_match(line_text || ',', '({_FIELD},)*') AS is_well_quoted,
         list_transform(
             regexp_extract_all(line_text || ',', '{_FIELD},', 1),
@@ -31,9 +31,27 @@ WITH split AS (
 judged AS (
     SELECT line_id, is_well_quoted AND len(found) = 16 AND regexp_full_match(found[1], '\d{{1,18}}') AS accepted,
         CASE WHEN accepted THEN found END AS fields
-    FROM split)
+    FROM split)"""
+
+LOAD_REGISTRY_EXPORT = f"""
+WITH {_JUDGED}
 SELECT line_id, accepted, fields[1]::BIGINT AS case_id, {", ".join(map(_typed, EXPORT_FIELDS[1:]))} FROM judged"""
 
+_NUMBERS = [name for name in EXPORT_FIELDS if name in registry.MEASURES]
+_NUMBER_TEXTS = ", ".join(f"trim(fields[{EXPORT_FIELDS.index(name) + 1}], ' ') AS {name}" for name in _NUMBERS)
+_READABLE = (
+    r"CASE WHEN regexp_full_match({0}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast({0} AS DOUBLE))"
+    " THEN try_cast({0} AS DOUBLE) END AS {0}"
+)
+
+COERCE_EXPORT_NUMBERS = f"""
+WITH {_JUDGED},
+texts AS (SELECT line_id, fields[1]::BIGINT AS case_id, {_NUMBER_TEXTS} FROM judged WHERE accepted),
+numbers AS (SELECT line_id, case_id, {each(_READABLE, _NUMBERS)} FROM texts)
+SELECT line_id, case_id, {each("coalesce({0}, quantile_cont({0}, 0.5) OVER (), 0) AS {0}", _NUMBERS)},
+    {each("(numbers.{0} IS NULL)::INTEGER", _NUMBERS, " + ")} AS filled
+FROM numbers"""
+
 UPSERT_REGISTRY_EXPORT = f"""
 WITH winners AS (
     SELECT parsed.* FROM ({LOAD_REGISTRY_EXPORT}) parsed JOIN export_lines USING (line_id) WHERE accepted

@@ -1,13 +1,12 @@
 """The registry as clinicians keep it: a spreadsheet, saved as CSV, with headers typed by hand."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from wardlens.registry import CASE_COLUMNS
 
-from wardlens.functions.sqltext import quote
-from wardlens.registry import CASE_COLUMNS, CASE_ID
-from wardlens.sources.tables import SURGICAL_CASES, nonfinite_to_null, require_columns
+# Possessive quantifiers keep matching linear in time and flat on the stack, however long a note is.
+CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 # The sheet's headers, misspellings included, that differ from the registry's names by more than case and punctuation.
 SHEET_HEADERS = {
@@ -83,44 +82,30 @@ SHEET_HEADERS = {
     "culture_bacteria": "BacteriaTypeRelatedToSurgery",
     "reoperation_reason": "Reason for unplanned return to OR",
 }
+# Later sheets have this header in its corrected spelling.
+CORRECTED_HEADERS = {"units_transfused": "Number of transfused packet cells"}
 
 
 def _letters(header: str) -> str:
     return re.sub(r"[\W_]", "", header).lower()
 
 
-_NAMES = {_letters(header): name for name in CASE_COLUMNS for header in (name, SHEET_HEADERS.get(name, name))}
+_NAMES = {
+    _letters(header): name
+    for name in CASE_COLUMNS
+    for header in (name, SHEET_HEADERS.get(name, name), CORRECTED_HEADERS.get(name, name))
+}
 
 
 def column_name(header: str) -> str:
     """The registry's name for a header; a header that it does not know is put in snake_case."""
-    return _NAMES.get(_letters(header)) or re.sub(r"\W+", "_", header).strip("_").lower()
-
-
-def rename_columns(sheet: DataFrame) -> DataFrame:
-    """Give every column its :func:`column_name`; raises if two would get the same one."""
-    names = [column_name(header) for header in sheet.columns]
-    if clashing := [header for header, name in zip(sheet.columns, names, strict=True) if names.count(name) > 1]:
-        raise ValueError(f"These headers name the same column: {', '.join(clashing)}")
-    return sheet.toDF(*names)
-
-
-def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of a folder's CSV sheets as text. All must have the same header; empty cells are null."""
-    return spark.read.csv(folder, header=True, enforceSchema=False, multiLine=True, escape='"', pathGlobFilter="*.csv")
-
+    return _NAMES.get(_letters(header)) or re.sub(r"\W+", "_", header).strip("_").lower() or "unnamed"
 
-def sheet_to_cases(sheet: DataFrame) -> DataFrame:
-    """A sheet with the registry's names, order and types; columns that the registry lacks follow as text.
 
-    A number or time that cannot be read is null. A sheet without case numbers gets new ones, which
-    are fixed only once the result is written.
-    """
-    named = rename_columns(sheet)
-    if CASE_ID not in named.columns:
-        named = named.withColumn(CASE_ID, F.monotonically_increasing_id())
-    require_columns(named, CASE_COLUMNS, "The sheet")
-    number = f"coalesce(try_cast({CASE_ID} AS bigint), raise_error('A row has no valid case number')) AS {CASE_ID}"
-    typed = [f"try_cast({name} AS {SURGICAL_CASES.columns[name]}) AS {name}" for name in CASE_COLUMNS[1:]]
-    others = [quote(name) for name in named.columns if name not in CASE_COLUMNS]
-    return nonfinite_to_null(named.selectExpr(number, *typed, *others))
+def column_names(headers: Sequence[str]) -> list[str]:
+    """The :func:`column_name` of each header. A name that is taken gets a number, so that no column is lost."""
+    names = []
+    for name in map(column_name, headers):
+        choices = (name, *[f"{name}_{number}" for number in range(2, len(names) + 2)])
+        names.append(next(choice for choice in choices if choice not in names))
+    return names

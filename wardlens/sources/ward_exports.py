@@ -5,11 +5,13 @@ Here a line is first checked for being well formed, then split as text against t
 schema, and only then typed field by field, so a bad value costs that value and nothing else.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.sqltext import quote
-from wardlens.sources.sheets import column_name
+from wardlens.sources.sheets import CSV_FIELD, column_name
 from wardlens.sources.tables import SURGICAL_CASES
 
 # The wards' headers in file order, two of them misspelt at the source.
@@ -22,17 +24,15 @@ EXPORT_FIELDS = tuple(map(column_name, HEADERS))
 
 _HEADER_START = "Case,"
 _HEADER_SCHEMA = ", ".join(f"{quote(header)} string" for header in HEADERS)
-# Possessive quantifiers keep matching linear in time and flat on the stack, however long a note is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CASE_NUMBER = r'(?:[0-9]{1,18}|"[0-9]{1,18}")'
-_WELL_FORMED = rf"\A{_CASE_NUMBER}(?:,{_FIELD}){{{len(HEADERS) - 1}}}\z"
+_WELL_FORMED = rf"\A{_CASE_NUMBER}(?:,{CSV_FIELD}){{{len(HEADERS) - 1}}}\z"
 _NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's CSV files, as ``file_name``, ``exported_at`` and ``line_text``."""
-    return spark.read.text(folder, pathGlobFilter="*.{csv,txt}").select(
+def read_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of CSV files, as ``file_name``, ``exported_at`` and ``line_text``."""
+    return spark.read.text(list(paths)).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
         F.col("value").alias("line_text"),
@@ -46,12 +46,13 @@ def _typed(text: Column, kind: str) -> Column:
     return F.when(text.rlike(shape), text.try_cast(kind))
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def parse_export_lines(lines: DataFrame, as_text: Sequence[str] = ()) -> DataFrame:
     """Add ``accepted`` and the typed export fields to every line that is neither empty nor a header.
 
     A line is accepted if it has exactly 16 well-quoted fields and starts with a case number; the
     fields of other lines are null. Empty fields, and numbers or times in any other form than plain
-    decimals and ``yyyy-MM-dd HH:mm:ss``, are null. Text is kept exactly.
+    decimals and ``yyyy-MM-dd HH:mm:ss``, are null. Text is kept exactly, and so are the fields
+    named in ``as_text``.
     """
     text = F.col("line_text")
     split = (
@@ -59,8 +60,9 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .withColumn("accepted", text.rlike(_WELL_FORMED))
         .withColumn("fields", F.when(F.col("accepted"), F.from_csv(text, _HEADER_SCHEMA, {"escape": '"'})))
     )
+    kinds = SURGICAL_CASES.columns | dict.fromkeys(as_text, "string")
     fields = [
-        _typed(F.col("fields")[header], SURGICAL_CASES.columns[name]).alias(name)
+        _typed(F.col("fields")[header], kinds[name]).alias(name)
         for header, name in zip(HEADERS, EXPORT_FIELDS, strict=True)
     ]
     return split.select(*lines.columns, "accepted", *fields)
