@@ -5,7 +5,7 @@ import re
 from tests.support import physical_plan
 from wardlens.models import requests
 from wardlens.operators.merging import upsert
-from wardlens.plans import cohorts, dashboard, evaluation, scoring
+from wardlens.plans import cohorts, dashboard, evaluation, quality, scoring
 from wardlens.sources.tables import RISK_REQUESTS, SURGICAL_CASES
 
 
@@ -27,6 +27,12 @@ def test_all_cohorts_take_one_scan_and_one_shuffle_of_partial_counts(spark, smal
     assert len(_shuffles(plan)) == 1 and "partial_count" in plan and "Join" not in plan
 
 
+def test_sketches_are_merged_in_groups_before_they_meet(spark, small_dir):
+    for job in (quality.numeric_quantiles_approx, quality.distinct_counts_approx):
+        plan = physical_plan(job(spark, small_dir))
+        assert "SinglePartition" not in plan and any("_merger" in keys for keys in _shuffles(plan))
+
+
 def test_scoring_needs_no_shuffle_and_no_python(spark, small_dir):
     plan = physical_plan(requests.score(RISK_REQUESTS.read(spark, small_dir), scoring.load_model(spark, small_dir)))
     assert "Exchange" not in plan and "Python" not in plan

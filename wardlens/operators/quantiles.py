@@ -4,7 +4,7 @@ Spark's exact ``percentile`` gathers all of a group's distinct values in one tas
 operators here work on value counts instead, and find each quantile from distributed running totals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,10 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 IQR_MULTIPLIER = 1.5
 # A value on a fence must not become an outlier through rounding in the fence.
 FENCE_SLACK = 1e-9
-# A sketch misplaces a quantile by at most one row in this many.
-SKETCH_ACCURACY = 4000
+# A sketch of this size misplaces a quantile by under one row in 2,500, with 99% confidence.
+SKETCH_SIZE = 8192
+# The tasks' sketches are merged in this many groups first, so that no task has to merge all of them.
+SKETCH_MERGERS = 256
 
 
 def _quantile(share: float) -> Column:
@@ -83,19 +85,49 @@ def box_stats(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_quartiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Exact ``n`` and extremes with sketched quartiles for each ``measure`` that has values, in one pass."""
+def box_outliers(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows whose ``value`` lies beyond the whiskers of their group's :func:`box_stats`, with their ``side``."""
+    points, value = df.dropna(subset=[*by, "value"]), F.col("value")
+    boxes = describe_counts(points.groupBy(*by, "value").agg(F.count("*").alias("n")), by)
+    fences = with_fences(boxes, slack=FENCE_SLACK).withColumn("box", F.struct("low_fence", "high_fence"))
+    side = F.when(value < F.col("box.low_fence"), "low").when(value > F.col("box.high_fence"), "high")
+    return look_up(points, fences, by, "box").select(*df.columns, side.alias("side")).where("side IS NOT NULL")
+
+
+def with_merger(df: DataFrame) -> DataFrame:
+    """Add ``_merger``, the group in which the sketches of the row's task are merged first."""
+    return df.withColumn("_merger", F.spark_partition_id() % SKETCH_MERGERS)
+
+
+def approx_quantiles(
+    df: DataFrame, columns: Sequence[str], shares: Iterable[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """Exact ``n`` and extremes, and the sketched ``quantiles``, for each ``measure`` that has values; in one pass."""
     summaries = ", ".join(
         f"struct({literal(name)} AS measure, count({quote(name)}) AS n,"
-        f" double(min({quote(name)})) AS min_value, double(max({quote(name)})) AS max_value,"
-        f" percentile_approx(double({quote(name)}), array({literals(QUARTILES.values())}), {SKETCH_ACCURACY}) AS cuts)"
+        f" double(min({quote(name)})) AS low, double(max({quote(name)})) AS high,"
+        f" kll_sketch_agg_double(double({quote(name)}), {SKETCH_SIZE}) AS sketch)"
         for name in columns
     )
-    quartiles = [F.col("cuts")[place].alias(name) for place, name in enumerate(QUARTILES)]
-    return (
-        df.groupBy(*by)
-        .agg(F.expr(f"array({summaries})").alias("summaries"))
+    partial = with_merger(df.select(*by, *map(quote, columns))).groupBy(*by, "_merger")
+    merged = (
+        partial.agg(F.expr(f"array({summaries})").alias("summaries"))
         .select(*by, F.inline_outer("summaries"))
         .where("n > 0")
-        .select(*by, "measure", "n", "min_value", *quartiles, "max_value")
+        .groupBy(*by, "measure")
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+            F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"),
+        )
     )
+    cuts = F.expr(f"kll_sketch_get_quantile_double(sketch, array({literals(shares)}))")
+    return merged.withColumn("quantiles", cuts).drop("sketch")
+
+
+def approx_quartiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`approx_quantiles` ``q1``, ``median`` and ``q3``, each in a column of its own."""
+    quartiles = [F.col("quantiles")[place].alias(name) for place, name in enumerate(QUARTILES)]
+    sketched = approx_quantiles(df, columns, QUARTILES.values(), by)
+    return sketched.select(*by, "measure", "n", "min_value", *quartiles, "max_value")

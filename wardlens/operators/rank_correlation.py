@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import literals, quote
+from wardlens.functions.sqltext import quote
 from wardlens.operators.correlation import correlation_from_sums, name_pairs
 from wardlens.operators.imputation import count_gaps
 from wardlens.operators.joins import salted_look_up
 from wardlens.operators.ordering import running_totals
-from wardlens.operators.reshape import aggregate_cells
+from wardlens.operators.quantiles import approx_quantiles
 from wardlens.operators.vectors import as_matrix, pack, runs_of
 from wardlens.sources.scratch import checkpoint, materialize
 from wardlens.sources.small import SharedValue
@@ -95,10 +95,9 @@ def _too_rich_to_broadcast(tallies: DataFrame, layout: _Layout) -> list[int]:
 def _band_edges(df: DataFrame, columns: Sequence[str]) -> dict[int, np.ndarray]:
     """The sketched quantiles of each floating-point column, by its position."""
     continuous = [name for name, data_type in df.dtypes if name in columns and data_type in ("double", "float")]
-    shares = literals(band / APPROXIMATE_BANDS for band in range(APPROXIMATE_BANDS + 1))
-    edges = F.expr(f"percentile_approx(value, array({shares}), {2 * APPROXIMATE_BANDS})")
-    found = aggregate_cells(df, continuous, {"edges": edges}, as_type="double").collect()
-    return {columns.index(row.column_name): np.unique(row.edges) for row in found}
+    shares = [band / APPROXIMATE_BANDS for band in range(APPROXIMATE_BANDS + 1)]
+    found = approx_quantiles(df, continuous, shares).collect() if continuous else []
+    return {columns.index(row.measure): np.unique([row.min_value, *row.quantiles, row.max_value]) for row in found}
 
 
 def _tally(rows: DataFrame, layout: _Layout) -> DataFrame:

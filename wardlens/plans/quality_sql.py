@@ -1,7 +1,7 @@
 """What the data-quality jobs return, in DuckDB SQL."""
 
 from wardlens import registry
-from wardlens.plans.common_sql import RECORDED, TEXT_COLUMNS, bmi_band, cells
+from wardlens.plans.common_sql import RECORDED, TEXT_COLUMNS, bmi_band, cells, each
 
 _ALL_BUT_KEY = ", ".join(registry.CASE_COLUMNS[1:])
 _SUMMARY = "name, count(*) AS total, count(*) - count(value) AS missing, count(DISTINCT value) AS levels"
@@ -65,3 +65,21 @@ REPAIRED_CASES = f"""
 WITH {RECORDED}
 SELECT * REPLACE (if(bmi_category != {bmi_band("bmi")}, {bmi_band("bmi")}, bmi_category) AS bmi_category)
 FROM recorded"""
+
+_GAPS = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_set, {len(columns)} AS size, {each('({0} IS NULL)::INTEGER', columns, ' + ')} AS gaps"
+    " FROM recorded"
+    for name, columns in (
+        ("body", ("weight", "height", "bmi")),
+        ("pre_labs", registry.PRE_OP_LABS),
+        ("post_labs", registry.DAY_1_LABS),
+        ("discharge_labs", registry.DISCHARGE_LABS),
+        ("followup", registry.FOLLOW_UP_COLUMNS),
+    )
+)
+
+MISSING_BY_COLUMN_SET = f"""
+WITH {RECORDED}
+SELECT column_set, count(*) AS patients, count(*) FILTER (gaps > 0) AS missing_any,
+    count(*) FILTER (gaps = size) AS missing_all, count(*) FILTER (gaps = 0) AS complete
+FROM ({_GAPS}) GROUP BY column_set"""
