@@ -44,13 +44,15 @@ def validate_request_stream(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Check arriving requests against the form's bounds, appending each to ``valid`` or to ``quarantine``."""
-    out_dir = out_dir or scratch_folder(spark)
-    checked = requests.validate(RISK_REQUESTS.stream(spark, data_dir, files_per_batch))
-    valid = AppendedTable(first_deliveries(checked.where("is_valid"), "request_id"), f"{out_dir}/valid")
-    quarantine = AppendedTable(first_deliveries(checked.where("NOT is_valid"), "request_id"), f"{out_dir}/quarantine")
-    run(valid, quarantine, every=every)
-    return valid.read().unionByName(quarantine.read()).select("request_id", "is_valid", "broken")
+    """Check arriving requests against the form's bounds, appending each to ``valid`` or to ``quarantine``.
+
+    Those are the two ``destination`` folders of ``checked_requests``, which one query fills.
+    """
+    arriving = first_deliveries(RISK_REQUESTS.stream(spark, data_dir, files_per_batch), "request_id")
+    checked = requests.validate(arriving).withColumn("destination", F.expr("IF(is_valid, 'valid', 'quarantine')"))
+    routed = AppendedTable(checked, f"{out_dir or scratch_folder(spark)}/checked_requests", ["destination"])
+    run(routed, every=every)
+    return routed.read().select("request_id", "is_valid", "broken")
 
 
 def latest_case_risk_stream(

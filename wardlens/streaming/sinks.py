@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.operators.ordering import latest_per_key
+from wardlens.session import temporary_settings
 from wardlens.sources import files
 from wardlens.sources.releases import find_latest, history, publish
 
 # Batches of changes that a keyed table collects before it folds them into a new snapshot.
 COMPACT_AFTER = 16
+# Streams remember every request id, which must not have to fit on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 class Sink(ABC):
@@ -34,10 +41,17 @@ class Sink(ABC):
 
 
 class AppendedTable(Sink):
-    """Every row of the stream, exactly once: Spark's file sink hides the files of unfinished batches."""
+    """Every row of the stream, exactly once: Spark's file sink hides the files of unfinished batches.
+
+    Each value of ``partition_by`` gets a folder of its own, and a batch reaches all of those or none.
+    """
+
+    def __init__(self, stream: DataFrame, folder: str, partition_by: Sequence[str] = ()):
+        super().__init__(stream, folder)
+        self.partition_by = partition_by
 
     def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.format("parquet").option("path", self.table)
+        return self.stream.writeStream.format("parquet").partitionBy(*self.partition_by).option("path", self.table)
 
     def read(self) -> DataFrame:
         return self._read_paths([self.table] if files.exists(self.spark, self.table) else [])
@@ -108,7 +122,8 @@ def run(*sinks: Sink, every: str | None = None) -> None:
     queries = []
     try:
         for sink in sinks:
-            queries.append(sink.writer().option("checkpointLocation", sink.progress).trigger(**trigger).start())
+            with temporary_settings(sink.spark, STATE_ON_DISK):
+                queries.append(sink.writer().option("checkpointLocation", sink.progress).trigger(**trigger).start())
         # Waiting in turns surfaces a failure in any query while the others are still running.
         running = queries
         while running:
