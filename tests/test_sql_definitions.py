@@ -11,6 +11,7 @@ from wardlens.catalog import jobs
 
 # Between them, these jobs use every operator that has a separate route for large tables.
 SIZE_DEPENDENT = (
+    "box_outlier_points",
     "cohort_category_shares",
     "cohort_model_metrics",
     "duplicate_cases",

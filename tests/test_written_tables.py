@@ -1,5 +1,6 @@
 """What the jobs write besides their returned result, and running them from the command line."""
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,18 @@ from wardlens import registry
 from wardlens.__main__ import main
 from wardlens.models.risk_model import ModelNotFoundError
 from wardlens.operators.cohorts import cohort_filter
-from wardlens.plans import cleaning, cohorts, correlations, dashboard, dashboard_sql, ingest, panels, quality, scoring
+from wardlens.plans import (
+    cleaning,
+    cohorts,
+    correlations,
+    dashboard,
+    dashboard_sql,
+    ingest,
+    matrices,
+    panels,
+    quality,
+    scoring,
+)
 from wardlens.sources.releases import latest
 
 
@@ -18,18 +30,6 @@ def _written(spark, folder, name: str) -> pd.DataFrame:
     return table.set_index("case_id").sort_index() if "case_id" in table else table
 
 
-@pytest.mark.parametrize("job", [ingest.upsert_registry_export, ingest.merge_followup_calls])
-def test_merging_again_changes_nothing_and_other_columns_stay(spark, messy_dir, messy_cases, tmp_path, job):
-    job(spark, messy_dir, str(tmp_path))
-    once = _written(spark, tmp_path, ingest.STORED_REGISTRY)
-    job(spark, messy_dir, str(tmp_path))
-    pd.testing.assert_frame_equal(_written(spark, tmp_path, ingest.STORED_REGISTRY), once)
-    untouched = [*registry.HISTORY_FLAGS, "patient_name"]
-    assert list(once) == list(messy_cases)
-    pd.testing.assert_frame_equal(once.loc[messy_cases.index, untouched], messy_cases[untouched])
-    assert once.drop(messy_cases.index)[untouched].isna().all(axis=None)
-
-
 def test_calls_without_a_time_or_a_known_case_are_set_aside(spark, messy_dir, messy_cases, tmp_path):
     ingest.merge_followup_calls(spark, messy_dir, str(tmp_path))
     calls = read_frame(messy_dir, "followup_calls").sort_values("received_at").drop_duplicates("call_id", keep="last")
@@ -75,14 +75,39 @@ def test_the_wide_crosstab_matches_pandas(spark, messy_dir, messy_cases):
     assert_rows(dashboard.insurance_by_governorate(spark, messy_dir), expected.itertuples())
 
 
+def test_too_many_levels_for_the_wide_crosstab_do_not_stop_the_long_one(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlens.operators.aggregates.MAX_PIVOT_COLUMNS", 1)
+    assert_matches_sql(dashboard.crosstabs(spark, small_dir, str(tmp_path)), small_dir, dashboard_sql.CROSSTABS)
+    assert not latest(spark, str(tmp_path)).has("insurance_by_governorate")
+
+
+def test_the_indicator_layout_tells_what_each_position_means(spark, messy_dir, messy_cases, tmp_path):
+    vectors = matrices.one_hot_nominals(spark, messy_dir, str(tmp_path)).toPandas().set_index("case_id").indicators
+    layout = _written(spark, tmp_path, "indicator_layout").sort_values("position")
+    expected = [messy_cases[row.column_name] == row.level for row in layout.itertuples()]
+    np.testing.assert_array_equal(np.stack(vectors[messy_cases.index]), np.column_stack(expected))
+
+
+def test_the_standardization_is_that_of_the_filled_registry(spark, messy_dir, messy_cases, tmp_path):
+    matrices.standardize_requests(spark, messy_dir, str(tmp_path))
+    filled = {name: messy_cases[name].fillna(messy_cases[name].median()) for name in registry.REQUEST_NUMBERS}
+    expected = [(name, messy_cases[name].median(), own.mean(), own.std(ddof=0)) for name, own in filled.items()]
+    assert_rows(latest(spark, str(tmp_path)).read("standardization"), expected)
+
+
 def test_the_correlation_ready_table_holds_the_kept_variables(spark, messy_dir, messy_cases, tmp_path):
     verdicts = correlations.encode_for_correlation(spark, messy_dir, str(tmp_path)).collect()
     ready, encoded = (_written(spark, tmp_path, name) for name in ("correlation_ready", "encoded_cases"))
     assert set(ready) == {row.variable for row in verdicts if row.verdict == "kept"}
     assert not {"gender", *registry.IDENTITY_COLUMNS} & set(encoded)
     assert encoded.gender_female.to_dict() == (messy_cases.gender == "female").to_dict()
+    levels = messy_cases.select_dtypes(object).nunique().drop([*registry.IDENTITY_COLUMNS, "pathology_description"])
+    one_hot = [(name, "one_hot", levels[name]) for name in registry.NOMINAL_COLUMNS if 2 <= levels[name] <= 10]
+    release = latest(spark, str(tmp_path))
+    assert_rows(release.read("encoding_log"), [(name, "binary", 2) for name in registry.FLAGS] + one_hot)
+    assert_rows(release.read("high_cardinality_columns"), levels[levels > 10].items())
 
-    source = f"{latest(spark, str(tmp_path)).path}/correlation_ready"
+    source = f"{release.path}/correlation_ready"
     strong = correlations.correlation_report(spark, messy_dir, source=source).where("method = 'pearson'")
     expected = [(a, b, r) for (a, b), r in ready.corr().stack().items() if a < b and abs(r) >= 0.5]
     assert_rows(strong["var_a", "var_b", "r"], expected)

@@ -2,10 +2,14 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from types import ModuleType
 
-from wardlens.catalog import jobs
+from wardlens.catalog import JOB_MODULES, jobs
+from wardlens.operators.cohorts import Cohort
+from wardlens.plans.filtered import PANEL_KEYS
 from wardlens.plans.training import SEARCHES
 from wardlens.session import build_session
 from wardlens.sources.formats import FORMAT_OPTIONS
@@ -14,6 +18,13 @@ from wardlens.sources.releases import publish
 # The job parameters that can be set from the command line, for the jobs that have them.
 OPTIONS = {
     "source": {"help": "Parquet table to read in place of the raw registry, such as the cleaned one"},
+    "cohort": {
+        "type": lambda text: Cohort(**json.loads(text)),
+        "help": 'filter as JSON, such as {"allowed": {"gender": ["female"]}, "ranges": {"age": [65, null]}}',
+    },
+    "panel": {"choices": list(PANEL_KEYS), "help": "the one panel to answer"},
+    "store": {"help": "output folder of the merge jobs"},
+    "date_format": {"help": "datetime pattern of the times that are not in ISO form"},
     "features_dir": {"help": "output folder of select_features"},
     "model_dir": {"help": "output folder of a training job, to use in place of the deployed model"},
     "fmt": {"choices": sorted(FORMAT_OPTIONS), "help": "format of the written tables"},
@@ -23,10 +34,10 @@ OPTIONS = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardlens", description="Run one job over a folder of registry tables.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wardlens", description="Run one job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder that holds the input tables")
@@ -37,15 +48,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the named job, publish its tables if there is an output folder, and show the start of its result."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(modules).parse_args(argv))
     name, out_dir = options.pop("job"), options.pop("out_dir")
     if "search" in options:
         options["search"] = SEARCHES[options["search"]]
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardlens").setLevel(logging.INFO)
-    job, spark = jobs()[name], build_session()
+    job, spark = jobs(modules)[name], build_session()
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, out_dir=out_dir, **options)
     else:

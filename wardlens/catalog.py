@@ -1,7 +1,8 @@
 """Every job of the library by name, for the command line and for schedulers."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from wardlens.plans import (
     dashboard,
     evaluation,
     feature_selection,
+    filtered,
     flows,
     ingest,
     matrices,
@@ -28,6 +30,7 @@ JOB_MODULES = (
     cleaning,
     cohorts,
     dashboard,
+    filtered,
     correlations,
     matrices,
     feature_selection,
@@ -40,10 +43,10 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that take ``(spark, data_dir)`` and return a DataFrame."""
+def jobs(modules: Iterable[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the modules that take ``(spark, data_dir)`` and return a DataFrame."""
     found = {}
-    for module in JOB_MODULES:
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(function)

@@ -29,14 +29,8 @@ def cohort_filter(df: DataFrame, cohort: Cohort) -> DataFrame:
     return df.where(" AND ".join(tests) or "true")
 
 
-def assign_cohorts(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
-    """Repeat each row for every cohort that it belongs to, adding ``cohort_id``.
-
-    The cohorts become one constant list that a single predicate walks. There is no join or shuffle,
-    so an aggregation by cohort still reduces its rows in the task that reads them.
-    """
-    if not cohorts:
-        return df.where("false").selectExpr("*", "bigint(NULL) AS cohort_id")
+def _membership_sql(cohorts: Mapping[int, Cohort], record_name: str = "") -> tuple[str, str]:
+    """The cohorts as a constant list of records, and the test of a row against one such record's fields."""
     listed = sorted({name for cohort in cohorts.values() for name in cohort.allowed})
     ranged = sorted({name for cohort in cohorts.values() for name in cohort.ranges})
 
@@ -49,11 +43,28 @@ def assign_cohorts(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
             fields.append(f"double({low}) AS _low_{at}, double({high}) AS _high_{at}")
         return f"struct({', '.join(fields)})"
 
-    tests = ["true"]
+    tests, prefix = ["true"], f"{record_name}." if record_name else ""
     for at, name in enumerate(map(quote, listed)):
-        tests.append(f"(size(_allowed_{at}) = 0 OR array_contains(_allowed_{at}, {name}))")
+        tests.append(f"(size({prefix}_allowed_{at}) = 0 OR array_contains({prefix}_allowed_{at}, {name}))")
     for at, name in enumerate(map(quote, ranged)):
-        tests.append(f"(_low_{at} IS NULL OR {name} >= _low_{at}) AND (_high_{at} IS NULL OR {name} <= _high_{at})")
+        low, high = f"{prefix}_low_{at}", f"{prefix}_high_{at}"
+        tests.append(f"({low} IS NULL OR {name} >= {low}) AND ({high} IS NULL OR {name} <= {high})")
     records = ", ".join(record(cohort_id, cohort) for cohort_id, cohort in cohorts.items())
-    members = df.selectExpr("*", f"inline(array({records}))").where(" AND ".join(tests))
+    return f"array({records})" if records else "CAST(array() AS array<struct<cohort_id: bigint>>)", " AND ".join(tests)
+
+
+def assign_cohorts(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
+    """Repeat each row for every cohort that it belongs to, adding ``cohort_id``.
+
+    The cohorts become one constant list that a single predicate walks. There is no join or shuffle,
+    so an aggregation by cohort still reduces its rows in the task that reads them.
+    """
+    records, test = _membership_sql(cohorts)
+    members = df.selectExpr("*", f"inline({records})").where(test)
     return members.drop(*set(members.columns) - {*df.columns, "cohort_id"})
+
+
+def with_cohort_ids(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
+    """Add ``cohort_ids``, the list of the cohorts that the row belongs to."""
+    records, test = _membership_sql(cohorts, "_cohort")
+    return df.selectExpr("*", f"filter({records}, _cohort -> {test}).cohort_id AS cohort_ids")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens import registry
 from wardlens.functions.numbers import percent
-from wardlens.operators.cohorts import Cohort, assign_cohorts
+from wardlens.operators.cohorts import Cohort, assign_cohorts, with_cohort_ids
 from wardlens.operators.joins import salted_look_up
 from wardlens.plans import panels
 from wardlens.sources.releases import publish
@@ -37,10 +37,11 @@ class SavedCohorts:
     """The dashboard's saved filters applied to a table of cases.
 
     ``members`` repeats each case for the cohorts it belongs to. The panels that also report on
-    cohorts without any case are methods here.
+    cohorts without any case are methods here. With ``store``, membership is worked out once and stored
+    beside the columns that panels show, which pays when many panels follow.
     """
 
-    def __init__(self, filters: DataFrame, cases: DataFrame):
+    def __init__(self, filters: DataFrame, cases: DataFrame, store: bool = False):
         self.cohorts = {
             row.cohort_id: Cohort(
                 {column: row[name] for name, column in LIST_FILTERS.items()},
@@ -49,7 +50,11 @@ class SavedCohorts:
             for row in collect_at_most(filters, MAX_COHORTS, "saved cohorts")
         }
         self.cases = panels.prepared(cases)
-        self.members = assign_cohorts(self.cases, self.cohorts)
+        if store:
+            listed = materialize(with_cohort_ids(panels.shown_columns(cases), self.cohorts))
+            self.members = listed.withColumn("cohort_id", F.explode("cohort_ids")).drop("cohort_ids")
+        else:
+            self.members = assign_cohorts(self.cases, self.cohorts)
 
     def assign(self, records: DataFrame) -> DataFrame:
         """Repeat each record for the cohorts of its case, after the join so that no copy is shuffled.

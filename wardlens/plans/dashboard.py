@@ -1,5 +1,6 @@
 """The dashboard's tables for the whole registry, and the refresh that writes them for every cohort."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,16 @@ from wardlens.operators.imputation import commonest
 from wardlens.operators.quantiles import measure_stats
 from wardlens.operators.reshape import aggregate_cells, count_values, union_all
 from wardlens.plans import panels
-from wardlens.plans.cleaning import write_cleaned
+from wardlens.plans.cleaning import cleaned_cases
 from wardlens.plans.cohorts import BY_COHORT, RANGE_FILTERS, SavedCohorts
 from wardlens.registry import TARGET
 from wardlens.sources.releases import publish
-from wardlens.sources.small import small_table
+from wardlens.sources.scratch import releasing_scratch
+from wardlens.sources.small import TooManyRowsError, small_table
 from wardlens.sources.tables import COHORT_FILTERS, SURGICAL_CASES, read_cases
 
+log = logging.getLogger(__name__)
+
 ADULT_EMERGENCIES = Cohort({"emergency_status": ["emergency"]}, {"age": (18, 100)})
 
 COHORT_PANELS = (
@@ -39,6 +43,7 @@ COHORT_PANELS = (
     panels.lab_box_stats,
     panels.duration_box_stats,
     panels.paired_lab_box_stats,
+    panels.box_outlier_points,
     panels.trend_lines,
     panels.trend_points,
     panels.transfusion_points,
@@ -117,14 +122,15 @@ def crosstabs(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Count five pairs of categories against each other, for the stacked charts.
 
     Combinations that never occur get a row with 0, so that every series is complete. Writes the
-    returned ``crosstabs`` in long form, and ``insurance_by_governorate`` in wide form.
+    returned ``crosstabs`` in long form, and ``insurance_by_governorate`` in wide form unless
+    that would need too many columns.
     """
-    builders = {
-        "crosstabs": partial(panels.crosstabs, read_cases(spark, data_dir)),
-        "insurance_by_governorate": partial(insurance_by_governorate, spark, data_dir),
-    }
     with publish(spark, out_dir) as release:
-        return release.build_all(builders)["crosstabs"]
+        try:
+            release.write("insurance_by_governorate", insurance_by_governorate(spark, data_dir))
+        except TooManyRowsError as error:
+            log.warning("Only the long form is written, which has the same counts. %s", error)
+        return release.write("crosstabs", panels.crosstabs(read_cases(spark, data_dir)))
 
 
 def insurance_by_governorate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +186,14 @@ def paired_lab_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.paired_lab_box_stats(read_cases(spark, data_dir))
 
 
+def box_outlier_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the cases behind the dots of every box plot, so that an odd value can be traced to its record.
+
+    One row per box and case more than 1.5 interquartile ranges outside the box, on its ``low`` or ``high`` side.
+    """
+    return panels.box_outlier_points(read_cases(spark, data_dir))
+
+
 def trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantify how weight follows height, BMI age, and medications comorbidities.
 
@@ -219,14 +233,18 @@ def transfusion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.transfusion_points(read_cases(spark, data_dir))
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@releasing_scratch
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
+) -> DataFrame:
     """Clean the registry and write every dashboard table for every saved cohort, replacing the previous set at once.
 
-    Returns the ``manifest``: how many rows each ``table_name`` holds for each cohort.
+    ``source`` is an already cleaned table to use instead. Returns the ``manifest``: how many rows each
+    ``table_name`` holds for each cohort.
     """
     with publish(spark, out_dir) as release:
-        cleaned = write_cleaned(read_cases(spark, data_dir, spread=True), release)
-        saved = SavedCohorts(COHORT_FILTERS.read(spark, data_dir), cleaned)
+        cleaned = cleaned_cases(release, data_dir, source)
+        saved = SavedCohorts(COHORT_FILTERS.read(spark, data_dir), cleaned, store=True)
         by_cohort = {
             **{panel.__name__: partial(panel, saved.members, BY_COHORT) for panel in COHORT_PANELS},
             **{panel.__name__: panel for panel in (saved.overview, saved.followup_outcomes, saved.lab_correlations)},

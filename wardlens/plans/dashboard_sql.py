@@ -27,7 +27,7 @@ def _boxes(points: str, keys: str, also: str = "") -> str:
 def _grouped(measures: Sequence[str], groups: Sequence[str]) -> str:
     return " UNION ALL ".join(
         f"SELECT '{measure}' AS measure, '{group}' AS group_column,"
-        f" {repr(group) if group == 'all' else group}::VARCHAR AS group_value, {measure} AS value FROM cases"
+        f" {repr(group) if group == 'all' else group}::VARCHAR AS group_value, {measure} AS value, case_id FROM cases"
         for measure in measures
         for group in groups
     )
@@ -118,17 +118,17 @@ SELECT measure, group_value, bin, low + bin * (high - low) / bins AS low_edge,
     low + (bin + 1) * (high - low) / bins AS high_edge, count(*) AS patients
 FROM binned GROUP BY ALL"""
 
-LAB_BOX_STATS = _boxes(
-    f"{_grouped(PRE_OP_LABS, ('all', 'gender', 'age_group'))} UNION ALL {_grouped(tuple(LAB_DELTAS), ('all',))}",
-    "measure, group_column, group_value",
-)
-
-DURATION_BOX_STATS = _boxes(
+_BOX = "measure, group_column, group_value"
+_LAB_POINTS = f"{_grouped(PRE_OP_LABS, ('all', 'gender', 'age_group'))} UNION ALL {_grouped([*LAB_DELTAS], ['all'])}"
+_DURATION_POINTS = (
     f"{_grouped(('surgery_duration',), ('emergency_status', 'anesthesia_type'))}"
-    f" UNION ALL {_grouped(('stay_duration',), ('all', TARGET, 'age_group', 'comorbidity_count'))}",
-    "measure, group_column, group_value",
+    f" UNION ALL {_grouped(('stay_duration',), ('all', TARGET, 'age_group', 'comorbidity_count'))}"
 )
 
+LAB_BOX_STATS = _boxes(_LAB_POINTS, _BOX)
+
+DURATION_BOX_STATS = _boxes(_DURATION_POINTS, _BOX)
+
 _SCATTER = " UNION ALL ".join(
     f"SELECT '{y}' AS y_measure, '{x}' AS x_measure, gender, {x}::DOUBLE AS x, {y}::DOUBLE AS y FROM cases"
     for y, x in (("weight", "height"), ("bmi", "age"), ("medication_count", "comorbidity_count"))
@@ -161,6 +161,16 @@ PAIRED_LAB_TIMEPOINTS = f"WITH {CASES} {_PAIRED}"
 
 PAIRED_LAB_BOX_STATS = _boxes(_PAIRED, "lab, timepoint")
 
+BOX_OUTLIER_POINTS = f"""
+WITH {CASES},
+points AS (
+    FROM ({_LAB_POINTS} UNION ALL {_DURATION_POINTS} UNION ALL {_grouped(("age",), ("gender",))}
+          UNION ALL SELECT lab, 'timepoint', timepoint, value, case_id FROM ({_PAIRED}))
+    WHERE COLUMNS(*) IS NOT NULL),
+boxes AS (SELECT {_BOX}, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM points GROUP BY ALL)
+SELECT {_BOX}, case_id, value, if(value < q1, 'low', 'high') AS side
+FROM points JOIN boxes USING ({_BOX}) WHERE greatest(q1 - value, value - q3) > 1.5 * (q3 - q1) + 1e-9"""
+
 TRANSFUSION_POINTS = """
 SELECT case_id, surgery_duration, units_during_surgery, transfusion_during_surgery
 FROM surgical_cases WHERE isfinite(surgery_duration) AND isfinite(units_during_surgery)"""

@@ -67,6 +67,7 @@ DURATION_BOXES = {
     "surgery_duration": ("emergency_status", "anesthesia_type"),
     "stay_duration": (ALL, TARGET, "age_group", "comorbidity_count"),
 }
+BOX = ("measure", "group_column", "group_value")
 TRENDS = (("height", "weight"), ("age", "bmi"), ("comorbidity_count", "medication_count"))
 PAIRED_LABS = {"hb": LAB_DELTAS["hb_delta_d1"], "creatinine": LAB_DELTAS["creatinine_delta_d1"]}
 
@@ -82,6 +83,13 @@ def prepared(cases: DataFrame) -> DataFrame:
     return derived.withColumn(_FAMILY_INDICATORS, yes_indicators(list(_FAMILY_OF)))
 
 
+def shown_columns(cases: DataFrame) -> DataFrame:
+    """The :func:`prepared` cases without the text that no panel shows, for storing them narrowly."""
+    text = (*registry.IDENTITY_COLUMNS, *registry.NOTE_COLUMNS, *registry.DETAIL_COLUMNS, *registry.OUTCOME_TEXT)
+    unshown = [name for name in text if name not in (*CATEGORY_COLUMNS, "surgery")]
+    return with_derived(prepared(cases), "follow_up_available").drop(*unshown)
+
+
 def _yes_count(flag: str) -> Column:
     return F.count_if(is_yes(flag))
 
@@ -216,7 +224,7 @@ def histograms(cases: DataFrame, by: By = ()) -> DataFrame:
 
 def _boxes(cases: DataFrame, groupings: Mapping[str, Sequence[str]], by: By) -> DataFrame:
     points = _grouped_measures(cases, groupings, by)
-    return quantiles.box_stats(points, "value", [*by, "measure", "group_column", "group_value"]).drop("mean", "std")
+    return quantiles.box_stats(points, "value", [*by, *BOX]).drop("mean", "std")
 
 
 def lab_box_stats(cases: DataFrame, by: By = ()) -> DataFrame:
@@ -264,6 +272,14 @@ def paired_lab_box_stats(cases: DataFrame, by: By = ()) -> DataFrame:
     return quantiles.box_stats(paired_lab_timepoints(cases, by), "value", [*by, "lab", "timepoint"]).drop("mean", "std")
 
 
+def box_outlier_points(cases: DataFrame, by: By = ()) -> DataFrame:
+    """The cases beyond the whiskers of every box plot, with their ``value`` and ``side``."""
+    points = _grouped_measures(cases, {**LAB_BOXES, **DURATION_BOXES, "age": ("gender",)}, [*by, CASE_ID])
+    paired = paired_lab_timepoints(cases, by).withColumnsRenamed({"lab": "measure", "timepoint": "group_value"})
+    points = points.unionByName(paired.withColumn("group_column", F.lit("timepoint")))
+    return quantiles.box_outliers(points.select(*by, *BOX, CASE_ID, "value"), [*by, *BOX])
+
+
 def transfusion_points(cases: DataFrame, by: By = ()) -> DataFrame:
     """The cases behind the scatter of transfused units against surgery time."""
     axes = ("surgery_duration", "units_during_surgery")
