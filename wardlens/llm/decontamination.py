@@ -47,8 +47,8 @@ def template_of(tokens: Column, values: Column, with_names: bool = True) -> Colu
     """
 
     def canonical(token: Column, value: Column) -> Column:
-        # The comparisons spare most words the patterns.
-        is_plain = (value >= "a") & (value < "٠")
+        # No digit sorts between "a" and the Arabic-Indic zero, which spares most words the pattern.
+        is_plain = (value >= "a") & (value < "\u0660")
         typed = F.when(value.isin(NUMBER_WORDS) | (~is_plain & value.rlike(r"^\p{Nd}")), "<number>")
         typed = typed.when(value.isin(UNIT_WORDS), "<unit>")
         if with_names:
@@ -59,11 +59,12 @@ def template_of(tokens: Column, values: Column, with_names: bool = True) -> Colu
 
 
 def _windows(texts: DataFrame, window: int, with_names: bool = True) -> DataFrame:
-    """Each window's ``place``, the hash ``key`` of its template and its lower-cased ``words``, beside the text's ids."""
+    """Each window's ``place``, the hash ``key`` of its template and its lower-cased ``words``."""
     ids = [name for name in texts.columns if name != "text"]
     tokens = texts.select(*ids, tokens_of(F.col("text")).alias("tokens"))
     values = tokens.withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
-    templates = values.select(*ids, "values", template_of(F.col("tokens"), F.col("values"), with_names).alias("template"))
+    template = template_of(F.col("tokens"), F.col("values"), with_names)
+    templates = values.select(*ids, "values", template.alias("template"))
     places = F.when(F.size("template") >= window, F.sequence(F.lit(0), F.size("template") - window))
 
     def cut(name: str) -> list[Column]:
@@ -82,10 +83,8 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The items' windows, with names as slots and also as plain words, which finds copies in one letter case."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
     # Items that share an id are still different items.
-    sized = items.select(
-        F.struct("item_id", F.xxhash64("text").alias("version"), F.size(tokens_of(F.col("text"))).alias("size")).alias("item"),
-        "text",
-    )
+    item = F.struct("item_id", F.xxhash64("text").alias("version"), F.size(tokens_of(F.col("text"))).alias("size"))
+    sized = items.select(item.alias("item"), "text")
     both = _windows(sized, window).unionByName(_windows(sized, window, with_names=False)).distinct()
     stored = materialize(both.withColumnsRenamed({"place": "item_place", "words": "item_words"}))
     row_bytes = 2 * F.octet_length(F.array_join("item_words", "")) + 32 * window + 96
@@ -122,7 +121,8 @@ def benchmark_leaks(
     alignments = aligned.groupBy("doc_id", "item", "distance").agg(
         F.collect_set("covered").alias("covered"), F.collect_set("slot").alias("fillings")
     )
-    consistent = alignments.where(F.size(F.array_distinct("fillings.item_words")) >= min_consistency * F.size("fillings"))
+    item_values = F.size(F.array_distinct("fillings.item_words"))
+    consistent = alignments.where(item_values >= min_consistency * F.size("fillings"))
     covered = consistent.select("doc_id", "item", F.inline("covered")).groupBy("doc_id", "item")
     pairs = covered.agg(
         F.size(F.collect_set("place")).cast("long").alias("matched_tokens"),

@@ -143,11 +143,8 @@ def _hub_pairs(members: DataFrame, percent: int) -> DataFrame:
     def hub(order: Column) -> Column:
         return F.min(F.struct(order.alias("order"), "leader", "size", "rest"))
 
-    hubs = materialize(
-        postings.groupBy("shingle")
-        .agg(F.array(hub(F.expr("size - rest")), hub(F.xxhash64("leader"))).alias("hubs"), F.sum("n_members").alias("n"))
-        .where("n > 1")
-    )
+    both_hubs = F.array(hub(F.expr("size - rest")), hub(F.xxhash64("leader"))).alias("hubs")
+    hubs = materialize(postings.groupBy("shingle").agg(both_hubs, F.sum("n_members").alias("n")).where("n > 1"))
     met = _side(postings, "a", "shingle").join(hubs, "shingle").select("group_a", "size_a", "rest_a", F.inline("hubs"))
     met = met.withColumnsRenamed({"leader": "doc_b", "size": "size_b", "rest": "rest_b"})
     group_pairs = materialize(met.where(_may_link(percent)).selectExpr("group_a AS group", "doc_b").distinct())
@@ -162,7 +159,8 @@ def _unconnected_pairs(members: DataFrame, percent: int) -> DataFrame:
     The parts that hold a shingle are paired before their groups are, so a part is never joined with itself.
     """
     postings = _postings(members, "part", "group").drop("leader", "n_members")
-    parts = materialize(postings.groupBy("shingle", "part").agg(F.min("size").alias("size"), F.max("rest").alias("rest")))
+    best_case = F.min("size").alias("size"), F.max("rest").alias("rest")
+    parts = materialize(postings.groupBy("shingle", "part").agg(*best_case))
     # Side a holds the smaller set of a pair, which must find its match within a still shorter prefix.
     indexed = parts.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
     part_pairs = materialize(

@@ -17,7 +17,7 @@ from wardlens.llm.quality import fit_quality_model
 from wardlens.llm.sharding import assign_shards, links_by_key
 from wardlens.llm.suffix_dedup import drop_repeated_passages
 from wardlens.llm.tokens import conversation_pieces, document_pieces, tokenizer_file
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, releasing_scratch
 
 SHARDS = 24
 MIN_QUALITY = 0.5
@@ -27,11 +27,13 @@ DOCUMENT_LIMITS = Limits(tokens=2048, segments=64, loss_tokens=2048)
 CONVERSATION_LIMITS = Limits(tokens=2048, segments=16, loss_tokens=1536)
 
 
+@releasing_scratch
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: five-word shingles, linked at a Jaccard similarity of 0.8."""
     return near_duplicates(DOCUMENTS.read(spark, data_dir, spread=True)).classes
 
 
+@releasing_scratch
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 24 shards of equal count, with equal texts kept together.
 
@@ -77,6 +79,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
 
 
+@releasing_scratch
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability and perplexity, under a model that never saw the seventh that is held out."""
     docs, held_out = DOCUMENTS.read(spark, data_dir, spread=True), in_fold(2, 7)

@@ -121,8 +121,8 @@ def fit_language_profiles(docs: DataFrame) -> LanguageProfiles:
         for lot in in_lots(batches):
             for language in lot["lang"].unique().to_pylist():
                 words = split_words(lot["text"].filter(pc.equal(lot["lang"], language)))
-                spelling = _spell(words.distinct)
-                weights = np.repeat(np.bincount(words.codes, minlength=len(words.distinct)).astype(float), spelling.lengths)
+                spelling, uses = _spell(words.distinct), np.bincount(words.codes, minlength=len(words.distinct))
+                weights = np.repeat(uses.astype(float), spelling.lengths)
                 for features in spelling.features:
                     counts[language][:_FEATURES] += np.bincount(features, weights, _FEATURES)
                 counts[language][_FEATURES:] += np.bincount(spelling.scripts, weights * spelling.is_letter, _SCRIPTS)
@@ -179,7 +179,9 @@ def _word_scores(words: pa.Array, profiles: LanguageProfiles) -> tuple[np.ndarra
     return np.where(is_candidate.any(axis=0), scores, 0), letters
 
 
-def viterbi(scores: np.ndarray, codes: np.ndarray, bounds: np.ndarray, priors: np.ndarray, penalty: float) -> np.ndarray:
+def viterbi(
+    scores: np.ndarray, codes: np.ndarray, bounds: np.ndarray, priors: np.ndarray, penalty: float
+) -> np.ndarray:
     """The best state at each position of several sequences, which advance side by side.
 
     Position ``i`` scores ``scores[state, codes[i]]``, sequence ``k`` lies between ``bounds[k]`` and

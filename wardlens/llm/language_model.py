@@ -120,7 +120,7 @@ def _cell_row(key: tuple[pa.Scalar, ...], cell: parcels.Records) -> pa.Table:
 
 
 def _with_parent(cells: DataFrame, grid: Grid, sampling: Sampling, opening: float, number: int) -> LanguageModel:
-    """Store the cells, total their tables by word, and seat those in the parent, where a new table weighs ``opening``."""
+    """Store the cells, and seat their tables in the parent restaurant, where a new table weighs ``opening``."""
     seating = Seating(sampling.parent_discount)
 
     def reports(batches: Iterable[pa.RecordBatch]) -> Iterator[parcels.Records]:
@@ -139,11 +139,13 @@ def _with_parent(cells: DataFrame, grid: Grid, sampling: Sampling, opening: floa
         reported = _REPORTS.unpack(received)
         codes, words = pd.factorize(reported["word"], sort=True)
         order, bounds = np.argsort(codes * grid.cells + reported["origin"]), bounds_of(np.bincount(codes))
-        totals = {name: np.add.reduceat(reported[name][order], bounds[:-1]) for name in ("count", "own_tables", "served")}
+        summed = ("count", "own_tables", "served")
+        totals = {name: np.add.reduceat(reported[name][order], bounds[:-1]) for name in summed}
         totals["served"] = np.rint(totals["served"]).astype(np.int64)
         # A home holds a fair share of the words, so it can tell how thinly the uniform base is spread.
         base = np.full(len(words), 1 / (len(words) * grid.cells + 1))
-        rng, samples = np.random.default_rng([sampling.seed, number, 0, key[0].as_py()]), [np.ones(len(words), np.int64)]
+        rng = np.random.default_rng([sampling.seed, number, 0, key[0].as_py()])
+        samples = [np.ones(len(words), np.int64)]
         for _ in range(2 * sampling.sweeps):
             samples.append(seating.sweep(totals["served"], samples[-1], opening / base, base, rng))
         cells_of_word = pa.ListArray.from_arrays(bounds, reported["origin"][order])
@@ -195,9 +197,9 @@ def _reseated(model: LanguageModel, number: int) -> DataFrame:
             tables = seating.sweep(customers, tables, sampling.strength + sampling.discount * other_tables, parent, rng)
             samples = max(1, (number - 2) * sampling.sweeps + sweep)
             mean = mean + (tables - mean) / samples
-        cell = {**pairs, "words": words["word"], "tables": pairs["tables"].copy(), "mean_tables": pairs["mean_tables"].copy()}
-        cell["tables"][busy], cell["mean_tables"][busy] = tables, mean
-        return _cell_row(key, cell)
+        all_tables, all_means = pairs["tables"].copy(), pairs["mean_tables"].copy()
+        all_tables[busy], all_means[busy] = tables, mean
+        return _cell_row(key, {**pairs, "words": words["word"], "tables": all_tables, "mean_tables": all_means})
 
     return _cells_with_totals(model).groupBy("cell").applyInArrow(reseat, f"{_CELL.schema}, tokens long")
 

@@ -75,13 +75,15 @@ def fit_quality_model(
     draw = [F.xxhash64("doc_id"), "doc_id"]
     drawn = agreed.join(texts, "doc_id", "semi").orderBy(*draw).limit(sample_documents)
     calibrates = F.row_number().over(Window.partitionBy("good").orderBy(*draw)) % 2 == 0
-    sample = materialize(texts.join(F.broadcast(drawn.select("doc_id", "good", calibrates.alias("calibrates"))), "doc_id"))
+    drawn = drawn.select("doc_id", "good", calibrates.alias("calibrates"))
+    sample = materialize(texts.join(F.broadcast(drawn), "doc_id"))
 
     n_good, n_bad = sample.agg(F.expr("count_if(good = 1)"), F.expr("count_if(good = 0)")).first()
     if min(n_good, n_bad) < 2:
         model = QualityModel(intercept=float(np.log((n_good + 1) / (n_bad + 1))))
     else:
-        good, bad = (_dictionary(sample.where(f"good = {label} AND NOT calibrates"), dictionary_blocks) for label in (1, 0))
+        classes = (sample.where(f"good = {label} AND NOT calibrates") for label in (1, 0))
+        good, bad = (_dictionary(own, dictionary_blocks) for own in classes)
         model = _calibrated(QualityModel(good, bad), sample.where("calibrates"))
     discard(sample)
     return model

@@ -28,7 +28,12 @@ class Seating:
             self.alone[customers, 1 : customers + 1] = np.exp(opened - log_stirling)
 
     def sweep(
-        self, customers: np.ndarray, tables: np.ndarray, elsewhere: np.ndarray, parent: np.ndarray, rng: np.random.Generator
+        self,
+        customers: np.ndarray,
+        tables: np.ndarray,
+        elsewhere: np.ndarray,
+        parent: np.ndarray,
+        rng: np.random.Generator,
     ) -> np.ndarray:
         """The number of tables of each dish after as many Gibbs steps as it has customers.
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlens.llm.batches import as_bytes, bounds_of, in_lots, ranges, run_starts
 from wardlens.llm.corpus import texts_by_id
@@ -231,4 +232,4 @@ def _without_repeats(texts: DataFrame, length: int) -> DataFrame:
         for lot in in_lots(batches):
             yield pa.RecordBatch.from_struct_array(pa.array([cut_out(*doc) for doc in _uncleared(lot, length)], fields))
 
-    return texts.mapInArrow(clean, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    return texts.mapInArrow(clean, from_arrow_type(fields))

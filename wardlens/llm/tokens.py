@@ -3,13 +3,13 @@
 import os
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -65,7 +65,22 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def document_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, with_ids: bool = True) -> DataFrame:
+def _lot_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable:
+    """A function for tasks that gives each lot of their batches with the ids and bounds of its texts."""
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+
+    def encoded_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        encoder = None
+        for lot in in_lots(batches):
+            encoder = encoder or Encoder(definition.value)
+            yield lot, *encoder.encode(lot["text"], end_id)
+
+    return encoded_lots
+
+
+def document_pieces(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, with_ids: bool = True
+) -> DataFrame:
     """Encode every whole text, add ``end_id``, and cut the ids after every ``max_tokens``.
 
     A piece has its ``doc_id``, the document's ``doc_tokens``, its ``start`` among them, its ``length``, all of which
@@ -73,13 +88,10 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_i
     A null or empty text is just the end id. Rows count as in :func:`~wardlens.llm.corpus.texts_by_id`. Only the
     machine that starts the job needs the tokenizer's file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    encoded_lots = _lot_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for lot in in_lots(batches):
-            encoder = encoder or Encoder(definition.value)
-            ids, bounds = encoder.encode(lot["text"], end_id)
+        for lot, ids, bounds in encoded_lots(batches):
             totals = np.diff(bounds)
             counts = -(-totals // max_tokens)
             starts = ranges(np.zeros_like(counts), counts, max_tokens)
@@ -109,13 +121,10 @@ def conversation_pieces(
     without a ``conv_id`` not at all. Turns are ordered by ``turn``, nulls first, then by role and ids. A null text
     is empty.
     """
-    definition = turns.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    encoded_lots = _lot_encoder(turns.sparkSession, tokenizer_path, end_id)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for lot in in_lots(batches):
-            encoder = encoder or Encoder(definition.value)
-            ids, bounds = encoder.encode(lot["text"], end_id)
+        for lot, ids, bounds in encoded_lots(batches):
             yield lot.drop_columns("text").append_column("ids", pa.ListArray.from_arrays(bounds, ids))
 
     spoken = turns.where("conv_id IS NOT NULL").select(
@@ -129,7 +138,10 @@ def conversation_pieces(
     within = f"slice(ids, greatest(start - first, 0) + 1, start + {max_tokens} - greatest(start, first))"
     parts = placed.withColumn("start", starts).withColumn("ids", F.expr(within))
     mask = F.array_repeat(F.col("role").eqNullSafe(learnt_role), F.size("ids")).alias("mask")
-    pieces = parts.groupBy("conv_id", "start").agg(F.sort_array(F.collect_list(F.struct("first", "ids", mask))).alias("parts"))
-    return pieces.selectExpr("conv_id", "start", "flatten(parts.ids) AS ids", "flatten(parts.mask) AS loss_mask").selectExpr(
-        "*", "CAST(size(ids) AS long) AS length", "CAST(size(array_remove(loss_mask, false)) AS long) AS loss_tokens"
+    in_order = F.sort_array(F.collect_list(F.struct("first", "ids", mask))).alias("parts")
+    return (
+        parts.groupBy("conv_id", "start")
+        .agg(in_order, F.sum(F.size("ids")).alias("length"))
+        .selectExpr("conv_id", "start", "length", "flatten(parts.ids) AS ids", "flatten(parts.mask) AS loss_mask")
+        .withColumn("loss_tokens", F.size(F.array_remove("loss_mask", False)).cast("long"))
     )
