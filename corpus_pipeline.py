@@ -1,10 +1,14 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to packed sequences in five stages: ``python corpus_pipeline.py DATA_DIR OUT_DIR``.
 
 Each stage takes ``(spark, docs, data_dir)``. All but the last return the columns of ``docs``, extra ones included.
 In every stage a row without a ``doc_id`` is left out, of rows that share one the greatest text stays, texts of any
 length are taken whole, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,13 @@ from wardlens.llm.line_dedup import drop_repeated_lines
 from wardlens.llm.packing import pack
 from wardlens.llm.quality import fit_quality_model
 from wardlens.llm.tokens import document_pieces, tokenizer_file
-from wardlens.sources.scratch import discard, materialize
+from wardlens.session import build_session
+from wardlens.sources import files
+from wardlens.sources.releases import Release, resumable_stage
+from wardlens.sources.scratch import materialize, releasing_scratch, scratch_folder
+
+# The name of the table that each stage publishes.
+RESULT = "result"
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -46,11 +56,13 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return cleaned.select(row.alias("row")).select("row.*")
 
 
+@releasing_scratch
 def keep_one_of_each_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the least id of each class of near duplicates; a null or blank text is nobody's duplicate."""
     return _without(docs, near_duplicates(docs).classes.where("doc_id != component_id"))
 
 
+@releasing_scratch
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that give away a benchmark item; a null or empty text gives away none."""
     return _without(docs, benchmark_leaks(docs, BENCHMARK.read(spark, data_dir)))
@@ -74,11 +86,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each result is written as Parquet and read back by the next."""
-    docs, stored = DOCUMENTS.read(spark, data_dir, spread=True), []
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
-        discard(*stored)
-        stored = [docs]
+def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents; each result is written as Parquet and read back by the next.
+
+    Every stage publishes in its own folder below ``out_dir``. A rerun reuses the stages that were finished from the
+    same tables.
+    """
+
+    def build(stage: Callable, docs: DataFrame, release: Release) -> None:
+        release.write(RESULT, stage(spark, docs, data_dir))
+
+    out_dir, docs = out_dir or scratch_folder(spark), DOCUMENTS.read(spark, data_dir, spread=True)
+    inputs = [data_dir, *[files.usage(spark, table.path(data_dir)) for table in (DOCUMENTS, LABELS, BENCHMARK)]]
+    for name, stage in STAGES:
+        release = resumable_stage(spark, f"{out_dir}/{name}", inputs, partial(build, stage, docs))
+        docs, inputs = release.read(RESULT), release.path
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data_dir", help="folder that holds the documents, labels and benchmark tables")
+    parser.add_argument("out_dir", help="folder in which each stage publishes its result")
+    run(build_session(), **vars(parser.parse_args()))
