@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,9 @@ _CELL = parcels.Layout(words=np.int64, **_PAIRS.types)
 # A word's ``count`` and ``own_tables`` are those of its restaurant; ``served`` counts the tables that serve it.
 _REPORTS = parcels.Layout(word=np.int64, origin=np.int64, count=np.int64, own_tables=np.float64, served=np.float64)
 _TOTALS = parcels.Layout(word=np.int64, origin=np.int64, count=np.int64, own_tables=np.float64, parent=np.float64)
-_SUMS = ("n_tokens", "n_known", "log_counts", "score")
+# Either the sums over ``n_known`` tokens of a document, or, where that is 0, one ``word`` that a cell did not know.
+_ANSWERS = parcels.Layout(doc_id=np.int64, word=np.int64, n_known=np.int64, log_counts=np.float64, score=np.float64)
+_SUMS = ("n_known", "log_counts", "score")
 
 
 @dataclass(frozen=True)
@@ -104,7 +107,7 @@ def fit_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> Lang
         cell = {"words": words, "restaurant": restaurant[order], "dish": dish[order], "customers": pairs["n"][order]}
         return _cell_row(key, {**cell, "tables": tables, "mean_tables": tables})
 
-    counted = parcels.send(texts, word_pairs, _PAIR_COUNTS, grid.cell_of_pair, grid.cells, count_pairs)
+    counted = parcels.Route(_PAIR_COUNTS, grid.cell_of_pair, grid.cells, count_pairs).send(texts, word_pairs)
     cells = counted.groupBy("cell").applyInArrow(first_seating, f"{_CELL.schema}, tokens long")
     model = _with_parent(cells, grid, sampling, sampling.parent_discount, 0)
     for number in range(1, sampling.rounds + 1):
@@ -153,7 +156,7 @@ def _with_parent(cells: DataFrame, grid: Grid, sampling: Sampling, opening: floa
         return pa.table({"word": words, **totals, "parent_tables": mean_tables, "origins": cells_of_word})
 
     cells = materialize(cells)
-    homes = parcels.send(cells, reports, _REPORTS, grid.home_of_word, grid.cells).groupBy("cell")
+    homes = parcels.Route(_REPORTS, grid.home_of_word, grid.cells).send(cells, reports).groupBy("cell")
     schema = "word long, count long, own_tables double, served long, parent_tables double, origins array<long>"
     words = materialize(homes.applyInArrow(seat, schema))
     sums = words.agg(F.sum("count"), F.count("*"), F.sum("served"), F.round(F.sum("parent_tables"), 3)).first()
@@ -169,7 +172,7 @@ def _cells_with_totals(model: LanguageModel) -> DataFrame:
             fields = {name: np.repeat(batch[name].to_numpy(), copies) for name in _TOTALS.types if name != "origin"}
             yield {**fields, "origin": batch["origins"].flatten().to_numpy()}
 
-    sent = parcels.send(model.vocabulary(), totals, _TOTALS, lambda lot: lot["origin"], model.grid.cells)
+    sent = parcels.Route(_TOTALS, itemgetter("origin"), model.grid.cells).send(model.vocabulary(), totals)
     return model.cells.drop("words", "tokens").unionByName(sent, allowMissingColumns=True)
 
 
@@ -215,30 +218,31 @@ def score_texts(model: LanguageModel, docs: DataFrame, passes: int = 2) -> DataF
     more often and need less disk for the shuffle; the result is the same.
     """
     texts = texts_by_id(docs)
-    # A cell that will be asked about far more tokens than a task can hold is copied to several tasks.
+    cells = parcels.cell_count(texts)
+    # A cell that will be asked about more tokens than a task can hold is copied to several tasks.
     share = F.col("tokens") / max(model.train_tokens, 1)
-    replicas = model.cells.select("cell", F.ceil(share * parcels.cell_count(texts) / 2).alias("replicas"))
-    replicas = materialize(replicas.where("replicas > 1"))
-    parts = [materialize(_partial_scores(model, texts, replicas, turn, passes)) for turn in range(passes)]
+    replicas = materialize(model.cells.select("cell", F.round(share * cells).cast("long").alias("n")).where("n > 1"))
+    home = parcels.Route(_ANSWERS, parcels.by_hash_of("doc_id", cells), cells, _add_answers)
+    parts = [materialize(_partial_scores(model, texts, replicas, home, turn, passes)) for turn in range(passes)]
     discard(replicas)
     partial = reduce(DataFrame.unionByName, parts)
 
     # A token that its cell does not know still owes the terms that depend on the word alone.
     strength, discount = model.sampling.strength, model.sampling.discount
     weight = F.col("parent") * (strength + discount * F.col("own_tables")) / (strength + F.col("count"))
-    owed = partial.where("word IS NOT NULL").join(model.vocabulary(), "word", "left").fillna(0, "count")
-    owed = owed.select(
+    unknown = partial.where("n_known = 0").join(model.vocabulary(), "word", "left").fillna(0, "count")
+    owed = unknown.select(
         "doc_id",
-        "n_tokens",
-        F.expr("if(count > 0, n_tokens, 0) AS n_known"),
-        F.expr("n_tokens * log10(count + 1) AS log_counts"),
-        (F.col("n_tokens") * F.log10(F.coalesce(weight, F.lit(model.unknown_probability)))).alias("score"),
+        F.lit(1).alias("n_tokens"),
+        F.expr("if(count > 0, 1, 0) AS n_known"),
+        F.expr("log10(count + 1) AS log_counts"),
+        F.log10(F.coalesce(weight, F.lit(model.unknown_probability))).alias("score"),
     )
-    terms = partial.where("word IS NULL").drop("word").unionByName(owed)
+    terms = partial.where("n_known > 0").selectExpr("doc_id", "n_known AS n_tokens", *_SUMS).unionByName(owed)
     log_total = math.log10(model.train_tokens + model.vocabulary_size + 1)
     return (
         terms.groupBy("doc_id")
-        .agg(*[F.sum(name).alias(name) for name in _SUMS])
+        .agg(*[F.sum(name).alias(name) for name in ("n_tokens", *_SUMS)])
         .select(
             "doc_id",
             "n_tokens",
@@ -250,8 +254,19 @@ def score_texts(model: LanguageModel, docs: DataFrame, passes: int = 2) -> DataF
     )
 
 
-def _partial_scores(model: LanguageModel, texts: DataFrame, replicas: DataFrame, turn: int, passes: int) -> DataFrame:
-    """What one pass's cells add to each document; rows with a ``word`` count the tokens that a cell did not know.
+def _add_answers(answers: parcels.Records) -> parcels.Records:
+    """Sum each document's answers, and pass those about unknown words on."""
+    is_known = answers["n_known"] > 0
+    owner, doc_ids = pd.factorize(answers["doc_id"][is_known])
+    sums = {name: np.bincount(owner, answers[name][is_known]) for name in _SUMS}
+    sums |= {"doc_id": doc_ids, "word": np.zeros_like(doc_ids)}
+    return {name: np.append(sums[name], answers[name][~is_known]).astype(kind) for name, kind in _ANSWERS.types.items()}
+
+
+def _partial_scores(
+    model: LanguageModel, texts: DataFrame, replicas: DataFrame, home: parcels.Route, turn: int, passes: int
+) -> DataFrame:
+    """The answers of one pass's cells, brought ``home`` to their documents and summed.
 
     log P(w | u) is log P(w) in the parent, plus the log of the share that u passes to the parent, plus a *lift* if
     the pair was seen. Every token of a text is also the context of exactly one, so the cell of (u, w) can add the
@@ -267,31 +282,30 @@ def _partial_scores(model: LanguageModel, texts: DataFrame, replicas: DataFrame,
     def answer(rows: pa.Table, received: pa.Table) -> pa.Table:
         (pairs, words), asked = _open_cell(rows), _TOKENS.unpack(received)
         index, opening = pd.Index(words["word"]), strength + discount * words["own_tables"]
-        restaurant = index.get_indexer(asked["context"])
-        known, unknown = np.flatnonzero(restaurant >= 0), np.flatnonzero(restaurant < 0)
-        restaurant, dish = restaurant[known], index.get_indexer(asked["word"][known])
+        restaurant, dish = index.get_indexer(asked["context"]), index.get_indexer(asked["word"])
         seated = pairs["customers"] - discount * pairs["mean_tables"]
         lifts = np.log10(1 + seated / (opening[pairs["restaurant"]] * words["parent"][pairs["dish"]]))
         width = np.int64(len(index) + 1)
         pair = pd.Index(pairs["restaurant"] * width + pairs["dish"]).get_indexer(restaurant * width + dish)
         word_scores = np.log10(words["parent"] * opening / (strength + words["count"]))
-        owner, doc_ids = pd.factorize(asked["doc_id"][known])
-        n_known = np.bincount(owner)
-        sums = {
-            "n_tokens": n_known,
-            "n_known": n_known,
-            "log_counts": np.bincount(owner, np.log10(words["count"] + 1)[restaurant]).astype(float),
-            "score": np.bincount(owner, word_scores[restaurant] + np.append(lifts, 0)[pair]).astype(float),
+        # What is not found has the place -1, and so gets the appended 0.
+        answers = {
+            "doc_id": asked["doc_id"],
+            "word": np.where(restaurant < 0, asked["context"], 0),
+            "n_known": restaurant >= 0,
+            "log_counts": np.append(np.log10(words["count"] + 1), 0)[restaurant],
+            "score": np.append(word_scores, 0)[restaurant] + np.append(lifts, 0)[pair],
         }
-        strangers = {"word": asked["context"][unknown], "n_tokens": np.ones(len(unknown), np.int64)}
-        tables = [pa.table({"doc_id": doc_ids, **sums}), pa.table({"doc_id": asked["doc_id"][unknown], **strangers})]
-        return pa.concat_tables(tables, promote_options="default")
+        return pa.table(home.dispatch(answers))
+
+    def add_up(received: pa.Table) -> pa.Table:
+        return pa.table(_add_answers(_ANSWERS.unpack(received)))
 
-    copies = F.coalesce("replicas", F.lit(1))
+    copies, place = F.coalesce("n", F.lit(1)), ["cell", "replica"]
     cells = _cells_with_totals(model).where(F.col("cell") % passes == turn).join(replicas, "cell", "left")
-    cells = cells.withColumn("replica", F.explode(F.sequence(F.lit(0), copies - 1))).drop("replicas")
-    asked = parcels.send(texts, tokens, _TOKENS, grid.cell_of_pair, grid.cells).join(replicas, "cell", "left")
-    asked = asked.withColumn("replica", F.pmod(F.xxhash64("doc_id"), copies)).drop("replicas")
-    schema = "doc_id long, n_tokens long, n_known long, log_counts double, score double, word long"
-    answers = cells.groupBy("cell", "replica").cogroup(asked.groupBy("cell", "replica")).applyInArrow(answer, schema)
-    return answers.groupBy("doc_id", "word").agg(*[F.sum(name).alias(name) for name in _SUMS])
+    cells = cells.withColumn("replica", F.explode(F.sequence(F.lit(0), copies - 1))).drop("n")
+    asked = parcels.Route(_TOKENS, grid.cell_of_pair, grid.cells).send(texts, tokens).join(replicas, "cell", "left")
+    asked = asked.withColumn("replica", F.pmod(F.xxhash64("doc_id"), copies)).drop("n")
+    answered = cells.groupBy(*place).cogroup(asked.groupBy(*place)).applyInArrow(answer, _ANSWERS.schema)
+    schema = "doc_id long, word long, n_known long, log_counts double, score double"
+    return home.relayed(answered).groupBy("cell").applyInArrow(add_up, schema)

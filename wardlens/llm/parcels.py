@@ -7,9 +7,12 @@ bundles the records that it has for a cell into one row, a *parcel*, with one co
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -18,11 +21,11 @@ from wardlens.llm.batches import run_starts
 from wardlens.llm.corpus import text_bytes
 from wardlens.session import shuffle_partitions
 
-# A cell takes the records that this much text gives rise to: about a million.
-CELL_TEXT_BYTES = 6 << 20
+# A cell takes the records that this much text gives rise to: some 600,000.
+CELL_TEXT_BYTES = 4 << 20
 # A task that wrote to more cells than this would fill its parcels too thinly to gain anything.
 FAN_OUT = 1024
-RELAY_BYTES = 8 << 20
+RELAY_BYTES = 4 << 20
 
 Records = dict[str, np.ndarray]
 
@@ -68,33 +71,52 @@ def cell_count(docs: DataFrame) -> int:
     return max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes(docs) / CELL_TEXT_BYTES))
 
 
-def send(
-    df: DataFrame,
-    produce: Callable[[Iterable[pa.RecordBatch]], Iterator[Records]],
-    layout: Layout,
-    cell_of: Callable[[Records], np.ndarray],
-    cells: int,
-    combine: Callable[[Records], Records] = lambda records: records,
-) -> DataFrame:
-    """The parcels of the records that ``produce`` makes from the table's batches.
+@dataclass(frozen=True)
+class Route:
+    """How records of one layout find their way to one of ``cells`` cells.
 
     ``combine`` merges records of the same key wherever they meet on the way, which keeps hot keys light.
     Beyond ``FAN_OUT`` cells, records travel to ever narrower ranges of cells, one shuffle for each step.
     """
 
-    def deal_by(stride: int, source: Callable[[Iterable[pa.RecordBatch]], Iterator[Records]]) -> Callable:
-        return lambda batches: (layout.deal(lot, cell_of(lot) // stride) for lot in map(combine, source(batches)))
-
-    def reopen(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
+    layout: Layout
+    cell_of: Callable[[Records], np.ndarray]
+    cells: int
+    combine: Callable[[Records], Records] = dict
+
+    def send(self, df: DataFrame, produce: Callable[[Iterable[pa.RecordBatch]], Iterator[Records]]) -> DataFrame:
+        """The parcels of the records that ``produce`` makes from the table's batches."""
+        return self.relayed(df.mapInArrow(lambda batches: map(self.dispatch, produce(batches)), self.layout.schema))
+
+    def dispatch(self, records: Records) -> pa.RecordBatch:
+        """Inside a task, the parcels in which records set out; the table of those must then be :meth:`relayed`."""
+        return self._deal(records, self._strides()[0])
+
+    def relayed(self, parcels: DataFrame) -> DataFrame:
+        """Dispatched parcels, repacked until each is addressed to a single cell."""
+        for stride in self._strides()[1:]:
+            ranged = parcels.hint("rebalance", "cell").sortWithinPartitions("cell")
+            parcels = ranged.mapInArrow(partial(self._repack, stride), self.layout.schema)
+        return parcels
+
+    def _strides(self) -> list[int]:
+        """For each step of the way, how many cells share an address."""
+        strides = [1]
+        while strides[0] * FAN_OUT < self.cells:
+            strides.insert(0, strides[0] * FAN_OUT)
+        return strides
+
+    def _deal(self, records: Records, stride: int) -> pa.RecordBatch:
+        combined = self.combine(records)
+        return self.layout.deal(combined, self.cell_of(combined) // stride)
+
+    def _repack(self, stride: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = max(1, batch.num_rows * RELAY_BYTES // max(batch.nbytes, 1))
-            yield from (layout.unpack(batch.slice(start, rows)) for start in range(0, batch.num_rows, rows))
-
-    strides = [1]
-    while strides[0] * FAN_OUT < cells:
-        strides.insert(0, strides[0] * FAN_OUT)
-    parcels = df.mapInArrow(deal_by(strides[0], produce), layout.schema)
-    for stride in strides[1:]:
-        ranged = parcels.hint("rebalance", "cell").sortWithinPartitions("cell")
-        parcels = ranged.mapInArrow(deal_by(stride, reopen), layout.schema)
-    return parcels
+            for start in range(0, batch.num_rows, rows):
+                yield self._deal(self.layout.unpack(batch.slice(start, rows)), stride)
+
+
+def by_hash_of(field: str, cells: int) -> Callable[[Records], np.ndarray]:
+    """A rule that spreads records evenly over the cells by an integer field, however regular its values are."""
+    return lambda records: (pd.util.hash_array(records[field]) % np.uint64(cells)).astype(np.int64)

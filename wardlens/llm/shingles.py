@@ -70,7 +70,7 @@ def shingle_census(texts: DataFrame, words_per_shingle: int) -> DataFrame:
             doc_ids = np.repeat(lot["doc_id"].to_numpy(), np.diff(bounds))
             yield {"shingle": shingles, "holders": np.ones(len(shingles)), "doc_id": doc_ids}
 
-    sent = parcels.send(texts, holdings, _HOLDINGS, lambda lot: lot["shingle"] % cells, cells, _add_up)
+    sent = parcels.Route(_HOLDINGS, lambda lot: lot["shingle"] % cells, cells, _add_up).send(texts, holdings)
     tallies = sent.groupBy("cell").applyInArrow(_tally, "is_shingle boolean, key long, n long")
     return tallies.groupBy("is_shingle", "key").agg(F.sum("n").alias("n"))
 
