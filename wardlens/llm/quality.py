@@ -17,7 +17,9 @@ from wardlens.llm.batches import as_bytes
 from wardlens.llm.corpus import texts_by_id
 from wardlens.sources.scratch import discard, materialize
 
-DICTIONARY_BYTES = 64 << 10
+DICTIONARY_BYTES = 32 << 10
+# A dictionary is made of fragments this short, so that it holds a manner of writing and not whole passages.
+FRAGMENT_BYTES = 16
 # Texts are compressed block by block; otherwise a long text would soon rely on itself and not on the dictionary.
 BLOCK_BYTES = 1024
 COMPRESSION_LEVEL = 3
@@ -103,13 +105,14 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _dictionary(texts: DataFrame, most_blocks: int) -> bytes:
-    starts = F.explode(F.sequence(F.lit(1), F.octet_length("text"), F.lit(BLOCK_BYTES))).alias("start")
-    cut = texts.where("text != ''").select("doc_id", "text", F.col("text").cast("binary").alias("data"))
-    cut = cut.select("doc_id", "data", starts).selectExpr("doc_id", "start", f"substring(data, start, {BLOCK_BYTES})")
-    drawn = cut.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(most_blocks)
-    blocks = [bytes(block) for _, _, block in drawn.collect()]
+    """A dictionary from blocks of the texts' lines; each line counts once, so that boilerplate does not fill it."""
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).where("line != ''").distinct()
+    starts = F.explode(F.sequence(F.lit(1), F.octet_length("line"), F.lit(BLOCK_BYTES))).alias("start")
+    cut = lines.select("line", starts).selectExpr(f"substring(binary(line), start, {BLOCK_BYTES}) AS block")
+    blocks = [bytes(block) for (block,) in cut.orderBy(F.xxhash64("block"), "block").limit(most_blocks).collect()]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=200, d=6, level=COMPRESSION_LEVEL).as_bytes()
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=FRAGMENT_BYTES, d=6, level=COMPRESSION_LEVEL)
+        return trained.as_bytes()
     except zstandard.ZstdError:
         # There are too few blocks to choose among, so the blocks themselves are the dictionary.
         return b"".join(blocks)[:DICTIONARY_BYTES]
