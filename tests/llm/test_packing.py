@@ -17,7 +17,7 @@ from wardlens.llm.packing import Limits, assemble, dot_product_packing, pack
 from wardlens.llm.tokens import Encoder, conversation_pieces, document_pieces, tokenizer_file
 from wardlens.sources.small import small_table
 
-AWKWARD = ["a", "Z", "'s", "1", ".", " ", "\n", "\x0b", "\x1c", "\x00", " ", "\u0301", "Σ", "İ", "字", "<|endoftext|>"]
+AWKWARD = [*"aZßÉ×!'1. \n\x0b\x1c\x00\u00a0\u0301Σİ字", "'s", "<|endoftext|>"]
 TURNS = "conv_id long, turn int, role string, text string"
 
 
@@ -46,6 +46,7 @@ def _sequences(placed: list, limits: Limits) -> dict[int, list]:
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     plain = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(plain.to_str())
+    assert encoder._is_by_word == (name == TOKENIZER)
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join), min_size=1, max_size=4))

@@ -1,14 +1,16 @@
 """Turning documents and conversations into pieces of token ids that fit a training sequence."""
 
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,9 +20,12 @@ from wardlens.llm.corpus import text_or_empty, texts_by_id
 from wardlens.operators.ordering import running_totals
 
 REMEMBERED_WORDS = 1 << 20
-ENCODED_AT_ONCE = 1024
-# A tokenizer that encodes this text as it does the words in it takes no notice of white space.
-_PROBE = " It's  one\ttext,\r\nof 12 words\x0b.\x0cEnd \n"
+ENCODED_AT_ONCE = 32
+JOINED_WORDS = 256
+
+# The letters of Latin-1, which no normalisation alters and whose lower case every library agrees on.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = f" It's  One\ttext,\r\nof 12 words\x0b.\x0c{_LETTERS} " + "".join(f"End{mark} " for mark in string.punctuation)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,7 +34,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts exactly as its tokenizer does, but each distinct word only once where that comes to the same."""
+    """Encodes texts exactly as its tokenizer does, but each distinct word only once where that comes to the same.
+
+    It does if the tokenizer ignores white space and letter case, and parts a word from the punctuation after it.
+    That is tried out on a probe; any other tokenizer is given whole texts.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -37,33 +46,59 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: Iterable[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for some in batched(texts, ENCODED_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)], np.int32)
+        self._known: dict[str, bytes] = {"": b""}
+        probe = split_words(pa.array([_PROBE]))
+        by_word = self._encode_words(probe.distinct).take(probe.codes)
+        self._is_by_word = [b"".join(by_word.to_pylist())] == self._encode([_PROBE])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each text's followed by ``end_id``, and the bounds between the texts."""
-        if self._by_word:
+        if self._is_by_word:
             words = split_words(texts)
-            distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known.clear()
-            new = [word for word in distinct if word not in self._known]
-            self._known.update(zip(new, self._encode(new), strict=True))
-            encoded, codes, bounds = list(map(self._known.get, distinct)), words.codes, words.bounds
+            encoded, bounds = self._encode_words(words.distinct).take(words.codes), words.bounds
         else:
-            encoded, codes, bounds = self._encode(texts.to_pylist()), np.arange(len(texts)), np.arange(len(texts) + 1)
-        _, offsets, data = pa.array(encoded, pa.large_binary()).take(codes).buffers()
+            encoded, bounds = pa.array(self._encode(texts.to_pylist()), pa.large_binary()), np.arange(len(texts) + 1)
+        _, offsets, data = encoded.buffers()
         bounds = np.frombuffer(offsets, np.int64)[bounds] // 4
         ids = np.frombuffer(data, np.int32, bounds[-1])
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _encode(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text, four bytes apiece."""
+        return [
+            array("I", encoding.ids).tobytes()
+            for some in batched(texts, ENCODED_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode the letters and the closing punctuation of plain words apart, so that variants share the work."""
+        stems, rests = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(rests)), pc.binary_length(words))
+        heads = self._recall(pc.if_else(is_plain, pc.utf8_lower(stems), ""), self._encode_stems)
+        tails = self._recall(pc.if_else(is_plain, rests, words), self._encode)
+        return pc.binary_join_element_wise(heads, tails, pa.scalar(b"", pa.large_binary()))
+
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        """A call costs the tokenizer more than a word does, so stems are joined and then cut at their end tokens."""
+        data = b"".join(self._encode(" ".join(some) for some in batched(stems, JOINED_WORDS)))
+        ends = 4 * np.flatnonzero(np.isin(np.frombuffer(data, np.int32), self._word_ends)) + 4
+        if len(ends) != len(stems):
+            return self._encode(stems)
+        return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _recall(self, parts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = {"": b""}
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [part for part in distinct if part not in self._known]
+        self._known.update(zip(new, encode(new), strict=True))
+        return pa.array(list(map(self._known.get, distinct)), pa.large_binary()).take(coded.indices)
+
 
 def _lot_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable:
     """A function for tasks that gives each lot of their batches with the ids and bounds of its texts."""
