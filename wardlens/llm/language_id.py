@@ -159,8 +159,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, switch_penal
                 {"doc_id": doc_id, "lang_pred": UNDETERMINED, "score": 0.0, "spans": []}
                 for doc_id in lot["doc_id"].to_pylist()
             ]
-            for row, verdict in _verdicts(lot["text"], learnt, switch_penalty) if learnt.languages else ():
-                rows[row].update(verdict)
+            for row, fields in _findings(lot["text"], learnt, switch_penalty) if learnt.languages else ():
+                rows[row].update(fields)
             yield pa.RecordBatch.from_pylist(rows, _RESULT)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(label, from_arrow_schema(_RESULT))
@@ -207,7 +207,7 @@ def viterbi(
     return states
 
 
-def _verdicts(texts: pa.Array, profiles: LanguageProfiles, penalty: float) -> Iterator[tuple[int, dict]]:
+def _findings(texts: pa.Array, profiles: LanguageProfiles, penalty: float) -> Iterator[tuple[int, dict]]:
     """The row and the result fields of each text that has a letter."""
     words, names = split_words(texts), profiles.languages
     scores, letters = _word_scores(words.distinct, profiles)
