@@ -24,7 +24,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
         return docs
     best_first = Window.partitionBy("row.doc_id").orderBy(F.desc("row.text"), F.to_json("row"))
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.withColumn("place", F.row_number().over(best_first)).where("place = 1").select("row.*")
+    return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") == 1).select("row.*")
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:

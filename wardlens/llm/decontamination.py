@@ -81,7 +81,7 @@ def _windows(texts: DataFrame, window: int, with_names: bool = True) -> DataFram
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The items' windows, with names as slots and also as plain words, which finds copies in one letter case."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
     # Items that share an id are still different items.
     item = F.struct("item_id", F.xxhash64("text").alias("version"), F.size(tokens_of(F.col("text"))).alias("size"))
     sized = items.select(item.alias("item"), "text")
@@ -111,12 +111,15 @@ def benchmark_leaks(
     matches = _windows(texts_by_id(docs), window).drop("pattern").join(_benchmark_windows(benchmark, window), "key")
     matches = matches.where((plain_words >= min(MIN_PLAIN_WORDS, window)) | (F.col("words") == F.col("item_words")))
     aligned = matches.select("*", F.posexplode(F.arrays_zip("pattern", "item_words", "words")).alias("shift", "token"))
-    aligned = aligned.selectExpr(
+    aligned = aligned.select(
         "doc_id",
         "item",
-        "place - item_place AS distance",
-        "struct(item_place + shift AS place, token.item_words != token.words AS is_changed) AS covered",
-        "if(startswith(token.pattern, '<'), token, NULL) AS slot",
+        (F.col("place") - F.col("item_place")).alias("distance"),
+        F.struct(
+            (F.col("item_place") + F.col("shift")).alias("place"),
+            (F.col("token.item_words") != F.col("token.words")).alias("is_changed"),
+        ).alias("covered"),
+        F.when(F.col("token.pattern").startswith("<"), F.col("token")).alias("slot"),
     )
     alignments = aligned.groupBy("doc_id", "item", "distance").agg(
         F.collect_set("covered").alias("covered"), F.collect_set("slot").alias("fillings")
@@ -128,10 +131,10 @@ def benchmark_leaks(
         F.size(F.collect_set("place")).cast("long").alias("matched_tokens"),
         F.size(F.collect_set(F.when(~F.col("is_changed"), F.col("place")))).alias("equal_tokens"),
     )
-    return pairs.where(F.col("matched_tokens") >= F.least(F.lit(min_tokens), "item.size")).selectExpr(
+    return pairs.where(F.col("matched_tokens") >= F.least(F.lit(min_tokens), "item.size")).select(
         "doc_id",
         "item.item_id",
         "matched_tokens",
-        "CAST(item.size AS long) AS item_tokens",
-        "matched_tokens - equal_tokens AS changed_slots",
+        F.col("item.size").cast("long").alias("item_tokens"),
+        (F.col("matched_tokens") - F.col("equal_tokens")).alias("changed_slots"),
     )

@@ -52,9 +52,9 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     census = materialize(shingle_census(texts, words_per_shingle))
     sets = materialize(_linkable_sets(texts.join(own_shingles(census), "doc_id", "left"), words_per_shingle, percent))
     representatives = materialize(
-        sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("representative_id"))
+        sets.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("representative_id"))
     )
-    distinct_sets = sets.join(representatives.selectExpr("representative_id AS doc_id"), "doc_id", "semi")
+    distinct_sets = sets.join(representatives.select(F.col("representative_id").alias("doc_id")), "doc_id", "semi")
     members = materialize(_grouped(distinct_sets, shared_shingles(census), percent))
     discard(census)
 
@@ -102,13 +102,14 @@ def _grouped(sets: DataFrame, frequencies: DataFrame, percent: int) -> DataFrame
     A document's own shingles would head its prefix but can match nothing, so only their number matters.
     """
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+    least_overlap = F.ceil(percent * F.col("size") / 100)
     return (
         sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
         .join(frequencies, "shingle")
         .repartition("doc_id")
         .groupBy("doc_id", "size")
         .agg(rarest_first.alias("shared"), F.count("*").alias("n_shared"))
-        .withColumn("prefix", F.expr(f"slice(shared, 1, n_shared - ({percent} * size + 99) DIV 100 + 1)"))
+        .withColumn("prefix", F.slice("shared", 1, (F.col("n_shared") - least_overlap + 1).cast("int")))
         .withColumn("group", F.xxhash64("size", "n_shared", "prefix"))
     )
 
@@ -119,7 +120,8 @@ def _postings(members: DataFrame, *keys: str) -> DataFrame:
         F.min("doc_id").alias("leader"), F.count("*").alias("n_members")
     )
     listed = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    return listed.select(*keys, "shingle", "size", "leader", "n_members", F.expr("n_shared - place AS rest"))
+    rest = (F.col("n_shared") - F.col("place")).alias("rest")
+    return listed.select(*keys, "shingle", "size", "leader", "n_members", rest)
 
 
 def _side(df: DataFrame, suffix: str, *shared: str) -> DataFrame:
@@ -143,14 +145,19 @@ def _hub_pairs(members: DataFrame, percent: int) -> DataFrame:
     def hub(order: Column) -> Column:
         return F.min(F.struct(order.alias("order"), "leader", "size", "rest"))
 
-    both_hubs = F.array(hub(F.expr("size - rest")), hub(F.xxhash64("leader"))).alias("hubs")
-    hubs = materialize(postings.groupBy("shingle").agg(both_hubs, F.sum("n_members").alias("n")).where("n > 1"))
+    both_hubs = F.array(hub(F.col("size") - F.col("rest")), hub(F.xxhash64("leader"))).alias("hubs")
+    hubs = materialize(postings.groupBy("shingle").agg(both_hubs, F.sum("n_members").alias("n")).where(F.col("n") > 1))
     met = _side(postings, "a", "shingle").join(hubs, "shingle").select("group_a", "size_a", "rest_a", F.inline("hubs"))
     met = met.withColumnsRenamed({"leader": "doc_b", "size": "size_b", "rest": "rest_b"})
-    group_pairs = materialize(met.where(_may_link(percent)).selectExpr("group_a AS group", "doc_b").distinct())
+    group_pairs = materialize(met.where(_may_link(percent)).select(F.col("group_a").alias("group"), "doc_b").distinct())
     discard(hubs)
-    pairs = members.selectExpr("group", "doc_id AS doc_a").join(group_pairs, "group").where("doc_a != doc_b")
-    return pairs.selectExpr("least(doc_a, doc_b) AS doc_a", "greatest(doc_a, doc_b) AS doc_b").distinct()
+    return (
+        members.select("group", F.col("doc_id").alias("doc_a"))
+        .join(group_pairs, "group")
+        .where(F.col("doc_a") != F.col("doc_b"))
+        .select(F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b"))
+        .distinct()
+    )
 
 
 def _unconnected_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -166,27 +173,28 @@ def _unconnected_pairs(members: DataFrame, percent: int) -> DataFrame:
     part_pairs = materialize(
         _side(indexed, "a", "shingle")
         .join(_side(parts, "b", "shingle"), "shingle")
-        .where(F.expr("part_a != part_b") & _may_link(percent))
+        .where((F.col("part_a") != F.col("part_b")) & _may_link(percent))
         .select("shingle", "part_a", "part_b")
     )
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    a_is_first = (size_a < size_b) | ((size_a == size_b) & (F.col("part_a") < F.col("part_b")))
     group_pairs = materialize(
         part_pairs.join(_side(postings, "a", "shingle"), ["shingle", "part_a"])
         .join(_side(postings, "b", "shingle"), ["shingle", "part_b"])
-        .where(F.expr("size_a < size_b OR (size_a = size_b AND part_a < part_b)") & _may_link(percent))
+        .where(a_is_first & _may_link(percent))
         .select("part_a", "group_a", "part_b", "group_b")
         .distinct()
     )
     discard(parts, part_pairs)
-    places = members.selectExpr("part", "group", "doc_id AS doc")
+    places = members.select("part", "group", F.col("doc_id").alias("doc"))
     pairs = group_pairs.join(_side(places, "a"), ["part_a", "group_a"]).join(_side(places, "b"), ["part_b", "group_b"])
     return pairs.select("doc_a", "doc_b", "part_a", "part_b")
 
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs that are links, with their ``similarity``."""
-    sets = members.selectExpr("doc_id AS doc", "size", "shared").hint("merge")
+    sets = members.select(F.col("doc_id").alias("doc"), "size", "shared").hint("merge")
     both = pairs.join(_side(sets, "a"), "doc_a").join(_side(sets, "b"), "doc_b")
     measured = both.withColumn("overlap", F.size(F.array_intersect("shared_a", "shared_b")))
-    return measured.where(_is_enough(F.col("overlap"), percent)).select(
-        *pairs.columns, F.expr("overlap / (size_a + size_b - overlap) AS similarity")
-    )
+    similarity = F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap"))
+    return measured.where(_is_enough(F.col("overlap"), percent)).select(*pairs.columns, similarity.alias("similarity"))

@@ -49,8 +49,14 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     places = assign_shards(records, links_by_key(records, F.struct("size", "text_crc32", "text_hash")), SHARDS)
-    return records.join(places, "doc_id").selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
+    return records.join(places, "doc_id").select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
@@ -64,12 +70,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 200-byte string that occurs twice in the corpus is removed."""
-    return drop_repeated_passages(DOCUMENTS.read(spark, data_dir, spread=True)).selectExpr(
+    return drop_repeated_passages(DOCUMENTS.read(spark, data_dir, spread=True)).select(
         "doc_id",
         "n_bytes",
-        "n_bytes - octet_length(kept) AS n_removed",
-        "CAST(size(spans) AS long) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
@@ -120,4 +126,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("matched_tokens", "changed_slots")]
     found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), *sums)
     report = docs.select("doc_id").dropna().distinct().join(found, "doc_id", "left").fillna(0)
-    return report.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "matched_tokens", "changed_slots")
+    contaminated = (F.col("n_items") > 0).alias("contaminated")
+    return report.select("doc_id", contaminated, "n_items", "matched_tokens", "changed_slots")

@@ -221,7 +221,8 @@ def score_texts(model: LanguageModel, docs: DataFrame, passes: int = 2) -> DataF
     cells = parcels.cell_count(texts)
     # A cell that will be asked about more tokens than a task can hold is copied to several tasks.
     share = F.col("tokens") / max(model.train_tokens, 1)
-    replicas = materialize(model.cells.select("cell", F.round(share * cells).cast("long").alias("n")).where("n > 1"))
+    needed = model.cells.select("cell", F.round(share * cells).cast("long").alias("n"))
+    replicas = materialize(needed.where(F.col("n") > 1))
     home = parcels.Route(_ANSWERS, parcels.by_hash_of("doc_id", cells), cells, _add_answers)
     parts = [materialize(_partial_scores(model, texts, replicas, home, turn, passes)) for turn in range(passes)]
     discard(replicas)
@@ -230,15 +231,16 @@ def score_texts(model: LanguageModel, docs: DataFrame, passes: int = 2) -> DataF
     # A token that its cell does not know still owes the terms that depend on the word alone.
     strength, discount = model.sampling.strength, model.sampling.discount
     weight = F.col("parent") * (strength + discount * F.col("own_tables")) / (strength + F.col("count"))
-    unknown = partial.where("n_known = 0").join(model.vocabulary(), "word", "left").fillna(0, "count")
+    unknown = partial.where(F.col("n_known") == 0).join(model.vocabulary(), "word", "left").fillna(0, "count")
     owed = unknown.select(
         "doc_id",
         F.lit(1).alias("n_tokens"),
-        F.expr("if(count > 0, 1, 0) AS n_known"),
-        F.expr("log10(count + 1) AS log_counts"),
+        (F.col("count") > 0).cast("int").alias("n_known"),
+        F.log10(F.col("count") + 1).alias("log_counts"),
         F.log10(F.coalesce(weight, F.lit(model.unknown_probability))).alias("score"),
     )
-    terms = partial.where("n_known > 0").selectExpr("doc_id", "n_known AS n_tokens", *_SUMS).unionByName(owed)
+    known = partial.where(F.col("n_known") > 0).select("doc_id", F.col("n_known").alias("n_tokens"), *_SUMS)
+    terms = known.unionByName(owed)
     log_total = math.log10(model.train_tokens + model.vocabulary_size + 1)
     return (
         terms.groupBy("doc_id")
@@ -249,7 +251,7 @@ def score_texts(model: LanguageModel, docs: DataFrame, passes: int = 2) -> DataF
             "n_known",
             (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
             "score",
-            F.expr("pow(10, -score / n_tokens) AS perplexity"),
+            F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
         )
     )
 

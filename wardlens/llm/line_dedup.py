@@ -49,9 +49,9 @@ def drop_repeated_lines(
     keeper = {"first": F.min, "last": F.max}[keep]("doc_id").alias("keeper")
     docs = one_row_per_id(docs).drop("n_lines", "n_dropped")
     suspects = _suspects(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")), min_length)
-    holders = suspects.where("is_first_in_document").groupBy("key").agg(F.count("*").alias("n"), keeper)
+    holders = suspects.where(F.col("is_first_in_document")).groupBy("key").agg(F.count("*").alias("n"), keeper)
     repeated = materialize(holders.where(F.col("n") >= min_documents))
-    doomed = suspects.join(repeated.hint("merge"), "key").where("doc_id != keeper")
+    doomed = suspects.join(repeated.hint("merge"), "key").where(F.col("doc_id") != F.col("keeper"))
     drops = materialize(doomed.groupBy("doc_id").agg(F.collect_list("number").alias("dropped")))
     discard(suspects, repeated)
     is_few = (drops.agg(F.sum(F.size("dropped"))).first()[0] or 0) <= BROADCAST_LINES

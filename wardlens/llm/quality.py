@@ -72,7 +72,7 @@ def fit_quality_model(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("good"), F.max("quality").alias("highest"))
-        .where("good = highest")
+        .where(F.col("good") == F.col("highest"))
     )
     draw = [F.xxhash64("doc_id"), "doc_id"]
     drawn = agreed.join(texts, "doc_id", "semi").orderBy(*draw).limit(sample_documents)
@@ -80,13 +80,13 @@ def fit_quality_model(
     drawn = drawn.select("doc_id", "good", calibrates.alias("calibrates"))
     sample = materialize(texts.join(F.broadcast(drawn), "doc_id"))
 
-    n_good, n_bad = sample.agg(F.expr("count_if(good = 1)"), F.expr("count_if(good = 0)")).first()
+    n_good, n_bad = sample.agg(F.count_if(F.col("good") == 1), F.count_if(F.col("good") == 0)).first()
     if min(n_good, n_bad) < 2:
         model = QualityModel(intercept=float(np.log((n_good + 1) / (n_bad + 1))))
     else:
-        classes = (sample.where(f"good = {label} AND NOT calibrates") for label in (1, 0))
+        classes = (sample.where((F.col("good") == label) & ~F.col("calibrates")) for label in (1, 0))
         good, bad = (_dictionary(own, dictionary_blocks) for own in classes)
-        model = _calibrated(QualityModel(good, bad), sample.where("calibrates"))
+        model = _calibrated(QualityModel(good, bad), sample.where(F.col("calibrates")))
     discard(sample)
     return model
 
@@ -106,9 +106,10 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 def _dictionary(texts: DataFrame, most_blocks: int) -> bytes:
     """A dictionary from blocks of the texts' lines; each line counts once, so that boilerplate does not fill it."""
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).where("line != ''").distinct()
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).where(F.col("line") != "").distinct()
     starts = F.explode(F.sequence(F.lit(1), F.octet_length("line"), F.lit(BLOCK_BYTES))).alias("start")
-    cut = lines.select("line", starts).selectExpr(f"substring(binary(line), start, {BLOCK_BYTES}) AS block")
+    from_start = F.substring(F.col("line").cast("binary"), F.col("start"), BLOCK_BYTES)
+    cut = lines.select("line", starts).select(from_start.alias("block"))
     blocks = [bytes(block) for (block,) in cut.orderBy(F.xxhash64("block"), "block").limit(most_blocks).collect()]
     try:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=FRAGMENT_BYTES, d=6, level=COMPRESSION_LEVEL)

@@ -24,8 +24,8 @@ def links_by_key(docs: DataFrame, key: Column) -> DataFrame:
     A null key links nothing.
     """
     keyed = docs.select("doc_id", key.alias("key")).where(F.col("key").isNotNull())
-    firsts = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return keyed.join(materialize(firsts), "key").where("doc_id != first").select("doc_id", "first")
+    firsts = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
+    return keyed.join(materialize(firsts), "key").where(F.col("doc_id") != F.col("first")).select("doc_id", "first")
 
 
 def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
@@ -93,9 +93,10 @@ def move_quotas(wanted: Flows, room: Sequence[int]) -> Flows:
 
 def _edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each link between two different known documents, once in each direction."""
-    ends = links.toDF("a", "b").selectExpr("CAST(a AS long) AS a", "CAST(b AS long) AS b").where("a != b")
+    a, b = F.col("a"), F.col("b")
+    ends = links.toDF("a", "b").select(a.cast("long"), b.cast("long")).where(a != b)
     known = ends.join(nodes.toDF("a"), "a", "semi").join(nodes.toDF("b"), "b", "semi")
-    return known.selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)").distinct()
+    return known.select(F.stack(F.lit(2), a, b, b, a).alias("doc_id", "neighbour")).distinct()
 
 
 def _numbered(df: DataFrame, by: Sequence[str] = (), first: Sequence[Column] = ()) -> DataFrame:
@@ -111,21 +112,25 @@ def _wishes(edges: DataFrame, placed: DataFrame, follow_smaller_ids: bool) -> Da
     Two neighbours that both moved would only swap places. So a document ``has_turn`` only if the target holds
     a neighbour with a smaller id, or, in every other round, with a larger one.
     """
-    leads = F.expr("neighbour < doc_id" if follow_smaller_ids else "neighbour > doc_id")
+    leads = F.col("neighbour") < F.col("doc_id") if follow_smaller_ids else F.col("neighbour") > F.col("doc_id")
     votes = edges.join(placed.withColumnRenamed("doc_id", "neighbour"), "neighbour").select(
         "doc_id", "shard", leads.alias("leads"), F.lit(False).alias("is_home")
     )
     tallies = (
         votes.unionByName(placed.withColumns({"leads": F.lit(False), "is_home": F.lit(True)}))
         .groupBy("doc_id", "shard")
-        .agg(F.expr("count_if(NOT is_home) AS n"), F.max("leads").alias("leads"), F.max("is_home").alias("is_home"))
+        .agg(F.count_if(~F.col("is_home")).alias("n"), F.max("leads").alias("leads"), F.max("is_home").alias("is_home"))
     )
     choices = tallies.groupBy("doc_id").agg(
         F.max(F.struct("n", (-F.col("shard")).alias("order"), "shard", "leads")).alias("best"),
         F.max(F.when(F.col("is_home"), F.struct("n", "shard"))).alias("home"),
     )
-    return choices.where("best.n > home.n").selectExpr(
-        "doc_id", "home.shard AS shard", "best.shard AS target", "best.n - home.n AS gain", "best.leads AS has_turn"
+    return choices.where(F.col("best.n") > F.col("home.n")).select(
+        "doc_id",
+        F.col("home.shard").alias("shard"),
+        F.col("best.shard").alias("target"),
+        (F.col("best.n") - F.col("home.n")).alias("gain"),
+        F.col("best.leads").alias("has_turn"),
     )
 
 

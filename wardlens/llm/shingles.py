@@ -77,9 +77,9 @@ def shingle_census(texts: DataFrame, words_per_shingle: int) -> DataFrame:
 
 def shared_shingles(census: DataFrame) -> DataFrame:
     """Each ``shingle`` that several documents have, with the number of its ``holders``."""
-    return census.where("is_shingle").selectExpr("key AS shingle", "n AS holders")
+    return census.where(F.col("is_shingle")).select(F.col("key").alias("shingle"), F.col("n").alias("holders"))
 
 
 def own_shingles(census: DataFrame) -> DataFrame:
     """For each ``doc_id`` that has any, the number ``n_own`` of shingles found in no other document."""
-    return census.where("NOT is_shingle").selectExpr("key AS doc_id", "n AS n_own")
+    return census.where(~F.col("is_shingle")).select(F.col("key").alias("doc_id"), F.col("n").alias("n_own"))

@@ -131,7 +131,7 @@ def _windows_with_lone_keys(texts: DataFrame, length: int, choices: int) -> Data
 
     owner = [F.min(name).alias(name) for name in ("doc_id", "first", "end")]
     keyed = texts.mapInArrow(keys, "doc_id long, key long, first long, end long, n long")
-    return keyed.groupBy("key").agg(F.sum("n").alias("n"), *owner).where("n = 1").drop("key", "n")
+    return keyed.groupBy("key").agg(F.sum("n").alias("n"), *owner).where(F.col("n") == 1).drop("key", "n")
 
 
 def _suspect_pieces(texts: DataFrame, length: int, choices: int) -> DataFrame:

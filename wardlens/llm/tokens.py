@@ -162,21 +162,24 @@ def conversation_pieces(
         for lot, ids, bounds in encoded_lots(batches):
             yield lot.drop_columns("text").append_column("ids", pa.ListArray.from_arrays(bounds, ids))
 
-    spoken = turns.where("conv_id IS NOT NULL").select(
+    spoken = turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", text_or_empty().alias("text")
     )
     encoded = spoken.mapInArrow(encode, "conv_id long, turn long, role string, ids array<int>").distinct()
     order = ["turn", "role", "digest"]
     sized = encoded.withColumns({"n": F.size("ids"), "digest": F.xxhash64("ids")})
-    placed = running_totals(sized, ["conv_id"], order, ["n"]).withColumn("first", F.expr("running_n - n"))
-    starts = F.expr(f"explode(sequence(first DIV {max_tokens} * {max_tokens}, running_n - 1, {max_tokens}))")
-    within = f"slice(ids, greatest(start - first, 0) + 1, start + {max_tokens} - greatest(start, first))"
-    parts = placed.withColumn("start", starts).withColumn("ids", F.expr(within))
+    placed = running_totals(sized, ["conv_id"], order, ["n"]).withColumn("first", F.col("running_n") - F.col("n"))
+    first, start = F.col("first"), F.col("start")
+    starts = F.explode(F.sequence(first - first % max_tokens, F.col("running_n") - 1, F.lit(max_tokens)))
+    begin = F.greatest(start, first)
+    within = F.slice("ids", (begin - first + 1).cast("int"), (start + max_tokens - begin).cast("int"))
+    parts = placed.withColumn("start", starts).withColumn("ids", within)
     mask = F.array_repeat(F.col("role").eqNullSafe(learnt_role), F.size("ids")).alias("mask")
     in_order = F.sort_array(F.collect_list(F.struct("first", "ids", mask))).alias("parts")
     return (
         parts.groupBy("conv_id", "start")
         .agg(in_order, F.sum(F.size("ids")).alias("length"))
-        .selectExpr("conv_id", "start", "length", "flatten(parts.ids) AS ids", "flatten(parts.mask) AS loss_mask")
+        .withColumns({"ids": F.flatten("parts.ids"), "loss_mask": F.flatten("parts.mask")})
+        .drop("parts")
         .withColumn("loss_tokens", F.size(F.array_remove("loss_mask", False)).cast("long"))
     )
