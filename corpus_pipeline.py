@@ -59,7 +59,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 @releasing_scratch
 def keep_one_of_each_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the least id of each class of near duplicates; a null or blank text is nobody's duplicate."""
-    return _without(docs, near_duplicates(docs).classes.where("doc_id != component_id"))
+    return _without(docs, near_duplicates(docs).classes.where(F.col("doc_id") != F.col("component_id")))
 
 
 @releasing_scratch
