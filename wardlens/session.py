@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 CONCURRENT_ACTIONS = 8
 
+# A batch on its way to Python is held several times over, all outside the executor's heap.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 # No result depends on these; they suit wide tables.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    **SMALL_ARROW_BATCHES,
 }
 
 

@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.session import temporary_settings
+from wardlens.session import SMALL_ARROW_BATCHES, temporary_settings
 from wardlens.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -58,7 +58,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_folder(spark)
-    with temporary_settings(spark, _DROP_SHUFFLE_FILES):
+    with temporary_settings(spark, _DROP_SHUFFLE_FILES | SMALL_ARROW_BATCHES):
         # The write refuses an existing path, so the folder that is removed later is one made here.
         df.write.parquet(path, mode="errorifexists")
     files.remove_at_exit(spark, path)
