@@ -10,7 +10,9 @@ import pyarrow.compute as pc
 import xxhash
 
 # A kernel needs some tens of bytes for each byte of text that it works on at once.
-LOT_BYTES = 4 << 20
+LOT_BYTES = 1 << 20
+# Word counts are added up within a lot before they are shuffled, which pays more in larger lots.
+COUNTED_LOT_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
@@ -22,12 +24,16 @@ class Words(NamedTuple):
 
 
 def in_lots(batches: Iterable[pa.RecordBatch], lot_bytes: int = LOT_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``lot_bytes`` of ``text``; a longer text stays whole."""
+    """Cut batches so that each holds about ``lot_bytes`` of ``text``; a longer text stays whole.
+
+    Spark keeps its Python workers between tasks, so at the end Arrow hands its spare memory back to the system.
+    """
     for batch in batches:
         if batch.num_rows:
             lots = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // lot_bytes
             for start, end in pairwise([*run_starts(lots), batch.num_rows]):
                 yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wardlens.llm import parcels
-from wardlens.llm.batches import hash_strings, in_lots, split_words
+from wardlens.llm.batches import COUNTED_LOT_BYTES, hash_strings, in_lots, split_words
 
 # The token that ends every text. It is also the context of a text's first token.
 BOUNDARY = 0
@@ -51,7 +51,7 @@ class Grid:
 
 def word_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[parcels.Records]:
     """Every token of the texts as a 64-bit hash ``word``, with the ``context`` before it and its ``doc_id``."""
-    for lot in in_lots(batches):
+    for lot in in_lots(batches, COUNTED_LOT_BYTES):
         words = split_words(pc.ascii_lower(lot["text"]))
         tokens = np.insert(hash_strings(words.distinct).view(np.int64)[words.codes], words.bounds[1:], BOUNDARY)
         doc_ids = np.repeat(lot["doc_id"].to_numpy(), np.diff(words.bounds) + 1)

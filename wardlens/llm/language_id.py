@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlens.llm.batches import bounds_of, in_lots, run_starts, split_words
+from wardlens.llm.batches import COUNTED_LOT_BYTES, bounds_of, in_lots, run_starts, split_words
 from wardlens.sources.small import SharedValue, collect_at_most
 
 UNDETERMINED = "und"
@@ -118,7 +118,7 @@ def fit_language_profiles(docs: DataFrame) -> LanguageProfiles:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = defaultdict(lambda: np.zeros(_FEATURES + _SCRIPTS))
-        for lot in in_lots(batches):
+        for lot in in_lots(batches, COUNTED_LOT_BYTES):
             for language in lot["lang"].unique().to_pylist():
                 words = split_words(lot["text"].filter(pc.equal(lot["lang"], language)))
                 spelling, uses = _spell(words.distinct), np.bincount(words.codes, minlength=len(words.distinct))

@@ -19,7 +19,8 @@ from wardlens.llm.batches import bounds_of, in_lots, ranges, split_words
 from wardlens.llm.corpus import text_or_empty, texts_by_id
 from wardlens.operators.ordering import running_totals
 
-REMEMBERED_WORDS = 1 << 20
+# The cache of encoded words starts anew at this size, which takes about 30 MB.
+REMEMBERED_WORDS = 1 << 18
 ENCODED_AT_ONCE = 32
 JOINED_WORDS = 256
 
