@@ -27,5 +27,5 @@ def parse_time(text: Column, pattern: str) -> Column:
     is_iso = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?\z")
     # Read as UTC, where no clock time is skipped for daylight saving.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    local = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    local = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
     return F.when(is_iso, text.try_cast("timestamp_ntz")).otherwise(local)

@@ -30,11 +30,6 @@ def literals(values: Iterable[str | float | None]) -> str:
     return ", ".join(map(literal, values))
 
 
-def text_array(values: Iterable[str | None]) -> str:
-    """A constant array of text, which has that type even if it is empty."""
-    return f"CAST(array({literals(values)}) AS array<string>)"
-
-
 def compiled_apart(terms: Iterable[str]) -> list[str]:
     """The terms of a long expression, with the same values, but kept out of whole-stage code generation.
 

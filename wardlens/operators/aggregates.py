@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardlens.functions.dates import year_month
 from wardlens.functions.flags import is_yes, yes_indicators, yes_no_label
 from wardlens.functions.numbers import percent
-from wardlens.functions.sqltext import literal
 from wardlens.operators.encoding import storable_names
 from wardlens.operators.joins import look_up
 from wardlens.operators.ordering import row_numbers, top_rows
@@ -74,8 +73,8 @@ def flag_prevalence(
     that already holds the flags' ``yes_indicators``.
     """
     also = also or {}
-    sums = ", ".join(f"{literal(flag)}, coalesce(sum(_answers[{place}]), 0)" for place, flag in enumerate(flags))
-    aggregates = {"n": F.count("*"), "_yes": F.expr(f"map({sums})"), **also}
+    sums = F.array(*[F.coalesce(F.sum(F.col("_answers")[place]), F.lit(0)) for place in range(len(flags))])
+    aggregates = {"n": F.count("*"), "_yes": F.map_from_arrays(F.lit(list(flags)), sums), **also}
     counts = (
         df.withColumn("_answers", F.col(indicators) if indicators else yes_indicators(flags))
         .groupBy(*by)
@@ -89,7 +88,7 @@ def rate_by_group(df: DataFrame, flags_by_group: Mapping[str, Sequence[str]], by
     """:func:`flag_prevalence` for each non-null ``group_value`` of several ``group_column``, in one scan."""
     flags = list(dict.fromkeys(flag for names in flags_by_group.values() for flag in names))
     groupings = [{"group_column": name, "group_value": F.col(name).cast("string")} for name in flags_by_group]
-    grouped = stack_rows(df, groupings, [*by, *flags]).where("group_value IS NOT NULL")
+    grouped = stack_rows(df, groupings, [*by, *flags]).where(F.col("group_value").isNotNull())
     wanted = F.lit(False)
     for name, own_flags in flags_by_group.items():
         wanted |= (F.col("group_column") == name) & F.col("flag").isin(*own_flags)
@@ -153,22 +152,23 @@ def histogram(
     and are shared by its ``series``. Rows with a null value or series are left out.
     """
     points = df.select(*by, *series, F.col(value).cast("double").alias("value")).dropna()
-    extent = F.expr("min(value) AS low"), F.expr("max(value) - min(value) AS span")
+    extent = F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("span")
     charts = points.groupBy(*by).agg(F.count("*").alias("n"), *extent)
     charts = charts.withColumn("axis", F.struct("low", "span", F.lit(bins).alias("bins")))
+    low, span, count = F.col("low"), F.col("span"), F.col("bins")
     # The small addend keeps a value that lies on an edge out of the bin below.
-    place = "IF(span = 0, 0, least(floor(bins * (value - low) / span + 1e-9), bins - 1))"
+    place = F.when(span == 0, 0).otherwise(F.least(F.floor(count * (F.col("value") - low) / span + 1e-9), count - 1))
     return (
         look_up(points, charts, by, "axis")
         .select("*", "axis.*")
-        .groupBy(*by, *series, "low", "span", "bins", F.expr(place).cast("int").alias("bin"))
+        .groupBy(*by, *series, "low", "span", "bins", place.cast("int").alias("bin"))
         .agg(F.count("*").alias("n"))
         .select(
             *by,
             *series,
             "bin",
-            F.expr("low + span * bin / bins").alias("low_edge"),
-            F.expr("low + span * (bin + 1) / bins").alias("high_edge"),
+            (low + span * F.col("bin") / count).alias("low_edge"),
+            (low + span * (F.col("bin") + 1) / count).alias("high_edge"),
             "n",
         )
     )

@@ -36,8 +36,9 @@ def candidate_blocks(points: DataFrame, seed: int = SEED) -> DataFrame:
 
     coded = points.select("id", "label", F.arrow_udf(sides, "array<long>")("vector").alias("codes"))
     listed = coded.select("id", "label", F.posexplode_outer("codes").alias("ordering", "code"))
-    block = f"floor((position - 1) / group_size * ceil(group_size / {BLOCK_ROWS})) AS block"
-    return row_numbers(listed, ["label", "ordering"], ["code", "id"]).selectExpr("id", "label", "ordering", block)
+    block = F.floor((F.col("position") - 1) / F.col("group_size") * F.ceil(F.col("group_size") / BLOCK_ROWS))
+    ranked = row_numbers(listed, ["label", "ordering"], ["code", "id"])
+    return ranked.select("id", "label", "ordering", block.alias("block"))
 
 
 def near_by_fold(points: DataFrame, k: int, seed: int = SEED) -> DataFrame:

@@ -1,11 +1,13 @@
 """Cohorts: the rows that pass a set of list and range filters."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import literal, literals, quote, text_array
+from wardlens.functions.sqltext import quote
 
 OPEN_RANGE = (None, None)
 
@@ -23,48 +25,57 @@ class Cohort:
 
 def cohort_filter(df: DataFrame, cohort: Cohort) -> DataFrame:
     """The rows of one cohort. Its filters reach the scan."""
-    tests = [f"{quote(name)} IN ({literals(values)})" for name, values in cohort.allowed.items() if values]
-    tests += [f"{quote(name)} >= {literal(low)}" for name, (low, _) in cohort.ranges.items() if low is not None]
-    tests += [f"{quote(name)} <= {literal(high)}" for name, (_, high) in cohort.ranges.items() if high is not None]
-    return df.where(" AND ".join(tests) or "true")
-
-
-def _membership_sql(cohorts: Mapping[int, Cohort], record_name: str = "") -> tuple[str, str]:
-    """The cohorts as a constant list of records, and the test of a row against one such record's fields."""
-    listed = sorted({name for cohort in cohorts.values() for name in cohort.allowed})
-    ranged = sorted({name for cohort in cohorts.values() for name in cohort.ranges})
-
-    def record(cohort_id: int, cohort: Cohort) -> str:
-        fields = [f"bigint({cohort_id}) AS cohort_id"]
-        for at, name in enumerate(listed):
-            fields.append(f"{text_array(cohort.allowed.get(name) or ())} AS _allowed_{at}")
-        for at, name in enumerate(ranged):
-            low, high = map(literal, cohort.ranges.get(name, OPEN_RANGE))
-            fields.append(f"double({low}) AS _low_{at}, double({high}) AS _high_{at}")
-        return f"struct({', '.join(fields)})"
-
-    tests, prefix = ["true"], f"{record_name}." if record_name else ""
-    for at, name in enumerate(map(quote, listed)):
-        tests.append(f"(size({prefix}_allowed_{at}) = 0 OR array_contains({prefix}_allowed_{at}, {name}))")
-    for at, name in enumerate(map(quote, ranged)):
-        low, high = f"{prefix}_low_{at}", f"{prefix}_high_{at}"
-        tests.append(f"({low} IS NULL OR {name} >= {low}) AND ({high} IS NULL OR {name} <= {high})")
-    records = ", ".join(record(cohort_id, cohort) for cohort_id, cohort in cohorts.items())
-    return f"array({records})" if records else "CAST(array() AS array<struct<cohort_id: bigint>>)", " AND ".join(tests)
+    for name, values in cohort.allowed.items():
+        if values:
+            df = df.where(F.col(quote(name)).isin(*values))
+    for name, (low, high) in cohort.ranges.items():
+        if low is not None:
+            df = df.where(F.col(quote(name)) >= low)
+        if high is not None:
+            df = df.where(F.col(quote(name)) <= high)
+    return df
+
+
+class _CohortList:
+    """The cohorts as one constant list of records, which a single predicate can walk."""
+
+    def __init__(self, cohorts: Mapping[int, Cohort]):
+        self.listed = sorted({name for cohort in cohorts.values() for name in cohort.allowed})
+        self.ranged = sorted({name for cohort in cohorts.values() for name in cohort.ranges})
+        records = [
+            {
+                "cohort_id": cohort_id,
+                "allowed": [list(cohort.allowed.get(name) or ()) for name in self.listed],
+                "ranges": [list(cohort.ranges.get(name, OPEN_RANGE)) for name in self.ranged],
+            }
+            for cohort_id, cohort in cohorts.items()
+        ]
+        schema = "array<struct<cohort_id: bigint, allowed: array<array<string>>, ranges: array<array<double>>>>"
+        self.records = F.from_json(F.lit(json.dumps(records)), schema)
+
+    def has_row(self, record: Column) -> Column:
+        """Whether the current row passes all filters of one of the records."""
+        passes = F.lit(True)
+        for at, name in enumerate(self.listed):
+            allowed = record["allowed"][at]
+            passes &= (F.size(allowed) == 0) | F.array_contains(allowed, F.col(quote(name)))
+        for at, name in enumerate(self.ranged):
+            value, low, high = F.col(quote(name)), record["ranges"][at][0], record["ranges"][at][1]
+            passes &= (low.isNull() | (value >= low)) & (high.isNull() | (value <= high))
+        return passes
 
 
 def assign_cohorts(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
     """Repeat each row for every cohort that it belongs to, adding ``cohort_id``.
 
-    The cohorts become one constant list that a single predicate walks. There is no join or shuffle,
-    so an aggregation by cohort still reduces its rows in the task that reads them.
+    There is no join or shuffle, so an aggregation by cohort still reduces its rows in the task that reads them.
     """
-    records, test = _membership_sql(cohorts)
-    members = df.selectExpr("*", f"inline({records})").where(test)
-    return members.drop(*set(members.columns) - {*df.columns, "cohort_id"})
+    saved, record = _CohortList(cohorts), F.col("_cohort")
+    members = df.withColumn("_cohort", F.explode(saved.records)).where(saved.has_row(record))
+    return members.withColumn("cohort_id", record["cohort_id"]).drop("_cohort")
 
 
 def with_cohort_ids(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
     """Add ``cohort_ids``, the list of the cohorts that the row belongs to."""
-    records, test = _membership_sql(cohorts, "_cohort")
-    return df.selectExpr("*", f"filter({records}, _cohort -> {test}).cohort_id AS cohort_ids")
+    saved = _CohortList(cohorts)
+    return df.withColumn("cohort_ids", F.filter(saved.records, saved.has_row)["cohort_id"])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import clamp, significant, snap_to_zero
-from wardlens.functions.sqltext import quote, text_array
+from wardlens.functions.sqltext import quote
 from wardlens.operators.ordering import top_rows
 from wardlens.operators.reshape import aggregate_cells, count_values, stack_rows
 from wardlens.operators.vectors import as_matrix, pack
@@ -112,29 +112,29 @@ def vector_correlations(df: DataFrame, vector: Column | str) -> DataFrame:
     does not grow with the number of rows.
     """
     partials = df.select(vector).mapInArrow(_partial_moments, _PARTIALS)
-    pair = "OVER (PARTITION BY a, b)"
+    n, pair = F.col("n"), Window.partitionBy("a", "b")
     offsets = {
-        f"offset_{side}": F.expr(f"mean_{side} - try_divide(sum(n * mean_{side}) {pair}, sum(n) {pair})")
-        for side in "ab"
+        name: mean - F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))
+        for name, mean in {"offset_a": F.col("mean_a"), "offset_b": F.col("mean_b")}.items()
     }
     r = correlation_from_sums(
-        F.expr("sum(products + n * offset_a * offset_b)"),
-        F.expr("sum(squares_a + n * offset_a * offset_a)"),
-        F.expr("sum(squares_b + n * offset_b * offset_b)"),
+        F.sum(F.col("products") + n * F.col("offset_a") * F.col("offset_b")),
+        F.sum(F.col("squares_a") + n * F.col("offset_a") * F.col("offset_a")),
+        F.sum(F.col("squares_b") + n * F.col("offset_b") * F.col("offset_b")),
     )
-    both_vary = F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b)")
+    both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
     return partials.withColumns(offsets).groupBy("a", "b").agg(F.sum("n").alias("n"), F.when(both_vary, r).alias("r"))
 
 
 def name_pairs(by_position: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A complete matrix from ``n`` and ``r`` by positions ``a < b``; pairs without an entry have no rows."""
-    names = text_array(columns)
+    names, a, b = F.lit(list(columns)).cast("array<string>"), F.col("a").cast("int"), F.col("b").cast("int")
     return (
         by_position.sparkSession.range(len(columns) ** 2, numPartitions=1)
-        .selectExpr(f"id DIV {len(columns)} AS a", f"id % {len(columns)} AS b")
-        .where("a < b")
+        .select(F.floor(F.col("id") / len(columns)).alias("a"), (F.col("id") % len(columns)).alias("b"))
+        .where(a < b)
         .join(by_position, ["a", "b"], "left")
-        .selectExpr(f"{names}[int(a)] AS var_a", f"{names}[int(b)] AS var_b", "coalesce(n, 0) AS n", "r")
+        .select(names[a].alias("var_a"), names[b].alias("var_b"), F.coalesce("n", F.lit(0)).alias("n"), "r")
     )
 
 
@@ -210,15 +210,16 @@ def prune_correlated(df: DataFrame, columns: Sequence[str], threshold: float = R
     counts = count_values(df, columns, as_type="double").groupBy(F.col("column_name").alias("variable")).count()
     distinct = dict.fromkeys(columns, 0) | dict(counts.collect())
     variables = small_table(df.sparkSession, distinct.items(), "variable string, distinct_values bigint")
+    poorer = F.when(F.col("distinct_a") <= F.col("distinct_b"), F.col("var_a")).otherwise(F.col("var_b"))
     condemned = (
         pearson_matrix(df, columns)
         .where(F.abs("r") > threshold)
         .join(variables.toDF("var_a", "distinct_a"), "var_a")
         .join(variables.toDF("var_b", "distinct_b"), "var_b")
-        .groupBy(F.expr("IF(distinct_a <= distinct_b, var_a, var_b)").alias("variable"))
+        .groupBy(poorer.alias("variable"))
         .agg(F.max(F.abs("r")).alias("max_abs_r"))
     )
-    verdict = "CASE WHEN distinct_values <= 1 THEN 'constant' WHEN max_abs_r IS NULL THEN 'kept' ELSE 'correlated' END"
-    return variables.join(condemned, "variable", "left").selectExpr(
-        "variable", "distinct_values", f"{verdict} AS verdict", "max_abs_r"
+    verdict = F.when(F.col("distinct_values") <= 1, "constant").when(F.col("max_abs_r").isNull(), "kept")
+    return variables.join(condemned, "variable", "left").select(
+        "variable", "distinct_values", verdict.otherwise("correlated").alias("verdict"), "max_abs_r"
     )

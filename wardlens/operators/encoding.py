@@ -61,8 +61,8 @@ class Indicator(NamedTuple):
     indicator: str
 
     @property
-    def sql(self) -> str:
-        return f"int({quote(self.column_name)} <=> {literal(self.level)})"
+    def value(self) -> Column:
+        return F.col(quote(self.column_name)).eqNullSafe(self.level).cast("int")
 
 
 def fit_one_hot(df: DataFrame, columns: Sequence[str], max_levels: int = ONE_HOT_LEVELS) -> list[Indicator]:
@@ -77,8 +77,8 @@ def fit_one_hot(df: DataFrame, columns: Sequence[str], max_levels: int = ONE_HOT
 
 def one_hot(df: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
     """Replace the indicators' source columns with them. Null and unseen values give all zeros."""
-    added = [f"{indicator.sql} AS {quote(indicator.indicator)}" for indicator in indicators]
-    return df.selectExpr("*", *added).drop(*{indicator.column_name for indicator in indicators})
+    added = [indicator.value.alias(indicator.indicator) for indicator in indicators]
+    return df.select("*", *added).drop(*{indicator.column_name for indicator in indicators})
 
 
 @dataclass(frozen=True)
@@ -117,20 +117,27 @@ class Vocabulary:
         """Learn the codes. A column without values gets the single level ``Unknown``."""
         counts = slice_in_order(count_values(df, columns), ["column_name"], ["value"])
         facts = counts.groupBy("column_name").agg(
-            F.expr("min(struct(-n, value)).value AS mode"), F.expr("sum(octet_length(value) + 16) AS bytes")
+            F.min(F.struct(-F.col("n"), "value"))["value"].alias("mode"),
+            F.sum(F.octet_length("value") + 16).alias("bytes"),
         )
         names = small_table(df.sparkSession, [(name,) for name in columns], "column_name string")
         learned = (
             row_numbers(counts, ["column_name"], ["value"])
             .join(F.broadcast(facts), "column_name")
-            .selectExpr(
-                "column_name", "value", "int(position - 1) AS code", "n", "value = mode AS is_fill",
-                "group_size AS size", "bytes",
+            .select(
+                "column_name",
+                "value",
+                (F.col("position") - 1).cast("int").alias("code"),
+                "n",
+                (F.col("value") == F.col("mode")).alias("is_fill"),
+                F.col("group_size").alias("size"),
+                "bytes",
             )
         )
         empty = names.join(F.broadcast(facts), "column_name", "left_anti")
-        placeholders = empty.selectExpr("column_name", literal(UNKNOWN), "0", "0L", "true", "1L", "0L")
-        return cls.from_table(materialize(learned.union(placeholders)))
+        only_level = {"value": UNKNOWN, "code": 0, "n": 0, "is_fill": True, "size": 1, "bytes": 0}
+        placeholders = empty.withColumns({name: F.lit(value) for name, value in only_level.items()})
+        return cls.from_table(materialize(learned.unionByName(placeholders)))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
@@ -152,10 +159,10 @@ class Vocabulary:
             codes = self.columns[name]
             if codes.levels is None:
                 found[name] = f"_code_{len(found)}"
-                entries = self.table.where(f"column_name = {literal(name)}")
-                entries = entries.selectExpr(f"value AS {quote(name)}", f"code AS {found[name]}", "n")
+                entries = self.table.where(F.col("column_name") == name)
+                entries = entries.select(F.col("value").alias(name), F.col("code").alias(found[name]), "n")
                 if codes.bytes <= BROADCAST_BYTES:
-                    df = df.join(F.broadcast(entries), name, "left").selectExpr(*map(quote, df.columns), found[name])
+                    df = df.join(F.broadcast(entries), name, "left").select(*map(quote, df.columns), found[name])
                 else:
                     df = look_up(df, entries, [name], found[name])
             encoded[name] = F.expr(codes.code_sql(name, found.get(name)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.flags import is_blank
 from wardlens.functions.numbers import parse_decimal
-from wardlens.functions.sqltext import literal, quote
+from wardlens.functions.sqltext import quote
 from wardlens.operators.quantiles import measure_stats
 from wardlens.operators.reshape import count_values
 from wardlens.sources.scratch import materialize
@@ -31,7 +31,8 @@ class Fill(NamedTuple):
 
 def commonest(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's ``mode`` (ties: smallest) and number of ``levels``, from ``value`` and its count ``n``."""
-    return counts.groupBy(*by).agg(F.expr("min(struct(-n, value)).value AS mode"), F.count("*").alias("levels"))
+    mode = F.min(F.struct(-F.col("n"), "value"))["value"]
+    return counts.groupBy(*by).agg(mode.alias("mode"), F.count("*").alias("levels"))
 
 
 def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -41,7 +42,7 @@ def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 def count_gaps(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, int]]:
     """The number of rows, and of nulls in each column."""
-    rows, *present = df.selectExpr("count(*)", *[f"count({quote(name)})" for name in columns]).first()
+    rows, *present = df.agg(F.count("*"), *[F.count(quote(name)) for name in columns]).first()
     return rows, {name: rows - n for name, n in zip(columns, present, strict=True)}
 
 
@@ -76,7 +77,7 @@ def apply_fills(df: DataFrame, fills: Iterable[Fill]) -> DataFrame:
     """Put each fill value into its column's gaps; present values stay."""
     return df.withColumns(
         {
-            fill.column_name: F.expr(f"coalesce({quote(fill.column_name)}, {literal(fill.fill_value)})")
+            fill.column_name: F.coalesce(quote(fill.column_name), F.lit(fill.fill_value))
             for fill in fills
             if fill.fill_value is not None
         }

@@ -29,7 +29,7 @@ def look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str], value: str)
 def broadcast_look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str], value: str) -> DataFrame:
     """:func:`look_up` in entries whose size is known to be small."""
     joined = rows.join(F.broadcast(entries.select(*on, value)), list(on), "left")
-    return joined.selectExpr(*map(quote, [*rows.columns, value]))
+    return joined.select(*map(quote, [*rows.columns, value]))
 
 
 def salted_look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str], value: str) -> DataFrame:
@@ -46,5 +46,5 @@ def salted_look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str], value
         broadcast_look_up(rows, hot, on, "_hot")
         .withColumn("_salt", F.when(is_settled, F.spark_partition_id()).otherwise(unsalted))
         .join(entries.select(*on, value, unsalted.alias("_salt")).hint("merge"), [*on, "_salt"], "left")
-        .selectExpr(*map(quote, rows.columns), f"coalesce(_hot, {quote(value)}) AS {quote(value)}")
+        .select(*map(quote, rows.columns), F.coalesce("_hot", quote(value)).alias(value))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.sqltext import quote
@@ -25,19 +25,19 @@ def upsert(table: DataFrame, changes: DataFrame, key: str, version: str | None =
         met = met.where(F.col("_stored").isNull() | (F.col(version) >= F.col("_stored")))
     judged = materialize(met.drop("_stored"))
     changed = [name for name in changes.columns if name != key and name in table.columns]
-    updates = judged.where("merge_action = 'updated'").select(key, F.struct(*changed).alias("_change"))
-    inserts = judged.where("merge_action = 'inserted'").select(key, *changed)
+    updates = judged.where(F.col("merge_action") == "updated").select(key, F.struct(*changed).alias("_change"))
+    inserts = judged.where(F.col("merge_action") == "inserted").select(key, *changed)
 
-    def merged(name: str) -> str:
-        return f"IF(_change IS NULL, {quote(name)}, _change.{quote(name)}) AS {quote(name)}"
+    def merged(name: str) -> Column:
+        return F.when(F.col("_change").isNull(), F.col(quote(name))).otherwise(F.col("_change")[name]).alias(name)
 
     columns = [merged(name) if name in changed else quote(name) for name in table.columns]
-    updated = table.join(updates, key, "left").selectExpr(*columns)
+    updated = table.join(updates, key, "left").select(*columns)
     return updated.unionByName(inserts, allowMissingColumns=True), judged
 
 
 def latest_values(df: DataFrame, key: str, newest_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """For each key, its number of rows ``n`` and each column's newest non-null value."""
-    age = f"struct({', '.join(map(quote, newest_by))})"
-    newest = [F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {age})) AS {name}") for name in map(quote, columns)]
+    age = F.struct(*map(quote, newest_by))
+    newest = [F.max_by(quote(name), F.when(F.col(quote(name)).isNotNull(), age)).alias(name) for name in columns]
     return df.groupBy(key).agg(F.count("*").alias("n"), *newest)

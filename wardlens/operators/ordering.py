@@ -68,11 +68,14 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Order, measures: Seq
         .agg(*[F.sum(name).alias(name) for name in measures])
         .select(part, *sums("_before", earlier_slices), *sums("total", group))
     )
+    running = {
+        f"running_{name}": F.col(f"running_{name}") + F.coalesce(f"_before_{name}", F.lit(0)) for name in measures
+    }
     return (
         sliced.select("*", part)
         .select("*", *sums("running", so_far(Window.partitionBy("_part"))))
         .join(offsets, "_part")
-        .withColumns({f"running_{name}": F.expr(f"running_{name} + coalesce(_before_{name}, 0)") for name in measures})
+        .withColumns(running)
         .drop("_part", SLICE, *[f"_before_{name}" for name in measures])
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import is_outside
-from wardlens.functions.sqltext import literal, literals, quote
+from wardlens.functions.sqltext import quote
 from wardlens.operators.joins import look_up
 from wardlens.operators.ordering import running_totals, slice_in_order
 from wardlens.operators.reshape import count_values
@@ -27,21 +27,23 @@ SKETCH_MERGERS = 256
 
 def _quantile(share: float) -> Column:
     """The linearly interpolated quantile, as an aggregate over value counts with running totals."""
-    place = f"({literal(share)} * (total_n - 1))"
-    below = f"min(value) FILTER (WHERE running_n > floor({place}))"
-    above = f"min(value) FILTER (WHERE running_n > ceil({place}))"
-    return F.expr(f"{below} + ({above} - {below}) * max({place} - floor({place}))")
+    place = share * (F.col("total_n") - 1)
+    below = F.min(F.when(F.col("running_n") > F.floor(place), F.col("value")))
+    above = F.min(F.when(F.col("running_n") > F.ceil(place), F.col("value")))
+    return below + (above - below) * F.max(place - F.floor(place))
 
 
 def describe_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact ``n``, ``zeros``, ``mean``, sample ``std``, extremes and quartiles from ``value`` and its count ``n``."""
-    ranked = running_totals(counts.withColumn("mass", F.expr("value * n")), by, ["value"], ["n", "mass"])
-    squares = "IF(count(*) = 1, 0, sum(n * pow(value - total_mass / total_n, 2)))"
+    value, n = F.col("value"), F.col("n")
+    ranked = running_totals(counts.withColumn("mass", value * n), by, ["value"], ["n", "mass"])
+    deviation = value - F.col("total_mass") / F.col("total_n")
+    squares = F.when(F.count("*") == 1, 0.0).otherwise(F.sum(n * deviation**2))
     return ranked.groupBy(*by).agg(
         F.sum("n").alias("n"),
-        F.expr("sum(IF(value = 0, n, 0))").alias("zeros"),
-        F.expr("sum(mass) / sum(n)").alias("mean"),
-        F.expr(f"sqrt(try_divide({squares}, sum(n) - 1))").alias("std"),
+        F.sum(F.when(value == 0, n).otherwise(0)).alias("zeros"),
+        (F.sum("mass") / F.sum(n)).alias("mean"),
+        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std"),
         F.min("value").alias("min_value"),
         *[_quantile(share).alias(name) for name, share in QUARTILES.items()],
         F.max("value").alias("max_value"),
@@ -91,7 +93,7 @@ def box_outliers(df: DataFrame, by: Sequence[str]) -> DataFrame:
     boxes = describe_counts(points.groupBy(*by, "value").agg(F.count("*").alias("n")), by)
     fences = with_fences(boxes, slack=FENCE_SLACK).withColumn("box", F.struct("low_fence", "high_fence"))
     side = F.when(value < F.col("box.low_fence"), "low").when(value > F.col("box.high_fence"), "high")
-    return look_up(points, fences, by, "box").select(*df.columns, side.alias("side")).where("side IS NOT NULL")
+    return look_up(points, fences, by, "box").select(*df.columns, side.alias("side")).where(F.col("side").isNotNull())
 
 
 def with_merger(df: DataFrame) -> DataFrame:
@@ -103,17 +105,22 @@ def approx_quantiles(
     df: DataFrame, columns: Sequence[str], shares: Iterable[float], by: Sequence[str] = ()
 ) -> DataFrame:
     """Exact ``n`` and extremes, and the sketched ``quantiles``, for each ``measure`` that has values; in one pass."""
-    summaries = ", ".join(
-        f"struct({literal(name)} AS measure, count({quote(name)}) AS n,"
-        f" double(min({quote(name)})) AS low, double(max({quote(name)})) AS high,"
-        f" kll_sketch_agg_double(double({quote(name)}), {SKETCH_SIZE}) AS sketch)"
-        for name in columns
-    )
+    numbers = {name: F.col(quote(name)).cast("double") for name in columns}
+    summaries = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(number).alias("n"),
+            F.min(number).alias("low"),
+            F.max(number).alias("high"),
+            F.kll_sketch_agg_double(number, SKETCH_SIZE).alias("sketch"),
+        )
+        for name, number in numbers.items()
+    ]
     partial = with_merger(df.select(*by, *map(quote, columns))).groupBy(*by, "_merger")
     merged = (
-        partial.agg(F.expr(f"array({summaries})").alias("summaries"))
+        partial.agg(F.array(*summaries).alias("summaries"))
         .select(*by, F.inline_outer("summaries"))
-        .where("n > 0")
+        .where(F.col("n") > 0)
         .groupBy(*by, "measure")
         .agg(
             F.sum("n").alias("n"),
@@ -122,7 +129,7 @@ def approx_quantiles(
             F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"),
         )
     )
-    cuts = F.expr(f"kll_sketch_get_quantile_double(sketch, array({literals(shares)}))")
+    cuts = F.kll_sketch_get_quantile_double("sketch", F.lit(list(shares)))
     return merged.withColumn("quantiles", cuts).drop("sketch")
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import quote, text_array
+from wardlens.functions.sqltext import quote
 
 # Columns counted per scan. Wider scans lose vectorised reading and compiled code, and a columnar
 # source reads no byte twice for being scanned in parts.
@@ -20,13 +20,13 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def _cells(df: DataFrame, columns: Sequence[str], ids: Sequence[str], as_type: str) -> DataFrame:
-    values = ", ".join(f"CAST({quote(name)} AS {as_type})" for name in columns)
-    cells = df.selectExpr(*map(quote, ids), f"posexplode(CAST(array({values}) AS array<{as_type}>)) AS (_at, value)")
-    return cells.where("value IS NOT NULL")
+    values = F.array(*[F.col(quote(name)).cast(as_type) for name in columns]).cast(f"array<{as_type}>")
+    cells = df.select(*map(quote, ids), F.posexplode(values).alias("_at", "value"))
+    return cells.where(F.col("value").isNotNull())
 
 
 def _column_name(columns: Sequence[str]) -> Column:
-    return F.expr(f"{text_array(columns)}[_at]")
+    return F.lit(list(columns)).cast("array<string>")[F.col("_at")]
 
 
 def unpivot_measures(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
@@ -77,4 +77,4 @@ def paired_timepoints(
         for measure, readings in pairs.items()
         for timepoint, own, other in zip(timepoints, readings, reversed(readings), strict=True)
     ]
-    return stack_rows(df, rows, ids).where("value IS NOT NULL")
+    return stack_rows(df, rows, ids).where(F.col("value").isNotNull())

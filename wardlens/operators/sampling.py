@@ -44,9 +44,10 @@ def stratified_folds(
     """
     stratum = F.col("label") if stratify else F.lit(0)
     ranked = shuffled_positions(df.select(key, stratum.alias("stratum")), key, ["stratum"], seed)
-    held = f"floor(group_size * {test_share}D + 0.5D)"
-    fold = f"int(IF(position <= {held}, {HELD_OUT}, (position - {held} - 1) * {folds} DIV (group_size - {held})))"
-    ends = ranked.groupBy("stratum", F.expr(fold).alias("fold")).agg(F.max("draw").alias("draw")).collect()
+    position, size = F.col("position"), F.col("group_size")
+    held = F.floor(size * test_share + 0.5)
+    fold = F.when(position <= held, HELD_OUT).otherwise(F.floor((position - held - 1) * folds / (size - held)))
+    ends = ranked.groupBy("stratum", fold.cast("int").alias("fold")).agg(F.max("draw").alias("draw")).collect()
     assignment = F.when(F.lit(False), HELD_OUT)
     for end in sorted(ends):
         assignment = assignment.when((stratum == end.stratum) & (F.col("_draw") <= end.draw), end.fold)
@@ -72,11 +73,12 @@ def class_weights(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     labels = df.withColumn("_all", F.lit(0)).groupBy("_all", *by)
     sizes = labels.agg(F.array(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).alias("sizes"))
-    weights = sizes.selectExpr(*by, "sizes", "posexplode(sizes) AS (label, size)").selectExpr(
+    zeros, ones = F.col("sizes")[0], F.col("sizes")[1]
+    weights = sizes.select(*by, "sizes", F.posexplode("sizes").alias("label", "size")).select(
         *by,
         "label",
-        "try_divide(sizes[0] + sizes[1], 2 * size) AS balanced_weight",
-        "try_divide(sizes[0], size) AS positive_weight",
+        F.try_divide(zeros + ones, 2 * F.col("size")).alias("balanced_weight"),
+        F.try_divide(zeros, "size").alias("positive_weight"),
     )
     weighted = df.join(broadcast_if_small(weights), [*by, "label"])
     return weighted.select(*df.columns, "balanced_weight", "positive_weight")

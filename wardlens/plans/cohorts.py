@@ -64,7 +64,7 @@ class SavedCohorts:
         filtered_on = F.struct(*LIST_FILTERS.values(), *RANGE_FILTERS.values()).alias("_case")
         counts = records.groupBy(registry.CASE_ID).agg(F.count("*").alias("n"))
         entries = materialize(self.cases.select(registry.CASE_ID, filtered_on).join(counts, registry.CASE_ID))
-        known = salted_look_up(records, entries, [registry.CASE_ID], "_case").where("_case IS NOT NULL")
+        known = salted_look_up(records, entries, [registry.CASE_ID], "_case").where(F.col("_case").isNotNull())
         return assign_cohorts(known.select(*records.columns, "_case.*"), self.cohorts)
 
     def _for_every_cohort(self, panel: DataFrame, keys: tuple[str, ...] = (), values: tuple = ((),)) -> DataFrame:

@@ -48,7 +48,7 @@ def _variable_names(cases: DataFrame) -> list[str]:
 
 def _variables(cases: DataFrame) -> tuple[DataFrame, list[str]]:
     names = _variable_names(cases)
-    return binary_encode(cases.selectExpr(CASE_ID, *names), _text_flags(cases)), names
+    return binary_encode(cases.select(CASE_ID, *names), _text_flags(cases)), names
 
 
 def _themes(names: Sequence[str]) -> dict[str, list[str]]:
@@ -57,12 +57,15 @@ def _themes(names: Sequence[str]) -> dict[str, list[str]]:
 
 
 def _themed_blocks(pearson: DataFrame, names: Sequence[str]) -> DataFrame:
-    return correlation.matrix_blocks(pearson, _themes(names)).selectExpr("block AS theme", "var_a", "var_b", "n", "r")
+    blocks = correlation.matrix_blocks(pearson, _themes(names))
+    return blocks.select(F.col("block").alias("theme"), "var_a", "var_b", "n", "r")
 
 
 def _heatmap_block(pearson: DataFrame, spearman: DataFrame, names: Sequence[str]) -> DataFrame:
     pair = ["var_a", "var_b"]
-    both = pearson.selectExpr(*pair, "r AS pearson").join(spearman.selectExpr(*pair, "r AS spearman"), pair)
+    both = pearson.select(*pair, F.col("r").alias("pearson")).join(
+        spearman.select(*pair, F.col("r").alias("spearman")), pair
+    )
     return correlation.matrix_blocks(both, {"top": names}).select(*pair, "rank_a", "rank_b", "pearson", "spearman")
 
 
@@ -135,7 +138,7 @@ def write_encoded(cases: DataFrame, release: Release, include_indicators: bool =
     )["encoded_cases"]
     names = _variable_names(cases) + [indicator.indicator for indicator in indicators if include_indicators]
     verdicts = release.write("variable_verdicts", correlation.prune_correlated(encoded, names))
-    kept = {row.variable for row in verdicts.where("verdict = 'kept'").collect()}
+    kept = {row.variable for row in verdicts.where(F.col("verdict") == "kept").collect()}
     release.write(CORRELATION_READY, encoded.select(CASE_ID, *[name for name in names if name in kept]))
     return verdicts
 

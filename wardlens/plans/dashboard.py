@@ -73,7 +73,9 @@ def _domains(cases: DataFrame) -> DataFrame:
     return (
         small_table(cases.sparkSession, defaults, "column_name string, no_choices array<string>")
         .join(choices.unionByName(ranges, allowMissingColumns=True), "column_name", "left")
-        .selectExpr("column_name AS field", "coalesce(choices, no_choices) AS choices", "low", "high")
+        .select(
+            F.col("column_name").alias("field"), F.coalesce("choices", "no_choices").alias("choices"), "low", "high"
+        )
     )
 
 
@@ -93,7 +95,7 @@ def surgeon_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     stay, and the variety and commonest of the operations. The rates are not adjusted for how ill the
     patients were.
     """
-    cases, by = read_cases(spark, data_dir).where("surgeon_code IS NOT NULL"), ["surgeon_code"]
+    cases, by = read_cases(spark, data_dir).where(F.col("surgeon_code").isNotNull()), ["surgeon_code"]
     rates = cases.groupBy(*by).agg(
         F.count("*").alias("patients"),
         percent(F.count_if(is_yes(TARGET)), F.count("*")).alias("complication_pct"),
@@ -104,7 +106,7 @@ def surgeon_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     surgeries = commonest(count_values(cases, ["surgery"], by), by)
     return (
         rates.join(medians.toDF(*by, "median_duration", "median_stay"), by, "left")
-        .join(surgeries.selectExpr(*by, "levels AS distinct_surgeries", "mode AS top_surgery"), by, "left")
+        .join(surgeries.select(*by, "levels", "mode").toDF(*by, "distinct_surgeries", "top_surgery"), by, "left")
         .fillna({"distinct_surgeries": 0})
     )
 

@@ -36,7 +36,7 @@ OWN_ANSWERS = "own_answers"
 def _load_lines(lines: DataFrame, out_dir: str | None) -> DataFrame:
     parsed = materialize(parse_export_lines(lines))
     with publish(lines.sparkSession, out_dir) as release:
-        accepted = parsed.where("accepted").drop("accepted", "line_text")
+        accepted = parsed.where(F.col("accepted")).drop("accepted", "line_text")
         release.write_all({"accepted_cases": accepted, "rejected_lines": rejected_lines(parsed)})
     return parsed
 
@@ -68,7 +68,8 @@ def coerce_export_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     numbers = [name for name in EXPORT_FIELDS if name in registry.MEASURES]
     parsed = parse_export_lines(EXPORT_LINES.read(spark, data_dir, spread=True), as_text=numbers)
-    return coerce_numeric(parsed.where("accepted").select("line_id", CASE_ID, *numbers), numbers, count_as="filled")
+    accepted = parsed.where(F.col("accepted")).select("line_id", CASE_ID, *numbers)
+    return coerce_numeric(accepted, numbers, count_as="filled")
 
 
 def _import_lines(lines: DataFrame, out_dir: str | None, date_format: str) -> DataFrame:
@@ -125,7 +126,7 @@ def upsert_registry_export(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out_dir = out_dir or scratch_folder(spark)
     parsed = materialize(parse_export_lines(EXPORT_LINES.read(spark, data_dir, spread=True)))
-    accepted = parsed.where("accepted").select("exported_at", "line_id", *EXPORT_FIELDS)
+    accepted = parsed.where(F.col("accepted")).select("exported_at", "line_id", *EXPORT_FIELDS)
     newest_by = ["exported_at", "line_id"]
     changes = latest_per_key(accepted, [CASE_ID], newest_by).withColumn(LAST_EXPORT, F.struct(*newest_by))
     cases = _stored_cases(spark, data_dir, out_dir)
@@ -133,9 +134,10 @@ def upsert_registry_export(spark: SparkSession, data_dir: str, out_dir: str | No
     reports = {"rejected_lines": rejected_lines(parsed), MERGE_LOG: judged.select(CASE_ID, "merge_action", "line_id")}
     with publish(spark, out_dir) as release:
         cases, log = cases.write(release, merged), release.write_all(reports)[MERGE_LOG]
-    fields = [f"nanvl({name}, NULL) AS {name}" if name in registry.MEASURES else name for name in EXPORT_FIELDS[1:]]
+    missing = F.lit(None)
+    fields = [F.nanvl(name, missing).alias(name) if name in registry.MEASURES else name for name in EXPORT_FIELDS[1:]]
     logged = cases.rows.join(log, CASE_ID, "left")
-    return logged.selectExpr(CASE_ID, "coalesce(merge_action, 'kept') AS merge_action", "line_id", *fields)
+    return logged.select(CASE_ID, F.coalesce("merge_action", F.lit("kept")).alias("merge_action"), "line_id", *fields)
 
 
 def _with_rejections(calls: DataFrame, cases: DataFrame) -> DataFrame:
@@ -165,14 +167,14 @@ def merge_followup_calls(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir, arrived = out_dir or scratch_folder(spark), FOLLOWUP_CALLS.read(spark, data_dir)
     cases = _stored_cases(spark, data_dir, out_dir)
-    calls = RangedTable.open(history(spark, out_dir), "merged_calls", "call_id", lambda: arrived.where("false"))
+    calls = RangedTable.open(history(spark, out_dir), "merged_calls", "call_id", lambda: arrived.limit(0))
     corrected = latest_per_key(calls.around(arrived).unionByName(arrived), ["call_id"], ["received_at"])
     with publish(spark, out_dir) as release:
         judged = _with_rejections(calls.write(release, corrected).rows, cases.rows)
         used = judged.where(~F.col("is_rejected") & is_yes("answered_call"))
         reports = {
             MERGE_LOG: latest_values(used, CASE_ID, ["called_at", "call_id"], FOLLOW_UP_FLAGS),
-            "rejected_calls": judged.where("is_rejected").drop("is_rejected"),
+            "rejected_calls": judged.where(F.col("is_rejected")).drop("is_rejected"),
         }
         log = release.write_all(reports)[MERGE_LOG]
         changed = _with_answers(cases.rows, log).where(F.col("answers") != F.struct(*FOLLOW_UP_FLAGS))

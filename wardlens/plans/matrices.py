@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wardlens import registry
 from wardlens.functions.flags import yes_no_label
-from wardlens.functions.sqltext import literal
 from wardlens.operators.encoding import ONE_HOT_LEVELS, Vocabulary, fit_one_hot
 from wardlens.operators.features import FeatureEncoder, Scaler
 from wardlens.registry import CASE_ID, FLAGS, PREDICTORS
@@ -16,7 +15,7 @@ from wardlens.sources.tables import RISK_REQUESTS, read_cases
 
 def labelled(cases: DataFrame) -> DataFrame:
     """The cases whose outcome is known, with ``label`` 1 for a complication after surgery and 0 for none."""
-    return cases.withColumn("label", yes_no_label(registry.TARGET)).where("label IS NOT NULL")
+    return cases.withColumn("label", yes_no_label(registry.TARGET)).where(F.col("label").isNotNull())
 
 
 def one_hot_nominals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,11 +31,11 @@ def one_hot_nominals(spark: SparkSession, data_dir: str, out_dir: str | None = N
         schema = "position int, column_name string, level string, indicator string"
         release.write("indicator_layout", small_table(spark, layout, schema))
     encoded = dict.fromkeys(indicator.column_name for indicator in indicators)
-    active = ", ".join(f"concat({literal(name + '_')}, {name})" for name in encoded)
-    return cases.selectExpr(
+    active = F.array(*[F.concat(F.lit(f"{name}_"), name) for name in encoded])
+    return cases.select(
         CASE_ID,
-        f"CAST(array({', '.join(indicator.sql for indicator in indicators)}) AS array<int>) AS indicators",
-        f"CAST(array_compact(array({active})) AS array<string>) AS active",
+        F.array(*[indicator.value for indicator in indicators]).cast("array<int>").alias("indicators"),
+        F.array_compact(active).cast("array<string>").alias("active"),
     )
 
 

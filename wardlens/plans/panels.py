@@ -154,8 +154,12 @@ def category_shares(cases: DataFrame, by: By = ()) -> DataFrame:
 
 def top_surgeries(cases: DataFrame, by: By = ()) -> DataFrame:
     """The commonest surgeries, and how many different ones there are."""
-    return aggregates.top_values(cases, "surgery", TOP_SURGERIES, by).selectExpr(
-        *by, "rank AS surgery_rank", "value AS surgery", "n AS patients", "distinct_values AS distinct_surgeries"
+    return aggregates.top_values(cases, "surgery", TOP_SURGERIES, by).select(
+        *by,
+        F.col("rank").alias("surgery_rank"),
+        F.col("value").alias("surgery"),
+        F.col("n").alias("patients"),
+        F.col("distinct_values").alias("distinct_surgeries"),
     )
 
 
@@ -163,7 +167,8 @@ def flag_prevalence(cases: DataFrame, by: By = ()) -> DataFrame:
     """How common each condition, medication and complication is; complications that never occur are left out."""
     family = F.lit(list(FLAG_FAMILIES))[map_encode("flag", _FAMILY_OF)].alias("family")
     rates = aggregates.flag_prevalence(prepared(cases), list(_FAMILY_OF), by, indicators=_FAMILY_INDICATORS)
-    return rates.select(*by, "flag", family, "yes_count", "yes_pct").where("family != 'complication' OR yes_count > 0")
+    is_shown = (F.col("family") != "complication") | (F.col("yes_count") > 0)
+    return rates.select(*by, "flag", family, "yes_count", "yes_pct").where(is_shown)
 
 
 def followup_outcomes(cases: DataFrame, by: By = ()) -> DataFrame:
@@ -188,7 +193,8 @@ def measure_stats(cases: DataFrame, by: By = ()) -> DataFrame:
 
 def lab_correlations(cases: DataFrame, by: By = ()) -> DataFrame:
     """Pearson's r for each pair of pre-operative labs that some case has."""
-    return pair_regressions(cases, LAB_PAIRS, by).selectExpr(*by, "x AS lab_a", "y AS lab_b", "n", "r")
+    fits = pair_regressions(cases, LAB_PAIRS, by)
+    return fits.select(*by, F.col("x").alias("lab_a"), F.col("y").alias("lab_b"), "n", "r")
 
 
 def age_by_gender(cases: DataFrame, by: By = ()) -> DataFrame:
@@ -204,7 +210,8 @@ def crosstabs(cases: DataFrame, by: By = ()) -> DataFrame:
 def rates_by_group(cases: DataFrame, by: By = ()) -> DataFrame:
     """Condition, complication and death rates by age group, gender and number of comorbidities."""
     rates = aggregates.rate_by_group(with_derived(cases, *RATES_BY_GROUP), RATES_BY_GROUP, by)
-    return rates.selectExpr(*by, "group_column", "group_value", "flag", "n AS patients", "yes_count", "yes_pct")
+    patients = F.col("n").alias("patients")
+    return rates.select(*by, "group_column", "group_value", "flag", patients, "yes_count", "yes_pct")
 
 
 def diabetes_treatment(cases: DataFrame, by: By = ()) -> DataFrame:

@@ -74,7 +74,7 @@ SEARCHES = {"routine": Search(), "full": FULL_SEARCH}
 
 def _split_cases(cases: DataFrame, features: Sequence[str] = PREDICTORS) -> DataFrame:
     """The labelled cases with their ``fold``; a fifth of each class is held out."""
-    rows = labelled(with_derived(cases, *features)).selectExpr(CASE_ID, "label", *features)
+    rows = labelled(with_derived(cases, *features)).select(CASE_ID, "label", *features)
     return stratified_folds(rows, CASE_ID, test_share=TEST_SHARE)
 
 
@@ -235,10 +235,16 @@ def write_trained(cases: DataFrame, release: Release, features: Sequence[str], s
     ranked = rank_models(model_metrics(judged, "variant").join(chosen, by), "variant", search.rank_by)
     comparison = release.write("model_comparison", ranked)
 
-    winner = comparison.where("model_rank = 1")
-    metadata = winner.selectExpr(
-        "variant", "roc_auc", "average_precision", "settings", "cv_auc",
-        f"{len(experiment.encoder.features)} AS feature_count", "n AS test_size", "current_timestamp() AS trained_at",
+    winner = comparison.where(F.col("model_rank") == 1)
+    metadata = winner.select(
+        "variant",
+        "roc_auc",
+        "average_precision",
+        "settings",
+        "cv_auc",
+        F.lit(len(experiment.encoder.features)).alias("feature_count"),
+        F.col("n").alias("test_size"),
+        F.current_timestamp().alias("trained_at"),
     )
     points = evaluation.curve_points(judged, by)
     forests = {name: tuned[name].classifier for name, variant in VARIANTS.items() if variant.learner is TREES}
@@ -252,7 +258,8 @@ def write_trained(cases: DataFrame, release: Release, features: Sequence[str], s
         calibration_curves=evaluation.calibration_curve(judged, by),
         feature_importance=_top_features(spark, experiment.encoder.names, forests),
     )
-    summary = comparison.selectExpr("variant", "cv_auc", "roc_auc AS test_auc", "model_rank = 1 AS is_best")
+    is_best = (F.col("model_rank") == 1).alias("is_best")
+    summary = comparison.select("variant", "cv_auc", F.col("roc_auc").alias("test_auc"), is_best)
     return held_out.join(summary, by)
 
 

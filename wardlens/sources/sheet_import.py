@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.dates import parse_time
 from wardlens.functions.numbers import parse_decimal
-from wardlens.functions.sqltext import quote
 from wardlens.operators.joins import look_up
 from wardlens.operators.ordering import row_numbers
 from wardlens.registry import CASE_COLUMNS, CASE_ID, DATE_COLUMNS, MEASURES
@@ -65,19 +64,19 @@ def import_sheets(lines: DataFrame, date_format: str = DAY_FIRST) -> ImportedShe
     layouts, columns = _layouts(headers)
     split = materialize(_split(look_up(lines, headers, ["file_name"], "header").join(F.broadcast(layouts), "header")))
 
-    claims = split.where(f"reason IS NULL AND {CASE_ID} IS NOT NULL").groupBy(CASE_ID)
-    contested = claims.agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n")).where("n > 1")
+    claims = split.where(F.col("reason").isNull() & F.col(CASE_ID).isNotNull()).groupBy(CASE_ID)
+    contested = claims.agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
     repeated = F.when(F.struct(*_PLACE) != F.col("first"), "repeated case number")
     judged = look_up(split, contested, [CASE_ID], "first").withColumn("reason", F.coalesce("reason", repeated))
 
-    cells = [f"cells[{place}] AS {quote(name)}" for place, name in enumerate(columns) if name != CASE_ID]
-    texts = _numbered(judged.where("reason IS NULL")).selectExpr(CASE_ID, *cells)
+    cells = [F.col("cells")[place].alias(name) for place, name in enumerate(columns) if name != CASE_ID]
+    texts = _numbered(judged.where(F.col("reason").isNull())).select(CASE_ID, *cells)
     typed = {name: parse_decimal(F.col(name)) for name in MEASURES}
     typed |= {name: parse_time(F.col(name), date_format) for name in DATE_COLUMNS}
     lost = [F.count_if(F.col(name).isNotNull() & value.isNull()).alias(name) for name, value in typed.items()]
     return ImportedSheets(
         texts.withColumns(typed),
-        judged.where("reason IS NOT NULL").select("file_name", "reason", "line_text"),
+        judged.where(F.col("reason").isNotNull()).select("file_name", "reason", "line_text"),
         texts.agg(*lost).unpivot([], None, "column_name", "unreadable"),
     )
 

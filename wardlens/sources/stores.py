@@ -55,7 +55,7 @@ class RangedTable:
         return replace(self, rows=self._read(parts.values()), parts=parts)
 
     def _range(self) -> Column:
-        return F.expr(f"{self.key} DIV {KEYS_PER_RANGE}")
+        return F.call_function("div", F.col(self.key), F.lit(KEYS_PER_RANGE))
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         return self.rows.sparkSession.read.schema(self.rows.schema).parquet(*folders)

@@ -49,7 +49,8 @@ def validate_request_stream(
     Those are the two ``destination`` folders of ``checked_requests``, which one query fills.
     """
     arriving = first_deliveries(RISK_REQUESTS.stream(spark, data_dir, files_per_batch), "request_id")
-    checked = requests.validate(arriving).withColumn("destination", F.expr("IF(is_valid, 'valid', 'quarantine')"))
+    destination = F.when(F.col("is_valid"), "valid").otherwise("quarantine")
+    checked = requests.validate(arriving).withColumn("destination", destination)
     routed = AppendedTable(checked, f"{out_dir or scratch_folder(spark)}/checked_requests", ["destination"])
     run(routed, every=every)
     return routed.read().select("request_id", "is_valid", "broken")
@@ -99,7 +100,7 @@ def monthly_overview_stream(
 ) -> DataFrame:
     """Keep ``monthly_overview``, each month's admissions and outcomes, current as cases are entered."""
     cases = nonfinite_to_null(SURGICAL_CASES.stream(spark, data_dir, files_per_batch))
-    dated = cases.where("admission_date IS NOT NULL").withColumn("admission_month", year_month("admission_date"))
+    dated = cases.where(F.col("admission_date").isNotNull()).withColumn("admission_month", year_month("admission_date"))
     figures = panels.key_figures(dated, ["admission_month"]).select(
         "admission_month", "patients", "complications", "deaths", "mean_age", "mean_stay", "complication_pct"
     )
