@@ -141,7 +141,7 @@ def _long_array(values: Sequence[int]) -> Column:
 def _moved(placed: DataFrame, wishes: DataFrame, quotas: Flows, shards: int) -> DataFrame:
     """The placement after each quota has gone to the documents that gain most."""
     table = _long_array([quotas.get((origin, target), 0) for origin in range(shards) for target in range(shards)])
-    queue = _numbered(wishes.where("has_turn"), ["shard", "target"], [(-F.col("gain")).alias("loss")])
+    queue = _numbered(wishes.where(F.col("has_turn")), ["shard", "target"], [(-F.col("gain")).alias("loss")])
     moves = queue.where(F.col("number") < table[F.col("shard") * shards + F.col("target")]).select("doc_id", "target")
     return placed.join(moves, "doc_id", "left").select("doc_id", F.coalesce("target", "shard").alias("shard"))
 
