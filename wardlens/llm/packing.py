@@ -14,9 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from wardlens.functions.sqltext import quote
 from wardlens.sources.scratch import materialize
 
 POOL_EXAMPLES = 2048
@@ -64,22 +62,34 @@ def pack(examples: DataFrame, keys: Sequence[str], limits: Limits = Limits()) ->
     which also break ties. Every row is placed once, with all its columns but those named like the added ones. An
     example that fits no sequence is an error. No rows give no rows.
     """
-    stored = materialize(examples.drop(*_PLACE))
-    count, longest, most_loss = stored.agg(F.count("*"), F.max("length"), F.max("loss_tokens")).first()
+    # The examples are numbered as they are stored, so only their sizes need to go through Python.
+    numbered = examples.drop(*_PLACE).select(F.struct("*").alias("example"), F.monotonically_increasing_id().alias("n"))
+    stored = materialize(numbered)
+    sizes = stored.select(
+        "n",
+        *[F.col("example")[name].alias(f"key_{place}") for place, name in enumerate(keys)],
+        F.coalesce("example.length", F.lit(0)).alias("length"),
+        F.coalesce("example.loss_tokens", F.lit(0)).alias("loss_tokens"),
+    )
+    key_names = [f"key_{place}" for place in range(len(keys))]
+    count, longest, most_loss = sizes.agg(F.count("*"), F.max("length"), F.max("loss_tokens")).first()
     if (longest or 0) > limits.tokens or (most_loss or 0) > limits.loss_tokens:
         raise ValueError(f"An example exceeds {limits}; cut it into pieces first")
     pools = max(1, math.ceil(count / POOL_EXAMPLES))
     capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens])
 
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        pool = pa.Table.from_struct_array(pool["example"]).sort_by([(name, "ascending") for name in keys])
-        lengths, losses = (pool[name].fill_null(0).to_numpy() for name in ("length", "loss_tokens"))
+        pool = pool.sort_by([(name, "ascending") for name in key_names])
+        lengths, losses = pool["length"].to_numpy(), pool["loss_tokens"].to_numpy()
         bins, offsets = dot_product_packing(np.stack([lengths, np.ones_like(lengths), losses]), capacity)
-        return pool.append_column("sequence_id", [bins * pools + key[0].as_py()]).append_column("offset", [offsets])
+        return pa.table({"n": pool["n"], "sequence_id": bins * pools + key[0].as_py(), "offset": offsets})
 
-    pool_number = F.pmod(F.xxhash64(*map(quote, keys)), F.lit(pools)).alias("pool")
-    schema = StructType([*stored.schema, *[StructField(name, LongType()) for name in _PLACE]])
-    return stored.select(pool_number, F.struct("*").alias("example")).groupBy("pool").applyInArrow(pack_pool, schema)
+    places = (
+        sizes.withColumn("pool", F.pmod(F.xxhash64(*key_names), F.lit(pools)))
+        .groupBy("pool")
+        .applyInArrow(pack_pool, "n long, sequence_id long, offset long")
+    )
+    return stored.join(places.hint("merge"), "n").select("example.*", *_PLACE)
 
 
 def assemble(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
