@@ -1,5 +1,7 @@
 """Array helpers for the Arrow batches of text that a task receives."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,16 +26,23 @@ class Words(NamedTuple):
 
 
 def in_lots(batches: Iterable[pa.RecordBatch], lot_bytes: int = LOT_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``lot_bytes`` of ``text``; a longer text stays whole.
-
-    Spark keeps its Python workers between tasks, so at the end Arrow hands its spare memory back to the system.
-    """
+    """Cut batches so that each holds about ``lot_bytes`` of ``text``; a longer text stays whole."""
     for batch in batches:
         if batch.num_rows:
             lots = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // lot_bytes
             for start, end in pairwise([*run_starts(lots), batch.num_rows]):
                 yield batch.slice(start, end - start)
+    release_spare_memory()
+
+
+def release_spare_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps its Python workers between tasks, and each would otherwise stay as large as it ever was.
+    """
     pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardlens.llm.batches import bounds_of, in_lots, ranges, split_words
+from wardlens.llm.batches import bounds_of, in_lots, ranges, release_spare_memory, split_words
 from wardlens.llm.corpus import text_or_empty, texts_by_id
 from wardlens.operators.ordering import running_totals
 
@@ -108,8 +108,13 @@ def _lot_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Calla
     def encoded_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         encoder = None
         for lot in in_lots(batches):
-            encoder = encoder or Encoder(definition.value)
+            if encoder is None:
+                encoder = Encoder(definition.value)
+                # Parsing a tokenizer takes three times the memory that it keeps.
+                release_spare_memory()
             yield lot, *encoder.encode(lot["text"], end_id)
+        del encoder
+        release_spare_memory()
 
     return encoded_lots
 
