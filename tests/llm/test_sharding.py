@@ -39,6 +39,11 @@ def test_quotas_use_the_room_and_never_exceed_it(wanted, room):
         assert granted >= min(asked, free)
 
 
+def test_full_shards_pass_documents_on_in_a_ring():
+    wanted = {(0, 1): 9, (1, 2): 5, (2, 3): 3, (3, 1): 4, (3, 4): 7}
+    assert move_quotas(wanted, [0] * 5) == {(1, 2): 3, (2, 3): 3, (3, 1): 3}
+
+
 def test_copies_share_a_shard_with_odd_rows_and_without_python(spark, stored_plans):
     rows = [(doc_id, f"text {doc_id % 30 if doc_id < 90 else doc_id}") for doc_id in range(400)] + odd_rows(1000)
     docs = as_documents(spark, rows)
@@ -55,6 +60,14 @@ def test_a_group_that_outgrows_a_shard_fills_it_and_odd_links_are_ignored(spark)
     assert max(Counter(shard[doc_id] for doc_id in range(100)).values()) == 50
 
 
+def test_a_huge_group_does_not_tear_the_small_ones_apart(spark):
+    small = [(first, first + step) for first in range(400, 520, 3) for step in (1, 2)]
+    links = [(0, leaf) for leaf in range(400)] + small
+    placed = assign_shards(spark.range(1200).toDF("doc_id"), small_table(spark, links, "a long, b long"), 6, rounds=1)
+    shard = _shard_of(placed, range(1200), 6)
+    assert all(shard[a] == shard[b] for a, b in small)
+
+
 def test_communities_are_found_by_swaps_when_no_shard_has_room(spark):
     chance = random.Random(5)
     links = [(a, b) for a, b in itertools.combinations(range(240), 2) if chance.random() < (0.002, 0.2)[a % 3 == b % 3]]

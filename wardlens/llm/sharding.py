@@ -4,9 +4,9 @@ After Ugander and Backstrom, "Balanced label propagation for partitioning massiv
 a DataFrame join or aggregation; only counts per pair of shards are collected.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, count, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,8 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
     ``links`` has two columns of document ids. The linked documents are dealt out evenly, and in each round move
     to the shard that holds most of their neighbours, as far as its quota allows; of equally good shards the
     lowest wins. The documents without links then fill the shards up. A set of linked documents that outgrows a
-    shard is cut.
+    shard is cut. Where room is short it goes to the greatest gains, and last to the followers of a hub that has too
+    many for any shard, so that one huge group does not tear the small ones apart.
 
     Repeated ids and links count once. Null ids, links to unknown documents and links from a document to itself
     are ignored. No other column is read, and no rows give no rows.
@@ -46,36 +47,33 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
     total = nodes.count()
     capacities = [total // shards + (shard < total % shards) for shard in range(shards)]
 
-    linked = _numbered(edges.select("doc_id").distinct())
-    placed = materialize(linked.select("doc_id", (F.col("number") % shards).cast("int").alias("shard")))
-    loads = dict(placed.groupBy("shard").count().collect())
-    room = [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
-    for turn in range(rounds):
-        wishes = materialize(_wishes(edges, placed, follow_smaller_ids=turn % 2 == 0))
-        wanted, due = Counter(), Counter()
-        for origin, target, has_turn, n in wishes.groupBy("shard", "target", "has_turn").count().collect():
-            wanted[origin, target] += n
-            due[origin, target] += n * has_turn
-        is_settled = not move_quotas(wanted, room)
-        if quotas := move_quotas(due, room):
-            previous, placed = placed, materialize(_moved(placed, wishes, quotas, shards))
-            discard(previous)
-            for (origin, target), n in quotas.items():
-                room[origin] += n
-                room[target] -= n
-        discard(wishes)
-        if is_settled:
+    linked = _numbered(edges.groupBy("doc_id").agg((F.count("*") - 1).alias("degree")))
+    dealt = linked.select("doc_id", "degree", (F.col("number") % shards).cast("int").alias("shard"))
+    standings = materialize(_standings(edges, dealt, follow_smaller_ids=True))
+    for turn in count(1):
+        loads, wanted, due = [0] * shards, Counter(), Counter()
+        for origin, target, has_turn, n in standings.groupBy("shard", "target", "has_turn").count().collect():
+            loads[origin] += n
+            if target != origin:
+                wanted[origin, target] += n
+                due[origin, target] += n * has_turn
+        room = [capacity - load for capacity, load in zip(capacities, loads, strict=True)]
+        if turn > rounds or not move_quotas(wanted, room):
             break
+        moved = _moved(standings, due, move_quotas(due, room), capacities)
+        previous, standings = standings, materialize(_standings(edges, moved, follow_smaller_ids=turn % 2 == 0))
+        discard(previous)
+    discard(edges)
 
-    everyone = materialize(placed.unionByName(_filled(nodes.join(placed, "doc_id", "anti"), room)))
-    discard(nodes, edges, placed)
-    return _numbered(everyone, ["shard"]).select("doc_id", "shard", F.col("number").alias("slot"))
+    placed = _numbered(standings, ["shard"]).select("doc_id", "shard", F.col("number").alias("slot"))
+    return placed.unionByName(_filled(nodes.join(standings, "doc_id", "anti"), loads, room))
 
 
 def move_quotas(wanted: Flows, room: Sequence[int]) -> Flows:
     """How many of the wanted moves to allow, so that no shard gains more documents than it has room for.
 
-    Opposite moves cancel out and are free. A shard's room is shared among the others in proportion.
+    Opposite moves cancel out and are free. A shard's room is shared among the others in proportion. Of the moves
+    that are still waiting, those that close into a ring are free as well.
     """
     quotas = Counter({(a, b): min(n, wanted.get((b, a), 0)) for (a, b), n in wanted.items()})
     waiting, free = Counter(), list(room)
@@ -88,15 +86,44 @@ def move_quotas(wanted: Flows, room: Sequence[int]) -> Flows:
             quotas[move] += granted
             free[target] -= granted
             waiting[target] -= rest
-    return +quotas
+    return quotas + _rings(Counter(wanted) - quotas)
+
+
+def _rings(waiting: Flows) -> Counter:
+    """Moves that close into rings, which leave every shard as full as it was; found by a depth-first walk."""
+    left, granted, targets = Counter(waiting), Counter(), defaultdict(list)
+    for origin, target in sorted(waiting):
+        targets[origin].append(target)
+    for start in list(targets):
+        path = [start]
+        while targets[start]:
+            here = path[-1]
+            if not targets[here]:
+                path.pop()
+                targets[path[-1]].pop()
+            elif not left[here, (there := targets[here][-1])]:
+                targets[here].pop()
+            elif there not in path:
+                path.append(there)
+            else:
+                first = path.index(there)
+                ring = list(pairwise([*path[first:], there]))
+                flow = dict.fromkeys(ring, min(left[move] for move in ring))
+                left.subtract(flow)
+                granted.update(flow)
+                del path[first + 1 :]
+    return granted
 
 
 def _edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each link between two different known documents, once in each direction."""
+    """Each link between two different known documents, once in each direction, and a loop at each of its ends.
+
+    The loop tells a document its own shard in the same join that tells it those of its neighbours.
+    """
     a, b = F.col("a"), F.col("b")
     ends = links.toDF("a", "b").select(a.cast("long"), b.cast("long")).where(a != b)
     known = ends.join(nodes.toDF("a"), "a", "semi").join(nodes.toDF("b"), "b", "semi")
-    return known.select(F.stack(F.lit(2), a, b, b, a).alias("doc_id", "neighbour")).distinct()
+    return known.select(F.stack(F.lit(4), a, b, b, a, a, a, b, b).alias("doc_id", "neighbour")).distinct()
 
 
 def _numbered(df: DataFrame, by: Sequence[str] = (), first: Sequence[Column] = ()) -> DataFrame:
@@ -106,47 +133,67 @@ def _numbered(df: DataFrame, by: Sequence[str] = (), first: Sequence[Column] = (
     return row_numbers(sliced, by, ["doc_id"]).select(*df.columns, (F.col("position") - 1).alias("number"))
 
 
-def _wishes(edges: DataFrame, placed: DataFrame, follow_smaller_ids: bool) -> DataFrame:
-    """The documents that have ``gain`` more neighbours in a ``target`` shard than in their own.
+def _standings(edges: DataFrame, placed: DataFrame, follow_smaller_ids: bool) -> DataFrame:
+    """Each linked document's ``shard``, and the ``target`` with ``gain`` more neighbours; its own if none has more.
 
     Two neighbours that both moved would only swap places. So a document ``has_turn`` only if the target holds
-    a neighbour with a smaller id, or, in every other round, with a larger one.
+    a neighbour with a smaller id, or, in every other round, with a larger one. ``hub_degree`` is the least degree
+    among its neighbours there.
     """
-    leads = F.col("neighbour") < F.col("doc_id") if follow_smaller_ids else F.col("neighbour") > F.col("doc_id")
-    votes = edges.join(placed.withColumnRenamed("doc_id", "neighbour"), "neighbour").select(
-        "doc_id", "shard", leads.alias("leads"), F.lit(False).alias("is_home")
-    )
+    doc_id, neighbour = F.col("doc_id"), F.col("neighbour")
     tallies = (
-        votes.unionByName(placed.withColumns({"leads": F.lit(False), "is_home": F.lit(True)}))
+        edges.join(placed.withColumnRenamed("doc_id", "neighbour"), "neighbour")
         .groupBy("doc_id", "shard")
-        .agg(F.count_if(~F.col("is_home")).alias("n"), F.max("leads").alias("leads"), F.max("is_home").alias("is_home"))
+        .agg(
+            F.count_if(neighbour != doc_id).alias("n"),
+            F.max(neighbour == doc_id).alias("is_home"),
+            F.max(neighbour < doc_id if follow_smaller_ids else neighbour > doc_id).alias("leads"),
+            F.min("degree").alias("hub_degree"),
+        )
     )
+    appeal = F.struct("n", "is_home", (-F.col("shard")).alias("order"), "shard", "leads", "hub_degree")
     choices = tallies.groupBy("doc_id").agg(
-        F.max(F.struct("n", (-F.col("shard")).alias("order"), "shard", "leads")).alias("best"),
+        F.sum("n").alias("degree"),
+        F.max(appeal).alias("best"),
         F.max(F.when(F.col("is_home"), F.struct("n", "shard"))).alias("home"),
     )
-    return choices.where(F.col("best.n") > F.col("home.n")).select(
+    return choices.select(
         "doc_id",
-        F.col("home.shard").alias("shard"),
+        "degree",
+        "home.shard",
         F.col("best.shard").alias("target"),
         (F.col("best.n") - F.col("home.n")).alias("gain"),
-        F.col("best.leads").alias("has_turn"),
+        (F.col("best.leads") & ~F.col("best.is_home")).alias("has_turn"),
+        "best.hub_degree",
     )
 
 
 def _long_array(values: Sequence[int]) -> Column:
+    """A constant array that reaches the JVM in one call, where ``lit`` would make one for each entry."""
     return F.from_json(F.lit(str(list(values))), "array<long>")
 
 
-def _moved(placed: DataFrame, wishes: DataFrame, quotas: Flows, shards: int) -> DataFrame:
-    """The placement after each quota has gone to the documents that gain most."""
-    table = _long_array([quotas.get((origin, target), 0) for origin in range(shards) for target in range(shards)])
-    queue = _numbered(wishes.where(F.col("has_turn")), ["shard", "target"], [(-F.col("gain")).alias("loss")])
-    moves = queue.where(F.col("number") < table[F.col("shard") * shards + F.col("target")]).select("doc_id", "target")
-    return placed.join(moves, "doc_id", "left").select("doc_id", F.coalesce("target", "shard").alias("shard"))
-
-
-def _filled(unlinked: DataFrame, room: Sequence[int]) -> DataFrame:
-    """Deal the documents out so that every shard gets exactly as many as it has room for."""
-    full_shards = F.filter(_long_array(list(accumulate(room))), lambda end: end <= F.col("number"))
-    return _numbered(unlinked).select("doc_id", F.size(full_shards).alias("shard"))
+def _moved(standings: DataFrame, due: Flows, quotas: Flows, capacities: Sequence[int]) -> DataFrame:
+    """The placement after the quotas are used. Documents queue only for a quota that is too small for them all."""
+    shards = len(capacities)
+    moves = list(product(range(shards), repeat=2))
+    own_move = F.col("shard") * shards + F.col("target")
+    quota = _long_array([quotas.get(move, 0) for move in moves])[own_move]
+    demand = _long_array([due.get(move, 0) for move in moves])[own_move]
+    queue = standings.withColumn("number", F.lit(0))
+    if any(n < due[move] for move, n in quotas.items()):
+        must_queue = F.col("has_turn") & quota.between(1, demand - 1)
+        priority = [(-F.col("gain")).alias("loss"), (F.col("hub_degree") >= max(capacities)).alias("is_oversized")]
+        waiting = _numbered(standings.where(must_queue), ["shard", "target"], priority)
+        queue = queue.where(~must_queue).unionByName(waiting)
+    shard = F.when(F.col("has_turn") & (F.col("number") < quota), F.col("target")).otherwise(F.col("shard"))
+    return queue.select("doc_id", "degree", shard.alias("shard"))
+
+
+def _filled(unlinked: DataFrame, loads: Sequence[int], room: Sequence[int]) -> DataFrame:
+    """Deal the documents out to the free slots: each shard has ``room`` of them, after its first ``loads``."""
+    ends = list(accumulate(room))
+    shard = F.size(F.filter(_long_array(ends), lambda end: end <= F.col("number")))
+    shifts = _long_array([load + free - end for load, free, end in zip(loads, room, ends, strict=True)])
+    dealt = _numbered(unlinked).withColumn("shard", shard)
+    return dealt.select("doc_id", "shard", (F.col("number") + shifts[F.col("shard")]).alias("slot"))
