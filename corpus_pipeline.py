@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import quote
 from wardlens.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, one_row_per_id
 from wardlens.llm.decontamination import benchmark_leaks
 from wardlens.llm.jaccard_join import near_duplicates
@@ -33,7 +32,8 @@ RESULT = "result"
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents that are not rejected. Their ids are stored first, so that Spark knows how few they are."""
     ids = materialize(rejected.select("doc_id").distinct())
-    return one_row_per_id(docs).join(ids, "doc_id", "anti").select(*map(quote, docs.columns))
+    docs = one_row_per_id(docs)
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "anti")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
