@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import is_close
 from wardlens.functions import clinical, dates, flags, numbers, risk
-from wardlens.functions.sqltext import literal, quote
+from wardlens.functions.columns import quote
+from wardlens.operators.encoding import map_encode
 from wardlens.sources.small import small_table
 
 NAN, INF = float("nan"), float("inf")
@@ -83,10 +84,11 @@ def test_draws_are_uniform_and_independent_between_purposes(spark):
     assert abs(draws.a.corr(draws.b)) < 0.03
 
 
-def test_any_value_and_name_survives_as_sql_text(spark):
-    values = ["plain", "", "it's", "back\\slash", "${env:HOME}", "line\nbreak", "é\U0001f600", -3, 0.1, -INF, None]
-    row = spark.range(1).selectExpr(*map(literal, values), f"1 AS {quote('a.b `c`')}").first()
-    assert list(row[:-1]) == values and row["a.b `c`"] == 1
+def test_any_text_is_coded_under_any_column_name(spark):
+    name, values = "a.b `c`", ["plain", "", "it's", "back\\slash", "${env:HOME}", "line\nbreak", "é\U0001f600"]
+    codes = {value: code for code, value in enumerate(values, start=-3)}
+    table = spark.createDataFrame([(value,) for value in [*values, None]], "text string").toDF(name)
+    assert dict(table.select(quote(name), map_encode(name, codes)).collect()) == codes | {None: None}
 
 
 def test_an_unknown_measure_is_named_in_the_error(spark):

@@ -1,12 +1,14 @@
 """Yes/no answers typed as text, and flags for whether values are present."""
 
 import itertools
-from collections.abc import Iterable, Sequence
+import operator
+from collections.abc import Sequence
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import compiled_apart, literals, quote
+from wardlens.functions.columns import compiled_apart, quote
 
 # Accepted in any letter case, but never trimmed: "yes " means neither yes nor no.
 YES_WORDS = ("yes", "true", "1")
@@ -14,73 +16,69 @@ NO_WORDS = ("no", "false", "0")
 BLANK_WORDS = ("", "nan", "none", "unknown")
 
 
-def _in_any_case(words: Iterable[str]) -> str:
+@lru_cache
+def _spellings(words: tuple[str, ...]) -> list[Column]:
     """Every capitalisation of the words: one set lookup per cell costs far less than lower-casing it."""
     spellings = {
         "".join(letters) for word in words for letters in itertools.product(*zip(word, word.upper(), strict=True))
     }
-    return literals(sorted(spellings))
+    return [F.lit(spelling) for spelling in sorted(spellings)]
 
 
-_YES = _in_any_case(YES_WORDS)
-_NO = _in_any_case(NO_WORDS)
-
-
-def yes_indicator_sql(column: str) -> str:
-    """SQL text of :func:`yes_indicator`, for use inside larger expressions."""
-    return f"IF({quote(column)} IN ({_YES}), 1, 0)"
+# Each spelling takes a call into the JVM, and a job asks about the same sixty flags again and again.
+@lru_cache(maxsize=1024)
+def _is_one_of(column: str, words: tuple[str, ...]) -> Column:
+    return F.col(quote(column)).isin(_spellings(words))
 
 
 def yes_indicator(column: str) -> Column:
     """1 where the column means yes and 0 anywhere else, null included."""
-    return F.expr(yes_indicator_sql(column))
+    return F.when(_is_one_of(column, YES_WORDS), 1).otherwise(0)
 
 
 def is_yes(column: str) -> Column:
     """Whether the column means yes. Never null, so its negation includes the unknown answers."""
-    return F.expr(f"coalesce({quote(column)} IN ({_YES}), false)")
+    return F.coalesce(_is_one_of(column, YES_WORDS), F.lit(False))
 
 
 def yes_no_label(column: str) -> Column:
     """1 for yes, 0 for no, and null for an answer that means neither."""
-    return F.expr(f"CASE WHEN {quote(column)} IN ({_YES}) THEN 1 WHEN {quote(column)} IN ({_NO}) THEN 0 END")
+    return F.when(_is_one_of(column, YES_WORDS), 1).when(_is_one_of(column, NO_WORDS), 0)
 
 
 def count_flags(columns: Sequence[str]) -> Column:
     """How many of the columns mean yes in each row."""
-    return F.expr(" + ".join(compiled_apart(map(yes_indicator_sql, columns))) or "0")
+    return sum(compiled_apart(map(yes_indicator, columns)), F.lit(0))
 
 
 def yes_indicators(columns: Sequence[str]) -> Column:
     """The :func:`yes_indicator` of each of the columns, as one array."""
-    return F.expr(f"array({', '.join(compiled_apart(map(yes_indicator_sql, columns)))})")
+    return F.array(*compiled_apart(map(yes_indicator, columns)))
 
 
 def normalized_yes_no(column: str) -> Column:
     """The answer in lower case, with synonyms spelt ``yes`` and ``no`` and the text ``nan`` made null."""
-    name = quote(column)
-    return F.expr(
-        f"CASE WHEN {name} IN ('no', 'yes') THEN {name}"
-        f" WHEN {name} IN ({_NO}) THEN 'no' WHEN {name} IN ({_YES}) THEN 'yes'"
-        f" WHEN lower({name}) != 'nan' THEN lower({name}) END"
+    answer = F.col(quote(column))
+    lowered = F.lower(answer)
+    return (
+        F.when(answer.isin("no", "yes"), answer)
+        .when(_is_one_of(column, NO_WORDS), "no")
+        .when(_is_one_of(column, YES_WORDS), "yes")
+        .when(lowered != "nan", lowered)
     )
 
 
-def is_blank_sql(column: str) -> str:
-    """SQL text of :func:`is_blank`, for use inside larger expressions."""
-    return f"({quote(column)} IS NULL OR lower({quote(column)}) IN ({literals(BLANK_WORDS)}))"
-
-
 def is_blank(column: str) -> Column:
     """Whether the text is null or one of the words that senders type for "not known"."""
-    return F.expr(is_blank_sql(column))
+    text = F.col(quote(column))
+    return text.isNull() | F.lower(text).isin(*BLANK_WORDS)
 
 
 def all_present_flag(columns: Sequence[str]) -> Column:
     """1 where none of the columns is null, else 0."""
-    return F.expr(" AND ".join(f"{quote(name)} IS NOT NULL" for name in columns)).cast("int")
+    return reduce(operator.and_, [F.col(quote(name)).isNotNull() for name in columns]).cast("int")
 
 
 def any_present_flag(columns: Sequence[str]) -> Column:
     """1 where at least one of the columns is not null, else 0."""
-    return F.expr(" OR ".join(f"{quote(name)} IS NOT NULL" for name in columns)).cast("int")
+    return reduce(operator.or_, [F.col(quote(name)).isNotNull() for name in columns]).cast("int")

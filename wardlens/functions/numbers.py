@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import quote
+from wardlens.functions.columns import quote
 
 # Statistics smaller than this are rounding noise around zero.
 NOISE_FLOOR = 1e-10
@@ -13,16 +13,10 @@ NOISE_FLOOR = 1e-10
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
-def finite_sql(column: str) -> str:
-    """SQL text of :func:`finite` for a named column."""
-    return f"IF(abs({quote(column)}) < double('inf'), {quote(column)}, NULL)"
-
-
 def finite(value: Column | str) -> Column:
     """The number, or null if it is NaN or infinite."""
-    if isinstance(value, str):
-        return F.expr(finite_sql(value))
-    return F.when(F.abs(value) < float("inf"), value)
+    number = F.col(quote(value)) if isinstance(value, str) else value
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_decimal(text: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import compiled_apart, literal
+from wardlens.functions.columns import compiled_apart
 from wardlens.models.fitting import fit_on_samples
 from wardlens.operators.vectors import as_matrix
 from wardlens.sources.releases import Release
@@ -45,8 +45,9 @@ class LogisticModel(NamedTuple):
 
     def score(self, df: DataFrame) -> DataFrame:
         """Replace ``features`` with their ``probability``."""
-        terms = compiled_apart(f"{literal(slope)} * features[{place}]" for place, slope in enumerate(self.coefficients))
-        probability = F.expr(f"1 / (1 + exp(-({' + '.join([literal(self.intercept), *terms])})))")
+        features = F.col("features")
+        terms = compiled_apart(features[place] * slope for place, slope in enumerate(self.coefficients))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
         return df.withColumn("probability", probability).drop("features")
 
     def save(self, release: Release) -> None:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import quote
+from wardlens.functions.columns import quote
 
 OPEN_RANGE = (None, None)
 

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import quote
 from wardlens.functions.numbers import clamp, significant, snap_to_zero
-from wardlens.functions.sqltext import quote
 from wardlens.operators.ordering import top_rows
 from wardlens.operators.reshape import aggregate_cells, count_values, stack_rows
 from wardlens.operators.vectors import as_matrix, pack
@@ -140,7 +140,7 @@ def name_pairs(by_position: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The matrix of all pairs of the columns; ``var_a`` is the one listed earlier."""
-    return name_pairs(vector_correlations(df, pack(map(quote, columns))), columns)
+    return name_pairs(vector_correlations(df, pack(F.col(quote(name)) for name in columns)), columns)
 
 
 def pair_regressions(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:

@@ -9,8 +9,8 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.flags import is_blank_sql, yes_indicator, yes_no_label
-from wardlens.functions.sqltext import literal, literals, quote
+from wardlens.functions.columns import quote
+from wardlens.functions.flags import is_blank, yes_indicator, yes_no_label
 from wardlens.operators.imputation import UNKNOWN
 from wardlens.operators.joins import look_up
 from wardlens.operators.ordering import row_numbers, slice_in_order, top_rows
@@ -43,14 +43,10 @@ def binary_encode(df: DataFrame, columns: Iterable[str], keep_null: bool = False
     return df.withColumns({name: (yes_no_label if keep_null else yes_indicator)(name) for name in columns})
 
 
-def _lookup_sql(column: str, codes: Mapping[str, int]) -> str:
-    entries = literals(item for entry in codes.items() for item in entry)
-    return f"CAST(map({entries}) AS map<string, int>)[{quote(column)}]"
-
-
 def map_encode(column: str, codes: Mapping[str, int]) -> Column:
     """The fixed code of the column's value; null for a value that has none."""
-    return F.expr(_lookup_sql(column, codes))
+    entries = [F.lit(item) for entry in codes.items() for item in entry]
+    return F.create_map(*entries).cast("map<string, int>")[F.col(quote(column))]
 
 
 class Indicator(NamedTuple):
@@ -90,14 +86,14 @@ class ColumnCodes:
     levels: tuple[str, ...] | None
     bytes: int = 0
 
-    def code_sql(self, column: str, found: str | None = None) -> str:
-        """SQL text of the column's code, looked up among ``levels`` unless a join has ``found`` it.
+    def code(self, column: str, found: str | None = None) -> Column:
+        """The column's code, looked up among ``levels`` unless a join has ``found`` it.
 
         Null, and blank words that are not levels, take the fill code; other unseen values 0.
         """
-        found = found or _lookup_sql(column, {level: self.levels.index(level) for level in self.levels})
-        unknown = f"IF({is_blank_sql(column)}, {literal(self.fill_code)}, 0)" if self.fill_code else "0"
-        return f"coalesce({found}, {unknown})"
+        known = found or map_encode(column, {level: self.levels.index(level) for level in self.levels})
+        unknown = F.when(is_blank(column), self.fill_code).otherwise(0) if self.fill_code else F.lit(0)
+        return F.coalesce(known, unknown)
 
 
 @dataclass(frozen=True)
@@ -165,5 +161,5 @@ class Vocabulary:
                     df = df.join(F.broadcast(entries), name, "left").select(*map(quote, df.columns), found[name])
                 else:
                     df = look_up(df, entries, [name], found[name])
-            encoded[name] = F.expr(codes.code_sql(name, found.get(name)))
+            encoded[name] = codes.code(name, found.get(name))
         return df.withColumns(encoded).drop(*found.values())

@@ -15,10 +15,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import quote
 from wardlens.functions.dates import days_between
-from wardlens.functions.flags import yes_indicator_sql
-from wardlens.functions.numbers import finite_sql
-from wardlens.functions.sqltext import literal, quote
+from wardlens.functions.flags import yes_indicator
+from wardlens.functions.numbers import finite
 from wardlens.operators.encoding import INLINE_LEVELS, Vocabulary, binary_encode
 from wardlens.operators.quantiles import measure_stats
 from wardlens.operators.selection import columns_by_type
@@ -120,15 +120,15 @@ class FeatureEncoder:
     def _needs_join(self, feature: Feature) -> bool:
         return feature.kind == "code" and self.vocabulary.columns[feature.source].levels is None
 
-    def _entry_sql(self, feature: Feature) -> str:
+    def _entry(self, feature: Feature) -> Column:
         """The expression of an entry that needs no join."""
         if feature.kind == "flag":
-            return yes_indicator_sql(feature.source)
+            return yes_indicator(feature.source)
         if feature.kind in ("number", "days"):
-            return f"coalesce({finite_sql(feature.source)}, {literal(feature.fill)})"
+            return F.coalesce(finite(feature.source), F.lit(feature.fill))
         codes = self.vocabulary.columns[feature.source]
-        code = codes.code_sql(feature.source)
-        return code if feature.kind == "code" else f"int({code} = {codes.levels.index(feature.level)})"
+        code = codes.code(feature.source)
+        return code if feature.kind == "code" else (code == codes.levels.index(feature.level)).cast("int")
 
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` and the vector ``features``, in which nothing is null or NaN.
@@ -144,7 +144,7 @@ class FeatureEncoder:
                 joined += names
                 pieces.append(F.array(*map(quote, names)).cast("array<double>"))
             else:
-                packed.append(pack(map(self._entry_sql, run)).alias(f"_run_{len(pieces)}"))
+                packed.append(pack(map(self._entry, run)).alias(f"_run_{len(pieces)}"))
                 pieces.append(F.col(f"_run_{len(pieces)}"))
         kept = df.withColumn("_kept", F.struct(*keep))
         narrow = kept.withColumns(days).select("_kept", *map(quote, joined), *packed)
@@ -201,8 +201,9 @@ class Scaler:
 
     def standardize(self, df: DataFrame, output: str = "features") -> DataFrame:
         """Write the standardised vector to ``output``."""
+        features = F.col("features")
         entries = [
-            f"(features[{position}] - {literal(center)}) / {literal(scale)}"
+            (features[position] - center) / scale
             for position, (center, scale) in enumerate(zip(self.centers, self.scales, strict=True))
         ]
         return df.withColumn(output, pack(entries))

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import quote
 from wardlens.functions.flags import is_blank
 from wardlens.functions.numbers import parse_decimal
-from wardlens.functions.sqltext import quote
 from wardlens.operators.quantiles import measure_stats
 from wardlens.operators.reshape import count_values
 from wardlens.sources.scratch import materialize

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import quote
 from wardlens.functions.flags import all_present_flag
-from wardlens.functions.sqltext import quote
 from wardlens.sources.scratch import materialize
 from wardlens.sources.small import fetch_if_small
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import quote
+from wardlens.functions.columns import quote
 from wardlens.sources.scratch import materialize
 
 

@@ -9,8 +9,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import quote
 from wardlens.functions.numbers import is_outside
-from wardlens.functions.sqltext import quote
 from wardlens.operators.joins import look_up
 from wardlens.operators.ordering import running_totals, slice_in_order
 from wardlens.operators.reshape import count_values

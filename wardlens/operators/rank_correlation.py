@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import quote
+from wardlens.functions.columns import quote
 from wardlens.operators.correlation import correlation_from_sums, name_pairs
 from wardlens.operators.imputation import count_gaps
 from wardlens.operators.joins import salted_look_up
@@ -67,7 +67,7 @@ def spearman_matrix(df: DataFrame, key: str, columns: Sequence[str], exact: bool
     _, gaps = count_gaps(df, [name for name in columns if df.schema[name].nullable])
     gappy = [place for place, name in enumerate(columns) if gaps.get(name)]
     layout = _Layout(len(columns), gappy, {} if exact else _band_edges(df, columns))
-    rows = df.select(key, pack(map(quote, columns)).alias("vector"))
+    rows = df.select(key, pack(F.col(quote(name)) for name in columns).alias("vector"))
     tallies = checkpoint(_tally(rows, layout))
 
     joined = _too_rich_to_broadcast(tallies, layout)
@@ -135,7 +135,7 @@ def _rank_table(tallies: pa.Table, layout: _Layout) -> _RankTable:
 
 def _join_ranks(rows: DataFrame, key: str, tallies: DataFrame, variables: list[int], layout: _Layout) -> DataFrame:
     """Give each row the list ``joined`` of its centred ranks in the variables that are too rich to broadcast."""
-    centred = pack(f"running_{name} - ({name} + total_{name}) / 2" for name in layout.scope_names)
+    centred = pack(F.col(f"running_{name}") - (F.col(name) + F.col(f"total_{name}")) / 2 for name in layout.scope_names)
     ranks = running_totals(tallies, ["variable"], ["value"], layout.scope_names)
     ranks = materialize(ranks.select("variable", "value", centred.alias("ranks"), F.col("scope_0").alias("n")))
     cells = rows.select(key, F.posexplode_outer("vector").alias("variable", "value"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import quote
+from wardlens.functions.columns import quote
 
 # Columns counted per scan. Wider scans lose vectorised reading and compiled code, and a columnar
 # source reads no byte twice for being scanned in parts.

@@ -7,13 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import compiled_apart
+from wardlens.functions.columns import compiled_apart
 
 
-def pack(expressions: Iterable[str]) -> Column:
-    """SQL expressions as one array of doubles."""
-    entries = compiled_apart(f"double({text})" for text in expressions)
-    return F.expr(f"CAST(array({', '.join(entries)}) AS array<double>)")
+def pack(entries: Iterable[Column]) -> Column:
+    """Any number of numeric expressions as one array of doubles."""
+    return F.array(*compiled_apart(entry.cast("double") for entry in entries)).cast("array<double>")
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import registry
+from wardlens.functions.columns import quote
 from wardlens.functions.numbers import finite
-from wardlens.functions.sqltext import quote
 from wardlens.sources import files
 from wardlens.sources.formats import load_table
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.sqltext import quote
+from wardlens.functions.columns import quote
 from wardlens.sources.sheets import CSV_FIELD, column_name
 from wardlens.sources.tables import SURGICAL_CASES
 
