@@ -43,6 +43,11 @@ def test_copies_and_new_parameters_are_found(spark, monkeypatch, stored_plans, b
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian", "".join([*stored_plans, physical_plan(leaks)]))
 
 
+def test_a_copy_in_title_case_is_found(spark):
+    leaks = _leaks(spark, [QUESTION.title(), SHORT.title(), prose(3, 200).title()])
+    assert_rows(leaks, [(0, 1, 25, 25, 0), (1, 2, 8, 8, 0)])
+
+
 def test_look_alikes_are_clean(spark):
     texts = [
         WALK.format("Ann", 3, "km", "Tom", 2, "days", "Eve", "Joe"),

@@ -13,7 +13,7 @@ from wardlens.sources.scratch import materialize
 
 # Up to this many bytes of benchmark windows are broadcast; a larger benchmark is joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
-# A window with fewer ordinary words than this would match any table of figures, so its slots must be equal too.
+# A window with fewer ordinary words than this would match any table of figures, so it is joined by its very words.
 MIN_PLAIN_WORDS = 4
 
 # English numbers that are written as words.
@@ -59,7 +59,7 @@ def template_of(tokens: Column, values: Column, with_names: bool = True) -> Colu
 
 
 def _windows(texts: DataFrame, window: int, with_names: bool = True) -> DataFrame:
-    """Each window's ``place``, the hash ``key`` of its template and its lower-cased ``words``."""
+    """Each window's ``place``, its template as a ``pattern``, its lower-cased ``words`` and its join ``key``."""
     ids = [name for name in texts.columns if name != "text"]
     tokens = texts.select(*ids, tokens_of(F.col("text")).alias("tokens"))
     values = tokens.withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
@@ -70,23 +70,31 @@ def _windows(texts: DataFrame, window: int, with_names: bool = True) -> DataFram
     def cut(name: str) -> list[Column]:
         return [F.col(name)[F.col("place") + shift] for shift in range(window)]
 
+    pattern, words = cut("template"), cut("values")
+    is_telling = sum((~token.startswith("<")).cast("int") for token in pattern) >= min(MIN_PLAIN_WORDS, window)
     return templates.select("*", F.explode(places).alias("place")).select(
         *ids,
         "place",
-        F.xxhash64(*cut("template")).alias("key"),
-        F.array(*cut("template")).alias("pattern"),
-        F.array(*cut("values")).alias("words"),
+        F.when(is_telling, F.xxhash64(*pattern)).otherwise(F.xxhash64(*words)).alias("key"),
+        F.array(*pattern).alias("pattern"),
+        F.array(*words).alias("words"),
     )
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The items' windows, with names as slots and also as plain words, which finds copies in one letter case."""
+    """The items' windows under three keys.
+
+    Names as slots find new parameters, and names as plain words find copies in one letter case. The very words find
+    copies in title case, where every word looks like a name.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
     # Items that share an id are still different items.
     item = F.struct("item_id", F.xxhash64("text").alias("version"), F.size(tokens_of(F.col("text"))).alias("size"))
     sized = items.select(item.alias("item"), "text")
-    both = _windows(sized, window).unionByName(_windows(sized, window, with_names=False)).distinct()
-    stored = materialize(both.withColumnsRenamed({"place": "item_place", "words": "item_words"}))
+    nameless = _windows(sized, window, with_names=False)
+    verbatim = nameless.withColumn("key", F.xxhash64("words"))
+    keyed = _windows(sized, window).unionByName(nameless).unionByName(verbatim).distinct()
+    stored = materialize(keyed.withColumnsRenamed({"place": "item_place", "words": "item_words"}))
     row_bytes = 2 * F.octet_length(F.array_join("item_words", "")) + 32 * window + 96
     is_small = (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
     return F.broadcast(stored) if is_small else stored.hint("merge")
@@ -103,13 +111,11 @@ def benchmark_leaks(
     a shorter one. It comes with its ``matched_tokens``, the ``item_tokens``, and the ``changed_slots`` among the
     matched tokens, which are 0 for a verbatim copy.
 
-    Punctuation is ignored, and a copy in all upper or all lower case is found. Null texts, and texts and items of
+    Punctuation is ignored, and a copy in upper, lower or title case is found. Null texts, and texts and items of
     fewer than ``window`` tokens, match nothing. Texts of any length are taken whole. Equal items count once, and a
     null ``item_id`` is reported as such. Rows count as in :func:`~wardlens.llm.corpus.texts_by_id`.
     """
-    plain_words = F.size(F.filter("pattern", lambda token: ~token.startswith("<")))
     matches = _windows(texts_by_id(docs), window).drop("pattern").join(_benchmark_windows(benchmark, window), "key")
-    matches = matches.where((plain_words >= min(MIN_PLAIN_WORDS, window)) | (F.col("words") == F.col("item_words")))
     aligned = matches.select("*", F.posexplode(F.arrays_zip("pattern", "item_words", "words")).alias("shift", "token"))
     aligned = aligned.select(
         "doc_id",
