@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,11 +50,14 @@ def drop_repeated_lines(
     keeper = {"first": F.min, "last": F.max}[keep]("doc_id").alias("keeper")
     docs = one_row_per_id(docs).drop("n_lines", "n_dropped")
     suspects = _suspects(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")), min_length)
+    # They are read twice and keep their lineage, so the executors' own disks are enough.
+    suspects.persist(StorageLevel.DISK_ONLY)
     holders = suspects.where(F.col("is_first_in_document")).groupBy("key").agg(F.count("*").alias("n"), keeper)
     repeated = materialize(holders.where(F.col("n") >= min_documents))
     doomed = suspects.join(repeated.hint("merge"), "key").where(F.col("doc_id") != F.col("keeper"))
     drops = materialize(doomed.groupBy("doc_id").agg(F.collect_list("number").alias("dropped")))
-    discard(suspects, repeated)
+    suspects.unpersist()
+    discard(repeated)
     is_few = (drops.agg(F.sum(F.size("dropped"))).first()[0] or 0) <= BROADCAST_LINES
     return _without_lines(docs, F.broadcast(drops) if is_few else drops)
 
@@ -67,7 +71,7 @@ def _long_lines(texts: pa.Array, min_length: int) -> _Lines:
 
 
 def _suspects(texts: DataFrame, min_length: int) -> DataFrame:
-    """A stored table of the lines whose key may occur twice in the corpus."""
+    """The lines whose key may occur twice in the corpus."""
 
     def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (hash_strings(_long_lines(lot["text"], min_length).keys) for lot in in_lots(batches))
@@ -87,9 +91,7 @@ def _suspects(texts: DataFrame, min_length: int) -> DataFrame:
                 ["doc_id", "number", "key", "is_first_in_document"],
             )
 
-    suspects = materialize(texts.mapInArrow(pick, "doc_id long, number int, key string, is_first_in_document boolean"))
-    twice.unpersist()
-    return suspects
+    return texts.mapInArrow(pick, "doc_id long, number int, key string, is_first_in_document boolean")
 
 
 def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
