@@ -69,11 +69,12 @@ def usage(spark: SparkSession, path: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength(), system.getFileStatus(location).getModificationTime())
 
 
-def row_groups(spark: SparkSession, uri: str) -> int:
-    """The number of row groups of a Parquet file, which is the most tasks that can share it."""
+def row_group_bytes(spark: SparkSession, uri: str) -> list[int]:
+    """The stored size of each row group of a Parquet file; no two tasks can share a row group."""
     location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
     reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
-    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return [row_group.getCompressedSize() for row_group in footer.getBlocks()]
 
 
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:

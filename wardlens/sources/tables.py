@@ -40,8 +40,7 @@ class Table:
         """
         df = load_table(spark, self.path(data_dir))
         require_columns(df, self.columns, self.name)
-        tasks = _tasks_if_spread(df, self.path(data_dir)) if spread else None
-        return df.repartition(tasks, next(iter(self.columns))) if tasks else df
+        return spread_out(df, next(iter(self.columns))) if spread else df
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, which picks up files as they are added to it."""
@@ -52,15 +51,19 @@ class Table:
         return reader.parquet(f"{files.as_pattern(data_dir)}/{{{self.name}.parquet}}")
 
 
-def _tasks_if_spread(df: DataFrame, path: str) -> int | None:
-    """How many tasks a Parquet table could occupy, if that is far more than can read it side by side."""
-    spark = df.sparkSession
-    stored = files.usage(spark, path)
-    tasks = min(spark.sparkContext.defaultParallelism, stored.bytes // MIN_TASK_BYTES)
-    if tasks <= 2 * stored.files:
-        return None
-    readers = min(df.rdd.getNumPartitions(), sum(files.row_groups(spark, uri) for uri in df.inputFiles()))
-    return tasks if tasks > 2 * readers else None
+def spread_out(df: DataFrame, key: str) -> DataFrame:
+    """Shuffle a freshly read Parquet table by ``key`` if it has too few files and row groups to occupy the cluster.
+
+    This pays for jobs with much work per row. A table in enough pieces, as any large one is, stays as it is.
+    """
+    spark, uris = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if cores <= 2 * len(uris):
+        return df
+    row_groups = [size for uri in uris for size in files.row_group_bytes(spark, uri)]
+    tasks = min(cores, sum(row_groups) // MIN_TASK_BYTES)
+    readers = min(df.rdd.getNumPartitions(), len(row_groups))
+    return df.repartition(tasks, key) if tasks > 2 * max(readers, len(uris)) else df
 
 
 def require_columns(df: DataFrame, required: Iterable[str], what: str) -> None:
