@@ -12,34 +12,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, one_row_per_id
+from wardlens.llm.corpus import one_row_per_id
 from wardlens.llm.decontamination import benchmark_leaks
 from wardlens.llm.jaccard_join import near_duplicates
-from wardlens.llm.jobs import DOCUMENT_LIMITS, END_ID, MIN_QUALITY, TOKENIZER
 from wardlens.llm.line_dedup import drop_repeated_lines
-from wardlens.llm.packing import pack
-from wardlens.llm.quality import fit_quality_model
-from wardlens.llm.tokens import document_pieces, tokenizer_file
+from wardlens.llm.packing import DOCUMENT_LIMITS, END_ID, TOKENIZER, document_pieces, pack, tokenizer_file
+from wardlens.llm.quality import MIN_QUALITY, fit_quality_model
 from wardlens.session import build_session
 from wardlens.sources import files
 from wardlens.sources.releases import Release, resumable_stage
-from wardlens.sources.scratch import materialize, releasing_scratch, scratch_folder
-
-# The name of the table that each stage publishes.
-RESULT = "result"
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents that are not rejected. Their ids are stored first, so that Spark knows how few they are."""
-    ids = materialize(rejected.select("doc_id").distinct())
-    docs = one_row_per_id(docs)
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "anti")
+from wardlens.sources.scratch import materialize, scratch_folder
+from wardlens.sources.tables import spread_out
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; a null or empty text counts as a typical one."""
     docs = one_row_per_id(docs)
-    model = fit_quality_model(docs, LABELS.read(spark, data_dir))
+    model = fit_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return docs.where(model.score(F.col("text")) >= MIN_QUALITY)
 
 
@@ -56,16 +45,21 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return cleaned.select(row.alias("row")).select("row.*")
 
 
-@releasing_scratch
 def keep_one_of_each_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the least id of each class of near duplicates; a null or blank text is nobody's duplicate."""
-    return _without(docs, near_duplicates(docs).classes.where(F.col("doc_id") != F.col("component_id")))
+    docs = one_row_per_id(docs)
+    classes = near_duplicates(docs, words_per_shingle=5, percent=80).classes
+    # Once the ids are stored, Spark knows whether they are few enough to spare the texts a shuffle.
+    copies = materialize(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
 
 
-@releasing_scratch
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that give away a benchmark item; a null or empty text gives away none."""
-    return _without(docs, benchmark_leaks(docs, BENCHMARK.read(spark, data_dir)))
+    docs = one_row_per_id(docs)
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    leaking = materialize(benchmark_leaks(docs, benchmark).select("doc_id").distinct())
+    return docs.join(leaking, docs["doc_id"] == leaking["doc_id"], "anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -94,13 +88,15 @@ def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataF
     """
 
     def build(stage: Callable, docs: DataFrame, release: Release) -> None:
-        release.write(RESULT, stage(spark, docs, data_dir))
+        stage(spark, docs, data_dir).write.parquet(f"{release.path}/result")
 
-    out_dir, docs = out_dir or scratch_folder(spark), DOCUMENTS.read(spark, data_dir, spread=True)
-    inputs = [data_dir, *[files.usage(spark, table.path(data_dir)) for table in (DOCUMENTS, LABELS, BENCHMARK)]]
+    out_dir = out_dir or scratch_folder(spark)
+    docs = spread_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    tables = [f"{data_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")]
+    inputs = {path: files.usage(spark, path) for path in tables}
     for name, stage in STAGES:
         release = resumable_stage(spark, f"{out_dir}/{name}", inputs, partial(build, stage, docs))
-        docs, inputs = release.read(RESULT), release.path
+        docs, inputs = spark.read.parquet(f"{release.path}/result"), release.path
     return docs
 
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import words_of
-from wardlens.llm.batches import in_lots, split_words
+from wardlens.llm.corpus import in_lots, split_words
 from wardlens.llm.parcels import Layout, Route, by_hash_of
 
 

@@ -12,9 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import as_documents, by_id, odd_rows, prose, words_of
 from tests.support import assert_rows
 from wardlens.llm import jaccard_join, parcels
-from wardlens.llm.components import connected_components
-from wardlens.llm.jaccard_join import near_duplicates
-from wardlens.llm.shingles import shingle_sets
+from wardlens.llm.jaccard_join import connected_components, near_duplicates, shingle_sets
 from wardlens.sources.small import small_table
 
 

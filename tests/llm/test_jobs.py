@@ -7,11 +7,20 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import words_of
 from tests.llm.test_suffix_dedup import without_repeats
 from tests.support import assert_matches_sql, assert_rows, read_frame
-from wardlens.llm import jobs, jobs_sql
+from wardlens.llm.decontamination import benchmark_contamination
+from wardlens.llm.jaccard_join import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
+from wardlens.llm.language_id import document_languages
+from wardlens.llm.language_model import language_model_scores
+from wardlens.llm.line_dedup import REPEATED_LINES_SQL, repeated_lines
+from wardlens.llm.packing import packed_conversations, packed_documents
+from wardlens.llm.quality import quality_scores
+from wardlens.llm.sharding import balanced_shards
+from wardlens.llm.suffix_dedup import repeated_passages
 
 
 @pytest.fixture(scope="module")
@@ -23,13 +32,16 @@ def _is_held_out(doc_id: int, fold: int, folds: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % folds == fold
 
 
-@pytest.mark.parametrize("job", [jobs.near_duplicate_classes, jobs.repeated_lines])
-def test_job_matches_its_definition(spark, learning_dir, job):
-    assert_matches_sql(job(spark, learning_dir), learning_dir, getattr(jobs_sql, job.__name__.upper()))
+def test_near_duplicate_classes_match_their_definition(spark, learning_dir):
+    assert_matches_sql(near_duplicate_classes(spark, learning_dir), learning_dir, NEAR_DUPLICATE_CLASSES_SQL)
+
+
+def test_repeated_lines_match_their_definition(spark, learning_dir):
+    assert_matches_sql(repeated_lines(spark, learning_dir), learning_dir, REPEATED_LINES_SQL)
 
 
 def test_equal_texts_share_one_of_24_equal_shards(spark, learning_dir):
-    placed = jobs.balanced_shards(spark, learning_dir).toPandas().merge(read_frame(learning_dir, "documents"))
+    placed = balanced_shards(spark, learning_dir).toPandas().merge(read_frame(learning_dir, "documents"))
     encoded = placed.text.str.encode("utf-8")
     assert (placed["size"] == encoded.map(len) + 8).all() and (placed.text_crc32 == encoded.map(zlib.crc32)).all()
     assert placed.shard.nunique() == 24 and set(placed.shard.value_counts()) == {41, 42}
@@ -37,7 +49,7 @@ def test_equal_texts_share_one_of_24_equal_shards(spark, learning_dir):
 
 
 def test_quality_is_predicted_for_held_out_documents(spark, learning_dir):
-    scored = jobs.quality_scores(spark, learning_dir).toPandas().merge(read_frame(learning_dir, "labels"))
+    scored = quality_scores(spark, learning_dir).toPandas().merge(read_frame(learning_dir, "labels"))
     assert list(scored.held_out) == [_is_held_out(doc_id, 1, 3) for doc_id in scored.doc_id]
     recall = (scored.predicted == scored.quality)[scored.held_out].groupby(scored.quality).mean()
     assert recall[0] > 0.8 and recall[1] > 0.97
@@ -48,7 +60,7 @@ def test_repeated_passages_equal_a_count_of_all_windows(spark, small_dir, docume
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in without_repeats(documents.text.to_dict(), 200)
     ]
-    assert_rows(jobs.repeated_passages(spark, small_dir), expected)
+    assert_rows(repeated_passages(spark, small_dir), expected)
 
 
 def test_the_language_model_counts_only_training_documents(spark, small_dir, documents):
@@ -60,24 +72,25 @@ def test_the_language_model_counts_only_training_documents(spark, small_dir, doc
         + (sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own),)
         for doc_id, own in tokens.items()
     ]
-    assert_rows(jobs.language_model_scores(spark, small_dir).where("score < 0").drop("score", "perplexity"), expected)
+    scored = language_model_scores(spark, small_dir).where(F.col("score") < 0)
+    assert_rows(scored.drop("score", "perplexity"), expected)
 
 
 def test_languages_are_predicted_for_held_out_documents(spark, learning_dir):
-    found = jobs.document_languages(spark, learning_dir).toPandas().merge(read_frame(learning_dir, "documents"))
+    found = document_languages(spark, learning_dir).toPandas().merge(read_frame(learning_dir, "documents"))
     assert list(found.held_out) == [_is_held_out(doc_id, 0, 5) for doc_id in found.doc_id]
     assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.97
 
 
 def test_documents_and_conversations_fill_their_sequences(spark, learning_dir):
-    used = jobs.packed_documents(spark, learning_dir).toPandas().groupby("sequence_id").length.sum()
+    used = packed_documents(spark, learning_dir).toPandas().groupby("sequence_id").length.sum()
     assert used.max() <= 2048 and used.mean() > 0.99 * 2048
-    for _, ids, mask, lengths in jobs.packed_conversations(spark, learning_dir).collect():
+    for _, ids, mask, lengths in packed_conversations(spark, learning_dir).collect():
         assert len(ids) == len(mask) == 2048 and sum(mask) <= 1536 and len(lengths) <= 16
 
 
 def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, learning_dir):
-    found = jobs.benchmark_contamination(spark, learning_dir).toPandas().merge(read_frame(learning_dir, "documents"))
+    found = benchmark_contamination(spark, learning_dir).toPandas().merge(read_frame(learning_dir, "documents"))
     items = read_frame(learning_dir, "benchmark").text.str.upper()
     quotes = [any(item in text for item in items) for text in found.text.str.upper()]
     assert list(found.contaminated) == quotes and any(quotes) and len(found) == 1000

@@ -12,10 +12,8 @@ import pytest
 from tests.llm.corpora import as_documents, by_id, odd_rows, prose, words_of
 from tests.support import assert_rows
 from wardlens.llm import language_model, parcels
-from wardlens.llm.batches import hash_strings
-from wardlens.llm.bigrams import BOUNDARY
-from wardlens.llm.language_model import fit_language_model, score_texts
-from wardlens.llm.seating import Seating
+from wardlens.llm.corpus import hash_strings
+from wardlens.llm.language_model import BOUNDARY, Seating, fit_language_model, score_texts
 
 VOCABULARY = prose("vocabulary", 60).split()
 

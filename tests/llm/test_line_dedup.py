@@ -7,8 +7,8 @@ import pytest
 
 from tests.llm.corpora import CLASHING_COLUMNS, as_documents, ascii_lower, by_id, odd_rows, prose
 from tests.support import assert_rows, physical_plan
-from wardlens.llm import bloom, line_dedup
-from wardlens.llm.line_dedup import drop_repeated_lines
+from wardlens.llm import line_dedup
+from wardlens.llm.line_dedup import drop_repeated_lines, may_contain, seen_twice
 from wardlens.sources.scratch import materialize
 
 FOOTER, RARE = "All rights reserved by a made-up publisher", "This line is in no more than four documents"
@@ -51,8 +51,8 @@ def test_shared_lines_stay_only_in_the_first_document(spark):
 
 
 def test_a_full_filter_and_a_shuffled_join_change_nothing(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 8)
-    monkeypatch.setattr(bloom, "SEGMENT_BYTES", 4)
+    monkeypatch.setattr(line_dedup, "MAX_FILTER_BYTES", 8)
+    monkeypatch.setattr(line_dedup, "SEGMENT_BYTES", 4)
     monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 0)
     cleaned = drop_repeated_lines(as_documents(spark, _rows()), keep="last")
     assert_rows(_outcome(cleaned), _expected(by_id(_rows()), max))
@@ -61,9 +61,9 @@ def test_a_full_filter_and_a_shuffled_join_change_nothing(spark, as_if_large, mo
 def test_the_filter_holds_all_repeats_and_few_others(spark):
     numbers = spark.range(100_000, numPartitions=3).selectExpr("if(id % 50 = 0, id DIV 50, id) AS id")
     hashed = numbers.selectExpr("xxhash64(id) AS hash")
-    twice = bloom.seen_twice(hashed, lambda batches: (b["hash"].to_numpy().view(np.uint64) for b in batches), 100_000)
+    twice = seen_twice(hashed, lambda batches: (b["hash"].to_numpy().view(np.uint64) for b in batches), 100_000)
     hashes, counts = np.unique(hashed.toArrow()["hash"].to_numpy().view(np.uint64), return_counts=True)
-    suspected = bloom.may_contain(twice, hashes)
+    suspected = may_contain(twice, hashes)
     assert (counts > 1).sum() > 1000 and suspected[counts > 1].all() and suspected[counts == 1].mean() < 0.02
 
 

@@ -12,9 +12,17 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import as_documents, by_id, odd_rows, prose
-from wardlens.llm.jobs import TOKENIZER
-from wardlens.llm.packing import Limits, assemble, dot_product_packing, pack
-from wardlens.llm.tokens import Encoder, conversation_pieces, document_pieces, tokenizer_file
+from wardlens.llm.packing import (
+    TOKENIZER,
+    Encoder,
+    Limits,
+    assemble,
+    conversation_pieces,
+    document_pieces,
+    dot_product_packing,
+    pack,
+    tokenizer_file,
+)
 from wardlens.sources.small import small_table
 
 AWKWARD = [*"aZßÉ×!'1. \n\x0b\x1c\x00\u00a0\u0301Σİ字", "'s", "<|endoftext|>"]

@@ -11,8 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import as_documents, by_id, odd_rows, prose
 from tests.support import assert_rows
 from wardlens.llm import suffix_dedup
-from wardlens.llm.suffix_dedup import drop_repeated_passages
-from wardlens.llm.suffix_sort import BASE, Suffixes
+from wardlens.llm.suffix_dedup import BASE, Suffixes, drop_repeated_passages
 
 TWO_LETTERS = st.text("ab", min_size=12, max_size=200).map(str.encode)
 

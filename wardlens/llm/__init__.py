@@ -1,5 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
 They take a table of documents with the columns ``doc_id`` and ``text``, and read no other column unless
-they say so. The rest of the library does not depend on this package.
+they say so. Each module holds one operator, and ends with the job that applies it to a folder of tables; a job
+never replaces an earlier output. The rest of the library does not depend on this package.
 """

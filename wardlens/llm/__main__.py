@@ -1,7 +1,31 @@
 """Run one corpus job from the command line: ``python -m wardlens.llm JOB DATA_DIR [--out-dir FOLDER]``."""
 
 from wardlens.__main__ import main
-from wardlens.llm import jobs
+from wardlens.llm import (
+    decontamination,
+    fingerprints,
+    jaccard_join,
+    language_id,
+    language_model,
+    line_dedup,
+    packing,
+    quality,
+    sharding,
+    suffix_dedup,
+)
+
+JOB_MODULES = (
+    decontamination,
+    fingerprints,
+    jaccard_join,
+    language_id,
+    language_model,
+    line_dedup,
+    packing,
+    quality,
+    sharding,
+    suffix_dedup,
+)
 
 if __name__ == "__main__":
-    main(modules=[jobs])
+    main(modules=JOB_MODULES)

@@ -5,7 +5,7 @@ templates are hash-joined. A match counts only if its slots are consistent: wher
 document must repeat one too. Everything is done with DataFrame functions, in one scan of the documents.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.corpus import texts_by_id
@@ -144,3 +144,21 @@ def benchmark_leaks(
         F.col("item.size").cast("long").alias("item_tokens"),
         (F.col("matched_tokens") - F.col("equal_tokens")).alias("changed_slots"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether each document gives away benchmark items, how many, and how many of their tokens and changed slots.
+
+    The pairs of document and item are written to ``out_dir`` if there is one.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    leaks = benchmark_leaks(docs, benchmark)
+    if out_dir:
+        leaks.write.parquet(f"{out_dir}/leaks.parquet")
+        leaks = spark.read.parquet(f"{out_dir}/leaks.parquet")
+    sums = [F.sum(name).alias(name) for name in ("matched_tokens", "changed_slots")]
+    found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), *sums)
+    report = docs.select("doc_id").dropna().distinct().join(found, "doc_id", "left").fillna(0)
+    contaminated = (F.col("n_items") > 0).alias("contaminated")
+    return report.select("doc_id", contaminated, "n_items", "matched_tokens", "changed_slots")

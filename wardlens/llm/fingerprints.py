@@ -11,10 +11,13 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from wardlens.llm.corpus import texts_by_id
+from wardlens.sources.tables import spread_out
+
 PARAGRAPHS_PER_SECTION = 8
 
 _SECTION = pa.struct(
@@ -119,3 +122,17 @@ def _compare(old: dict, new: dict) -> dict:
     total = sum(sum(section["lengths"]) for section in old["sections"] + new["sections"])
     common = total - sum(length for _, _, length in removed + added)
     return {**roots, "likeness": common / max(total, 1), "removed": _spans(removed), "added": _spans(added)}
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each document's Merkle ``tree``, which is written to ``out_dir`` if there is one.
+
+    A later version of a text can be compared with its stored tree, so the old text need not be kept. Rows count as
+    in :func:`~wardlens.llm.corpus.texts_by_id`; no rows give no rows.
+    """
+    docs = spread_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    trees = texts_by_id(docs).select("doc_id", fingerprint(F.col("text")).alias("tree"))
+    if out_dir:
+        trees.write.parquet(f"{out_dir}/fingerprints.parquet")
+        trees = spark.read.parquet(f"{out_dir}/fingerprints.parquet")
+    return trees

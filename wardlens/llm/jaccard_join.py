@@ -15,16 +15,23 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.batches import in_lots
-from wardlens.llm.components import connected_components, relabel
-from wardlens.llm.corpus import texts_by_id
-from wardlens.llm.shingles import own_shingles, shared_shingles, shingle_census, shingle_sets
+from wardlens.llm import parcels
+from wardlens.llm.corpus import bounds_of, hash_strings, in_lots, ranges, split_words, texts_by_id
 from wardlens.sources.scratch import discard, materialize
+from wardlens.sources.tables import spread_out
+
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# ``doc_id`` is one of the ``holders`` documents that have the shingle.
+_HOLDINGS = parcels.Layout(shingle=np.int64, holders=np.int64, doc_id=np.int64)
+
+_STARS = "node long, root long"
 
 
 class NearDuplicates(NamedTuple):
@@ -56,23 +63,27 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     )
     distinct_sets = sets.join(representatives.select(F.col("representative_id").alias("doc_id")), "doc_id", "semi")
     members = materialize(_grouped(distinct_sets, shared_shingles(census), percent))
-    discard(census)
+    # Documents that cannot link have no digest; their ids keep them from meeting in one task.
+    keyed = sets.select("doc_id", "size", F.coalesce("digest", F.col("doc_id").cast("string")).alias("digest"))
+    represented = materialize(
+        keyed.join(representatives, "digest", "left").select(
+            "doc_id", "size", F.coalesce("representative_id", "doc_id").alias("representative_id")
+        )
+    )
+    discard(census, sets, representatives)
 
-    hub_links = materialize(_verified(_hub_pairs(members, percent), members, percent))
+    hub_links = _hub_links(members, percent)
     hub_roots = connected_components(hub_links.select("doc_a", "doc_b"))
     labelled = materialize(relabel(members.drop("shared").withColumn("part", F.col("doc_id")), "part", hub_roots))
-    other_links = materialize(_verified(_unconnected_pairs(labelled, percent), members, percent))
+    other_links = _links_between_parts(labelled, members, percent)
     final_roots = connected_components(other_links.select("part_a", "part_b"))
     discard(members, labelled)
 
-    representative = F.coalesce("representative_id", "doc_id")
-    # Documents that cannot link have no digest; their ids keep them from meeting in one task.
-    keyed = sets.select("doc_id", "size", F.coalesce("digest", F.col("doc_id").cast("string")).alias("digest"))
-    classes = keyed.join(representatives, "digest", "left").select(
+    classes = represented.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        representative.alias("component_id"),
-        representative.alias("representative_id"),
+        F.col("representative_id").alias("component_id"),
+        "representative_id",
     )
     classes = relabel(relabel(classes, "component_id", hub_roots), "component_id", final_roots)
     return NearDuplicates(classes, hub_links.unionByName(other_links.drop("part_a", "part_b")))
@@ -138,8 +149,8 @@ def _may_link(percent: int) -> Column:
     return _is_enough(F.least("rest_a", "rest_b"), percent)
 
 
-def _hub_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pair each set with two hubs of each of its prefix shingles: the least peculiar holder and a random one."""
+def _hub_links(members: DataFrame, percent: int) -> DataFrame:
+    """Try each set with two hubs of each of its prefix shingles: the least peculiar holder and a random one."""
     postings = _postings(members, "group")
 
     def hub(order: Column) -> Column:
@@ -151,21 +162,24 @@ def _hub_pairs(members: DataFrame, percent: int) -> DataFrame:
     met = met.withColumnsRenamed({"leader": "doc_b", "size": "size_b", "rest": "rest_b"})
     group_pairs = materialize(met.where(_may_link(percent)).select(F.col("group_a").alias("group"), "doc_b").distinct())
     discard(hubs)
-    return (
+    pairs = (
         members.select("group", F.col("doc_id").alias("doc_a"))
         .join(group_pairs, "group")
         .where(F.col("doc_a") != F.col("doc_b"))
         .select(F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b"))
         .distinct()
     )
+    links = materialize(_verified(pairs, members, percent))
+    discard(group_pairs)
+    return links
 
 
-def _unconnected_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Every pair of sets that passes the filters and does not lie in one connected ``part``.
+def _links_between_parts(labelled: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Every link between two sets that are not ``labelled`` as lying in one connected ``part``.
 
     The parts that hold a shingle are paired before their groups are, so a part is never joined with itself.
     """
-    postings = _postings(members, "part", "group").drop("leader", "n_members")
+    postings = _postings(labelled, "part", "group").drop("leader", "n_members")
     best_case = F.min("size").alias("size"), F.max("rest").alias("rest")
     parts = materialize(postings.groupBy("shingle", "part").agg(*best_case))
     # Side a holds the smaller set of a pair, which must find its match within a still shorter prefix.
@@ -186,9 +200,11 @@ def _unconnected_pairs(members: DataFrame, percent: int) -> DataFrame:
         .distinct()
     )
     discard(parts, part_pairs)
-    places = members.select("part", "group", F.col("doc_id").alias("doc"))
+    places = labelled.select("part", "group", F.col("doc_id").alias("doc"))
     pairs = group_pairs.join(_side(places, "a"), ["part_a", "group_a"]).join(_side(places, "b"), ["part_b", "group_b"])
-    return pairs.select("doc_a", "doc_b", "part_a", "part_b")
+    links = materialize(_verified(pairs.select("doc_a", "doc_b", "part_a", "part_b"), members, percent))
+    discard(group_pairs)
+    return links
 
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -198,3 +214,159 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     measured = both.withColumn("overlap", F.size(F.array_intersect("shared_a", "shared_b")))
     similarity = F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap"))
     return measured.where(_is_enough(F.col("overlap"), percent)).select(*pairs.columns, similarity.alias("similarity"))
+
+
+def shingle_sets(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct 64-bit shingle hashes of each text in one array, and the bounds between the texts.
+
+    A-Z are lower-cased. A text with too few words has one shingle, and one without words has none.
+    """
+    words = split_words(pc.ascii_lower(texts))
+    counts = np.diff(words.bounds)
+    missing = np.maximum(words_per_shingle - counts, 0)
+    padded = np.insert(hash_strings(words.distinct)[words.codes], np.repeat(words.bounds[1:], missing), 0)
+    windows = len(padded) - words_per_shingle + 1
+    rolled = padded[:windows].copy()
+    for shift in range(1, words_per_shingle):
+        rolled *= _MULTIPLIER
+        rolled += padded[shift : shift + windows]
+    sizes = np.where(counts > 0, counts + missing - words_per_shingle + 1, 0)
+    shingles, bounds = rolled[ranges(bounds_of(counts + missing)[:-1], sizes)].view(np.int64), bounds_of(sizes)
+    for start, end in pairwise(bounds.tolist()):
+        shingles[start:end].sort()
+    repeats = np.setdiff1d(np.flatnonzero(shingles[1:] == shingles[:-1]) + 1, bounds)
+    return np.delete(shingles, repeats), bounds - np.searchsorted(repeats, bounds)
+
+
+def _add_up(holdings: parcels.Records) -> parcels.Records:
+    codes, shingles = pd.factorize(holdings["shingle"])
+    holder = np.empty(len(shingles), np.int64)
+    holder[codes] = holdings["doc_id"]
+    return {"shingle": shingles, "holders": np.bincount(codes, holdings["holders"]).astype(np.int64), "doc_id": holder}
+
+
+def _tally(cell: pa.Table) -> pa.Table:
+    totals = _add_up(_HOLDINGS.unpack(cell))
+    is_shared = totals["holders"] > 1
+    doc_ids, own = np.unique(totals["doc_id"][~is_shared], return_counts=True)
+    return pa.table(
+        {
+            "is_shingle": np.repeat([True, False], [is_shared.sum(), len(doc_ids)]),
+            "key": np.concatenate([totals["shingle"][is_shared], doc_ids]),
+            "n": np.concatenate([totals["holders"][is_shared], own]),
+        }
+    )
+
+
+def shingle_census(texts: DataFrame, words_per_shingle: int) -> DataFrame:
+    """Count every shingle of the corpus once; :func:`shared_shingles` and :func:`own_shingles` read the result."""
+    cells = parcels.cell_count(texts)
+
+    def holdings(batches: Iterable[pa.RecordBatch]) -> Iterator[parcels.Records]:
+        for lot in in_lots(batches):
+            shingles, bounds = shingle_sets(lot["text"], words_per_shingle)
+            doc_ids = np.repeat(lot["doc_id"].to_numpy(), np.diff(bounds))
+            yield {"shingle": shingles, "holders": np.ones(len(shingles)), "doc_id": doc_ids}
+
+    sent = parcels.Route(_HOLDINGS, lambda lot: lot["shingle"] % cells, cells, _add_up).send(texts, holdings)
+    tallies = sent.groupBy("cell").applyInArrow(_tally, "is_shingle boolean, key long, n long")
+    return tallies.groupBy("is_shingle", "key").agg(F.sum("n").alias("n"))
+
+
+def shared_shingles(census: DataFrame) -> DataFrame:
+    """Each ``shingle`` that several documents have, with the number of its ``holders``."""
+    return census.where(F.col("is_shingle")).select(F.col("key").alias("shingle"), F.col("n").alias("holders"))
+
+
+def own_shingles(census: DataFrame) -> DataFrame:
+    """For each ``doc_id`` that has any, the number ``n_own`` of shingles found in no other document."""
+    return census.where(~F.col("is_shingle")).select(F.col("key").alias("doc_id"), F.col("n").alias("n_own"))
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace one partition's edges by stars around the least node of each part that they connect."""
+    parts = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
+    if not parts:
+        return
+    nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+    root = np.arange(len(nodes))
+    while np.ptp(roots := root[ends], axis=0).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    is_leaf = root != np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes[is_leaf], "root": nodes[root[is_leaf]]})
+
+
+def _checksum(stars: DataFrame) -> tuple:
+    return tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A stored table that gives each ``node`` the least node that it can reach, its ``root``; roots have no row.
+
+    ``edges`` has two columns of long ids. Every round contracts each partition, brings the roots of a node
+    together, and lets it skip to its root's root. A node has at most one root from each partition, so no
+    task ever holds all neighbours of a hub.
+    """
+    stars = materialize(edges.toDF("node", "root").mapInArrow(_contract, _STARS))
+    before, after = (0, None), _checksum(stars)
+    while before != after:
+        above = stars.select(F.col("node").alias("root"), F.col("root").alias("higher"))
+        skipped = stars.join(above, "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
+        previous, stars = stars, materialize(skipped.repartition("node").mapInArrow(_contract, _STARS))
+        discard(previous)
+        before, after = after, _checksum(stars)
+    return stars
+
+
+def relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their roots, as found by :func:`connected_components`."""
+    joined = df.join(roots.select(F.col("node").alias(column), "root"), column, "left")
+    return joined.withColumn(column, F.coalesce("root", column)).select(*df.columns)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, linked at a Jaccard similarity of 0.8.
+
+    The classes, and the links that connect them, are written to ``out_dir`` if there is one.
+    """
+    docs = spread_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    classes, links = near_duplicates(docs, words_per_shingle=5, percent=80)
+    if out_dir:
+        classes.write.parquet(f"{out_dir}/classes.parquet")
+        links.write.parquet(f"{out_dir}/links.parquet")
+    return classes
+
+
+# What ``near_duplicate_classes`` returns, in DuckDB SQL.
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE
+worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+sets AS (
+    SELECT doc_id, list_sort(list_distinct([
+        array_to_string(words[i : i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, sign(len(words))))
+    ])) AS shingles
+    FROM worded
+),
+held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM held a JOIN held b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION
+    SELECT doc_id, other FROM reach JOIN links ON reached = one
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id,
+    if(len(shingles) > 0, min(doc_id) OVER (PARTITION BY shingles), doc_id) AS representative_id
+FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
+"""

@@ -14,12 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlens.llm.batches import COUNTED_LOT_BYTES, bounds_of, in_lots, run_starts, split_words
+from wardlens.llm.corpus import COUNTED_LOT_BYTES, bounds_of, in_fold, in_lots, run_starts, split_words
 from wardlens.sources.small import SharedValue, collect_at_most
+from wardlens.sources.tables import spread_out
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 128
@@ -232,3 +233,17 @@ def _word_starts(text: str, numbers: np.ndarray) -> list[int]:
         position = re.compile(rf"\s*+(?:\S++\s++){{{skipped}}}+", re.ASCII).match(text, position).end()
         starts.append(position)
     return starts
+
+
+def document_languages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each document's main language and number of spans, learnt without the fifth that is held out.
+
+    The spans themselves are written to ``out_dir`` if there is one.
+    """
+    docs = spread_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    held_out = in_fold(0, 5)
+    labelled = identify_languages(docs, fit_language_profiles(docs.where(~held_out)))
+    if out_dir:
+        labelled.write.parquet(f"{out_dir}/languages.parquet")
+        labelled = spark.read.parquet(f"{out_dir}/languages.parquet")
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))

@@ -9,6 +9,11 @@ The model stays on the cluster, as cells of word pairs and a table of words. In
 customers by Gibbs sampling, holding the other cells' tables as they last stood. The cells then report to each
 word's home, where the totals are renewed and the parent's customers are reseated. A predictive probability is
 linear in its restaurant's table counts, so their means over the samples give the averaged probability.
+
+Predictions depend only on how many tables serve each dish, so only that number is kept. A Gibbs step takes a
+random customer away and seats them again. The chance that they sat alone, and so leave an empty table, is a ratio
+of generalised Stirling numbers (Chen, Du and Buntine, "Sampling table configurations for the hierarchical
+Poisson-Dirichlet process", 2011). Every step is taken for all dishes at once.
 """
 
 import math
@@ -20,15 +25,23 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm import parcels
-from wardlens.llm.batches import bounds_of
-from wardlens.llm.bigrams import Grid, count_pairs, word_pairs
-from wardlens.llm.corpus import texts_by_id
-from wardlens.llm.seating import Seating
+from wardlens.llm.corpus import COUNTED_LOT_BYTES, bounds_of, hash_strings, in_fold, in_lots, split_words, texts_by_id
 from wardlens.sources.scratch import discard, materialize
+from wardlens.sources.tables import spread_out
+
+# The token that ends every text. It is also the context of a text's first token.
+BOUNDARY = 0
+_MULTIPLIER = 0x2545F4914F6CDD1D
+
+# A dish with more customers than this reseats them in as many parties, so that a sweep takes bounded time.
+STEPS_PER_SWEEP = 48
+# Beyond this many customers, the chance of sitting alone depends in effect only on the tables per customer.
+EXACT_CUSTOMERS = 256
 
 _PAIR_COUNTS = parcels.Layout(context=np.int64, word=np.int64, n=np.int64)
 _TOKENS = parcels.Layout(context=np.int64, word=np.int64, doc_id=np.int64)
@@ -43,6 +56,113 @@ _ANSWERS = parcels.Layout(doc_id=np.int64, word=np.int64, n_known=np.int64, log_
 _SUMS = ("n_known", "log_counts", "score")
 
 
+@dataclass(frozen=True)
+class Grid:
+    """A square of cells, in which a pair's context picks the row and its word the column.
+
+    The pairs of even the commonest word are thus spread over ``side`` cells, while no word concerns more than
+    twice as many.
+    """
+
+    side: int
+
+    @classmethod
+    def for_corpus(cls, texts: DataFrame) -> "Grid":
+        """A grid whose cells fit a task when they share the pairs of these texts."""
+        return cls(math.isqrt(parcels.cell_count(texts) - 1) + 1)
+
+    @property
+    def cells(self) -> int:
+        return self.side * self.side
+
+    def cell_of_pair(self, pairs: parcels.Records) -> np.ndarray:
+        """The cell of each pair of ``context`` and ``word``."""
+        return self._line(pairs["context"] >> 32) * self.side + self._line(pairs["word"])
+
+    def home_of_word(self, records: parcels.Records) -> np.ndarray:
+        """The cell that keeps the totals of each ``word``: where its row and its column cross."""
+        return self.cell_of_pair({"context": records["word"], "word": records["word"]})
+
+    def _line(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes & 0xFFFFFFFF) * self.side) >> 32
+
+
+def word_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[parcels.Records]:
+    """Every token of the texts as a 64-bit hash ``word``, with the ``context`` before it and its ``doc_id``."""
+    for lot in in_lots(batches, COUNTED_LOT_BYTES):
+        words = split_words(pc.ascii_lower(lot["text"]))
+        tokens = np.insert(hash_strings(words.distinct).view(np.int64)[words.codes], words.bounds[1:], BOUNDARY)
+        doc_ids = np.repeat(lot["doc_id"].to_numpy(), np.diff(words.bounds) + 1)
+        yield {"context": np.roll(tokens, 1), "word": tokens, "doc_id": doc_ids}
+
+
+def count_pairs(pairs: parcels.Records) -> parcels.Records:
+    """The distinct pairs with their number ``n``; a pair that has no ``n`` yet counts once."""
+    codes, keys = pd.factorize(pairs["context"] * _MULTIPLIER + pairs["word"])
+    contexts = np.empty(len(keys), np.int64)
+    contexts[codes] = pairs["context"]
+    counts = np.bincount(codes, pairs.get("n")).astype(np.int64)
+    return {"context": contexts, "word": keys - contexts * _MULTIPLIER, "n": counts}
+
+
+class Seating:
+    """A Gibbs sampler for restaurants with the given discount."""
+
+    def __init__(self, discount: float):
+        self.discount = discount
+        self.alone = np.zeros((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1))
+        log_stirling = np.zeros(1)
+        for customers in range(2, EXACT_CUSTOMERS + 1):
+            opened = np.append(-np.inf, log_stirling)
+            joined = np.append(log_stirling + np.log(customers - 1 - discount * np.arange(1, customers)), -np.inf)
+            log_stirling = np.logaddexp(opened, joined)
+            self.alone[customers, 1 : customers + 1] = np.exp(opened - log_stirling)
+
+    def sweep(
+        self,
+        customers: np.ndarray,
+        tables: np.ndarray,
+        elsewhere: np.ndarray,
+        parent: np.ndarray,
+        rng: np.random.Generator,
+    ) -> np.ndarray:
+        """The number of tables of each dish after as many Gibbs steps as it has customers.
+
+        A new table has the weight ``(elsewhere + discount * tables) * parent``. Here ``elsewhere`` is the
+        restaurant's strength plus the discount for each table of its other dishes, and ``parent`` is the dish's
+        probability in the parent restaurant.
+        """
+        # A single customer has no choice. The rest go busiest first, so each step works on a leading part.
+        busy = np.flatnonzero(customers > 1)
+        busy = busy[np.argsort(-np.minimum(customers[busy], EXACT_CUSTOMERS + 1).astype(np.int16), kind="stable")]
+        counts, seated, elsewhere, parent = (values[busy] for values in (customers, tables, elsewhere, parent))
+        parties = -(-counts // STEPS_PER_SWEEP)
+        n_crowds, n_parties = np.count_nonzero(counts > EXACT_CUSTOMERS), np.count_nonzero(parties > 1)
+
+        def successes(chances: np.ndarray) -> np.ndarray:
+            singles = rng.random(len(chances) - n_parties) < chances[n_parties:]
+            return np.concatenate([rng.binomial(parties[:n_parties], chances[:n_parties]), singles])
+
+        n = len(busy)
+        for step in range(min(STEPS_PER_SWEEP, counts.max(initial=0))):
+            n = np.count_nonzero(counts[:n] > step)
+            c, t = counts[:n], seated[:n]
+            in_crowd = self._alone_in_crowd(c[:n_crowds], t[:n_crowds])
+            closed = successes(np.concatenate([in_crowd, self.alone[c[n_crowds:], t[n_crowds:]]]))
+            # Each member of a party chooses as if they alone had got up.
+            others = t - closed / parties[:n]
+            opening = (elsewhere[:n] + self.discount * others) * parent[:n]
+            opened = successes(opening / (opening + c - 1 - self.discount * others))
+            seated[:n] = np.clip(t - closed + opened, 1, c)
+        tables = tables.copy()
+        tables[busy] = seated
+        return tables
+
+    def _alone_in_crowd(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        scaled = 1 + (tables - 1) * ((EXACT_CUSTOMERS - 1) / (customers - 1))
+        return np.interp(scaled, np.arange(EXACT_CUSTOMERS + 1), self.alone[EXACT_CUSTOMERS])
+
+
 @dataclass(frozen=True)
 class Sampling:
     """The Pitman-Yor parameters of both levels, and the sampler's length; its first round is burn-in."""
@@ -311,3 +431,23 @@ def _partial_scores(
     answered = cells.groupBy(*place).cogroup(asked.groupBy(*place)).applyInArrow(answer, _ANSWERS.schema)
     schema = "doc_id long, word long, n_known long, log_counts double, score double"
     return home.relayed(answered).groupBy("cell").applyInArrow(add_up, schema)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each document's probability and perplexity, under a model that never saw the seventh that is held out.
+
+    The scores are written to ``out_dir`` if there is one.
+    """
+    docs = spread_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    held_out = in_fold(2, 7)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scored = score_texts(model, docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+    # The pairs have been looked up by now; only the table of words is read again.
+    discard(model.cells)
+    if out_dir:
+        scored.write.parquet(f"{out_dir}/perplexities.parquet")
+        scored = spark.read.parquet(f"{out_dir}/perplexities.parquet")
+    return scored

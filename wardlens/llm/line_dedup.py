@@ -4,7 +4,7 @@ Two Bloom filters find the lines that may occur twice. Only those are shuffled,
 text, so a false alarm costs time but never a line.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -12,17 +12,22 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import bloom
-from wardlens.llm.batches import hash_strings, in_lots
-from wardlens.llm.corpus import one_row_per_id, text_or_empty
+from wardlens.llm.corpus import hash_strings, in_lots, one_row_per_id, text_or_empty
 from wardlens.sources.scratch import discard, materialize
+from wardlens.sources.tables import spread_out
 
 # Up to this many dropped lines, their numbers are broadcast and the texts are not shuffled at all.
 BROADCAST_LINES = 500_000
 
+PROBES = 4
+BITS_PER_HASH = 10
+# The filter is broadcast, so it never outgrows this. A fuller one suspects more hashes, but still misses none.
+MAX_FILTER_BYTES = 64 << 20
+SEGMENT_BYTES = 16 << 10
+
 
 class _Lines(NamedTuple):
     """Lines that are long enough to count: their keys, their texts' rows, and their numbers in those texts."""
@@ -78,12 +83,12 @@ def _suspects(texts: DataFrame, min_length: int) -> DataFrame:
 
     most_lines = F.least(F.size(F.split("text", "\n")), F.floor(F.octet_length("text") / min_length))
     expected = texts.agg(F.sum(most_lines)).first()[0] or 0
-    twice = texts.sparkSession.sparkContext.broadcast(bloom.seen_twice(texts.select("text"), hashes, expected))
+    twice = texts.sparkSession.sparkContext.broadcast(seen_twice(texts.select("text"), hashes, expected))
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in in_lots(batches):
             lines = _long_lines(lot["text"], min_length)
-            chosen = np.flatnonzero(bloom.may_contain(twice.value, hash_strings(lines.keys)))
+            chosen = np.flatnonzero(may_contain(twice.value, hash_strings(lines.keys)))
             keys, rows = lines.keys.take(chosen), lines.rows[chosen]
             is_first = ~pd.Index(rows * len(keys) + keys.dictionary_encode().indices.to_numpy()).duplicated()
             yield pa.record_batch(
@@ -105,3 +110,99 @@ def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     ).select("doc.*", "n_lines", "n_dropped")
+
+
+def _bits(hashes: np.ndarray, filter_bytes: int) -> np.ndarray:
+    """The ``PROBES`` bit positions of each hash, by double hashing."""
+    steps = (hashes >> np.uint64(32)) | np.uint64(1)
+    probes = hashes[:, None] + steps[:, None] * np.arange(PROBES, dtype=np.uint64)
+    return (probes % np.uint64(8 * filter_bytes)).astype(np.int64)
+
+
+def _masks(bits: np.ndarray) -> np.ndarray:
+    return (1 << (bits & 7)).astype(np.uint8)
+
+
+def may_contain(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each hash, whether the filter has all of its bits."""
+    bits = _bits(hashes, len(bloom))
+    return (bloom[bits >> 3] & _masks(bits)).all(axis=1)
+
+
+def _add(once: np.ndarray, twice: np.ndarray, hashes: np.ndarray) -> None:
+    bits, hits = np.unique(_bits(hashes, len(once)), return_counts=True)
+    again = bits[(hits > 1) | (once[bits >> 3] & _masks(bits) > 0)]
+    np.bitwise_or.at(twice, again >> 3, _masks(again))
+    np.bitwise_or.at(once, bits >> 3, _masks(bits))
+
+
+def _merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the tasks' versions of a segment: what two tasks have each seen once has been seen twice."""
+    once, twice = np.zeros((2, SEGMENT_BYTES), np.uint8)
+    for batch in batches:
+        for versions in zip(batch["once"], batch["twice"], strict=True):
+            task_once, task_twice = (np.frombuffer(version.as_buffer(), np.uint8) for version in versions)
+            twice |= task_twice | (once & task_once)
+            once |= task_once
+    yield pa.record_batch({"segment": [key[0].as_py()], "twice": [twice.tobytes()]})
+
+
+def seen_twice(
+    df: DataFrame, hashes_of: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]], expected: int
+) -> np.ndarray:
+    """A filter that holds every hash that ``hashes_of`` yields more than once over the whole table.
+
+    Each task fills a once-seen and a twice-seen filter, sized for about ``expected`` hashes. They are merged
+    segment by segment on the executors.
+    """
+    segments = min(expected * BITS_PER_HASH // 8, MAX_FILTER_BYTES - 1) // SEGMENT_BYTES + 1
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once, twice = np.zeros((2, segments, SEGMENT_BYTES), np.uint8)
+        for hashes in hashes_of(batches):
+            _add(once.reshape(-1), twice.reshape(-1), hashes)
+        for segment in np.flatnonzero(once.any(axis=1)):
+            yield pa.record_batch(
+                {"segment": [segment], "once": [once[segment].tobytes()], "twice": [twice[segment].tobytes()]}
+            )
+
+    versions = df.mapInArrow(fill, "segment long, once binary, twice binary")
+    bloom = np.zeros((segments, SEGMENT_BYTES), np.uint8)
+    for segment, bits in versions.groupBy("segment").applyInArrow(_merge, "segment long, twice binary").collect():
+        bloom[segment] = np.frombuffer(bits, np.uint8)
+    return bloom.reshape(-1)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each document loses when long lines found in five documents stay only in the last of them.
+
+    The result has a digest of each remaining text; the texts themselves are written to ``out_dir`` if there is one.
+    """
+    docs = spread_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text"), min_length=40, min_documents=5, keep="last")
+    if out_dir:
+        cleaned.write.parquet(f"{out_dir}/documents.parquet")
+        cleaned = spark.read.parquet(f"{out_dir}/documents.parquet")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
+
+
+# What ``repeated_lines`` returns, in DuckDB SQL.
+REPEATED_LINES_SQL = r"""
+WITH
+split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
+lines AS (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number FROM split),
+keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM lines
+),
+repeated AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+),
+judged AS (SELECT *, coalesce(doc_id <> keeper, false) AS dropped FROM keyed LEFT JOIN repeated USING (key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

@@ -1,5 +1,7 @@
 """Packing examples into training sequences under three limits at once, by vector bin packing.
 
+Documents and conversations are encoded and cut into pieces that fit a sequence; those are the examples.
+
 An example demands tokens, one segment and loss-bearing tokens. The dot-product heuristic fills one sequence at a
 time, always with the example whose demand points most along the room that is left (Panigrahy, Talwar, Uyeda and
 Wieder, "Heuristics for vector bin packing", 2011). Examples are hashed into pools that are packed side by side;
@@ -7,20 +9,50 @@ each pool is a fair sample of all sizes, so little is lost against packing them
 """
 
 import math
-from collections.abc import Sequence
+import os
+import string
+import zlib
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from wardlens.llm.corpus import (
+    bounds_of,
+    in_lots,
+    ranges,
+    release_spare_memory,
+    split_words,
+    text_or_empty,
+    texts_by_id,
+)
+from wardlens.operators.ordering import running_totals
 from wardlens.sources.scratch import materialize
+from wardlens.sources.tables import spread_out
 
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 POOL_EXAMPLES = 2048
 
 _PLACE = ("sequence_id", "offset")
 
+# The cache of encoded words starts anew at this size, which takes about 30 MB.
+REMEMBERED_WORDS = 1 << 18
+ENCODED_AT_ONCE = 32
+JOINED_WORDS = 256
+
+# The letters of Latin-1, which no normalisation alters and whose lower case every library agrees on.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = f" It's  One\ttext,\r\nof 12 words\x0b.\x0c{_LETTERS} " + "".join(f"End{mark} " for mark in string.punctuation)
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -35,6 +67,10 @@ class Limits:
             raise ValueError("Every limit must be positive")
 
 
+DOCUMENT_LIMITS = Limits(tokens=2048, segments=64, loss_tokens=2048)
+CONVERSATION_LIMITS = Limits(tokens=2048, segments=16, loss_tokens=1536)
+
+
 def dot_product_packing(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pack items, one per column of ``demands``; return each one's bin, and its offset along the first dimension.
 
@@ -108,3 +144,199 @@ def assemble(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> D
         F.concat(F.flatten("segments.mask"), F.array_repeat(F.lit(False), padding)).alias("loss_mask"),
         F.col("segments.length").alias("segment_lengths"),
     )
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file in the folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
+
+
+class Encoder:
+    """Encodes texts exactly as its tokenizer does, but each distinct word only once where that comes to the same.
+
+    It does if the tokenizer ignores white space and letter case, and parts a word from the punctuation after it.
+    That is tried out on a probe; any other tokenizer is given whole texts.
+    """
+
+    def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)], np.int32)
+        self._known: dict[str, bytes] = {"": b""}
+        probe = split_words(pa.array([_PROBE]))
+        by_word = self._encode_words(probe.distinct).take(probe.codes)
+        self._is_by_word = [b"".join(by_word.to_pylist())] == self._encode([_PROBE])
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, each text's followed by ``end_id``, and the bounds between the texts."""
+        if self._is_by_word:
+            words = split_words(texts)
+            encoded, bounds = self._encode_words(words.distinct).take(words.codes), words.bounds
+        else:
+            encoded, bounds = pa.array(self._encode(texts.to_pylist()), pa.large_binary()), np.arange(len(texts) + 1)
+        _, offsets, data = encoded.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[bounds] // 4
+        ids = np.frombuffer(data, np.int32, bounds[-1])
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _encode(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text, four bytes apiece."""
+        return [
+            array("I", encoding.ids).tobytes()
+            for some in batched(texts, ENCODED_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode the letters and the closing punctuation of plain words apart, so that variants share the work."""
+        stems, rests = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(rests)), pc.binary_length(words))
+        heads = self._recall(pc.if_else(is_plain, pc.utf8_lower(stems), ""), self._encode_stems)
+        tails = self._recall(pc.if_else(is_plain, rests, words), self._encode)
+        return pc.binary_join_element_wise(heads, tails, pa.scalar(b"", pa.large_binary()))
+
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        """A call costs the tokenizer more than a word does, so stems are joined and then cut at their end tokens."""
+        data = b"".join(self._encode(" ".join(some) for some in batched(stems, JOINED_WORDS)))
+        ends = 4 * np.flatnonzero(np.isin(np.frombuffer(data, np.int32), self._word_ends)) + 4
+        if len(ends) != len(stems):
+            return self._encode(stems)
+        return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _recall(self, parts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = {"": b""}
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [part for part in distinct if part not in self._known]
+        self._known.update(zip(new, encode(new), strict=True))
+        return pa.array(list(map(self._known.get, distinct)), pa.large_binary()).take(coded.indices)
+
+
+def _lot_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable:
+    """A function for tasks that gives each lot of their batches with the ids and bounds of its texts."""
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+
+    def encoded_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        encoder = None
+        for lot in in_lots(batches):
+            if encoder is None:
+                encoder = Encoder(definition.value)
+                # Parsing a tokenizer takes three times the memory that it keeps.
+                release_spare_memory()
+            yield lot, *encoder.encode(lot["text"], end_id)
+        del encoder
+        release_spare_memory()
+
+    return encoded_lots
+
+
+def document_pieces(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, with_ids: bool = True
+) -> DataFrame:
+    """Encode every whole text, add ``end_id``, and cut the ids after every ``max_tokens``.
+
+    A piece has its ``doc_id``, the document's ``doc_tokens``, its ``start`` among them, its ``length``, all of which
+    are ``loss_tokens``, the CRC-32 of its ids as little-endian 32-bit numbers, and the ``ids`` if they are wanted.
+    A null or empty text is just the end id. Rows count as in :func:`~wardlens.llm.corpus.texts_by_id`. Only the
+    machine that starts the job needs the tokenizer's file.
+    """
+    encoded_lots = _lot_encoder(docs.sparkSession, tokenizer_path, end_id)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot, ids, bounds in encoded_lots(batches):
+            totals = np.diff(bounds)
+            counts = -(-totals // max_tokens)
+            starts = ranges(np.zeros_like(counts), counts, max_tokens)
+            lengths = np.minimum(np.repeat(totals, counts) - starts, max_tokens)
+            cuts = bounds_of(lengths)
+            pieces = {
+                "doc_id": np.repeat(lot["doc_id"].to_numpy(), counts),
+                "doc_tokens": np.repeat(totals, counts),
+                "start": starts,
+                "length": lengths,
+                "loss_tokens": lengths,
+                "ids_crc32": [zlib.crc32(part.astype("<u4")) for part in np.split(ids, cuts[1:-1])],
+            }
+            yield pa.record_batch(pieces | ({"ids": pa.ListArray.from_arrays(cuts, ids)} if with_ids else {}))
+
+    schema = "doc_id long, doc_tokens long, start long, length long, loss_tokens long, ids_crc32 long"
+    return texts_by_id(docs).mapInArrow(cut, schema + (", ids array<int>" if with_ids else ""))
+
+
+def conversation_pieces(
+    turns: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, learnt_role: str = "assistant"
+) -> DataFrame:
+    """Encode each conversation turn by turn, each followed by ``end_id``, and cut it after every ``max_tokens``.
+
+    A piece has its ``conv_id``, its ``start`` in the conversation, its ``length``, its ``ids``, a ``loss_mask`` that
+    is true on the turns of ``learnt_role``, and the number of those ``loss_tokens``. Equal rows count once and rows
+    without a ``conv_id`` not at all. Turns are ordered by ``turn``, nulls first, then by role and ids. A null text
+    is empty.
+    """
+    encoded_lots = _lot_encoder(turns.sparkSession, tokenizer_path, end_id)
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot, ids, bounds in encoded_lots(batches):
+            yield lot.drop_columns("text").append_column("ids", pa.ListArray.from_arrays(bounds, ids))
+
+    spoken = turns.where(F.col("conv_id").isNotNull()).select(
+        F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", text_or_empty().alias("text")
+    )
+    encoded = spoken.mapInArrow(encode, "conv_id long, turn long, role string, ids array<int>").distinct()
+    order = ["turn", "role", "digest"]
+    sized = encoded.withColumns({"n": F.size("ids"), "digest": F.xxhash64("ids")})
+    placed = running_totals(sized, ["conv_id"], order, ["n"]).withColumn("first", F.col("running_n") - F.col("n"))
+    first, start = F.col("first"), F.col("start")
+    starts = F.explode(F.sequence(first - first % max_tokens, F.col("running_n") - 1, F.lit(max_tokens)))
+    begin = F.greatest(start, first)
+    within = F.slice("ids", (begin - first + 1).cast("int"), (start + max_tokens - begin).cast("int"))
+    parts = placed.withColumn("start", starts).withColumn("ids", within)
+    mask = F.array_repeat(F.col("role").eqNullSafe(learnt_role), F.size("ids")).alias("mask")
+    in_order = F.sort_array(F.collect_list(F.struct("first", "ids", mask))).alias("parts")
+    return (
+        parts.groupBy("conv_id", "start")
+        .agg(in_order, F.sum(F.size("ids")).alias("length"))
+        .withColumns({"ids": F.flatten("parts.ids"), "loss_mask": F.flatten("parts.mask")})
+        .drop("parts")
+        .withColumn("loss_tokens", F.size(F.array_remove("loss_mask", False)).cast("long"))
+    )
+
+
+def packed_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies among the sequences of 2,048 tokens.
+
+    The padded sequences themselves are written to ``out_dir`` if there is one.
+    """
+    docs = spread_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
+    pieces = document_pieces(docs, tokenizer, DOCUMENT_LIMITS.tokens, END_ID, with_ids=bool(out_dir))
+    packed = pack(pieces, ["doc_id", "start"], DOCUMENT_LIMITS)
+    if out_dir:
+        packed = materialize(packed)
+        assemble(packed, DOCUMENT_LIMITS).write.parquet(f"{out_dir}/sequences.parquet")
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def packed_conversations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Padded sequences of conversations, with at most 16 segments and 1,536 tokens of answers to learn from.
+
+    They are written to ``out_dir`` if there is one.
+    """
+    turns = spread_out(spark.read.parquet(f"{data_dir}/conversations.parquet"), "conv_id")
+    tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
+    pieces = conversation_pieces(turns, tokenizer, CONVERSATION_LIMITS.loss_tokens, END_ID)
+    sequences = assemble(pack(pieces, ["conv_id", "start"], CONVERSATION_LIMITS), CONVERSATION_LIMITS)
+    if out_dir:
+        sequences.write.parquet(f"{out_dir}/conversation_sequences.parquet")
+        sequences = spark.read.parquet(f"{out_dir}/conversation_sequences.parquet")
+    return sequences

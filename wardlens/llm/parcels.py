@@ -17,8 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from wardlens.llm.batches import run_starts
-from wardlens.llm.corpus import text_bytes
+from wardlens.llm.corpus import run_starts, text_bytes
 from wardlens.session import shuffle_partitions
 
 # A cell takes the records that this much text gives rise to: some 600,000.

@@ -10,12 +10,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.batches import as_bytes
-from wardlens.llm.corpus import texts_by_id
+from wardlens.llm.corpus import as_bytes, in_fold, texts_by_id
 from wardlens.sources.scratch import discard, materialize
+from wardlens.sources.tables import spread_out
 
 DICTIONARY_BYTES = 32 << 10
 # A dictionary is made of fragments this short, so that it holds a manner of writing and not whole passages.
@@ -26,6 +26,7 @@ COMPRESSION_LEVEL = 3
 # Every text counts as if it had this many more bytes of typical text, since a few words prove little.
 TYPICAL_BYTES = 64
 NEWTON_STEPS = 50
+MIN_QUALITY = 0.5
 
 
 @dataclass(frozen=True)
@@ -136,3 +137,20 @@ def _calibrated(model: QualityModel, labelled: DataFrame) -> QualityModel:
         step = np.linalg.lstsq((inputs.T * chance * (1 - chance)) @ inputs, inputs.T @ (targets - chance))[0]
         line = min((line + share * step for share in (1, 1 / 4, 1 / 16, 0)), key=loss)
     return replace(model, typical_margin=typical, intercept=float(line[0]), slope=float(line[1]))
+
+
+def quality_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each document's chance of being good, learnt without the labels of the third that is held out.
+
+    The scores are written to ``out_dir`` if there is one.
+    """
+    docs = spread_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = in_fold(1, 3)
+    model = fit_quality_model(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    scored = scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+    if out_dir:
+        scored.write.parquet(f"{out_dir}/quality.parquet")
+        scored = spark.read.parquet(f"{out_dir}/quality.parquet")
+    return scored

@@ -8,12 +8,16 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, count, pairwise, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.llm.corpus import texts_by_id
 from wardlens.operators.ordering import SLICE, row_numbers, slice_count
 from wardlens.sources.scratch import discard, materialize
 
+SHARDS = 24
+HEADER_BYTES = 8
+
 # Numbers of documents, by the shard that they leave and the shard that they go to.
 Flows = Mapping[tuple[int, int], int]
 
@@ -197,3 +201,35 @@ def _filled(unlinked: DataFrame, loads: Sequence[int], room: Sequence[int]) -> D
     shifts = _long_array([load + free - end for load, free, end in zip(loads, room, ends, strict=True)])
     dealt = _numbered(unlinked).withColumn("shard", shard)
     return dealt.select("doc_id", "shard", (F.col("number") + shifts[F.col("shard")]).alias("slot"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each document's place in one of 24 shards of equal count, with equal texts kept together.
+
+    ``size`` is what the document takes in a shard: its UTF-8 bytes and an 8-byte header. ``law`` names the balance
+    that holds. ``grown_shard`` is null, since a place depends on the links and not on the id alone. If there is an
+    ``out_dir``, the texts are written there in order of their slots, with a folder for each shard.
+    """
+    texts = texts_by_id(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    records = materialize(
+        texts.select(
+            "doc_id",
+            (F.octet_length("text").cast("long") + HEADER_BYTES).alias("size"),
+            F.crc32("text").alias("text_crc32"),
+            F.xxhash64("text").alias("text_hash"),
+        )
+    )
+    places = assign_shards(records, links_by_key(records, F.struct("size", "text_crc32", "text_hash")), SHARDS)
+    if out_dir:
+        # Ranges of slots let many tasks write one shard.
+        ranged = texts.join(places, "doc_id").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+        ranged.write.partitionBy("shard").parquet(f"{out_dir}/shards.parquet")
+    return records.join(places, "doc_id").select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

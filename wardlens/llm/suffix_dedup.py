@@ -11,6 +11,10 @@ The steps prove ever more windows unique, and whatever is left is repeated:
 3. The suffixes of each key are sorted, and those without an equal neighbour are cleared.
 
 A unique window has just one owner, so no result ever has to be sent to the many holders of a common passage.
+
+Prefix sums of a polynomial hash tell in constant time whether two substrings are equal. A binary search over
+that test finds how far two suffixes agree, and the next byte orders them. Each step works on whole arrays of
+suffixes. The finished order is checked against the bytes, so a collision cannot change the result.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,14 +24,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wardlens.llm.batches import as_bytes, bounds_of, in_lots, ranges, run_starts
-from wardlens.llm.corpus import texts_by_id
-from wardlens.llm.suffix_sort import BASE, Suffixes, powers_of, prefix_sums
+from wardlens.llm.corpus import as_bytes, bounds_of, in_lots, ranges, run_starts, texts_by_id
 from wardlens.sources.scratch import discard, materialize
+from wardlens.sources.tables import spread_out
+
+BASE = 0xD1342543DE82EF95
+# Before the mergesort, suffixes are put into buckets by this many leading bytes.
+RADIX_BYTES = 5
+VERIFIED_BYTES_AT_ONCE = 1 << 20
 
 # The most suffixes that one key may have, and about as many as a task sorts at once.
 SORTED_AT_ONCE = 1 << 17
@@ -39,6 +48,109 @@ _PIECES = "key long, data binary, doc_id long, first long, copies long"
 _RUNS = "doc_id long, first long, end long"
 
 
+def powers_of(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of the base, modulo 2**64."""
+    return np.cumprod(np.full(count, base, np.uint64))
+
+
+def prefix_sums(data: np.ndarray, powers: np.ndarray) -> np.ndarray:
+    """The polynomial hash of every prefix of the data, from the empty one on."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(data * powers[: len(data)], out=sums[1:])
+    return sums
+
+
+class Suffixes:
+    """The suffixes of a byte array, named by their starts and compared on their first ``depth`` bytes."""
+
+    def __init__(self, data: np.ndarray, depth: int, base: int = BASE):
+        self.data, self.depth = data, depth
+        self.powers = powers_of(base, len(data))
+        self.sums = prefix_sums(data, self.powers)
+
+    def common_extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For each pair of suffixes, how many leading bytes have equal hashes, up to ``depth``."""
+        # Scaling each side by the other's power makes the sums independent of where the suffixes start.
+        scale_a, scale_b = self.powers[b], self.powers[a]
+        level = self.sums[a] * scale_a - self.sums[b] * scale_b
+        extension = np.full(len(a), self.depth)
+        differ = np.flatnonzero(self.sums[a + self.depth] * scale_a - self.sums[b + self.depth] * scale_b != level)
+        a, b, scale_a, scale_b, level = (values[differ] for values in (a, b, scale_a, scale_b, level))
+        known = np.zeros(len(differ), np.int64)
+        for bit in reversed(range((self.depth - 1).bit_length() if len(differ) else 0)):
+            trial = np.minimum(known + (1 << bit), self.depth - 1)
+            known = np.where(self.sums[a + trial] * scale_a - self.sums[b + trial] * scale_b == level, trial, known)
+        extension[differ] = known
+        return extension
+
+    def precedes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For each pair of suffixes, whether the first sorts strictly before the second."""
+        deciding = np.minimum(self.common_extension(a, b), self.depth - 1)
+        return self.data[a + deciding] < self.data[b + deciding]
+
+    def mergesort(self, order: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> None:
+        """Sort each bucket ``order[first:first + size]`` in place, bottom up."""
+        width = 1
+        while (is_open := sizes > width).any():
+            firsts, sizes = firsts[is_open], sizes[is_open]
+            merges = (sizes + width - 1) // (2 * width)
+            middles = ranges(firsts + width, merges, 2 * width)
+            ends = np.minimum(middles + width, np.repeat(firsts + sizes, merges))
+            overlap = self.precedes(order[middles], order[middles - 1])
+            if overlap.any():
+                self._merge(order, middles[overlap], ends[overlap], width)
+            width *= 2
+
+    def _merge(self, order: np.ndarray, middles: np.ndarray, ends: np.ndarray, width: int) -> None:
+        """Merge neighbouring runs: each suffix of a right run finds its place in the left run by bisection."""
+        right = ranges(middles, ends - middles)
+        own_middle = np.repeat(middles, ends - middles)
+        movers, low, high = order[right], own_middle - width, own_middle.copy()
+        while len(searching := np.flatnonzero(low < high)):
+            probe = (low[searching] + high[searching]) // 2
+            goes_left = self.precedes(movers[searching], order[probe])
+            high[searching[goes_left]] = probe[goes_left]
+            low[searching[~goes_left]] = probe[~goes_left] + 1
+        places = low + right - own_middle
+        stayers = order[ranges(middles - width, np.full(len(middles), width))]
+        merged = ranges(middles - width, ends - middles + width)
+        order[np.delete(merged, np.searchsorted(merged, places))] = stayers
+        order[places] = movers
+
+    def compare_bytes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For each pair of suffixes, the true sign of their comparison."""
+        windows, signs = sliding_window_view(self.data, self.depth), np.zeros(len(a), np.int16)
+        step = max(1, VERIFIED_BYTES_AT_ONCE // self.depth)
+        for start in range(0, len(a), step):
+            left, right = a[start : start + step], b[start : start + step]
+            deciding = (windows[left] != windows[right]).argmax(axis=1)
+            signs[start : start + step] = self.data[left + deciding].astype(np.int16) - self.data[right + deciding]
+        return np.sign(signs)
+
+    def repeated(self, starts: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """For each suffix, whether another of its group, numbered below 2**24, has the same first ``depth`` bytes."""
+        radix = groups.astype(np.uint64)
+        for shift in range(min(RADIX_BYTES, self.depth)):
+            radix = (radix << np.uint64(8)) | self.data[shift:][starts]
+        by_radix = np.argsort(radix)
+        order, radix = starts[by_radix], radix[by_radix]
+        firsts = run_starts(radix)
+        sizes = np.diff(firsts, append=len(order))
+        self.mergesort(order, firsts, sizes)
+
+        pairs = np.flatnonzero(radix[1:] == radix[:-1])
+        signs = self.compare_bytes(order[pairs], order[pairs + 1])
+        if (signs > 0).any():
+            # A collision has misled the mergesort; the buckets that it spoilt are sorted by their bytes.
+            for bucket in np.unique(np.searchsorted(firsts, pairs[signs > 0], "right") - 1):
+                spoilt = order[firsts[bucket] : firsts[bucket] + sizes[bucket]]
+                spoilt[:] = sorted(spoilt, key=lambda start: self.data[start : start + self.depth].tobytes())
+            signs = self.compare_bytes(order[pairs], order[pairs + 1])
+        is_repeated, twins = np.zeros(len(self.data), bool), pairs[signs == 0]
+        is_repeated[order[twins]] = is_repeated[order[twins + 1]] = True
+        return is_repeated[starts]
+
+
 class _Cutter:
     """Cuts text into pieces whose windows have the same key, chosen among ``choices`` strings in each window."""
 
@@ -233,3 +345,22 @@ def _without_repeats(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_struct_array(pa.array([cut_out(*doc) for doc in _uncleared(lot, length)], fields))
 
     return texts.mapInArrow(clean, from_arrow_type(fields))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each document loses when every 200-byte string that occurs twice in the corpus is removed.
+
+    The result has counts and a digest; the kept bytes and removed spans are written to ``out_dir`` if there is one.
+    """
+    docs = spread_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    cleaned = drop_repeated_passages(docs, length=200)
+    if out_dir:
+        cleaned.write.parquet(f"{out_dir}/kept_passages.parquet")
+        cleaned = spark.read.parquet(f"{out_dir}/kept_passages.parquet")
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
