@@ -16,7 +16,7 @@ from wardlens.llm.corpus import one_row_per_id
 from wardlens.llm.decontamination import benchmark_leaks
 from wardlens.llm.jaccard_join import near_duplicates
 from wardlens.llm.line_dedup import drop_repeated_lines
-from wardlens.llm.packing import DOCUMENT_LIMITS, END_ID, TOKENIZER, document_pieces, pack, tokenizer_file
+from wardlens.llm.packing import DOCUMENT_LIMITS, END_ID, TOKENIZER, pack_documents, tokenizer_file
 from wardlens.llm.quality import MIN_QUALITY, fit_quality_model
 from wardlens.session import build_session
 from wardlens.sources import files
@@ -67,8 +67,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     :func:`wardlens.llm.packing.assemble` turns the result into padded sequences.
     """
-    pieces = document_pieces(docs, tokenizer_file(TOKENIZER), DOCUMENT_LIMITS.tokens, END_ID)
-    return pack(pieces, ["doc_id", "start"], DOCUMENT_LIMITS)
+    return pack_documents(docs, tokenizer_file(TOKENIZER), DOCUMENT_LIMITS, END_ID)
 
 
 STAGES = [

@@ -9,9 +9,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import as_documents, by_id, odd_rows, prose
+from tests.support import physical_plan
 from wardlens.llm.packing import (
     TOKENIZER,
     Encoder,
@@ -21,6 +23,7 @@ from wardlens.llm.packing import (
     document_pieces,
     dot_product_packing,
     pack,
+    pack_documents,
     tokenizer_file,
 )
 from wardlens.sources.small import small_table
@@ -120,3 +123,20 @@ def test_only_answers_bear_loss_in_conversations(spark, tokenizer):
 def test_no_documents_give_no_sequences(spark):
     pieces = document_pieces(as_documents(spark, []), tokenizer_file(TOKENIZER), 2048, 1)
     assert assemble(pack(pieces, ["doc_id", "start"])).collect() == []
+
+
+def test_an_estimated_count_places_every_piece_in_one_shuffle(spark, monkeypatch, stored_plans):
+    monkeypatch.setattr("wardlens.llm.packing.POOL_EXAMPLES", 50)
+    docs, limits = as_documents(spark, [(n, prose(n, n)) for n in range(100)]), Limits(128, 8, 100)
+    packed = pack_documents(docs, tokenizer_file(TOKENIZER), limits)
+    pieces = document_pieces(docs, tokenizer_file(TOKENIZER), limits.loss_tokens, 1)
+    assert physical_plan(packed).count("hashpartitioning(pool") == 1 and "Join" not in physical_plan(packed)
+    placed = packed.collect()
+    assert sorted(row[:-2] for row in placed) == sorted(map(tuple, pieces.collect()))
+    assert _sequences(placed, limits) and not stored_plans
+
+
+def test_an_example_that_is_too_large_fails_also_with_an_estimated_count(spark):
+    examples = small_table(spark, [(1, 101, 0)], "key long, length long, loss_tokens long")
+    with pytest.raises(PythonException, match="cut it into pieces"):
+        pack(examples, ["key"], Limits(100, 4, 30), expected=1).collect()

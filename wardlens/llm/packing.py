@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from wardlens.llm.corpus import (
@@ -41,6 +42,7 @@ from wardlens.sources.tables import spread_out
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 POOL_EXAMPLES = 2048
+TYPICAL_TOKEN_BYTES = 4
 
 _PLACE = ("sequence_id", "offset")
 
@@ -91,41 +93,54 @@ def dot_product_packing(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.n
     return bins, offsets
 
 
-def pack(examples: DataFrame, keys: Sequence[str], limits: Limits = Limits()) -> DataFrame:
+def pack(examples: DataFrame, keys: Sequence[str], limits: Limits = Limits(), expected: int | None = None) -> DataFrame:
     """Add to each example the ``sequence_id`` that it goes into and its ``offset`` there, gapless from 0.
 
     An example has a ``length`` and ``loss_tokens``, where null is 0, and is told from the others by its ``keys``,
     which also break ties. Every row is placed once, with all its columns but those named like the added ones. An
     example that fits no sequence is an error. No rows give no rows.
+
+    The pools are sized for about ``expected`` examples. Without that estimate, the examples are stored and counted.
     """
-    # The examples are numbered as they are stored, so only their sizes need to go through Python.
-    numbered = examples.drop(*_PLACE).select(F.struct("*").alias("example"), F.monotonically_increasing_id().alias("n"))
-    stored = materialize(numbered)
-    sizes = stored.select(
-        "n",
-        *[F.col("example")[name].alias(f"key_{place}") for place, name in enumerate(keys)],
-        F.coalesce("example.length", F.lit(0)).alias("length"),
-        F.coalesce("example.loss_tokens", F.lit(0)).alias("loss_tokens"),
-    )
-    key_names = [f"key_{place}" for place in range(len(keys))]
-    count, longest, most_loss = sizes.agg(F.count("*"), F.max("length"), F.max("loss_tokens")).first()
-    if (longest or 0) > limits.tokens or (most_loss or 0) > limits.loss_tokens:
-        raise ValueError(f"An example exceeds {limits}; cut it into pieces first")
-    pools = max(1, math.ceil(count / POOL_EXAMPLES))
+    too_large = f"An example exceeds {limits}; cut it into pieces first"
+    examples = examples.drop(*_PLACE)
+    if expected is None:
+        examples = materialize(examples)
+        is_too_large = (F.col("length") > limits.tokens) | (F.col("loss_tokens") > limits.loss_tokens)
+        expected, n_too_large = examples.agg(F.count("*"), F.count_if(is_too_large)).first()
+        if n_too_large:
+            raise ValueError(too_large)
+    pools = max(1, math.ceil(expected / POOL_EXAMPLES))
     capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens])
 
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([(name, "ascending") for name in key_names])
-        lengths, losses = pool["length"].to_numpy(), pool["loss_tokens"].to_numpy()
-        bins, offsets = dot_product_packing(np.stack([lengths, np.ones_like(lengths), losses]), capacity)
-        return pa.table({"n": pool["n"], "sequence_id": bins * pools + key[0].as_py(), "offset": offsets})
-
-    places = (
-        sizes.withColumn("pool", F.pmod(F.xxhash64(*key_names), F.lit(pools)))
-        .groupBy("pool")
-        .applyInArrow(pack_pool, "n long, sequence_id long, offset long")
+        order = pc.sort_indices(pool, [(pc.field("example", name), "ascending") for name in keys]).to_numpy()
+        lengths, losses = pool["length"].to_numpy()[order], pool["loss_tokens"].to_numpy()[order]
+        demands = np.stack([lengths, np.ones_like(lengths), losses])
+        if (demands > capacity[:, None]).any():
+            raise ValueError(too_large)
+        bins, offsets = np.empty((2, len(order)), np.int64)
+        bins[order], offsets[order] = dot_product_packing(demands, capacity)
+        return pa.table({"example": pool["example"], "sequence_id": bins * pools + key[0].as_py(), "offset": offsets})
+
+    pooled = examples.select(
+        F.pmod(F.xxhash64(*keys), F.lit(pools)).alias("pool"),
+        F.coalesce("length", F.lit(0)).alias("length"),
+        F.coalesce("loss_tokens", F.lit(0)).alias("loss_tokens"),
+        F.struct("*").alias("example"),
     )
-    return stored.join(places.hint("merge"), "n").select("example.*", *_PLACE)
+    schema = StructType().add("example", examples.schema).add("sequence_id", "long").add("offset", "long")
+    return pooled.groupBy("pool").applyInArrow(pack_pool, schema).select("example.*", *_PLACE)
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, limits: Limits = DOCUMENT_LIMITS, end_id: int = END_ID, with_ids: bool = True
+) -> DataFrame:
+    """The :func:`document_pieces` with their places from :func:`pack`; the pieces are shuffled once and not stored."""
+    count, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    expected = count + (size or 0) // (TYPICAL_TOKEN_BYTES * limits.tokens)
+    pieces = document_pieces(docs, tokenizer_path, min(limits.tokens, limits.loss_tokens), end_id, with_ids)
+    return pack(pieces, ["doc_id", "start"], limits, expected)
 
 
 def assemble(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
@@ -316,9 +331,7 @@ def packed_documents(
     The padded sequences themselves are written to ``out_dir`` if there is one.
     """
     docs = spread_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
-    tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
-    pieces = document_pieces(docs, tokenizer, DOCUMENT_LIMITS.tokens, END_ID, with_ids=bool(out_dir))
-    packed = pack(pieces, ["doc_id", "start"], DOCUMENT_LIMITS)
+    packed = pack_documents(docs, tokenizer_file(TOKENIZER, tokenizer_dir), with_ids=bool(out_dir))
     if out_dir:
         packed = materialize(packed)
         assemble(packed, DOCUMENT_LIMITS).write.parquet(f"{out_dir}/sequences.parquet")
