@@ -7,12 +7,14 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import words_of
 from tests.llm.test_suffix_dedup import without_repeats
 from tests.support import assert_matches_sql, assert_rows, read_frame
 from wardlens.llm.decontamination import benchmark_contamination
+from wardlens.llm.fingerprints import document_fingerprints
 from wardlens.llm.jaccard_join import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
 from wardlens.llm.language_id import document_languages
 from wardlens.llm.language_model import language_model_scores
@@ -32,38 +34,53 @@ def _is_held_out(doc_id: int, fold: int, folds: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % folds == fold
 
 
-def test_near_duplicate_classes_match_their_definition(spark, learning_dir):
-    assert_matches_sql(near_duplicate_classes(spark, learning_dir), learning_dir, NEAR_DUPLICATE_CLASSES_SQL)
+def test_near_duplicate_classes_match_their_definition(spark, learning_dir, tmp_path):
+    classes = near_duplicate_classes(spark, learning_dir, str(tmp_path))
+    assert_matches_sql(classes, learning_dir, NEAR_DUPLICATE_CLASSES_SQL)
+    class_of = pd.read_parquet(tmp_path / "classes.parquet").set_index("doc_id").component_id
+    links = pd.read_parquet(tmp_path / "links.parquet")
+    assert links.similarity.min() >= 0.8 and list(class_of[links.doc_a]) == list(class_of[links.doc_b])
 
 
-def test_repeated_lines_match_their_definition(spark, learning_dir):
-    assert_matches_sql(repeated_lines(spark, learning_dir), learning_dir, REPEATED_LINES_SQL)
+def test_repeated_lines_match_their_definition(spark, learning_dir, tmp_path):
+    assert_matches_sql(repeated_lines(spark, learning_dir, str(tmp_path)), learning_dir, REPEATED_LINES_SQL)
+    assert len(pd.read_parquet(tmp_path / "documents.parquet").text) == 1000
 
 
-def test_equal_texts_share_one_of_24_equal_shards(spark, learning_dir):
-    placed = balanced_shards(spark, learning_dir).toPandas().merge(read_frame(learning_dir, "documents"))
+def test_stored_fingerprints_tell_texts_apart_and_are_never_replaced(spark, small_dir, documents, tmp_path):
+    roots = dict(document_fingerprints(spark, small_dir, str(tmp_path)).select("doc_id", "tree.root").collect())
+    pairs = {(roots[doc_id], text) for doc_id, text in documents.text.items()}
+    assert len(pairs) == len(set(roots.values())) == documents.text.nunique()
+    with pytest.raises(AnalysisException, match="already exists"):
+        document_fingerprints(spark, small_dir, str(tmp_path))
+
+
+def test_equal_texts_share_one_of_24_equal_shards(spark, learning_dir, tmp_path):
+    placed = balanced_shards(spark, learning_dir, str(tmp_path)).toPandas().merge(read_frame(learning_dir, "documents"))
     encoded = placed.text.str.encode("utf-8")
     assert (placed["size"] == encoded.map(len) + 8).all() and (placed.text_crc32 == encoded.map(zlib.crc32)).all()
     assert placed.shard.nunique() == 24 and set(placed.shard.value_counts()) == {41, 42}
     assert (placed.groupby("text").shard.nunique() == 1).all()
+    written = spark.read.parquet(f"{tmp_path}/shards.parquet").select("shard", "slot", "text")
+    assert sorted(map(tuple, written.collect())) == sorted(zip(placed.shard, placed.slot, placed.text, strict=True))
 
 
-def test_quality_is_predicted_for_held_out_documents(spark, learning_dir):
-    scored = quality_scores(spark, learning_dir).toPandas().merge(read_frame(learning_dir, "labels"))
+def test_quality_is_predicted_for_held_out_documents(spark, learning_dir, tmp_path):
+    scored = quality_scores(spark, learning_dir, str(tmp_path)).toPandas().merge(read_frame(learning_dir, "labels"))
     assert list(scored.held_out) == [_is_held_out(doc_id, 1, 3) for doc_id in scored.doc_id]
     recall = (scored.predicted == scored.quality)[scored.held_out].groupby(scored.quality).mean()
     assert recall[0] > 0.8 and recall[1] > 0.97
 
 
-def test_repeated_passages_equal_a_count_of_all_windows(spark, small_dir, documents):
+def test_repeated_passages_equal_a_count_of_all_windows(spark, small_dir, documents, tmp_path):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in without_repeats(documents.text.to_dict(), 200)
     ]
-    assert_rows(repeated_passages(spark, small_dir), expected)
+    assert_rows(repeated_passages(spark, small_dir, str(tmp_path)), expected)
 
 
-def test_the_language_model_counts_only_training_documents(spark, small_dir, documents):
+def test_the_language_model_counts_only_training_documents(spark, small_dir, documents, tmp_path):
     tokens = {doc_id: [*words_of(text), None] for doc_id, text in documents.text.items()}
     counts = Counter(token for doc_id, own in tokens.items() if not _is_held_out(doc_id, 2, 7) for token in own)
     total = counts.total()
@@ -72,12 +89,13 @@ def test_the_language_model_counts_only_training_documents(spark, small_dir, doc
         + (sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own),)
         for doc_id, own in tokens.items()
     ]
-    scored = language_model_scores(spark, small_dir).where(F.col("score") < 0)
+    scored = language_model_scores(spark, small_dir, str(tmp_path)).where(F.col("score") < 0)
     assert_rows(scored.drop("score", "perplexity"), expected)
 
 
-def test_languages_are_predicted_for_held_out_documents(spark, learning_dir):
-    found = document_languages(spark, learning_dir).toPandas().merge(read_frame(learning_dir, "documents"))
+def test_languages_are_predicted_for_held_out_documents(spark, learning_dir, tmp_path):
+    predicted = document_languages(spark, learning_dir, str(tmp_path))
+    found = predicted.toPandas().merge(read_frame(learning_dir, "documents"))
     assert list(found.held_out) == [_is_held_out(doc_id, 0, 5) for doc_id in found.doc_id]
     assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.97
 
@@ -89,8 +107,18 @@ def test_documents_and_conversations_fill_their_sequences(spark, learning_dir):
         assert len(ids) == len(mask) == 2048 and sum(mask) <= 1536 and len(lengths) <= 16
 
 
-def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, learning_dir):
-    found = benchmark_contamination(spark, learning_dir).toPandas().merge(read_frame(learning_dir, "documents"))
+def test_written_sequences_hold_each_piece_at_its_reported_place(spark, small_dir, tmp_path):
+    pieces = packed_documents(spark, small_dir, str(tmp_path)).collect()
+    sequences = pd.read_parquet(tmp_path / "sequences.parquet").set_index("sequence_id").ids
+    assert {piece.sequence_id for piece in pieces} == set(sequences.index) and pieces
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert zlib.crc32(ids.astype("<u4")) == piece.ids_crc32
+
+
+def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, learning_dir, tmp_path):
+    report = benchmark_contamination(spark, learning_dir, str(tmp_path))
+    found = report.toPandas().merge(read_frame(learning_dir, "documents"))
     items = read_frame(learning_dir, "benchmark").text.str.upper()
     quotes = [any(item in text for item in items) for text in found.text.str.upper()]
     assert list(found.contaminated) == quotes and any(quotes) and len(found) == 1000
