@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING_COLUMNS, as_documents, ascii_lower, by_id, odd_rows, prose
 from tests.support import assert_rows, physical_plan
@@ -40,7 +41,7 @@ def _expected(texts: dict[int, str], choose) -> list[tuple]:
 
 
 def _outcome(cleaned):
-    return cleaned.selectExpr("doc_id", "coalesce(text, '')", "n_lines", "n_dropped")
+    return cleaned.select("doc_id", F.coalesce("text", F.lit("")), "n_lines", "n_dropped")
 
 
 def test_shared_lines_stay_only_in_the_first_document(spark):
@@ -59,8 +60,9 @@ def test_a_full_filter_and_a_shuffled_join_change_nothing(spark, as_if_large, mo
 
 
 def test_the_filter_holds_all_repeats_and_few_others(spark):
-    numbers = spark.range(100_000, numPartitions=3).selectExpr("if(id % 50 = 0, id DIV 50, id) AS id")
-    hashed = numbers.selectExpr("xxhash64(id) AS hash")
+    number = F.when(F.col("id") % 50 == 0, F.floor(F.col("id") / 50)).otherwise(F.col("id"))
+    numbers = spark.range(100_000, numPartitions=3).select(number.alias("id"))
+    hashed = numbers.select(F.xxhash64("id").alias("hash"))
     twice = seen_twice(hashed, lambda batches: (b["hash"].to_numpy().view(np.uint64) for b in batches), 100_000)
     hashes, counts = np.unique(hashed.toArrow()["hash"].to_numpy().view(np.uint64), return_counts=True)
     suspected = may_contain(twice, hashes)
