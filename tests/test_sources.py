@@ -41,6 +41,14 @@ def test_only_a_table_in_too_few_pieces_is_spread(spark, small_dir, messy_dir, m
     assert "Exchange" not in physical_plan(tables.read_cases(spark, messy_dir, spread=True))
 
 
+def test_a_table_is_spread_whatever_its_folder_is_called(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_TASK_BYTES", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    path = str(tmp_path / "ward é+100%20")
+    spark.range(10, numPartitions=1).write.parquet(path)
+    assert "Exchange" in physical_plan(tables.spread_out(spark.read.parquet(path), "id"))
+
+
 def test_a_rerun_replaces_the_set_and_a_failed_run_changes_nothing(spark, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError):

@@ -5,6 +5,7 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,10 +61,11 @@ def spread_out(df: DataFrame, key: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if cores <= 2 * len(uris):
         return df
-    row_groups = [size for uri in uris for size in files.row_group_bytes(spark, uri)]
-    tasks = min(cores, sum(row_groups) // MIN_TASK_BYTES)
-    readers = min(df.rdd.getNumPartitions(), len(row_groups))
-    return df.repartition(tasks, key) if tasks > 2 * max(readers, len(uris)) else df
+    tasks = min(cores, sum(files.usage(spark, unquote(uri)).bytes for uri in uris) // MIN_TASK_BYTES)
+    if tasks <= 2 * len(uris):
+        return df
+    readers = min(df.rdd.getNumPartitions(), sum(files.row_groups(spark, uri) for uri in uris))
+    return df.repartition(tasks, key) if tasks > 2 * readers else df
 
 
 def require_columns(df: DataFrame, required: Iterable[str], what: str) -> None:
