@@ -2,6 +2,7 @@
 
 from wardlens.__main__ import main
 from wardlens.llm import (
+    conversation_repair,
     decontamination,
     fingerprints,
     jaccard_join,
@@ -11,10 +12,13 @@ from wardlens.llm import (
     packing,
     quality,
     sharding,
+    substring_dedup,
     suffix_dedup,
+    whitening,
 )
 
 JOB_MODULES = (
+    conversation_repair,
     decontamination,
     fingerprints,
     jaccard_join,
@@ -24,7 +28,9 @@ JOB_MODULES = (
     packing,
     quality,
     sharding,
+    substring_dedup,
     suffix_dedup,
+    whitening,
 )
 
 if __name__ == "__main__":
