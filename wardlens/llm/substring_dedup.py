@@ -10,7 +10,6 @@ so a passage that a third of the corpus shares does not crowd a task. Windows ar
 """
 
 import itertools
-import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
