@@ -15,10 +15,11 @@ from wardlens.operators.ordering import latest_per_key
 from wardlens.operators.reshape import union_all
 from wardlens.operators.selection import flag_subsets
 from wardlens.registry import CASE_ID, FOLLOW_UP_FLAGS
+from wardlens.sources.csv_records import read_records
 from wardlens.sources.files import text_files
 from wardlens.sources.releases import history, publish
 from wardlens.sources.scratch import materialize, releasing_scratch, scratch_folder
-from wardlens.sources.sheet_import import DAY_FIRST, import_sheets, read_sheet_lines
+from wardlens.sources.sheet_import import DAY_FIRST, import_sheets
 from wardlens.sources.stores import RangedTable
 from wardlens.sources.tables import EXPORT_LINES, FOLLOWUP_CALLS, SHEET_LINES, SURGICAL_CASES, read_cases
 from wardlens.sources.ward_exports import EXPORT_FIELDS, parse_export_lines, read_export_files, rejected_lines
@@ -99,7 +100,7 @@ def import_registry_sheet(
 
     Files may be compressed. Anything in the folder that is no CSV or text file stops the job, and is named.
     """
-    return _import_lines(read_sheet_lines(spark, text_files(spark, data_dir, out_dir)), out_dir, date_format)
+    return _import_lines(read_records(spark, text_files(spark, data_dir, out_dir)), out_dir, date_format)
 
 
 def _stored_cases(spark: SparkSession, data_dir: str, store: str) -> RangedTable:
