@@ -1,15 +1,21 @@
 """Cohorts: the rows that pass a set of list and range filters."""
 
+import itertools
 import json
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import quote
 
 OPEN_RANGE = (None, None)
+WORD_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -36,33 +42,86 @@ def cohort_filter(df: DataFrame, cohort: Cohort) -> DataFrame:
     return df
 
 
-class _CohortList:
-    """The cohorts as one constant list of records, which a single predicate can walk."""
-
-    def __init__(self, cohorts: Mapping[int, Cohort]):
-        self.listed = sorted({name for cohort in cohorts.values() for name in cohort.allowed})
-        self.ranged = sorted({name for cohort in cohorts.values() for name in cohort.ranges})
-        records = [
-            {
-                "cohort_id": cohort_id,
-                "allowed": [list(cohort.allowed.get(name) or ()) for name in self.listed],
-                "ranges": [list(cohort.ranges.get(name, OPEN_RANGE)) for name in self.ranged],
-            }
-            for cohort_id, cohort in cohorts.items()
-        ]
-        schema = "array<struct<cohort_id: bigint, allowed: array<array<string>>, ranges: array<array<double>>>>"
-        self.records = F.from_json(F.lit(json.dumps(records)), schema)
-
-    def has_row(self, record: Column) -> Column:
-        """Whether the current row passes all filters of one of the records."""
-        passes = F.lit(True)
-        for at, name in enumerate(self.listed):
-            allowed = record["allowed"][at]
-            passes &= (F.size(allowed) == 0) | F.array_contains(allowed, F.col(quote(name)))
-        for at, name in enumerate(self.ranged):
-            value, low, high = F.col(quote(name)), record["ranges"][at][0], record["ranges"][at][1]
-            passes &= (low.isNull() | (value >= low)) & (high.isNull() | (value <= high))
-        return passes
+class _ColumnIndex(NamedTuple):
+    """Which cohorts let each value of a column pass, as integers with one bit for each cohort.
+
+    The values that filters name are the sorted ``bounds``. ``bitmaps`` has one entry for the values below each bound,
+    one for the bound itself, and at the end one for the values above all bounds and one for null.
+    """
+
+    value: Column
+    bound_type: str
+    bounds: list
+    bitmaps: list[int]
+
+    def bitmap(self, words: int) -> Column:
+        """The bitmap of the row's value as so many longs, found by bisection."""
+        bounds = _constant(self.bounds, self.bound_type)
+        strides = [1 << power for power in reversed(range(len(self.bounds).bit_length()))]
+
+        def advance(below: Column, stride: Column) -> Column:
+            return F.when(F.get(bounds, below + stride - 1) < self.value, below + stride).otherwise(below)
+
+        def entry(below: Column) -> Column:
+            place = 2 * below + F.get(bounds, below).eqNullSafe(self.value).cast("int")
+            return F.when(self.value.isNull(), len(self.bitmaps) - 1).otherwise(place)
+
+        distinct = {bitmap: number for number, bitmap in enumerate(dict.fromkeys(self.bitmaps))}
+        longs = [np.frombuffer(bitmap.to_bytes(8 * words, "little"), "<i8").tolist() for bitmap in distinct]
+        place = F.aggregate(_constant(strides, "int"), F.lit(0), advance, entry)
+        return _constant(longs, "array<long>")[_constant(list(map(distinct.get, self.bitmaps)), "int")[place]]
+
+
+def _constant(entries: list, entry_type: str) -> Column:
+    """A list as one literal. As JSON it reaches the JVM in one call, where each entry would otherwise take its own."""
+    return F.from_json(F.lit(json.dumps(entries)), f"array<{entry_type}>")
+
+
+def _list_index(name: str, cohorts: Sequence[Cohort]) -> _ColumnIndex:
+    unfiltered, listing = 0, {}
+    for bit, cohort in enumerate(cohorts):
+        unfiltered |= (not cohort.allowed.get(name)) << bit
+        for value in set(cohort.allowed.get(name) or ()) - {None}:
+            listing[value] = listing.get(value, 0) | 1 << bit
+    bounds = sorted(listing)
+    bitmaps = [unfiltered | own for value in bounds for own in (0, listing[value])]
+    return _ColumnIndex(F.col(quote(name)), "string", bounds, [*bitmaps, unfiltered, unfiltered])
+
+
+def _range_index(name: str, cohorts: Sequence[Cohort]) -> _ColumnIndex:
+    ranges = [tuple(cohort.ranges.get(name, OPEN_RANGE)) for cohort in cohorts]
+    bounds = sorted({float(bound) for own in ranges for bound in own if bound is not None})
+    entries = {bound: 2 * place + 1 for place, bound in enumerate(bounds)}
+    # A cohort's bit is switched on at the first entry of its range, and off after the last.
+    switches = [0] * (2 * len(bounds) + 2)
+    for bit, (low, high) in enumerate(ranges):
+        first, last = entries.get(low, 0), entries.get(high, 2 * len(bounds))
+        if first <= last:
+            switches[first] ^= 1 << bit
+            switches[last + 1] ^= 1 << bit
+    unfiltered = sum((own == OPEN_RANGE) << bit for bit, own in enumerate(ranges))
+    bitmaps = [*itertools.accumulate(switches[:-1], operator.xor), unfiltered]
+    return _ColumnIndex(F.col(quote(name)), "double", bounds, bitmaps)
+
+
+def with_cohort_ids(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
+    """Add ``cohort_ids``, the list of the cohorts that the row belongs to.
+
+    No cohort's filters are evaluated. Each filtered column's value is looked up in an index of the cohorts that let it
+    pass, and those bitmaps are intersected 64 cohorts at a time.
+    """
+    saved, ids = list(cohorts.values()), list(itertools.batched(cohorts, WORD_BITS))
+    indexes = [
+        *[_list_index(name, saved) for name in sorted({name for cohort in saved for name in cohort.allowed})],
+        *[_range_index(name, saved) for name in sorted({name for cohort in saved for name in cohort.ranges})],
+    ]
+    bitmaps = [index.bitmap(len(ids)) for index in indexes] or [_constant([-1] * len(ids), "long")]
+    passed = reduce(lambda one, other: F.zip_with(one, other, lambda a, b: a.bitwiseAND(b)), bitmaps)
+
+    def members(word: Column, own_ids: Column) -> Column:
+        return F.when(word != 0, F.filter(own_ids, lambda _, bit: F.getbit(word, bit) == 1)).otherwise(F.array())
+
+    return df.withColumn("cohort_ids", F.flatten(F.zip_with(passed, _constant(ids, "array<long>"), members)))
 
 
 def assign_cohorts(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
@@ -70,12 +129,6 @@ def assign_cohorts(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
 
     There is no join or shuffle, so an aggregation by cohort still reduces its rows in the task that reads them.
     """
-    saved, record = _CohortList(cohorts), F.col("_cohort")
-    members = df.withColumn("_cohort", F.explode(saved.records)).where(saved.has_row(record))
-    return members.withColumn("cohort_id", record["cohort_id"]).drop("_cohort")
-
-
-def with_cohort_ids(df: DataFrame, cohorts: Mapping[int, Cohort]) -> DataFrame:
-    """Add ``cohort_ids``, the list of the cohorts that the row belongs to."""
-    saved = _CohortList(cohorts)
-    return df.withColumn("cohort_ids", F.filter(saved.records, saved.has_row)["cohort_id"])
+    # Before a plain explode, Spark would work the list out a second time to see whether it is empty.
+    members = with_cohort_ids(df, cohorts).withColumn("cohort_id", F.explode_outer("cohort_ids"))
+    return members.where(F.col("cohort_id").isNotNull()).drop("cohort_ids")
