@@ -23,6 +23,10 @@ SHRUNK_LIMITS = {
     "operators.neighbours.TASK_ROWS": 64,
     "operators.neighbours.MAX_TASKS": 16,
     "operators.neighbours.SAMPLE_PER_REGION": 32,
+    "operators.neighbour_graph.TILE_ROWS": 64,
+    "operators.array_sums.FETCHED_TASKS": 0,
+    "operators.array_sums.CHUNK_NUMBERS": 64,
+    "models.boosting.TASK_PAIRS": (1000, 1500),
     "models.fitting.MAX_TASK_ROWS": 300,
     "sources.stores.KEYS_PER_RANGE": 500,
 }

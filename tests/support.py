@@ -11,7 +11,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 RELATIVE_TOLERANCE = 1e-9
 ABSOLUTE_TOLERANCE = 1e-9
@@ -92,3 +93,21 @@ def physical_plan(df: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()
+
+
+def as_learning_rows(spark: SparkSession, features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> DataFrame:
+    """The rows as sample 0 of a table to learn from, each with its place as its key."""
+    columns = {"sample": np.zeros(len(labels), np.int32), "key": np.arange(len(labels)), "label": np.int32(labels)}
+    return spark.createDataFrame(pa.table({**columns, "weight": weights, "features": features.tolist()}))
+
+
+def count_calls(monkeypatch: pytest.MonkeyPatch, module: object, name: str) -> list[tuple]:
+    """A list that gains the positional arguments of every call to the module's function."""
+    calls, function = [], getattr(module, name)
+
+    def recorded(*arguments, **options):
+        calls.append(arguments)
+        return function(*arguments, **options)
+
+    monkeypatch.setattr(module, name, recorded)
+    return calls

@@ -16,7 +16,7 @@ from wardlens.models import logistic
 from wardlens.models.boosting import TreeSettings
 from wardlens.models.logistic import LogisticSettings
 from wardlens.models.risk_model import RiskModel
-from wardlens.models.tuning import TREE_GRID
+from wardlens.models.tuning import PENALISED_TREE_GRID, TREE_GRID
 from wardlens.plans import sampling, training
 from wardlens.sources.releases import latest
 from wardlens.sources.tables import read_cases
@@ -116,16 +116,19 @@ def test_tree_search_saves_the_best_candidate(spark, learning_dir, tmp_path):
     assert trials[0].mean_auc < trials[1].mean_auc
     _assert_best_is_marked(trials)
     best = next(row for row in trials if row.is_best)
-    trees = RiskModel.load_latest(spark, str(tmp_path)).classifier.model.trees
-    assert (len(trees), max(tree.depth for tree in trees)) == (best.trees, best.max_depth)
+    forest = RiskModel.load_latest(spark, str(tmp_path)).classifier
+    assert (forest.tree.max(), int(np.log2(forest.node.max()))) == (best.trees, best.max_depth)
 
 
 def test_the_full_search_covers_the_penalty_grid_and_fifty_tree_settings():
     assert len(set(training.FULL_SEARCH.logistic)) == 35
     assert list(training.FULL_SEARCH.logistic) == sorted(training.FULL_SEARCH.logistic)
-    assert len({settings[:5] for settings in training.FULL_SEARCH.trees}) == 50
-    for name, values in TREE_GRID.items():
-        assert {getattr(settings, name) for settings in training.FULL_SEARCH.trees} == set(values)
+    for candidates, grid in ((training.TREE_CANDIDATES, TREE_GRID), (training.FULL_SEARCH.trees, PENALISED_TREE_GRID)):
+        assert len({settings[: len(grid)] for settings in candidates}) == 50
+        # Independent draws seldom differ in nothing but their number of trees.
+        assert len({settings[1:] for settings in candidates}) >= 38
+        for name, values in grid.items():
+            assert {getattr(settings, name) for settings in candidates} == set(values)
 
 
 def test_the_routine_search_varies_depth_and_step_within_the_grid():

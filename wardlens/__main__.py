@@ -29,6 +29,8 @@ OPTIONS = {
     "model_dir": {"help": "output folder of a training job, to use in place of the deployed model"},
     "fmt": {"choices": sorted(FORMAT_OPTIONS), "help": "format of the written tables"},
     "search": {"choices": sorted(SEARCHES), "help": "which candidate settings to tune over"},
+    "max_bins": {"type": int, "help": "most bins into which trees cut a feature; up to so many levels stay apart"},
+    "recall": {"type": float, "help": "share of SMOTE's neighbours that must be true nearest ones; 1 for all"},
     "files_per_batch": {"type": int, "help": "most files that one micro-batch reads"},
     "every": {"help": "keep running, and look for new files at this interval, such as '1 minute'"},
 }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import compiled_apart
 from wardlens.models.fitting import fit_on_samples
-from wardlens.operators.vectors import as_matrix
+from wardlens.operators.vectors import as_matrix, sigmoid
 from wardlens.sources.releases import Release
 from wardlens.sources.small import small_table
 
@@ -43,6 +43,10 @@ class LogisticModel(NamedTuple):
     intercept: float
     coefficients: tuple[float, ...]
 
+    def margins(self, matrix: np.ndarray) -> np.ndarray:
+        """The log-odds of each row of a matrix of features; equal rows get exactly the same."""
+        return self.intercept + (matrix * self.coefficients).sum(axis=1)
+
     def score(self, df: DataFrame) -> DataFrame:
         """Replace ``features`` with their ``probability``."""
         features = F.col("features")
@@ -61,10 +65,6 @@ class LogisticModel(NamedTuple):
         return cls(row.intercept, tuple(row.coefficients))
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
-
-
 def train_logistic(
     samples: DataFrame, candidates: Sequence[LogisticSettings], tolerance: float = USUAL_TOLERANCE
 ) -> dict[int, list[LogisticModel]]:
@@ -92,18 +92,6 @@ def train_logistic(
     return fit_on_samples(samples, lambda _: vector, candidates, fit, store=len(candidates) > 1)
 
 
-def score_logistic_models(rows: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
-    """Each row's ``label`` with its ``score`` under every ``candidate``, as one product of matrices."""
-    intercepts, slopes = (np.array(part) for part in zip(*models, strict=True))
-
-    def scores(vectors: pa.Array) -> pa.Array:
-        table = _sigmoid(intercepts + as_matrix(vectors) @ slopes.T)
-        return pa.ListArray.from_arrays(np.arange(0, table.size + 1, len(slopes)), table.ravel())
-
-    scored = rows.select("label", F.arrow_udf(scores, "array<double>")("features").alias("scores"))
-    return scored.select("label", F.posexplode_outer("scores").alias("candidate", "score"))
-
-
 def refine_ridge(rows: DataFrame, model: LogisticModel, c: float) -> LogisticModel:
     """Take a ridge model that was fitted on the rows the rest of the way to its minimum.
 
@@ -133,7 +121,7 @@ def _loss_derivatives(rows: DataFrame, model: LogisticModel) -> tuple[np.ndarray
         for batch in batches:
             vectors, weights = as_matrix(batch["features"]), batch["weight"].to_numpy()
             design = np.column_stack([np.ones(len(vectors)), vectors])
-            fitted = _sigmoid(design @ terms)
+            fitted = sigmoid(design @ terms)
             sums[0] += design.T @ (weights * (fitted - batch["label"].to_numpy()))
             sums[1:] += design.T * (weights * fitted * (1 - fitted)) @ design
         yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})

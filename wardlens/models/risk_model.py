@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.models.boosting import Forest
+from wardlens.models.forest import FOREST_TABLE, Forest
 from wardlens.models.logistic import LogisticModel
 from wardlens.operators.encoding import ColumnCodes, Vocabulary
 from wardlens.operators.features import Feature, FeatureEncoder, Scaler
@@ -50,9 +50,9 @@ class RiskModel:
     @classmethod
     def load(cls, release: Release) -> Self:
         """Reopen a model that was saved to the release."""
-        if not (release.has("forest") or release.has("logistic")):
+        if not (release.has(FOREST_TABLE) or release.has("logistic")):
             raise ModelNotFoundError(f"No saved model in {release.path}")
-        classifier = (Forest if release.has("forest") else LogisticModel).load(release)
+        classifier = (Forest if release.has(FOREST_TABLE) else LogisticModel).load(release)
         scaler = Scaler.from_table(release.read("scaling")) if release.has("scaling") else None
         return cls(FeatureEncoder.load(release), scaler, classifier)
 

@@ -1,6 +1,6 @@
 """Rows of numbers as ``array<double>`` columns, which tasks can view as NumPy matrices."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,3 +28,14 @@ def runs_of(keys: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)
     return zip(distinct.tolist(), np.split(order, starts)[1:], strict=True)
+
+
+def groups_of(rows: pa.Table | pa.RecordBatch, key: str) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    """Each distinct value of an integer column with the rows that have it."""
+    for value, places in runs_of(rows[key].to_numpy()):
+        yield value, rows if len(places) == len(rows) else rows.take(places)
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """The probability that goes with each log-odds."""
+    return 0.5 + 0.5 * np.tanh(margins / 2)

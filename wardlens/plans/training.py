@@ -4,10 +4,7 @@ Every job that produces a model publishes it with its fills, codes, scaling and
 that ``RiskModel.load_latest`` can score with it.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,38 +12,32 @@ from pyspark.sql import functions as F
 from wardlens.functions.clinical import with_derived
 from wardlens.functions.risk import prediction
 from wardlens.models import tuning
-from wardlens.models.boosting import Forest, TreeSettings
+from wardlens.models.binning import MAX_BINS
+from wardlens.models.boosting import TreeSettings, train_boosted_trees
 from wardlens.models.experiment import Experiment
+from wardlens.models.forest import LEAF, Forest
 from wardlens.models.logistic import STRICT_TOLERANCE, LogisticSettings, refine_ridge, train_logistic
 from wardlens.models.risk_model import RiskModel
-from wardlens.models.tuning import ALL_FOLDS, LOGISTIC, TREES, Learner, Tuned
+from wardlens.models.search import Search, Tuned, Variant, tune
+from wardlens.models.tuning import ALL_FOLDS, LOGISTIC, TREES
 from wardlens.operators import evaluation
+from wardlens.operators.neighbour_graph import EXACT, RECALL
 from wardlens.operators.reshape import union_all
 from wardlens.operators.sampling import HELD_OUT, TEST_SHARE, split_name, stratified_folds
 from wardlens.plans.evaluation import model_metrics, rank_models
 from wardlens.plans.feature_selection import saved_features
 from wardlens.plans.matrices import labelled
-from wardlens.registry import CASE_ID, PREDICTORS
-from wardlens.session import concurrently
+from wardlens.registry import CASE_ID, DATE_COLUMNS, PREDICTORS
 from wardlens.sources.releases import Release, publish
-from wardlens.sources.scratch import materialize, releasing_scratch
+from wardlens.sources.scratch import releasing_scratch, scratch_folder
 from wardlens.sources.small import small_table
 from wardlens.sources.tables import read_cases
 
 TOP_FEATURES = 20
+TOP_DRIVERS = 3
 RIDGE = LogisticSettings(c=1.0, l1_ratio=0.0)
 PENALTY_COMPARISON = tuple(LogisticSettings(c=0.01, l1_ratio=ratio) for ratio in (0.0, 0.5, 1.0))
 
-_TRIAL_RESULTS = "fold_aucs array<double>, mean_auc double, is_best boolean"
-
-
-class Variant(NamedTuple):
-    """A learner, and whether it meets the class imbalance with SMOTE rather than with weights."""
-
-    learner: Learner
-    oversample: bool
-
-
 VARIANTS = {
     "logistic_weighted": Variant(LOGISTIC, oversample=False),
     "logistic_smote": Variant(LOGISTIC, oversample=True),
@@ -54,22 +45,25 @@ VARIANTS = {
     "trees_smote": Variant(TREES, oversample=True),
 }
 
+# Every pass fetches sums for each bin of each model, so the searches over fifty candidates cut more coarsely.
+WIDE_SEARCH_BINS = 32
+LOGISTIC_CANDIDATES = tuple(tuning.grid_candidates(LogisticSettings, tuning.LOGISTIC_GRID))
+TREE_CANDIDATES = tuple(tuning.random_tree_candidates(tuning.TREE_GRID))
+FULL_SEARCH = Search(
+    LOGISTIC_CANDIDATES,
+    tuple(tuning.random_tree_candidates(tuning.PENALISED_TREE_GRID)),
+    max_bins=WIDE_SEARCH_BINS,
+    recall=EXACT,
+)
+SEARCHES = {"routine": Search(), "full": FULL_SEARCH}
 
-@dataclass(frozen=True)
-class Search:
-    """The candidates that each learner chooses among, and how the winner is found.
-
-    The default is a short list from the same grids as ``FULL_SEARCH``, for routine retraining.
-    ``rank_by`` is the held-out ``roc_auc``, or ``cv_auc`` to keep the held-out cases out of the choice.
-    """
-
-    logistic: Sequence[LogisticSettings] = (LogisticSettings(c=0.01, l1_ratio=0.5), LogisticSettings(c=1.0))
-    trees: Sequence[TreeSettings] = (TreeSettings(100, 3, 0.1, 0.9, 0.9), TreeSettings(100, 4, 0.05, 0.8, 0.8))
-    rank_by: str = "roc_auc"
-
+# The table of finished trials lies beside a job's releases, under this name.
+TRIALS = "finished_trials"
 
-FULL_SEARCH = Search(tuning.grid_candidates(LogisticSettings, tuning.LOGISTIC_GRID), tuning.random_tree_candidates())
-SEARCHES = {"routine": Search(), "full": FULL_SEARCH}
+_LOGISTIC_SETTINGS = "c double, l1_ratio double"
+_TREE_SETTINGS = "trees int, max_depth int, learning_rate double, row_share double, column_share double"
+_TRIAL_RESULTS = "fold_aucs array<double>, mean_auc double, is_best boolean"
+_NODES = "tree int, node int, feature string, threshold double, leaf_value double, cases bigint, positives bigint"
 
 
 def _split_cases(cases: DataFrame, features: Sequence[str] = PREDICTORS) -> DataFrame:
@@ -83,8 +77,19 @@ def _save(spark: SparkSession, out_dir: str | None, model: RiskModel, **reports:
         model.save(release, **reports)
 
 
-def _on_all_cases(spark: SparkSession, data_dir: str) -> Experiment:
-    return Experiment(labelled(read_cases(spark, data_dir, spread=True)).withColumn("fold", F.lit(0)))
+def _on_all_cases(spark: SparkSession, data_dir: str, features: Sequence[str] = PREDICTORS) -> Experiment:
+    return Experiment(labelled(read_cases(spark, data_dir, spread=True)).withColumn("fold", F.lit(0)), features)
+
+
+def _weighted_trees(experiment: Experiment, max_bins: int) -> RiskModel:
+    (fitted,) = train_boosted_trees(experiment.weighted(TREES), {ALL_FOLDS: [TreeSettings()]}, max_bins)
+    return experiment.model(TREES, fitted[ALL_FOLDS, TreeSettings()])
+
+
+def _tune_alone(spark: SparkSession, data_dir: str, out_dir: str | None, name: str, search: Search) -> Tuned:
+    cases = _split_cases(read_cases(spark, data_dir, spread=True))
+    _, tuned = tune(cases, PREDICTORS, {name: VARIANTS[name]}, search, out_dir and f"{out_dir}/{TRIALS}")
+    return tuned[name]
 
 
 @releasing_scratch
@@ -118,43 +123,99 @@ def logistic_penalty_coefficients(spark: SparkSession, data_dir: str) -> DataFra
 
 
 @releasing_scratch
-def boosted_trees_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def boosted_trees_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bins: int = MAX_BINS
+) -> DataFrame:
     """Train and save 100 class-weighted boosted trees, which can learn thresholds and interactions.
 
     Returns every labelled case's probability with its ``split``, so that overfitting shows as a gap
     between the two.
     """
     experiment = Experiment(_split_cases(read_cases(spark, data_dir, spread=True)))
-    (forest,) = TREES.fit(experiment.weighted(TREES), [TreeSettings()])[ALL_FOLDS]
-    model = experiment.model(TREES, forest)
+    model = _weighted_trees(experiment, max_bins)
     _save(spark, out_dir, model)
     predicted = prediction(F.col("probability")).alias("prediction")
     return experiment.scores(model).select(CASE_ID, "label", split_name().alias("split"), "probability", predicted)
 
 
+@releasing_scratch
+def export_tree_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bins: int = MAX_BINS
+) -> DataFrame:
+    """Train 100 class-weighted trees on all of ``training_matrix``, and publish them as a table that anyone can follow.
+
+    One row per ``tree`` and ``node``. From node ``n`` a case goes to ``2n`` if its encoded ``feature`` is at most the
+    ``threshold``, and else to ``2n + 1``; its log-odds are the sum of the ``leaf_value`` that it reaches in each tree.
+    ``cases`` and ``positives`` say on how many patients a node rests. Writes these rows as ``tree_nodes``, with the
+    model and its column order, fills, codes and date minimums. Unless both outcomes occur, there is no model.
+    """
+    if labelled(read_cases(spark, data_dir)).select("label").distinct().count() < 2:
+        return small_table(spark, [], _NODES)
+    experiment = _on_all_cases(spark, data_dir, (*DATE_COLUMNS, *PREDICTORS))
+    model = _weighted_trees(experiment, max_bins)
+    counted = model.classifier.table(spark).join(model.classifier.node_counts(experiment.matrix), ["tree", "node"])
+    splits = F.col("feature") != LEAF
+    nodes = counted.select(
+        "tree",
+        "node",
+        F.get(F.lit(experiment.encoder.names), "feature").alias("feature"),
+        F.when(splits, F.col("threshold")).alias("threshold"),
+        F.when(~splits, F.col("value")).alias("leaf_value"),
+        "cases",
+        "positives",
+    )
+    with publish(spark, out_dir) as release:
+        model.save(release, tree_nodes=nodes)
+    return release.read("tree_nodes")
+
+
+@releasing_scratch
+def case_risk_drivers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Explain every case's risk under a tree model by the three features that move it most.
+
+    Each split on a case's way through a tree changes the value that the tree would give it, and that change is put down
+    to the split's feature. The ``contribution`` of all features and the model's ``baseline`` add up to the case's
+    ``log_odds``. Ties go to the earlier feature. The trees are those last published in ``model_dir``, or else are
+    trained as in ``boosted_trees_risk``.
+    """
+    cases = read_cases(spark, data_dir, spread=True)
+    if model_dir:
+        model = RiskModel.load_latest(spark, model_dir)
+    else:
+        model = _weighted_trees(Experiment(_split_cases(cases)), MAX_BINS)
+    forest, encoder = model.classifier, model.encoder
+    if not isinstance(forest, Forest):
+        raise ValueError(f"The model in {model_dir} is not one of trees")
+    encoded = encoder.transform(with_derived(cases, *encoder.sources()), [CASE_ID])
+    moves = encoded.select(CASE_ID, forest.contributions().alias("moves"), F.lit(forest.baseline).alias("baseline"))
+    ranked = F.transform("moves", lambda move, place: F.struct(-F.abs(move), place.alias("place"), move.alias("move")))
+    totalled = moves.withColumn("log_odds", F.aggregate("moves", "baseline", lambda total, move: total + move))
+    drivers = totalled.select("*", F.posexplode_outer(F.slice(F.sort_array(ranked), 1, TOP_DRIVERS)).alias("at", "top"))
+    return drivers.select(
+        CASE_ID,
+        (F.col("at") + 1).alias("driver_rank"),
+        F.get(F.lit(encoder.names), "top.place").alias("feature"),
+        F.col("top.move").alias("contribution"),
+        "baseline",
+        "log_odds",
+    )
+
+
 @releasing_scratch
 def logistic_grid_search(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    candidates: Sequence[LogisticSettings] = FULL_SEARCH.logistic,
+    candidates: Sequence[LogisticSettings] = LOGISTIC_CANDIDATES,
 ) -> DataFrame:
     """Cross-validate the class-weighted logistic model over the penalty grid, then refit and save the best.
 
     Penalties depend on scale, so fills, codes and scaling are learned afresh for each fold.
     """
-    cases = materialize(_split_cases(read_cases(spark, data_dir, spread=True)).where(F.col("fold") != HELD_OUT))
-
-    def prepare(sample: int) -> tuple[Experiment, DataFrame]:
-        experiment = Experiment(cases, unseen=[sample])
-        return experiment, experiment.training(LOGISTIC).withColumn("sample", F.lit(sample))
-
-    experiments, parts = zip(*concurrently(spark, [partial(prepare, n) for n in tuning.EVERY_SAMPLE]), strict=True)
-    samples = union_all(parts)
-    tuned = tuning.tune(samples, tuning.weighted(samples, LOGISTIC), LOGISTIC, candidates)
-    rows = [(*trial.settings, trial.fold_aucs, trial.mean_auc, trial is tuned.best) for trial in tuned.trials]
-    trials = small_table(spark, rows, f"c double, l1_ratio double, {_TRIAL_RESULTS}")
-    _save(spark, out_dir, experiments[ALL_FOLDS].model(LOGISTIC, tuned.classifier), trials=trials)
+    tuned = _tune_alone(spark, data_dir, out_dir, "logistic_weighted", Search(logistic=candidates))
+    rows = [(*own.settings, own.fold_aucs, own.mean_auc, own is tuned.best) for own in tuned.candidates]
+    trials = small_table(spark, rows, f"{_LOGISTIC_SETTINGS}, {_TRIAL_RESULTS}")
+    _save(spark, out_dir, tuned.model, trials=trials)
     return trials
 
 
@@ -163,69 +224,64 @@ def boosted_random_search(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    candidates: Sequence[TreeSettings] = FULL_SEARCH.trees,
+    candidates: Sequence[TreeSettings] = TREE_CANDIDATES,
+    max_bins: int = WIDE_SEARCH_BINS,
 ) -> DataFrame:
-    """Cross-validate class-weighted boosted trees over 50 sampled settings, then refit and save the best."""
-    experiment = Experiment(_split_cases(read_cases(spark, data_dir, spread=True)))
-    samples = tuning.as_samples(experiment.training(TREES))
-    tuned = tuning.tune(samples, tuning.weighted(samples, TREES), TREES, candidates)
+    """Cross-validate class-weighted boosted trees over 50 sampled settings, then refit and save the best.
+
+    All 250 models grow in the same passes. A rerun with the same ``out_dir`` resumes after the finished trials.
+    """
+    tuned = _tune_alone(spark, data_dir, out_dir, "trees_weighted", Search(trees=candidates, max_bins=max_bins))
     rows = []
-    for number, trial in enumerate(tuned.trials, 1):
-        searched = [getattr(trial.settings, name) for name in tuning.TREE_GRID]
-        rows.append((number, *searched, trial.fold_aucs, trial.mean_auc, trial is tuned.best))
-    settings = "trees int, max_depth int, learning_rate double, row_share double, column_share double"
-    trials = small_table(spark, rows, f"candidate int, {settings}, {_TRIAL_RESULTS}")
-    _save(spark, out_dir, experiment.model(TREES, tuned.classifier), trials=trials)
+    for number, own in enumerate(tuned.candidates, 1):
+        searched = [getattr(own.settings, name) for name in tuning.TREE_GRID]
+        rows.append((number, *searched, own.fold_aucs, own.mean_auc, own is tuned.best))
+    trials = small_table(spark, rows, f"candidate int, {_TREE_SETTINGS}, {_TRIAL_RESULTS}")
+    _save(spark, out_dir, tuned.model, trials=trials)
     return trials
 
 
 def _top_features(spark: SparkSession, names: Sequence[str], forests: dict[str, Forest]) -> DataFrame:
     rows = []
     for variant, forest in forests.items():
-        shares = zip(names, forest.importances(), strict=True)
+        shares = zip(names, forest.importances(len(names)), strict=True)
         top = sorted(shares, key=lambda share: (-share[1], share[0]))[:TOP_FEATURES]
         rows += [(variant, rank, *share) for rank, share in enumerate(top, 1)]
     return small_table(spark, rows, "variant string, importance_rank int, feature string, importance double")
 
 
 @releasing_scratch
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, recall: float = RECALL) -> DataFrame:
     """Show what the boosted trees rely on, and whether that depends on how the classes were balanced.
 
     Twenty rows for each of the two variants: the predictors with the largest shares of the total split
-    gain.
+    gain. With a ``recall`` of 1, SMOTE's neighbours are searched exactly.
     """
     experiment = Experiment(_split_cases(read_cases(spark, data_dir, spread=True)))
     variants = {
         "trees_weighted": experiment.weighted(TREES),
-        "trees_smote": tuning.oversampled(experiment.training(TREES), [ALL_FOLDS]),
+        "trees_smote": tuning.oversampled(tuning.as_samples(experiment.training(TREES), [ALL_FOLDS]), recall),
     }
-    # As two samples of one table, both variants are trained side by side.
+    # As two samples of one table, both variants are trained in the same passes.
     samples = union_all(rows.withColumn("sample", F.lit(sample)) for sample, rows in enumerate(variants.values()))
-    fitted = TREES.fit(samples, [TreeSettings()])
-    forests = {name: fitted[sample][0] for sample, name in enumerate(variants)}
+    (fitted,) = train_boosted_trees(samples, dict.fromkeys(range(len(variants)), [TreeSettings()]))
+    forests = {name: fitted[sample, TreeSettings()] for sample, name in enumerate(variants)}
     return _top_features(spark, experiment.encoder.names, forests)
 
 
-def _tune_variants(spark: SparkSession, experiment: Experiment, search: Search) -> dict[str, Tuned]:
-    rows = {learner: experiment.training(learner) for learner in (LOGISTIC, TREES)}
-
-    def tune(learner: Learner, oversample: bool) -> Tuned:
-        samples = tuning.as_samples(rows[learner])
-        learning = tuning.oversampled(rows[learner]) if oversample else tuning.weighted(samples, learner)
-        return tuning.tune(samples, learning, learner, search.trees if learner is TREES else search.logistic)
-
-    tuned = concurrently(spark, [partial(tune, *variant) for variant in VARIANTS.values()])
-    return dict(zip(VARIANTS, tuned, strict=True))
+def write_trained(
+    cases: DataFrame, release: Release, features: Sequence[str], search: Search, trials: str | None
+) -> DataFrame:
+    """Write what ``train_risk_model`` describes for raw or cleaned cases, and return the held-out scores."""
+    return _write_comparison(release, *tune(_split_cases(cases, features), features, VARIANTS, search, trials), search)
 
 
-def write_trained(cases: DataFrame, release: Release, features: Sequence[str], search: Search) -> DataFrame:
-    """Write what ``train_risk_model`` describes for raw or cleaned cases, and return the held-out scores."""
+def _write_comparison(
+    release: Release, experiment: Experiment, tuned: Mapping[str, Tuned], search: Search
+) -> DataFrame:
+    """Judge the refitted variants on the held-out cases, save the winner with all reports, and return the scores."""
     spark, by = release.spark, ["variant"]
-    experiment = Experiment(_split_cases(cases, features), features)
-    tuned = _tune_variants(spark, experiment, search)
-    models = {name: experiment.model(VARIANTS[name].learner, tuned[name].classifier) for name in VARIANTS}
-
+    models = {name: own.model for name, own in tuned.items()}
     scores = union_all(experiment.scores(model).withColumn("variant", F.lit(name)) for name, model in models.items())
     scores = scores.where(F.col("fold") == HELD_OUT).select("variant", CASE_ID, "label", "probability")
     held_out = release.write("held_out_scores", scores)
@@ -247,7 +303,7 @@ def write_trained(cases: DataFrame, release: Release, features: Sequence[str], s
         F.current_timestamp().alias("trained_at"),
     )
     points = evaluation.curve_points(judged, by)
-    forests = {name: tuned[name].classifier for name, variant in VARIANTS.items() if variant.learner is TREES}
+    forests = {name: models[name].classifier for name, variant in VARIANTS.items() if variant.learner == TREES}
     models[winner.first().variant].save(
         release,
         model_metadata=metadata,
@@ -278,7 +334,44 @@ def train_risk_model(
     candidates; ``source`` may be the cleaned table. The winner has the highest ROC-AUC on the
     held-out fifth. Writes it with ``model_metadata``, and for all four variants the
     ``model_comparison``, confusion matrices, classification reports, curves and feature importance.
+    A rerun with the same ``out_dir`` resumes after the finished trials.
     """
     cases, features = read_cases(spark, data_dir, spread=True, source=source), saved_features(spark, features_dir)
     with publish(spark, out_dir) as release:
-        return write_trained(cases, release, features, search or Search())
+        return write_trained(cases, release, features, search or Search(), out_dir and f"{out_dir}/{TRIALS}")
+
+
+@releasing_scratch
+def tune_risk_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    features_dir: str | None = None,
+    source: str | None = None,
+    search: Search = FULL_SEARCH,
+) -> DataFrame:
+    """Run the whole search behind ``train_risk_model``, and report every trial.
+
+    Both logistic variants try 35 penalties and both tree variants 50 drawn settings, on five folds, with SMOTE on the
+    true five nearest neighbours. One row per ``variant``, ``candidate`` and ``fold``; ``is_best`` marks each variant's
+    highest mean ``auc``. Trials are added to ``finished_trials`` in ``out_dir`` as they end. A rerun repeats none of
+    those, unless the training cases or the settings differ. The four winners are refitted, compared and saved as in
+    ``train_risk_model``, with the returned rows as ``trials``.
+    """
+    out_dir, features = out_dir or scratch_folder(spark), saved_features(spark, features_dir)
+    cases = _split_cases(read_cases(spark, data_dir, spread=True, source=source), features)
+    experiment, tuned = tune(cases, features, VARIANTS, search, f"{out_dir}/{TRIALS}")
+    names = (*LogisticSettings._fields, *TreeSettings._fields)
+    rows = [
+        (variant, number, fold, *map(candidate.settings._asdict().get, names), *outcome, candidate is own.best)
+        for variant, own in tuned.items()
+        for number, candidate in enumerate(own.candidates, 1)
+        for fold, outcome in enumerate(candidate.outcomes)
+    ]
+    schema = (
+        f"variant string, candidate int, fold int, {_LOGISTIC_SETTINGS}, {_TREE_SETTINGS}, leaf_l1 double,"
+        " leaf_l2 double, fitted_rows bigint, validation_rows bigint, auc double, is_best boolean"
+    )
+    with publish(spark, out_dir) as release:
+        _write_comparison(release, experiment, tuned, search)
+        return release.write("trials", small_table(spark, rows, schema).coalesce(1))
