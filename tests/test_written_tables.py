@@ -22,6 +22,7 @@ from wardlens.plans import (
     quality,
     scoring,
 )
+from wardlens.plans.count_panels import COUNT_PANELS
 from wardlens.sources.releases import latest
 
 
@@ -75,10 +76,15 @@ def test_the_wide_crosstab_matches_pandas(spark, messy_dir, messy_cases):
     assert_rows(dashboard.insurance_by_governorate(spark, messy_dir), expected.itertuples())
 
 
-def test_too_many_levels_for_the_wide_crosstab_do_not_stop_the_long_one(spark, small_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("wardlens.operators.aggregates.MAX_PIVOT_COLUMNS", 1)
-    assert_matches_sql(dashboard.crosstabs(spark, small_dir, str(tmp_path)), small_dir, dashboard_sql.CROSSTABS)
-    assert not latest(spark, str(tmp_path)).has("insurance_by_governorate")
+def test_a_crosstab_too_wide_for_one_table_is_written_in_blocks(spark, messy_dir, messy_cases, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlens.operators.aggregates.MAX_PIVOT_COLUMNS", 4)
+    assert_matches_sql(dashboard.crosstabs(spark, messy_dir, str(tmp_path)), messy_dir, dashboard_sql.CROSSTABS)
+    expected, release = pd.crosstab(messy_cases.governorate, messy_cases.insurance), latest(spark, str(tmp_path))
+    starts = range(0, expected.shape[1], 4)
+    names = ["insurance_by_governorate", *[f"insurance_by_governorate_{n + 2}" for n in range(len(starts))]]
+    assert len(starts) > 1 and not release.has(names.pop())
+    for name, start in zip(names, starts, strict=True):
+        assert_rows(release.read(name), expected.iloc[:, start : start + 4].itertuples())
 
 
 def test_the_indicator_layout_tells_what_each_position_means(spark, messy_dir, messy_cases, tmp_path):
@@ -121,14 +127,14 @@ def test_one_cohort_can_be_read_alone(spark, messy_dir, tmp_path):
 def test_a_refreshed_panel_equals_the_panel_of_that_cohort_alone(spark, messy_dir, tmp_path):
     manifest = dashboard.refresh_dashboard(spark, messy_dir, str(tmp_path)).toPandas()
     release = latest(spark, str(tmp_path))
-    assert manifest.table_name.nunique() == len(dashboard.COHORT_PANELS) + 3
+    assert manifest.table_name.nunique() == 21
     for name, own in manifest.groupby("table_name"):
         counts = _written(spark, tmp_path, name).cohort_id.value_counts()
         assert_same_rows(zip(own.cohort_id, own.row_count, strict=True), counts.items())
 
     members = cohort_filter(release.read(cleaning.CLEANED), cohorts.read_cohorts(spark, messy_dir).cohorts[3])
     assert 10 < members.count() < 1000
-    for panel in dashboard.COHORT_PANELS:
+    for panel in (*dashboard.MEASURE_PANELS, *[getattr(panels, own.__name__) for own in COUNT_PANELS]):
         assert_rows(release.read(panel.__name__).where("cohort_id = 3").drop("cohort_id"), panel(members).collect())
     overview = release.read("overview").where("cohort_id = 3").drop("cohort_id", "share_pct")
     assert_rows(overview, panels.key_figures(members).collect())

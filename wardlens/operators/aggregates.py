@@ -1,6 +1,6 @@
 """Counts, rates, cross-tabulations and histograms: the tables behind charts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,12 @@ def predicate_rate(df: DataFrame, conditions: Mapping[str, Column], by: Sequence
 
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Each non-null value's count ``n``, ``share_pct`` of its column and ``value_rank``, commonest first."""
-    ranked = row_numbers(count_values(df, columns, by), [*by, "column_name"], [F.desc("n"), "value"], ["n"])
+    return ranked_counts(count_values(df, columns, by), by)
+
+
+def ranked_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`value_counts` from the count ``n`` of each ``column_name`` and ``value``."""
+    ranked = row_numbers(counts, [*by, "column_name"], [F.desc("n"), "value"], ["n"])
     return ranked.select(
         *by,
         "column_name",
@@ -47,7 +52,11 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 def top_values(df: DataFrame, column: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` commonest values (ties: smallest) with ``n``, ``rank`` and the number of ``distinct_values``."""
-    counts = checkpoint(count_values(df, [column], by))
+    return top_counts(checkpoint(count_values(df, [column], by)), k, by)
+
+
+def top_counts(counts: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`top_values` from the stored count ``n`` of each ``column_name`` and ``value``."""
     group = [*by, "column_name"]
     distinct = counts.groupBy(*group).agg(F.count("*").alias("distinct_values"))
     return top_rows(counts, group, [F.desc("n"), "value"], k).join(distinct, group).drop("column_name")
@@ -89,10 +98,15 @@ def rate_by_group(df: DataFrame, flags_by_group: Mapping[str, Sequence[str]], by
     flags = list(dict.fromkeys(flag for names in flags_by_group.values() for flag in names))
     groupings = [{"group_column": name, "group_value": F.col(name).cast("string")} for name in flags_by_group]
     grouped = stack_rows(df, groupings, [*by, *flags]).where(F.col("group_value").isNotNull())
+    return flag_prevalence(grouped, flags, [*by, "group_column", "group_value"]).where(is_own_flag(flags_by_group))
+
+
+def is_own_flag(flags_by_group: Mapping[str, Sequence[str]]) -> Column:
+    """Whether a row's ``flag`` is one of those listed for its ``group_column``."""
     wanted = F.lit(False)
     for name, own_flags in flags_by_group.items():
         wanted |= (F.col("group_column") == name) & F.col("flag").isin(*own_flags)
-    return flag_prevalence(grouped, flags, [*by, "group_column", "group_value"]).where(wanted)
+    return wanted
 
 
 def treatment_by_condition(df: DataFrame, condition: str, treatment: str, by: Sequence[str] = ()) -> DataFrame:
@@ -126,20 +140,43 @@ def crosstab_long(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[
         }
         for row, col in pairs
     ]
+    cells = stack_rows(df, tables, by).dropna()
+    return with_empty_cells(checkpoint(cells.groupBy(cells.columns).agg(F.count("*").alias("n"))), by)
+
+
+def with_empty_cells(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`crosstab_long` from the stored counts of the cells that are not empty."""
     table = [*by, "row_field", "col_field"]
     cell = [*table, "row_value", "col_value"]
-    counts = checkpoint(stack_rows(df, tables, by).dropna().groupBy(*cell).agg(F.count("*").alias("n")))
     grid = counts.select(*table, "row_value").distinct().join(counts.select(*table, "col_value").distinct(), table)
     return grid.join(counts, cell, "left").fillna({"n": 0})
 
 
 def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """A zero-filled table of counts with one row per value of ``row`` and one column per value of ``col``."""
-    both = df.dropna(subset=[row, col])
-    found = collect_at_most(both.select(col).distinct(), MAX_PIVOT_COLUMNS, f"values of {col} to pivot on")
-    levels = sorted(value for (value,) in found)
-    places = both.withColumn("_place", F.array_position(F.lit(levels), F.col(col)))
-    wide = places.groupBy(row).pivot("_place", list(range(1, len(levels) + 1))).count().fillna(0)
+    counts = _pair_counts(df, row, col)
+    found = collect_at_most(counts.select("col").distinct(), MAX_PIVOT_COLUMNS, f"values of {col} to pivot on")
+    return _pivoted(counts, row, sorted(value for (value,) in found))
+
+
+def crosstab_blocks(df: DataFrame, row: str, col: str) -> Iterator[DataFrame]:
+    """:func:`crosstab` for any number of values, as tables with the same rows and ``MAX_PIVOT_COLUMNS`` values each."""
+    counts = rest = checkpoint(_pair_counts(df, row, col))
+    while True:
+        levels = [value for (value,) in rest.select("col").distinct().orderBy("col").take(MAX_PIVOT_COLUMNS + 1)]
+        yield _pivoted(counts, row, levels[:MAX_PIVOT_COLUMNS])
+        if len(levels) <= MAX_PIVOT_COLUMNS:
+            return
+        rest = counts.where(F.col("col") >= levels[-1])
+
+
+def _pair_counts(df: DataFrame, row: str, col: str) -> DataFrame:
+    return df.dropna(subset=[row, col]).groupBy(row, col).count().toDF("row", "col", "n")
+
+
+def _pivoted(counts: DataFrame, row: str, levels: list) -> DataFrame:
+    places = counts.withColumn("place", F.array_position(F.lit(levels), F.col("col")))
+    wide = places.groupBy("row").pivot("place", list(range(1, len(levels) + 1))).sum("n").fillna(0)
     return wide.toDF(*storable_names([row, *map(str, levels)]))
 
 

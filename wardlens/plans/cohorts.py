@@ -37,8 +37,8 @@ class SavedCohorts:
     """The dashboard's saved filters applied to a table of cases.
 
     ``members`` repeats each case for the cohorts it belongs to. The panels that also report on
-    cohorts without any case are methods here. With ``store``, membership is worked out once and stored
-    beside the columns that panels show, which pays when many panels follow.
+    cohorts without any case are methods here. With ``store``, membership is worked out once and ``listed``
+    as ``cohort_ids`` beside the columns that panels show, which pays when many panels follow.
     """
 
     def __init__(self, filters: DataFrame, cases: DataFrame, store: bool = False):
@@ -51,8 +51,8 @@ class SavedCohorts:
         }
         self.cases = panels.prepared(cases)
         if store:
-            listed = materialize(with_cohort_ids(panels.shown_columns(cases), self.cohorts))
-            self.members = listed.withColumn("cohort_id", F.explode("cohort_ids")).drop("cohort_ids")
+            self.listed = materialize(with_cohort_ids(panels.shown_columns(cases), self.cohorts))
+            self.members = self.listed.withColumn("cohort_id", F.explode("cohort_ids")).drop("cohort_ids")
         else:
             self.members = assign_cohorts(self.cases, self.cohorts)
 
@@ -81,7 +81,10 @@ class SavedCohorts:
 
     def followup_outcomes(self) -> DataFrame:
         """All seven post-discharge outcomes."""
-        outcomes = panels.followup_outcomes(self.members, BY_COHORT)
+        return self.with_every_outcome(panels.followup_outcomes(self.members, BY_COHORT))
+
+    def with_every_outcome(self, outcomes: DataFrame) -> DataFrame:
+        """The post-discharge outcomes, with zeros for the cohorts that have no case."""
         return self._for_every_cohort(outcomes, ("outcome",), tuple(zip(registry.FOLLOW_UP_FLAGS))).fillna(0)
 
     def lab_correlations(self) -> DataFrame:

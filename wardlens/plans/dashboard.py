@@ -1,6 +1,5 @@
 """The dashboard's tables for the whole registry, and the refresh that writes them for every cohort."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,35 +9,26 @@ from wardlens import registry
 from wardlens.functions.clinical import derived, with_derived
 from wardlens.functions.flags import is_yes
 from wardlens.functions.numbers import percent
-from wardlens.operators.aggregates import crosstab
+from wardlens.operators.aggregates import crosstab, crosstab_blocks
 from wardlens.operators.cohorts import Cohort, cohort_filter
 from wardlens.operators.imputation import commonest
 from wardlens.operators.quantiles import measure_stats
 from wardlens.operators.reshape import aggregate_cells, count_values, union_all
-from wardlens.plans import panels
+from wardlens.plans import count_panels, panels
 from wardlens.plans.cleaning import cleaned_cases
 from wardlens.plans.cohorts import BY_COHORT, RANGE_FILTERS, SavedCohorts
 from wardlens.registry import TARGET
 from wardlens.sources.releases import publish
 from wardlens.sources.scratch import releasing_scratch
-from wardlens.sources.small import TooManyRowsError, small_table
+from wardlens.sources.small import small_table
 from wardlens.sources.tables import COHORT_FILTERS, SURGICAL_CASES, read_cases
 
-log = logging.getLogger(__name__)
-
 ADULT_EMERGENCIES = Cohort({"emergency_status": ["emergency"]}, {"age": (18, 100)})
 
-COHORT_PANELS = (
-    panels.outcome_summary,
-    panels.monthly_admissions,
-    panels.category_shares,
-    panels.top_surgeries,
-    panels.flag_prevalence,
+# The panels that need more than counts, and so read the cohorts' cases for themselves.
+MEASURE_PANELS = (
     panels.measure_stats,
     panels.age_by_gender,
-    panels.crosstabs,
-    panels.rates_by_group,
-    panels.diabetes_treatment,
     panels.histograms,
     panels.lab_box_stats,
     panels.duration_box_stats,
@@ -124,14 +114,12 @@ def crosstabs(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Count five pairs of categories against each other, for the stacked charts.
 
     Combinations that never occur get a row with 0, so that every series is complete. Writes the
-    returned ``crosstabs`` in long form, and ``insurance_by_governorate`` in wide form unless
-    that would need too many columns.
+    returned ``crosstabs`` in long form, and ``insurance_by_governorate`` in wide form. Beyond 10,000
+    columns, that goes on in ``insurance_by_governorate_2`` and so forth.
     """
     with publish(spark, out_dir) as release:
-        try:
-            release.write("insurance_by_governorate", insurance_by_governorate(spark, data_dir))
-        except TooManyRowsError as error:
-            log.warning("Only the long form is written, which has the same counts. %s", error)
+        for number, block in enumerate(crosstab_blocks(read_cases(spark, data_dir), "governorate", "insurance"), 1):
+            release.write("insurance_by_governorate" + (f"_{number}" if number > 1 else ""), block)
         return release.write("crosstabs", panels.crosstabs(read_cases(spark, data_dir)))
 
 
@@ -247,9 +235,12 @@ def refresh_dashboard(
     with publish(spark, out_dir) as release:
         cleaned = cleaned_cases(release, data_dir, source)
         saved = SavedCohorts(COHORT_FILTERS.read(spark, data_dir), cleaned, store=True)
+        counts = count_panels.count_cases(saved.listed)
         by_cohort = {
-            **{panel.__name__: partial(panel, saved.members, BY_COHORT) for panel in COHORT_PANELS},
-            **{panel.__name__: panel for panel in (saved.overview, saved.followup_outcomes, saved.lab_correlations)},
+            **{panel.__name__: partial(panel, saved.members, BY_COHORT) for panel in MEASURE_PANELS},
+            **{panel.__name__: panel for panel in (saved.overview, saved.lab_correlations)},
+            **{panel.__name__: partial(panel, counts) for panel in count_panels.COUNT_PANELS},
+            "followup_outcomes": lambda: saved.with_every_outcome(count_panels.followup_outcomes(counts)),
         }
         written = release.build_all({**by_cohort, "filter_domains": partial(_domains, cleaned)})
         rows = union_all(written[name].select(F.lit(name).alias("table_name"), *BY_COHORT) for name in by_cohort)

@@ -71,16 +71,16 @@ BOX = ("measure", "group_column", "group_value")
 TRENDS = (("height", "weight"), ("age", "bmi"), ("comorbidity_count", "medication_count"))
 PAIRED_LABS = {"hb": LAB_DELTAS["hb_delta_d1"], "creatinine": LAB_DELTAS["creatinine_delta_d1"]}
 
-_FAMILY_OF = {flag: number for number, flags in enumerate(FLAG_FAMILIES.values()) for flag in flags}
-_FAMILY_INDICATORS = "family_indicators"
+FAMILY_OF = {flag: number for number, flags in enumerate(FLAG_FAMILIES.values()) for flag in flags}
+FAMILY_INDICATORS = "family_indicators"
 
 
 def prepared(cases: DataFrame) -> DataFrame:
     """The cases with what is costly to derive, so that it need not be derived again for each cohort."""
-    if _FAMILY_INDICATORS in cases.columns:
+    if FAMILY_INDICATORS in cases.columns:
         return cases
     derived = with_derived(cases, *registry.FLAG_COUNTS, "wait_days")
-    return derived.withColumn(_FAMILY_INDICATORS, yes_indicators(list(_FAMILY_OF)))
+    return derived.withColumn(FAMILY_INDICATORS, yes_indicators(list(FAMILY_OF)))
 
 
 def shown_columns(cases: DataFrame) -> DataFrame:
@@ -129,16 +129,20 @@ def key_figures(cases: DataFrame, by: By = ()) -> DataFrame:
     )
 
 
-def outcome_summary(cases: DataFrame, by: By = ()) -> DataFrame:
-    """How many cases had, and did not have, each headline outcome."""
-    outcomes = {
+def headline_outcomes() -> dict[str, Column]:
+    """Whether a case with its ``complication_count`` had each outcome."""
+    return {
         "complication": is_yes(TARGET),
         "no_complication_recorded": F.col("complication_count") == 0,
         "readmission": is_yes("readmission"),
         "death_in_hospital": is_yes("death_in_hospital"),
         "death": is_yes("death_in_hospital") | is_yes("death_post_discharge"),
     }
-    rates = aggregates.predicate_rate(with_derived(cases, "complication_count"), outcomes, by)
+
+
+def outcome_summary(cases: DataFrame, by: By = ()) -> DataFrame:
+    """How many cases had, and did not have, each headline outcome."""
+    rates = aggregates.predicate_rate(with_derived(cases, "complication_count"), headline_outcomes(), by)
     return rates.toDF(*by, "outcome", "patients", "other_patients", "patients_pct")
 
 
@@ -154,7 +158,12 @@ def category_shares(cases: DataFrame, by: By = ()) -> DataFrame:
 
 def top_surgeries(cases: DataFrame, by: By = ()) -> DataFrame:
     """The commonest surgeries, and how many different ones there are."""
-    return aggregates.top_values(cases, "surgery", TOP_SURGERIES, by).select(
+    return as_surgery_ranking(aggregates.top_values(cases, "surgery", TOP_SURGERIES, by), by)
+
+
+def as_surgery_ranking(top: DataFrame, by: By) -> DataFrame:
+    """The columns of :func:`top_surgeries`, from the top values."""
+    return top.select(
         *by,
         F.col("rank").alias("surgery_rank"),
         F.col("value").alias("surgery"),
@@ -165,8 +174,13 @@ def top_surgeries(cases: DataFrame, by: By = ()) -> DataFrame:
 
 def flag_prevalence(cases: DataFrame, by: By = ()) -> DataFrame:
     """How common each condition, medication and complication is; complications that never occur are left out."""
-    family = F.lit(list(FLAG_FAMILIES))[map_encode("flag", _FAMILY_OF)].alias("family")
-    rates = aggregates.flag_prevalence(prepared(cases), list(_FAMILY_OF), by, indicators=_FAMILY_INDICATORS)
+    rates = aggregates.flag_prevalence(prepared(cases), list(FAMILY_OF), by, indicators=FAMILY_INDICATORS)
+    return in_families(rates, by)
+
+
+def in_families(rates: DataFrame, by: By) -> DataFrame:
+    """The rows of :func:`flag_prevalence`, from each ``flag``'s ``yes_count`` and ``yes_pct``."""
+    family = F.lit(list(FLAG_FAMILIES))[map_encode("flag", FAMILY_OF)].alias("family")
     is_shown = (F.col("family") != "complication") | (F.col("yes_count") > 0)
     return rates.select(*by, "flag", family, "yes_count", "yes_pct").where(is_shown)
 
@@ -175,10 +189,16 @@ def followup_outcomes(cases: DataFrame, by: By = ()) -> DataFrame:
     """Each post-discharge outcome as a share of the cases that were followed up."""
     followed_up = {"followed_up": F.count_if(F.col("follow_up_available") == 1)}
     cases = with_derived(cases, "follow_up_available")
-    return aggregates.flag_prevalence(cases, registry.FOLLOW_UP_FLAGS, by, followed_up).select(
+    rates = aggregates.flag_prevalence(cases, registry.FOLLOW_UP_FLAGS, by, followed_up)
+    return among_followed_up(rates.withColumnRenamed("n", "patients"), by)
+
+
+def among_followed_up(rates: DataFrame, by: By) -> DataFrame:
+    """The rows of :func:`followup_outcomes`, from each ``flag``'s counts."""
+    return rates.select(
         *by,
         F.col("flag").alias("outcome"),
-        F.col("n").alias("patients"),
+        "patients",
         "followed_up",
         "yes_count",
         F.coalesce(percent("yes_count", "followed_up"), F.lit(0.0)).alias("yes_pct"),
