@@ -1,13 +1,15 @@
 """Benchmark items are found verbatim and re-parameterised, and look-alikes are left alone."""
 
+import itertools
+import random
 import re
 
 import pytest
 
 from tests.llm.corpora import as_documents, odd_rows, prose
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, count_calls, physical_plan
 from wardlens.llm import decontamination
-from wardlens.llm.decontamination import benchmark_leaks
+from wardlens.llm.decontamination import NUMBER_WORDS, UNIT_WORDS, benchmark_leaks, too_short
 from wardlens.sources.small import small_table
 
 # Made-up benchmark items.
@@ -60,3 +62,103 @@ def test_look_alikes_are_clean(spark):
 
 def test_no_documents_or_no_items_give_no_leaks(spark):
     assert _leaks(spark, []).collect() == [] and _leaks(spark, [QUESTION], []).collect() == []
+
+
+def test_questions_that_are_mostly_slots_or_have_longer_values_are_found(spark):
+    wages = "{0} earns ${2} per hour and {1} earns ${3} per hour. {0} works {4} hours, {1} works {5} hours."
+    wages += " Who earns more?"
+    units = "Convert {} {} {} {} to {} and {} {} {} {} to {}."
+    items = [
+        wages.format("Janet", "Mike", 12, 15, 8, 6),
+        units.format(5, "km", 30, "m", "cm", 2, "kg", 50, "g", "mg"),
+        QUESTION,
+    ]
+    texts = [
+        wages.format("Olga", "Pedro", 20, 31, 4, 9),
+        units.format(7, "miles", 11, "yards", "feet", 3, "tons", 9, "pounds", "ounces"),
+        WALK.format("Mary Ann", "twenty five", "km", "John Smith", 4, "km", "Mary Ann", "John Smith"),
+    ]
+    leaks = _leaks(spark, texts, list(enumerate(items)))
+    assert_rows(leaks.selectExpr("doc_id", "item_id", "matched_tokens = item_tokens"), [(n, n, True) for n in range(3)])
+
+
+def test_short_items_and_unspaced_scripts_are_found_and_the_shortest_reported(spark, caplog):
+    capital, apples = "What is the capital of {}?", "小明有{}个苹果，他吃了{}个，还剩几个苹果？"
+    items = [(1, capital.format("Burkina Faso")), (2, apples.format(5, 2)), (3, "far away"), (4, None)]
+    texts = [f"Quiz: {items[0][1]} Tell me.", f"请回答{items[1][1]}谢谢", apples.format(12, 7), capital.format("Peru")]
+    assert_rows(_leaks(spark, texts, items), [(0, 1, 7, 7, 0), (1, 2, 18, 18, 0), (2, 2, 18, 18, 2)])
+    assert "2 benchmark items" in caplog.text
+    assert_rows(too_short(small_table(spark, items, "item_id long, text string")), items[2:])
+
+
+@pytest.mark.parametrize("question", [lambda n: prose(n, 3 + n % 20).capitalize(), lambda n: f"Is {n} a prime?"])
+def test_an_instruction_that_many_items_share_is_no_leak_and_is_not_joined(spark, monkeypatch, question):
+    instruction = "Read the following question with care and then give only the final answer in your reply."
+    items = [(n, f"{instruction} {question(n)}") for n in range(200)]
+    texts = [items[40][1], *[f"{instruction} {prose(-n, 20)}" for n in range(1, 200)]]
+    joined = count_calls(monkeypatch, decontamination, "_alignments")
+    leaks = _leaks(spark, texts, items).collect()
+    assert {row.doc_id for row in leaks} == {0} and [row.item_id for row in leaks if not row.changed_slots] == [40]
+    assert joined[0][0].where("doc_id != 0").isEmpty()
+
+
+def test_an_item_that_many_others_contain_is_found_whole(spark):
+    items = [(0, PLAIN), *[(n, f"{PLAIN} {prose(n, 15)}") for n in range(1, 6)]]
+    assert_rows(_leaks(spark, [PLAIN, " ".join(PLAIN.split()[:-1])], items), [(0, 0, 30, 30, 0)])
+
+
+def _cells(text: str, slots: tuple[str, ...]) -> list[tuple[str, str, tuple[int, ...]]]:
+    """The symbol, words and token places of each cell, where the given types are slots."""
+    cells = []
+    for place, token in enumerate(text.split()):
+        word = token.lower()
+        is_number = word in NUMBER_WORDS or word.isdigit()
+        fits = {"<number>": is_number, "<unit>": word in UNIT_WORDS, "<name>": token != word}
+        symbol = next((kind for kind in slots if fits[kind]), word)
+        if symbol in slots and cells and cells[-1][0] == symbol:
+            cells[-1] = (symbol, f"{cells[-1][1]} {word}", (*cells[-1][2], place))
+        else:
+            cells.append((symbol, word, (place,)))
+    return cells
+
+
+def _plain_leak(text: str, item: str) -> tuple[int, int, int] | None:
+    """Slide the item along the text, in each reading."""
+    matched, equal, typed = set(), set(), ("<number>", "<unit>", "<name>")
+    for text_slots, item_slots in (((), ()), (typed, typed), (typed, typed[:2])):
+        found, sought = _cells(text, text_slots), _cells(item, item_slots)
+        least = 8 if item_slots else min(8, len(sought))
+        for distance in range(-len(sought), len(found)):
+            facing = [(own, found[at + distance]) for at, own in enumerate(sought) if 0 <= at + distance < len(found)]
+            runs = [list(run) for fits, run in itertools.groupby(facing, lambda pair: pair[0][0] == pair[1][0]) if fits]
+            pairs = [pair for run in runs if len(run) >= least for pair in run]
+            fillings = {(own[1], other[1]) for own, other in pairs if own[0] in typed}
+            kept = [own for own, other in pairs if own[1] == other[1]]
+            is_telling = len(kept) == len(pairs) or len({own[1] for own in kept}) >= 3
+            if is_telling and len(dict(fillings)) >= 0.8 * len(fillings):
+                matched.update(*[own[2] for own, _ in pairs])
+                equal.update(*[own[2] for own in kept])
+    size = len(item.split())
+    return (len(matched), size, len(matched - equal)) if len(matched) >= min(13, size) else None
+
+
+def test_generated_questions_leak_as_a_sliding_comparison_says(spark):
+    chance = random.Random(9)
+    kinds = [["3", "17", "forty two", "nine"], ["km", "days", "miles hour"], ["Ann", "Tom Lee", "Eve", "Bo"]]
+
+    def varied(parts: list[str]) -> str:
+        swaps = {value: chance.choice(kind) for kind in kinds for value in kind}
+        loyalty, damage = chance.choice([0, 0.5, 1, 1]), chance.choice([0, 0, 0.08])
+        parts = [swaps.get(part, part) if chance.random() < loyalty else part for part in parts]
+        text = " ".join(part for part in parts if chance.random() >= damage)
+        return f"{prose(text, chance.randrange(4))} {chance.choice([text, text, text.lower()])}"
+
+    questions = [
+        [chance.choice(chance.choice(kinds)) if chance.random() < 0.45 else word for word in prose(n, 4 + n).split()]
+        for n in range(30)
+    ]
+    texts, items = [varied(parts) for parts in questions * 5], list(enumerate(map(" ".join, questions)))
+    judged = [(doc_id, n, _plain_leak(text, item)) for doc_id, text in enumerate(texts) for n, item in items]
+    expected = [(doc_id, n, *leak) for doc_id, n, leak in judged if leak]
+    assert 60 < len(expected) < 140 and sum(row[4] > 0 for row in expected) > 20
+    assert_rows(_leaks(spark, texts, items), expected)

@@ -1,20 +1,29 @@
 """Finding benchmark items in a corpus, also where their numbers, names and units were changed.
 
-Texts become *templates*, in which those three kinds of token are typed placeholders, the *slots*. Windows of the
-templates are hash-joined. A match counts only if its slots are consistent: where the item repeats a value, the
-document must repeat one too. Everything is done with DataFrame functions, in one scan of the documents.
+A text is read in two ways: as its very words, and as a *template*, in which each run of those three kinds of token is
+one typed placeholder, a *slot*. Windows of both readings are hash-joined. A match counts only if its slots are
+consistent: where the item repeats a value, the document must repeat one too. Windows that many items share, such as an
+instruction's, give away no item and stay out of the join. Everything is done with DataFrame functions, in one scan of
+the documents.
 """
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.corpus import texts_by_id
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import discard, materialize
+
+log = logging.getLogger(__name__)
 
 # Up to this many bytes of benchmark windows are broadcast; a larger benchmark is joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
-# A window with fewer ordinary words than this would match any table of figures, so it is joined by its very words.
-MIN_PLAIN_WORDS = 4
+# An item of fewer tokens than this would be found by chance all over a corpus.
+MIN_ITEM_TOKENS = 3
+# A changed copy must keep so many different words of the item, or any table of figures would pass for it.
+MIN_KEPT_WORDS = 3
 
 # English numbers that are written as words.
 NUMBER_WORDS = """
@@ -32,11 +41,13 @@ UNIT_WORDS = """
     $ € £ ¥ cent cents dollar dollars euro euros yen % percent
 """.split()
 
-_TOKEN = r"[\p{L}\p{M}]+|\p{Nd}+(?:[.,]\p{Nd}+)*+|[$€£¥%]"
+# The scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, the kana, and Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+_TOKEN = r"[a-z[\p{L}\p{M}&&[^" + _UNSPACED + r"]]]+|\p{L}\p{M}*|\p{Nd}+(?:[.,]\p{Nd}+)*+|[$€£¥%]"
 
 
 def tokens_of(text: Column) -> Column:
-    """A text's words, numbers, and currency and percent signs, as written."""
+    """A text's words, numbers, and currency and percent signs, as written; in an unspaced script, its letters."""
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
@@ -58,103 +69,168 @@ def template_of(tokens: Column, values: Column, with_names: bool = True) -> Colu
     return F.zip_with(tokens, values, canonical)
 
 
-def _windows(texts: DataFrame, window: int, with_names: bool = True) -> DataFrame:
-    """Each window's ``place``, its template as a ``pattern``, its lower-cased ``words`` and its join ``key``."""
-    ids = [name for name in texts.columns if name != "text"]
-    tokens = texts.select(*ids, tokens_of(F.col("text")).alias("tokens"))
-    values = tokens.withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
-    template = template_of(F.col("tokens"), F.col("values"), with_names)
-    templates = values.select(*ids, "values", template.alias("template"))
-    places = F.when(F.size("template") >= window, F.sequence(F.lit(0), F.size("template") - window))
-
-    def cut(name: str) -> list[Column]:
-        return [F.col(name)[F.col("place") + shift] for shift in range(window)]
-
-    pattern, words = cut("template"), cut("values")
-    is_telling = sum((~token.startswith("<")).cast("int") for token in pattern) >= min(MIN_PLAIN_WORDS, window)
-    return templates.select("*", F.explode(places).alias("place")).select(
-        *ids,
-        "place",
-        F.when(is_telling, F.xxhash64(*pattern)).otherwise(F.xxhash64(*words)).alias("key"),
-        F.array(*pattern).alias("pattern"),
-        F.array(*words).alias("words"),
-    )
+def _as_written(length: Column) -> Column:
+    """The reading in which every token is a cell of its own, for windows of ``length`` cells."""
+    return _reading("values", F.sequence(F.lit(0), F.size("values")), length)
 
 
-def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The items' windows under three keys.
+def _as_template(name: str, window: int) -> Column:
+    """The reading of the named template, in which a run of slots of one type is a single cell."""
 
-    Names as slots find new parameters, and names as plain words find copies in one letter case. The very words find
-    copies in title case, where every word looks like a name.
-    """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
+    def starts_cell(place: Column) -> Column:
+        symbol = F.get(name, place)
+        return F.coalesce((symbol != F.get(name, place - 1)) | ~symbol.startswith("<"), F.lit(True))
+
+    return _reading(name, F.filter(F.sequence(F.lit(0), F.size(name)), starts_cell), F.lit(window))
+
+
+def _reading(symbols: str, starts: Column, length: Column) -> Column:
+    """The column of ``symbols`` that is compared, and the token at which each cell starts or the last one ends."""
+    fields = {"reading": F.lit(symbols), "symbols": F.col(symbols), "starts": starts, "length": length}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _windows(texts: DataFrame, readings: Sequence[Column], window: int) -> DataFrame:
+    """The windows of each reading: ``place``, join ``key``, the cells' ``bounds``, and their tokens' ``words``."""
+    tokens = texts.withColumn("tokens", tokens_of(F.col("text"))).drop("text")
+    values = tokens.withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
+    templates = {
+        "template": template_of(F.col("tokens"), F.col("values")),
+        "nameless": template_of(F.col("tokens"), F.col("values"), with_names=False),
+    }
+    read = values.withColumns(templates).withColumn("readings", F.array(*readings))
+    place, starts, length = F.col("place"), F.col("starts"), F.col("length")
+    places = F.when(F.size(starts) > length, F.sequence(F.lit(0), F.size(starts) - length - 1))
+    cells = [F.when(length > shift, F.get("symbols", F.get(starts, place + shift))) for shift in range(window)]
+    span = starts[place] + 1, starts[place + length] - starts[place]
+    described = {
+        "key": F.xxhash64(F.col("reading") == "values", *cells),
+        "bounds": F.slice(starts, place + 1, length + 1),
+        "words": F.slice("values", *span),
+        "pattern": F.slice("symbols", *span),
+    }
+    return read.select("*", F.inline_outer("readings")).withColumn("place", F.explode(places)).withColumns(described)
+
+
+def too_short(benchmark: DataFrame) -> DataFrame:
+    """The ``item_id`` and ``text`` of the items that cannot be searched for."""
+    return benchmark.select("item_id", "text").where(_token_count() < MIN_ITEM_TOKENS)
+
+
+def _token_count() -> Column:
+    return F.size(tokens_of(F.coalesce("text", F.lit(""))))
+
+
+def _benchmark_index(benchmark: DataFrame, window: int, max_sharing: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``item`` with the places of its ``own`` tokens; and the windows that hold one, or all if it has none."""
+    texts = benchmark.select(F.col("item_id").cast("long"), "text", _token_count().alias("size")).distinct()
     # Items that share an id are still different items.
-    item = F.struct("item_id", F.xxhash64("text").alias("version"), F.size(tokens_of(F.col("text"))).alias("size"))
-    sized = items.select(item.alias("item"), "text")
-    nameless = _windows(sized, window, with_names=False)
-    verbatim = nameless.withColumn("key", F.xxhash64("words"))
-    keyed = _windows(sized, window).unionByName(nameless).unionByName(verbatim).distinct()
-    stored = materialize(keyed.withColumnsRenamed({"place": "item_place", "words": "item_words"}))
-    row_bytes = 2 * F.octet_length(F.array_join("item_words", "")) + 32 * window + 96
-    is_small = (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
-    return F.broadcast(stored) if is_small else stored.hint("merge")
+    texts = texts.where(F.col("size") >= MIN_ITEM_TOKENS).withColumn("item", F.xxhash64("item_id", "text"))
+    # The template with names as plain words finds new numbers in a copy that is all in one letter case.
+    templates = [_as_template(name, window) for name in ("template", "nameless")]
+    windows = _windows(texts, [_as_written(F.least("size", F.lit(window))), *templates], window)
+    covered = F.sequence(F.array_min("bounds"), F.array_max("bounds") - 1).alias("covered")
+    kept = ["item", "reading", "key", "place", "bounds", "words", "pattern"]
+    windows = materialize(windows.select(*kept, "item_id", "size", covered))
+
+    # Items that differ only in their slots have one template, which then counts once.
+    forms = windows.groupBy("item", "reading").agg(F.bit_xor(F.xxhash64("place", "key")).alias("form"))
+    by_key = windows.join(forms, ["item", "reading"]).groupBy("reading", "key")
+    holders = by_key.agg(F.count_distinct("form").alias("n"))
+    shared = F.flatten(F.collect_list(F.when(F.col("n") > max_sharing, F.col("covered"))))
+    own = F.array_except(F.sequence(F.lit(0), F.col("size") - 1), shared).alias("own")
+    items = materialize(windows.join(holders, ["reading", "key"]).groupBy("item", "item_id", "size").agg(own))
+    is_telling = (F.size("own") == 0) | F.arrays_overlap("own", "covered")
+    telling = materialize(windows.join(items, "item").where(is_telling).select(kept))
+    discard(windows)
+    return items, telling
+
+
+def _alignments(matches: DataFrame) -> DataFrame:
+    """The ``cells`` of an item that a document's windows match at one distance, with the words on both sides."""
+
+    def cell_words(side: str) -> Column:
+        bounds, cell = F.col(f"{side}bounds"), F.col("cell")
+        words = F.slice(f"{side}words", bounds[cell] - bounds[0] + 1, bounds[cell + 1] - bounds[cell])
+        return F.array_join(words, " ").alias(f"{side}words")
+
+    start, end = (F.col("item_bounds")[F.col("cell") + side] for side in range(2))
+    is_slot = F.col("pattern")[start - F.col("item_bounds")[0]].startswith("<").alias("is_slot")
+    cell = F.struct(F.sequence(start, end - 1).alias("places"), is_slot, cell_words("item_"), cell_words(""))
+    cells = matches.withColumn("cell", F.explode(F.sequence(F.lit(0), F.size("bounds") - 2)))
+    distance = F.col("place") - F.col("item_place")
+    return cells.groupBy("doc_id", "item", "reading", distance).agg(F.collect_set(cell).alias("cells"))
 
 
 def benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13, min_consistency: float = 0.8
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    min_tokens: int = 13,
+    min_consistency: float = 0.8,
+    max_sharing: int = 3,
 ) -> DataFrame:
     """The pairs of ``doc_id`` and ``item_id`` in which the document gives away the item.
 
     Windows that match at the same distance form an *alignment*. Its consistency is the number of different values
-    in the item's slots, over the number of different ways in which the document fills them; alignments below
-    ``min_consistency`` are dropped. A pair is a leak if the rest cover ``min_tokens`` tokens of the item, or all of
-    a shorter one. It comes with its ``matched_tokens``, the ``item_tokens``, and the ``changed_slots`` among the
-    matched tokens, which are 0 for a verbatim copy.
-
-    Punctuation is ignored, and a copy in upper, lower or title case is found. Null texts, and texts and items of
-    fewer than ``window`` tokens, match nothing. Texts of any length are taken whole. Equal items count once, and a
-    null ``item_id`` is reported as such. Rows count as in :func:`~wardlens.llm.corpus.texts_by_id`.
+    in the item's slots, over the number of different ways in which the document fills them. Alignments below
+    ``min_consistency`` are dropped, and so are changed ones that keep under ``MIN_KEPT_WORDS`` different words.
+
+    An item's *own* tokens lie in no window that more than ``max_sharing`` items have. A pair is a leak if the
+    alignments cover ``min_tokens`` of those, or all if there are fewer, or the whole item if there are none. It comes
+    with its ``matched_tokens``, the ``item_tokens``, and as ``changed_slots`` the matched tokens with other values.
+
+    Punctuation is ignored, and a copy in upper, lower or title case is found. An item shorter than a window is found
+    only whole and word for word. Those that are :func:`too_short`, null ones included, are counted in a warning. Null
+    and empty texts match nothing, texts of any length are taken whole, and no documents or no items give no rows.
+    Equal items count once, a null ``item_id`` is reported as such, and no other columns are read. Rows count as in
+    :func:`~wardlens.llm.corpus.texts_by_id`.
     """
-    matches = _windows(texts_by_id(docs), window).drop("pattern").join(_benchmark_windows(benchmark, window), "key")
-    aligned = matches.select("*", F.posexplode(F.arrays_zip("pattern", "item_words", "words")).alias("shift", "token"))
-    aligned = aligned.select(
-        "doc_id",
-        "item",
-        (F.col("place") - F.col("item_place")).alias("distance"),
-        F.struct(
-            (F.col("item_place") + F.col("shift")).alias("place"),
-            (F.col("token.item_words") != F.col("token.words")).alias("is_changed"),
-        ).alias("covered"),
-        F.when(F.col("token.pattern").startswith("<"), F.col("token")).alias("slot"),
+    if skipped := too_short(benchmark).count():
+        log.warning("%d benchmark items have under %d tokens and are not searched for", skipped, MIN_ITEM_TOKENS)
+    items, sought = _benchmark_index(benchmark, window, max_sharing)
+    row_bytes = 2 * F.octet_length(F.array_join("words", "")) + 36 * F.size("words") + 128
+    size, lengths = sought.agg(F.sum(row_bytes), F.collect_set(F.size("bounds") - 1)).first()
+    sought = sought.withColumnsRenamed({name: f"item_{name}" for name in ("place", "bounds", "words")})
+    sought = F.broadcast(sought) if (size or 0) <= BROADCAST_BYTES else sought.hint("merge")
+
+    readings = [_as_template("template", window), *[_as_written(F.lit(length)) for length in sorted(lengths)]]
+    found = _windows(texts_by_id(docs), readings, window).select("doc_id", "key", "place", "bounds", "words")
+    slots = F.filter("cells", lambda cell: cell["is_slot"])
+    fillings = F.array_distinct(F.arrays_zip(slots["item_words"], slots["words"]))
+    unchanged = F.filter("cells", lambda cell: cell["item_words"] == cell["words"])
+    alignments = _alignments(found.join(sought, "key")).where(
+        (F.size(F.array_distinct(slots["item_words"])) >= min_consistency * F.size(fillings))
+        & ((F.size(unchanged) == F.size("cells")) | (F.size(F.array_distinct(unchanged["words"])) >= MIN_KEPT_WORDS))
     )
-    alignments = aligned.groupBy("doc_id", "item", "distance").agg(
-        F.collect_set("covered").alias("covered"), F.collect_set("slot").alias("fillings")
-    )
-    item_values = F.size(F.array_distinct("fillings.item_words"))
-    consistent = alignments.where(item_values >= min_consistency * F.size("fillings"))
-    covered = consistent.select("doc_id", "item", F.inline("covered")).groupBy("doc_id", "item")
-    pairs = covered.agg(
-        F.size(F.collect_set("place")).cast("long").alias("matched_tokens"),
-        F.size(F.collect_set(F.when(~F.col("is_changed"), F.col("place")))).alias("equal_tokens"),
-    )
-    return pairs.where(F.col("matched_tokens") >= F.least(F.lit(min_tokens), "item.size")).select(
-        "doc_id",
-        "item.item_id",
-        "matched_tokens",
-        F.col("item.size").cast("long").alias("item_tokens"),
-        (F.col("matched_tokens") - F.col("equal_tokens")).alias("changed_slots"),
+
+    tokens = alignments.select("doc_id", "item", F.inline("cells")).withColumn("place", F.explode("places"))
+    pairs = tokens.groupBy("doc_id", "item").agg(
+        F.collect_set("place").alias("matched"),
+        F.collect_set(F.when(F.col("item_words") == F.col("words"), F.col("place"))).alias("equal"),
     )
+    is_told = F.size(F.array_intersect("matched", "own")) >= F.least(F.lit(min_tokens), F.size("own"))
+    is_leak = F.when(F.size("own") > 0, is_told).otherwise(F.size("matched") == F.col("size"))
+    counts = {
+        "matched_tokens": F.size("matched"),
+        "item_tokens": F.col("size"),
+        "changed_slots": F.size("matched") - F.size("equal"),
+    }
+    leaks = pairs.join(items, "item").where(is_leak)
+    return leaks.select("doc_id", "item_id", *[count.cast("long").alias(name) for name, count in counts.items()])
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whether each document gives away benchmark items, how many, and how many of their tokens and changed slots.
 
-    The pairs of document and item are written to ``out_dir`` if there is one.
+    One row per id, with the odd rows as in :func:`benchmark_leaks`. The pairs of document and item, and the items that
+    are too short to search for, are written to ``out_dir`` if there is one.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     leaks = benchmark_leaks(docs, benchmark)
     if out_dir:
+        too_short(benchmark).write.parquet(f"{out_dir}/skipped_items.parquet")
         leaks.write.parquet(f"{out_dir}/leaks.parquet")
         leaks = spark.read.parquet(f"{out_dir}/leaks.parquet")
     sums = [F.sum(name).alias(name) for name in ("matched_tokens", "changed_slots")]
