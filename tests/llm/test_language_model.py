@@ -10,10 +10,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import as_documents, by_id, odd_rows, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, assert_same_rows
 from wardlens.llm import language_model, parcels
 from wardlens.llm.corpus import hash_strings
-from wardlens.llm.language_model import BOUNDARY, Seating, fit_language_model, score_texts
+from wardlens.llm.language_model import BOUNDARY, Sampling, Seating, fit_language_model, score_texts
 
 VOCABULARY = prose("vocabulary", 60).split()
 
@@ -117,3 +117,22 @@ def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
 
 def test_no_documents_give_no_scores(spark, model):
     assert score_texts(model, as_documents(spark, []), passes=1).collect() == []
+
+
+def test_scores_do_not_depend_on_the_number_of_partitions(spark):
+    docs, usual, scores = as_documents(spark, TRAINING[:40]), spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (4, 25):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            scores.append(score_texts(fit_language_model(docs), docs, passes=1).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert_same_rows(*scores)
+
+
+def test_a_large_dish_can_be_sampled_by_exact_steps():
+    seating, ones = Sampling(steps_per_sweep=600, exact_customers=600).seating(0.5), np.ones(2000, np.int64)
+    tables, rng = ones, np.random.default_rng(0)
+    for _ in range(25):
+        tables = seating.sweep(600 * ones, tables, 200 * ones, 0.1 * ones, rng)
+    assert tables.mean() == pytest.approx(_posterior_mean(600, 0.5, 200, 0.1), rel=0.01)

@@ -30,7 +30,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm import parcels
-from wardlens.llm.corpus import COUNTED_LOT_BYTES, bounds_of, hash_strings, in_fold, in_lots, split_words, texts_by_id
+from wardlens.llm.corpus import (
+    COUNTED_LOT_BYTES,
+    bounds_of,
+    hash_strings,
+    in_fold,
+    in_lots,
+    split_words,
+    text_bytes,
+    texts_by_id,
+)
 from wardlens.sources.scratch import discard, materialize
 from wardlens.sources.tables import spread_out
 
@@ -38,10 +47,11 @@ from wardlens.sources.tables import spread_out
 BOUNDARY = 0
 _MULTIPLIER = 0x2545F4914F6CDD1D
 
-# A dish with more customers than this reseats them in as many parties, so that a sweep takes bounded time.
+# The defaults of :class:`Sampling`.
 STEPS_PER_SWEEP = 48
-# Beyond this many customers, the chance of sitting alone depends in effect only on the tables per customer.
 EXACT_CUSTOMERS = 256
+# Even a small corpus is shared by a grid with this many cells to a side.
+MIN_SIDE = 3
 
 _PAIR_COUNTS = parcels.Layout(context=np.int64, word=np.int64, n=np.int64)
 _TOKENS = parcels.Layout(context=np.int64, word=np.int64, doc_id=np.int64)
@@ -68,8 +78,8 @@ class Grid:
 
     @classmethod
     def for_corpus(cls, texts: DataFrame) -> "Grid":
-        """A grid whose cells fit a task when they share the pairs of these texts."""
-        return cls(math.isqrt(parcels.cell_count(texts) - 1) + 1)
+        """A grid whose cells fit a task. Draws follow the cells, so it depends on the texts and not on the cluster."""
+        return cls(max(MIN_SIDE, math.ceil(math.sqrt(text_bytes(texts) / parcels.CELL_TEXT_BYTES))))
 
     @property
     def cells(self) -> int:
@@ -106,13 +116,13 @@ def count_pairs(pairs: parcels.Records) -> parcels.Records:
 
 
 class Seating:
-    """A Gibbs sampler for restaurants with the given discount."""
+    """A Gibbs sampler for restaurants with the given discount; see :class:`Sampling` for its two limits."""
 
-    def __init__(self, discount: float):
-        self.discount = discount
-        self.alone = np.zeros((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1))
+    def __init__(self, discount: float, steps_per_sweep: int = STEPS_PER_SWEEP, exact_customers: int = EXACT_CUSTOMERS):
+        self.discount, self.steps, self.exact = discount, steps_per_sweep, exact_customers
+        self.alone = np.zeros((self.exact + 1, self.exact + 1))
         log_stirling = np.zeros(1)
-        for customers in range(2, EXACT_CUSTOMERS + 1):
+        for customers in range(2, self.exact + 1):
             opened = np.append(-np.inf, log_stirling)
             joined = np.append(log_stirling + np.log(customers - 1 - discount * np.arange(1, customers)), -np.inf)
             log_stirling = np.logaddexp(opened, joined)
@@ -134,17 +144,17 @@ class Seating:
         """
         # A single customer has no choice. The rest go busiest first, so each step works on a leading part.
         busy = np.flatnonzero(customers > 1)
-        busy = busy[np.argsort(-np.minimum(customers[busy], EXACT_CUSTOMERS + 1).astype(np.int16), kind="stable")]
+        busy = busy[np.argsort(-np.minimum(customers[busy], self.exact + 1).astype(np.int16), kind="stable")]
         counts, seated, elsewhere, parent = (values[busy] for values in (customers, tables, elsewhere, parent))
-        parties = -(-counts // STEPS_PER_SWEEP)
-        n_crowds, n_parties = np.count_nonzero(counts > EXACT_CUSTOMERS), np.count_nonzero(parties > 1)
+        parties = -(-counts // self.steps)
+        n_crowds, n_parties = np.count_nonzero(counts > self.exact), np.count_nonzero(parties > 1)
 
         def successes(chances: np.ndarray) -> np.ndarray:
             singles = rng.random(len(chances) - n_parties) < chances[n_parties:]
             return np.concatenate([rng.binomial(parties[:n_parties], chances[:n_parties]), singles])
 
         n = len(busy)
-        for step in range(min(STEPS_PER_SWEEP, counts.max(initial=0))):
+        for step in range(min(self.steps, counts.max(initial=0))):
             n = np.count_nonzero(counts[:n] > step)
             c, t = counts[:n], seated[:n]
             in_crowd = self._alone_in_crowd(c[:n_crowds], t[:n_crowds])
@@ -159,13 +169,19 @@ class Seating:
         return tables
 
     def _alone_in_crowd(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        scaled = 1 + (tables - 1) * ((EXACT_CUSTOMERS - 1) / (customers - 1))
-        return np.interp(scaled, np.arange(EXACT_CUSTOMERS + 1), self.alone[EXACT_CUSTOMERS])
+        scaled = 1 + (tables - 1) * ((self.exact - 1) / (customers - 1))
+        return np.interp(scaled, np.arange(self.exact + 1), self.alone[self.exact])
 
 
 @dataclass(frozen=True)
 class Sampling:
-    """The Pitman-Yor parameters of both levels, and the sampler's length; its first round is burn-in."""
+    """The Pitman-Yor parameters of both levels, and the sampler's length; its first round is burn-in.
+
+    A dish of up to ``steps_per_sweep`` customers gets exact Gibbs steps, one for each. A larger one reseats them in
+    that many parties, so that a sweep takes bounded time. Beyond ``exact_customers``, the chance of sitting alone is
+    interpolated from the tables per customer. With both at the count of the commonest word every step is exact, and a
+    task then holds the square of that many numbers.
+    """
 
     discount: float = 0.9
     strength: float = 10.0
@@ -174,12 +190,20 @@ class Sampling:
     rounds: int = 2
     sweeps: int = 4
     seed: int = 42
+    steps_per_sweep: int = STEPS_PER_SWEEP
+    exact_customers: int = EXACT_CUSTOMERS
 
     def __post_init__(self):
         if not (0 <= self.discount < 1 and 0 <= self.parent_discount < 1):
             raise ValueError("A discount must be at least 0 and below 1")
         if min(self.strength, self.parent_strength) <= 0 or self.rounds < 2 or self.sweeps < 1:
             raise ValueError("Strengths must be positive, and sampling needs two rounds of at least one sweep")
+        if not 1 <= self.steps_per_sweep <= self.exact_customers < np.iinfo(np.int16).max:
+            raise ValueError("Expected 1 <= steps_per_sweep <= exact_customers < 32,767")
+
+    def seating(self, discount: float) -> Seating:
+        """The sampler for one level."""
+        return Seating(discount, self.steps_per_sweep, self.exact_customers)
 
 
 @dataclass(frozen=True)
@@ -244,7 +268,7 @@ def _cell_row(key: tuple[pa.Scalar, ...], cell: parcels.Records) -> pa.Table:
 
 def _with_parent(cells: DataFrame, grid: Grid, sampling: Sampling, opening: float, number: int) -> LanguageModel:
     """Store the cells, and seat their tables in the parent restaurant, where a new table weighs ``opening``."""
-    seating = Seating(sampling.parent_discount)
+    seating = sampling.seating(sampling.parent_discount)
 
     def reports(batches: Iterable[pa.RecordBatch]) -> Iterator[parcels.Records]:
         for row in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
@@ -304,7 +328,7 @@ def _open_cell(rows: pa.Table) -> tuple[parcels.Records, parcels.Records]:
 
 def _reseated(model: LanguageModel, number: int) -> DataFrame:
     """The cells after one more round of Gibbs sweeps through the context restaurants."""
-    sampling, seating = model.sampling, Seating(model.sampling.discount)
+    sampling, seating = model.sampling, model.sampling.seating(model.sampling.discount)
 
     def reseat(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         pairs, words = _open_cell(rows)
