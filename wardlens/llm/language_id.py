@@ -23,7 +23,7 @@ from wardlens.sources.small import SharedValue, collect_at_most
 from wardlens.sources.tables import spread_out
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 128
+MAX_LANGUAGES = 512
 NGRAM_ORDERS = 4
 FEATURE_BITS = 17
 SMOOTHING = 1e-7
@@ -107,14 +107,14 @@ def _spell(words: pa.Array) -> _Spelling:
     return _Spelling(lengths, features, script[points], is_letter[points])
 
 
-def fit_language_profiles(docs: DataFrame) -> LanguageProfiles:
+def fit_language_profiles(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageProfiles:
     """Count the letter n-grams and scripts in the whole ``text`` of every row that has a ``lang``.
 
-    Repeated rows count each time. The counts are hashed into a table of fixed size per language, and more than
-    ``MAX_LANGUAGES`` languages are an error.
+    Repeated rows count each time. The counts are hashed into half a megabyte per language, which is broadcast.
+    ``max_languages`` bounds that; more are an error, and none is ever left out.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    sizes = sorted(collect_at_most(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    sizes = sorted(collect_at_most(labelled.groupBy("lang").count(), max_languages, "languages"))
     languages = tuple(language for language, _ in sizes)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +238,8 @@ def _word_starts(text: str, numbers: np.ndarray) -> list[int]:
 def document_languages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each document's main language and number of spans, learnt without the fifth that is held out.
 
-    The spans themselves are written to ``out_dir`` if there is one.
+    Every row gets its own result, also one with a repeated or null id, and no rows give no rows. No other columns than
+    id, text and language are read. The spans themselves are written to ``out_dir`` if there is one.
     """
     docs = spread_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
     held_out = in_fold(0, 5)
