@@ -1,10 +1,13 @@
 """Starting a Spark session, and running independent Spark actions side by side in it."""
 
 import math
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +29,10 @@ RECOMMENDED_SETTINGS = {
     **SMALL_ARROW_BATCHES,
 }
 
+# For each session, how many open blocks rely on each temporary setting.
+_holders: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
+_holders_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
@@ -35,15 +42,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of the settings that the user has not chosen."""
-    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unchosen:
-        spark.conf.set(name, settings[name])
+    """Apply, for the length of a block, those of the settings that the user has not chosen.
+
+    Blocks may overlap in several threads; a setting then stays until the last of them ends.
+    """
+    with _holders_lock:
+        holders = _holders.setdefault(spark, Counter())
+        unchosen = [name for name in settings if holders[name] or spark.conf.get(name, None) is None]
+        for name in unchosen:
+            spark.conf.set(name, settings[name])
+        holders.update(unchosen)
     try:
         yield
     finally:
-        for name in unchosen:
-            spark.conf.unset(name)
+        with _holders_lock:
+            holders.subtract(unchosen)
+            for name in unchosen:
+                if not holders[name]:
+                    spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
