@@ -18,7 +18,7 @@ from wardlens.llm.jaccard_join import near_duplicates
 from wardlens.llm.line_dedup import drop_repeated_lines
 from wardlens.llm.packing import DOCUMENT_LIMITS, END_ID, TOKENIZER, pack_documents, tokenizer_file
 from wardlens.llm.quality import MIN_QUALITY, fit_quality_model
-from wardlens.session import build_session
+from wardlens.session import SMALL_ARROW_BATCHES, build_session, temporary_settings
 from wardlens.sources import files
 from wardlens.sources.releases import Release, resumable_stage
 from wardlens.sources.scratch import materialize, scratch_folder
@@ -87,7 +87,8 @@ def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataF
     """
 
     def build(stage: Callable, docs: DataFrame, release: Release) -> None:
-        stage(spark, docs, data_dir).write.parquet(f"{release.path}/result")
+        with temporary_settings(spark, SMALL_ARROW_BATCHES):
+            stage(spark, docs, data_dir).write.parquet(f"{release.path}/result")
 
     out_dir = out_dir or scratch_folder(spark)
     docs = spread_out(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
