@@ -59,8 +59,16 @@ def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, data_dir):
     assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, data_dir).collect()} == present
 
 
-def test_the_whole_run_packs_the_surviving_documents(spark, data_dir):
-    packed = corpus_pipeline.run(spark, data_dir).select("doc_id").distinct()
+def test_a_stopped_run_resumes_and_packs_the_surviving_documents(spark, data_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(corpus_pipeline, "benchmark_leaks", stop)
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    packed = corpus_pipeline.run(spark, data_dir, str(tmp_path)).select("doc_id").distinct()
+    attempts = [len(list((tmp_path / name).glob("release-*/result"))) for name, _ in corpus_pipeline.STAGES]
+    assert attempts == [1] * 5
     assert sorted(doc_id for (doc_id,) in packed.collect()) == [*range(60), *range(201, 207), 500]
 
 
