@@ -16,7 +16,7 @@ from wardlens.models import logistic
 from wardlens.models.boosting import TreeSettings
 from wardlens.models.logistic import LogisticSettings
 from wardlens.models.risk_model import RiskModel
-from wardlens.models.tuning import PENALISED_TREE_GRID, TREE_GRID
+from wardlens.models.tuning import PENALISED_TREE_GRID, TREE_GRID, grid_candidates
 from wardlens.plans import sampling, training
 from wardlens.sources.releases import latest
 from wardlens.sources.tables import read_cases
@@ -133,7 +133,7 @@ def test_the_full_search_covers_the_penalty_grid_and_fifty_tree_settings():
 
 def test_the_routine_search_varies_depth_and_step_within_the_grid():
     candidates = training.Search().trees
-    assert all(value in TREE_GRID[name] for settings in candidates for name, value in settings._asdict().items())
+    assert set(candidates) <= set(grid_candidates(TreeSettings, PENALISED_TREE_GRID))
     assert len({settings.max_depth for settings in candidates}) > 1
     assert len({settings.learning_rate for settings in candidates}) > 1
 

@@ -1,4 +1,4 @@
-"""Running an MLlib learner over the samples of a cross-validation."""
+"""Running an MLlib learner over the samples of a table, one fit at a time for each."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
