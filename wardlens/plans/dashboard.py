@@ -18,7 +18,8 @@ from wardlens.plans import count_panels, panels
 from wardlens.plans.cleaning import cleaned_cases
 from wardlens.plans.cohorts import BY_COHORT, RANGE_FILTERS, SavedCohorts
 from wardlens.registry import TARGET
-from wardlens.sources.releases import publish
+from wardlens.session import concurrently
+from wardlens.sources.releases import Release, publish
 from wardlens.sources.scratch import releasing_scratch
 from wardlens.sources.small import small_table
 from wardlens.sources.tables import COHORT_FILTERS, SURGICAL_CASES, read_cases
@@ -223,6 +224,13 @@ def transfusion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.transfusion_points(read_cases(spark, data_dir))
 
 
+def _write_count_panels(saved: SavedCohorts, release: Release) -> dict[str, DataFrame]:
+    counts = count_panels.count_cases(saved.listed)
+    builders = {panel.__name__: partial(panel, counts) for panel in count_panels.COUNT_PANELS}
+    builders["followup_outcomes"] = lambda: saved.with_every_outcome(count_panels.followup_outcomes(counts))
+    return release.build_all(builders)
+
+
 @releasing_scratch
 def refresh_dashboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
@@ -235,13 +243,12 @@ def refresh_dashboard(
     with publish(spark, out_dir) as release:
         cleaned = cleaned_cases(release, data_dir, source)
         saved = SavedCohorts(COHORT_FILTERS.read(spark, data_dir), cleaned, store=True)
-        counts = count_panels.count_cases(saved.listed)
-        by_cohort = {
+        measured = {
             **{panel.__name__: partial(panel, saved.members, BY_COHORT) for panel in MEASURE_PANELS},
             **{panel.__name__: panel for panel in (saved.overview, saved.lab_correlations)},
-            **{panel.__name__: partial(panel, counts) for panel in count_panels.COUNT_PANELS},
-            "followup_outcomes": lambda: saved.with_every_outcome(count_panels.followup_outcomes(counts)),
         }
-        written = release.build_all({**by_cohort, "filter_domains": partial(_domains, cleaned)})
-        rows = union_all(written[name].select(F.lit(name).alias("table_name"), *BY_COHORT) for name in by_cohort)
+        writers = [partial(_write_count_panels, saved, release), partial(release.build_all, measured)]
+        *written, _ = concurrently(spark, [*writers, lambda: release.write("filter_domains", _domains(cleaned))])
+        by_cohort = [table for tables in written for table in tables.items()]
+        rows = union_all(table.select(F.lit(name).alias("table_name"), *BY_COHORT) for name, table in by_cohort)
         return release.write("manifest", rows.groupBy(rows.columns).agg(F.count("*").alias("row_count")))
