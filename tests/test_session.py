@@ -1,6 +1,6 @@
-"""Temporary settings outlast no block, and end with none but the last."""
+"""Settings that the library needs for a while do not leak into the user's session."""
 
-from wardlens.session import temporary_settings
+from wardlens.session import session_for_short_rows, temporary_settings
 
 
 def test_overlapping_blocks_keep_a_setting_until_the_last_ends(spark):
@@ -11,3 +11,10 @@ def test_overlapping_blocks_keep_a_setting_until_the_last_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "5" and spark.conf.get(chosen) != "999"
     assert spark.conf.get(name, None) is None and spark.conf.get(chosen, None)
+
+
+def test_a_session_for_short_rows_differs_only_in_its_batches(spark, as_if_large):
+    before = spark.conf.getAll
+    changed = dict(session_for_short_rows(spark).conf.getAll.items() ^ before.items())
+    assert list(changed) == ["spark.sql.execution.arrow.maxBytesPerBatch"]
+    assert spark.conf.getAll == before and spark.active().conf.getAll == before

@@ -14,8 +14,11 @@ from pyspark.sql import SparkSession
 
 CONCURRENT_ACTIONS = 8
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_NO_LIMIT = str(2**31 - 1)
+
 # A batch on its way to Python is held several times over, all outside the executor's heap.
-SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+SMALL_ARROW_BATCHES = {_ARROW_BATCH_BYTES: str(4 << 20)}
 
 # No result depends on these; they suit wide tables.
 RECOMMENDED_SETTINGS = {
@@ -62,6 +65,18 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.unset(name)
 
 
+def session_for_short_rows(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, but in which only their number of rows limits the batches sent to Python.
+
+    Under a limit in bytes, Spark measures a batch after every row, and that takes far longer than copying a short one.
+    """
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    sibling.conf.set(_ARROW_BATCH_BYTES, _NO_LIMIT)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before Spark merges the small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -51,10 +51,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a table once into Parquet, so that readers can prune it and the planner knows its size.
 
-    The copy lasts until it is discarded, or else until the application ends.
+    The copy lasts until it is discarded, or else until the application ends. It is read in the session
+    ``reader``, if that is not the table's own.
     """
     spark = df.sparkSession
     path = scratch_folder(spark)
@@ -62,7 +63,7 @@ def materialize(df: DataFrame) -> DataFrame:
         # The write refuses an existing path, so the folder that is removed later is one made here.
         df.write.parquet(path, mode="errorifexists")
     files.remove_at_exit(spark, path)
-    stored = spark.read.schema(df.schema).parquet(path)
+    stored = (reader or spark).read.schema(df.schema).parquet(path)
     _folders[stored] = path
     _made_by_job.get([]).append(stored)
     return stored
