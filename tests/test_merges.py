@@ -1,4 +1,4 @@
-"""The merges give the same registry in whichever order deliveries arrive, and rewrite only what they touch."""
+"""The merges give the same registry in whichever order deliveries arrive, and write only what they change."""
 
 from datetime import datetime
 from pathlib import Path
@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support import assert_rows
 from wardlens import registry
 from wardlens.plans import ingest
 from wardlens.sources.releases import latest
@@ -41,13 +42,18 @@ def _registry(spark, data_dir: str, store: Path | None) -> pd.DataFrame:
     return copy.toArrow().to_pandas().set_index("case_id").sort_index()
 
 
+def _delivery(small_dir: str, folder: Path, table: Table, rows: list[dict]) -> str:
+    """A new data folder with the registry, and the rows as the given table."""
+    folder.mkdir()
+    (folder / "surgical_cases.parquet").symlink_to(f"{small_dir}/surgical_cases.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(table.path(small_dir))), table.path(str(folder)))
+    return str(folder)
+
+
 def _merge_in_both_orders(spark, small_dir: str, folder: Path, job, table: Table, old: list, new: list) -> pd.DataFrame:
     """The registry after merging all rows at once, which must equal that after two deliveries in either order."""
-    schema = pq.read_schema(table.path(small_dir))
     for name, rows in {"old": old, "new": new, "all": old + new}.items():
-        (folder / name).mkdir()
-        (folder / name / "surgical_cases.parquet").symlink_to(f"{small_dir}/surgical_cases.parquet")
-        pq.write_table(pa.Table.from_pylist(rows, schema), table.path(str(folder / name)))
+        _delivery(small_dir, folder / name, table, rows)
     stores = {"at_once": ["all"], "in_order": ["old", "new"], "delayed": ["new", "old"]}
     for store, deliveries in stores.items():
         for name in deliveries:
@@ -58,15 +64,18 @@ def _merge_in_both_orders(spark, small_dir: str, folder: Path, job, table: Table
     return at_once
 
 
-def _rewritten_ranges(spark, store: Path) -> set[str]:
-    return {part.name for part in Path(latest(spark, str(store)).path, ingest.MERGED_CASES).glob("key_range=*")}
+def _written_cases(spark, store: Path) -> list[int]:
+    """The case of every registry row that the last run wrote."""
+    written = Path(latest(spark, str(store)).path).glob(f"{ingest.MERGED_CASES}*/*/*.parquet")
+    return sorted(case_id for file in written for case_id in pq.ParquetFile(file).read()["case_id"].to_pylist())
 
 
 def test_a_delayed_older_export_does_not_overwrite_a_newer_one(spark, small_dir, tmp_path):
     job = ingest.upsert_registry_export
     merged = _merge_in_both_orders(spark, small_dir, tmp_path, job, EXPORT_LINES, OLD_LINES, NEW_LINES)
     assert list(merged.age[[5, 250, 5000]]) == [21, 12, 23] and len(merged) == 801
-    assert _rewritten_ranges(spark, tmp_path / "in_order") == {"key_range=0", "key_range=25"}
+    assert _written_cases(spark, tmp_path / "in_order") == [5, 5000]
+    assert _written_cases(spark, tmp_path / "delayed") == [250]
 
 
 def test_a_correction_withdraws_an_answer_that_was_already_merged(spark, small_dir, tmp_path):
@@ -75,8 +84,29 @@ def test_a_correction_withdraws_an_answer_that_was_already_merged(spark, small_d
     expected = _registry(spark, small_dir, None)
     expected.loc[[250, 450], "er_visit"] = ["c", "d"]
     pd.testing.assert_frame_equal(merged, expected)
-    assert _rewritten_ranges(spark, tmp_path / "in_order") == {"key_range=0", "key_range=1"}
-    assert _rewritten_ranges(spark, tmp_path / "delayed") == {"key_range=2"}
+    assert _written_cases(spark, tmp_path / "in_order") == [5, 6, 7, 250]
+    assert _written_cases(spark, tmp_path / "delayed") == [450]
+    log = latest(spark, str(tmp_path / "in_order")).read(ingest.MERGE_LOG)
+    assert_rows(log["case_id", "er_visit"], [(6, None), (250, "c")])
+
+
+def test_a_call_that_came_before_its_case_counts_once_the_case_is_there(spark, small_dir, tmp_path):
+    early = [_call(1, 1, 5000, "yes", "a"), _call(2, 1, 6000, "yes", "b"), _call(3, 1, 5, "yes", "c")]
+    store = str(tmp_path / "store")
+    ingest.merge_followup_calls(spark, _delivery(small_dir, tmp_path / "early", FOLLOWUP_CALLS, early), store)
+    ingest.upsert_registry_export(spark, _delivery(small_dir, tmp_path / "case", EXPORT_LINES, NEW_LINES), store)
+    merged = ingest.merge_followup_calls(spark, _delivery(small_dir, tmp_path / "none", FOLLOWUP_CALLS, []), store)
+    assert_rows(merged.where("calls_used > 0")["case_id", "calls_used", "er_visit"], [(5, 1, "c"), (5000, 1, "a")])
+    assert_rows(latest(spark, store).read(ingest.REJECTED_CALLS).select("call_id"), [(2,)])
+    assert _written_cases(spark, tmp_path / "store") == [5000]
+
+
+def test_a_registry_that_starts_afresh_gets_all_stored_calls(spark, small_dir, tmp_path):
+    store = str(tmp_path / "store")
+    ingest.merge_followup_calls(spark, _delivery(small_dir, tmp_path / "old", FOLLOWUP_CALLS, OLD_CALLS), store)
+    ingest.snapshot_registry(spark, small_dir, store)
+    merged = ingest.merge_followup_calls(spark, _delivery(small_dir, tmp_path / "none", FOLLOWUP_CALLS, []), store)
+    assert_rows(merged.where("calls_used > 0")["case_id", "er_visit"], [(5, "a"), (6, "b"), (7, "c"), (450, "d")])
 
 
 @pytest.mark.parametrize("job", [ingest.upsert_registry_export, ingest.merge_followup_calls])

@@ -17,7 +17,7 @@ from wardlens.operators.selection import flag_subsets
 from wardlens.registry import CASE_ID, FOLLOW_UP_FLAGS
 from wardlens.sources.csv_records import read_records
 from wardlens.sources.files import text_files
-from wardlens.sources.releases import history, publish
+from wardlens.sources.releases import Release, history, publish
 from wardlens.sources.scratch import materialize, releasing_scratch, scratch_folder
 from wardlens.sources.sheet_import import DAY_FIRST, import_sheets
 from wardlens.sources.stores import RangedTable
@@ -27,7 +27,9 @@ from wardlens.sources.ward_exports import EXPORT_FIELDS, parse_export_lines, rea
 # Named as in a data folder, so that a release can be the input of any job that reads only the registry.
 STORED_REGISTRY = "surgical_cases.parquet"
 MERGED_CASES = "merged_cases"
+MERGED_CALLS = "merged_calls"
 MERGE_LOG = "merge_log"
+REJECTED_CALLS = "rejected_calls"
 # What a store keeps beside each case, so that the order of deliveries does not matter: the export line that last
 # set it, and its follow-up flags from before any call.
 LAST_EXPORT = "last_export"
@@ -103,10 +105,14 @@ def import_registry_sheet(
     return _import_lines(read_records(spark, text_files(spark, data_dir, out_dir)), out_dir, date_format)
 
 
+def _is_merge(release: Release) -> bool:
+    return not release.has(STORED_REGISTRY)
+
+
 def _stored_cases(spark: SparkSession, data_dir: str, store: str) -> RangedTable:
     """The registry as last merged. A store starts from its newest whole copy, or else from the input table."""
     releases = list(history(spark, store))
-    merges = list(takewhile(lambda release: not release.has(STORED_REGISTRY), releases))
+    merges = list(takewhile(_is_merge, releases))
 
     def start() -> DataFrame:
         folder = releases[len(merges)].path if len(merges) < len(releases) else data_dir
@@ -122,7 +128,7 @@ def upsert_registry_export(spark: SparkSession, data_dir: str, out_dir: str | No
     """Merge the wards' new and corrected cases into the registry stored in ``out_dir``.
 
     Each case's most recently exported line sets all its export fields, in whichever run it arrives. Writes the
-    touched ranges of the registry, ``rejected_lines`` and the ``merge_log`` of changed cases. Returns every case's
+    cases that changed, ``rejected_lines`` and the ``merge_log`` of the lines that took effect. Returns every case's
     export fields with what this run did to it: ``inserted``, ``updated`` or ``kept``.
     """
     out_dir = out_dir or scratch_folder(spark)
@@ -151,10 +157,21 @@ def _with_rejections(calls: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def _with_answers(cases: DataFrame, log: DataFrame) -> DataFrame:
-    """Add ``answers``: each follow-up flag from the calls in the log, or else the case's own."""
+    """Set each follow-up flag from the calls in the log, or else back to the case's own."""
     called = cases.join(log.select(CASE_ID, F.struct(*FOLLOW_UP_FLAGS).alias("called")), CASE_ID, "left")
-    answers = [F.coalesce(f"called.{name}", f"{OWN_ANSWERS}.{name}").alias(name) for name in FOLLOW_UP_FLAGS]
-    return called.withColumn("answers", F.struct(*answers)).drop("called")
+    answers = {name: F.coalesce(f"called.{name}", f"{OWN_ANSWERS}.{name}") for name in FOLLOW_UP_FLAGS}
+    return called.withColumns(answers).drop("called")
+
+
+def _calls_to_judge(calls: RangedTable, arrived: DataFrame, store: str) -> DataFrame:
+    """The stored calls that have just arrived, or that were rejected and may have found their case since.
+
+    A registry that has started afresh from a whole copy has seen none of the calls yet.
+    """
+    for release in takewhile(_is_merge, history(arrived.sparkSession, store)):
+        if release.has(REJECTED_CALLS):
+            return calls.matching(arrived.select("call_id").union(release.read(REJECTED_CALLS).select("call_id")))
+    return calls.rows
 
 
 @releasing_scratch
@@ -162,29 +179,33 @@ def merge_followup_calls(spark: SparkSession, data_dir: str, out_dir: str | None
     """Merge answered follow-up calls into the post-discharge columns of the registry stored in ``out_dir``.
 
     A correction replaces its call, and each flag takes the answer of the latest call that gave one. The store keeps
-    every call's latest row, so a correction can also withdraw an answer that an earlier run merged. Writes the
-    changed ranges of the registry, ``rejected_calls`` (no time, or no known case) and the ``merge_log`` of each
-    called case's answers. Returns every case's follow-up flags with its number of ``calls_used``.
+    every call's latest row, so a correction can also withdraw an answer that an earlier run merged, and a call that
+    came before its case counts once the case is there. A run works out only the cases that such calls concern.
+
+    Writes the calls and cases that changed, all ``rejected_calls`` (no time, or no known case) and the ``merge_log``
+    of the concerned cases' answers. Returns every case's follow-up flags with its number of ``calls_used``.
     """
     out_dir, arrived = out_dir or scratch_folder(spark), FOLLOWUP_CALLS.read(spark, data_dir)
     cases = _stored_cases(spark, data_dir, out_dir)
-    calls = RangedTable.open(history(spark, out_dir), "merged_calls", "call_id", lambda: arrived.limit(0))
-    corrected = latest_per_key(calls.around(arrived).unionByName(arrived), ["call_id"], ["received_at"])
+    calls = RangedTable.open(history(spark, out_dir), MERGED_CALLS, "call_id", lambda: arrived.limit(0))
+    replaced = calls.matching(arrived)
     with publish(spark, out_dir) as release:
-        judged = _with_rejections(calls.write(release, corrected).rows, cases.rows)
-        used = judged.where(~F.col("is_rejected") & is_yes("answered_call"))
+        calls = calls.write(release, latest_per_key(replaced.unionByName(arrived), ["call_id"], ["received_at"]))
+        pending = _calls_to_judge(calls, arrived, out_dir)
+        named = pending.select(CASE_ID).union(replaced.select(CASE_ID))
+        concerned = materialize(cases.matching(named).select(CASE_ID))
+        answered = calls.rows.where(F.col("called_at").isNotNull() & is_yes("answered_call"))
+        answers = latest_values(answered, CASE_ID, ["called_at", "call_id"], FOLLOW_UP_FLAGS)
         reports = {
-            MERGE_LOG: latest_values(used, CASE_ID, ["called_at", "call_id"], FOLLOW_UP_FLAGS),
-            "rejected_calls": judged.where(F.col("is_rejected")).drop("is_rejected"),
+            # With few concerned cases, Spark moves this join below the aggregate, so other calls are not shuffled.
+            MERGE_LOG: answers.join(concerned, CASE_ID, "left_semi"),
+            REJECTED_CALLS: _with_rejections(pending, concerned).where(F.col("is_rejected")).drop("is_rejected"),
         }
         log = release.write_all(reports)[MERGE_LOG]
-        changed = _with_answers(cases.rows, log).where(F.col("answers") != F.struct(*FOLLOW_UP_FLAGS))
-        merged = _with_answers(cases.around(changed), log)
-        merged = merged.withColumns({name: F.col(f"answers.{name}") for name in FOLLOW_UP_FLAGS}).drop("answers")
-        cases = cases.write(release, merged)
-    return cases.rows.join(log.select(CASE_ID, "n"), CASE_ID, "left").select(
+        cases = cases.write(release, _with_answers(cases.around(concerned), log))
+    return cases.rows.join(answered.groupBy(CASE_ID).count(), CASE_ID, "left").select(
         CASE_ID,
-        F.coalesce("n", F.lit(0)).alias("calls_used"),
+        F.coalesce("count", F.lit(0)).alias("calls_used"),
         *FOLLOW_UP_FLAGS,
         derived("follow_up_available").alias("follow_up_available"),
     )

@@ -35,6 +35,11 @@ class Release:
     spark: SparkSession
     path: str
 
+    @property
+    def number(self) -> int:
+        """The release's place among those of its folder, from 1."""
+        return int(RELEASE_NAME.fullmatch(self.path.rpartition("/")[2])[1])
+
     def has(self, name: str) -> bool:
         """Whether the release holds a table of this name."""
         return files.exists(self.spark, f"{self.path}/{name}")

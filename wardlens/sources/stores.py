@@ -1,61 +1,170 @@
-"""Keyed tables that are stored by ranges of their key, so that a merge rewrites only the ranges that it touches.
+"""Keyed tables in which a merge writes only the rows that it changes.
 
-A release holds one folder for each range that its run wrote. The table consists of every range's newest folder.
+The table is cut into ranges of its key. For each range that a run touched, its release holds either the changed rows
+or, once changes have piled up, a new whole copy. A range's rows are those of its newest whole copy, overlaid with the
+changes that came after it.
 """
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import quote
+from wardlens.operators.ordering import latest_per_key
 from wardlens.sources import files
 from wardlens.sources.releases import Release
+from wardlens.sources.scratch import discard, materialize
 
 # Part of the stored layout: an existing store must keep the value that it was written with.
 KEYS_PER_RANGE = 10_000_000
+# A range is written whole again before it has more sets of changes, or more changed rows per row of its whole copy.
+MAX_CHANGE_SETS = 16
+MAX_CHANGED_SHARE = 0.2
 
 _RANGE = "key_range"
+_WRITTEN_BY = "_release"
 
 
-def _parts(release: Release, name: str) -> dict[int, str]:
+class Folders(NamedTuple):
+    """Where a range is stored: its newest ``whole`` copy, and the ``changes`` since."""
+
+    whole: str
+    changes: tuple[str, ...] = ()
+
+
+def changes_of(name: str) -> str:
+    """What a table's changed rows are called in a release."""
+    return f"{name}_changes"
+
+
+def _by_range(release: Release, name: str) -> dict[int, str]:
     folders = (entry.partition("=") for entry in files.children(release.spark, f"{release.path}/{name}"))
     return {int(number): f"{release.path}/{name}/{_RANGE}={number}" for kind, _, number in folders if kind == _RANGE}
 
 
+def _after(parts: Mapping[int, Folders], release: Release, name: str) -> dict[int, Folders]:
+    """The folders in use once the release is added."""
+    changed = {
+        number: Folders(parts[number].whole, (*parts[number].changes, folder))
+        for number, folder in _by_range(release, changes_of(name)).items()
+        if number in parts
+    }
+    return {**parts, **changed, **{number: Folders(folder) for number, folder in _by_range(release, name).items()}}
+
+
 @dataclass(frozen=True)
 class RangedTable:
-    """A table's current ``rows``, and the folder in use for each range; none before its first write."""
+    """A table with one row per ``key``, and the folders in use for each range.
+
+    Before the first write there are none, and the table consists of the rows of ``start``. Afterwards ``start`` only
+    gives the columns.
+    """
 
     name: str
     key: str
-    rows: DataFrame
-    parts: Mapping[int, str]
+    start: DataFrame
+    parts: Mapping[int, Folders]
 
     @classmethod
     def open(cls, releases: Iterable[Release], name: str, key: str, start: Callable[[], DataFrame]) -> Self:
-        """The table as the releases, newest first, left it; or the ``start`` rows if none of them wrote to it."""
-        parts, spark = {}, None
-        for release in releases:
-            parts, spark = _parts(release, name) | parts, release.spark
-        return cls(name, key, spark.read.parquet(*parts.values()) if parts else start(), parts)
+        """The table as the releases, newest first, left it; or the ``start`` rows if none of them wrote to it.
+
+        Raises if a range has changes but the release with its whole copy is gone.
+        """
+        parts, changed, spark = {}, set(), None
+        for release in reversed(list(releases)):
+            parts, spark = _after(parts, release, name), release.spark
+            changed.update(_by_range(release, changes_of(name)))
+        if lost := sorted(changed - parts.keys()):
+            raise FileNotFoundError(f"No release holds a whole copy of {name} for the key ranges {lost}")
+        return cls(name, key, spark.read.parquet(parts[min(parts)].whole) if parts else start(), parts)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The table as it stands."""
+        return self._read(self.parts) if self.parts else self.start
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``keys``. Only their ranges are read."""
+        keys = keys.select(self.key).distinct()
+        rows = self._read(self._sizes(keys)) if self.parts else self.start
+        return self._by_keys(rows, keys, "left_semi")
 
     def around(self, changes: DataFrame) -> DataFrame:
-        """The rows that must be written again to change the given keys: their ranges, or all if nothing is stored."""
-        if not self.parts:
-            return self.rows
-        touched = changes.select(self._range()).distinct().collect()
-        return self._read([self.parts[number] for (number,) in touched if number in self.parts])
+        """The rows that must be written to change the given keys: their own, or all if nothing is stored."""
+        return self.matching(changes) if self.parts else self.start
 
     def write(self, release: Release, rows: DataFrame) -> Self:
-        """Replace the ranges in which the rows lie by these rows, and return the table as it then stands."""
-        release.write(self.name, rows.withColumn(_RANGE, self._range()), partition_by=[_RANGE])
-        parts = {**self.parts, **_parts(release, self.name)}
-        return replace(self, rows=self._read(parts.values()), parts=parts)
+        """Put the rows in place of those with their keys, and return the table as it then stands.
+
+        The first write must bring all rows. Later ones store only the rows that differ from the table's.
+        """
+        if self.parts:
+            changes = materialize(self._differing(rows))
+            self._write_changes(release, changes)
+            discard(changes)
+        else:
+            self._write_ranges(release, self.name, rows)
+        return replace(self, parts=_after(self.parts, release, self.name))
+
+    def _differing(self, rows: DataFrame) -> DataFrame:
+        whole_row = F.struct(*map(quote, self.start.columns))
+        stored = self.matching(rows).select(F.col(self.key).alias("_key"), whole_row.alias("_stored"))
+        return rows.join(stored, (F.col(self.key) == F.col("_key")) & (whole_row == F.col("_stored")), "left_anti")
+
+    def _write_changes(self, release: Release, changes: DataFrame) -> None:
+        arrived = self._sizes(changes)
+        due = self._due_for_compaction(arrived)
+        is_due = self._range().isin(due)
+        if due:
+            self._write_ranges(release, self.name, self._overlaid(self._read(due), changes.where(is_due)))
+        if len(due) < len(arrived):
+            stamped = changes.where(~is_due).withColumn(_WRITTEN_BY, F.lit(release.number))
+            self._write_ranges(release, changes_of(self.name), stamped)
+
+    def _due_for_compaction(self, arrived: Mapping[int, int]) -> list[int]:
+        """Which ranges to write whole, given how many changed rows have arrived for each. New ranges are among them."""
+        whole, changed = map(self._sizes, self._layers(arrived))
+        return [
+            number
+            for number, rows in arrived.items()
+            if rows + changed.get(number, 0) > MAX_CHANGED_SHARE * whole.get(number, 0)
+            or len(self.parts[number].changes) >= MAX_CHANGE_SETS
+        ]
+
+    def _write_ranges(self, release: Release, name: str, rows: DataFrame) -> None:
+        release.write(name, rows.withColumn(_RANGE, self._range()), partition_by=[_RANGE])
+
+    def _read(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of some ranges. Those without changes are a plain scan, and take no part in the join."""
+        stored = [number for number in numbers if number in self.parts]
+        plain, _ = self._layers(number for number in stored if not self.parts[number].changes)
+        if not (changed := [number for number in stored if self.parts[number].changes]):
+            return plain
+        whole, changes = self._layers(changed)
+        newest = latest_per_key(changes, [self.key], [_WRITTEN_BY]).drop(_WRITTEN_BY)
+        return plain.unionByName(self._overlaid(whole, newest))
+
+    def _layers(self, numbers: Iterable[int]) -> tuple[DataFrame, DataFrame]:
+        """The whole copies of some ranges, and all their changes since."""
+        spark, parts = self.start.sparkSession, [self.parts[number] for number in numbers if number in self.parts]
+        stamped = self.start.withColumn(_WRITTEN_BY, F.lit(0))
+        return (
+            spark.read.schema(self.start.schema).parquet(*[part.whole for part in parts]),
+            spark.read.schema(stamped.schema).parquet(*[folder for part in parts for folder in part.changes]),
+        )
+
+    def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._by_keys(rows, changes, "left_anti").unionByName(changes)
+
+    def _by_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys.select(F.col(self.key).alias("_key")), F.col(self.key) == F.col("_key"), how)
+
+    def _sizes(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._range()).count().collect())
 
     def _range(self) -> Column:
         return F.call_function("div", F.col(self.key), F.lit(KEYS_PER_RANGE))
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(*folders)
