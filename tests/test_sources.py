@@ -1,14 +1,15 @@
 """Reading inputs, and publishing outputs whole or not at all."""
 
+import csv
 from datetime import datetime
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, physical_plan
-from wardlens.session import concurrently
-from wardlens.sources import files, releases, scratch, tables
+from tests.support import assert_rows, count_calls, physical_plan
+from wardlens.session import concurrently, temporary_settings
+from wardlens.sources import csv_records, files, releases, scratch, tables
 from wardlens.sources.formats import load_table, save_table
 from wardlens.sources.small import collect_at_most, small_table
 
@@ -22,6 +23,30 @@ def test_awkward_values_survive_a_round_trip(spark, tmp_path, fmt):
     assert_rows(save_table(table, str(tmp_path / "table"), fmt), rows)
 
 
+def test_many_tasks_load_csv_files_whose_records_span_lines(spark, tmp_path, monkeypatch):
+    # Made-up notes, in two files of one name whose lines end differently.
+    notes = ["#first", " padded ", 'a "quote",\na comma', "back\\slash\\", "two\nlines\r\n", "\n\n", "جراحة", "", None]
+    rows = [(notes[id_ % 9], id_, id_ / 4, datetime(2023, 9, 3, 0, 30, 0, id_)) for id_ in range(300)]
+    for ward, ending in (("east", "\n"), ("west", "\r\n")):
+        (tmp_path / ward).mkdir()
+        with open(tmp_path / ward / "cases.csv", "w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_STRINGS)
+            lines = [("\\N" if note is None else note, *others) for note, *others in rows]
+            writer.writerows([("note", "id", "dose", "at"), *lines, (), ("odd", "seven", 1, "soon")])
+    stored = count_calls(monkeypatch, csv_records, "materialize")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        schema = "note string, id long, dose double, at timestamp_ntz"
+        table = load_table(spark, f"{tmp_path}/*/cases.csv", "csv", schema)
+        assert stored[0][0].select("range_start").distinct().count() >= 6
+    assert_rows(table, 2 * [*rows, ("odd", None, 1.0, None)])
+
+
+def test_a_partitioned_csv_folder_loads_with_its_partition_column(spark, tmp_path):
+    table = small_table(spark, [("a\nb", 1), (None, 2)], "note string, ward int")
+    save_table(table, str(tmp_path / "table"), "csv", ["ward"])
+    assert_rows(load_table(spark, str(tmp_path / "table"), "csv", table.schema), table.collect())
+
+
 def test_csv_types_are_never_guessed(spark, tmp_path):
     with pytest.raises(ValueError, match="explicit schema"):
         load_table(spark, str(tmp_path), "csv")

@@ -23,14 +23,16 @@ _WAYS = ("from_outside", "from_inside")
 _RANGE = ["file_name", "range_start"]
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The records of CSV files with different names, unparsed: ``file_name``, ``line_no`` and ``line_text``.
+def read_records(spark: SparkSession, paths: Sequence[str], full_names: bool = False) -> DataFrame:
+    """The records of CSV files, unparsed: ``file_name``, ``line_no`` and ``line_text``.
+
+    The files' names must differ; with ``full_names`` they include the folder.
 
     Records are cut as Python's ``csv`` cuts them, and ``line_no`` is the line on which one starts, from 1. Lines may
     end in LF, CRLF or CR, and breaks within a record stay as they are. Ranges begin after an LF, so a file with only
     CRs is read by one task, as is one whose compression cannot be split.
     """
-    lines = materialize(physical_lines(spark, paths))
+    lines = materialize(physical_lines(spark, paths, full_names))
     in_range = Window.partitionBy(*_RANGE).orderBy("order")
     scanned = _scan(lines.withColumn("place", F.row_number().over(in_range)), in_range)
 
@@ -49,10 +51,10 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return stored
 
 
-def physical_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def physical_lines(spark: SparkSession, paths: Sequence[str], full_names: bool = False) -> DataFrame:
     """Each line's ``text`` with its break, its byte range, its ``order`` there, and whether it ends open either way."""
     read = spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path" if full_names else "_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("range_start"),
         F.concat("value", F.lit("\n")).alias("text"),
     )

@@ -1,10 +1,15 @@
 """Tables as Parquet or CSV."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.sources import files
+from wardlens.sources.csv_records import read_records
+
 # The CSV options make free text round-trip: blanks, quotes, line breaks, and empty text as distinct from null.
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -27,18 +32,36 @@ def _options(fmt: str) -> dict[str, str]:
     return FORMAT_OPTIONS[fmt]
 
 
+def _read(spark: SparkSession, path: str, fmt: str, schema: StructType | str | None) -> DataFrame:
+    reader = spark.read.format(fmt).options(**_options(fmt))
+    return (reader if schema is None else reader.schema(schema)).load(path)
+
+
+def _was_written_by_tasks(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder with Spark's success marker or with partition folders."""
+    return any(re.fullmatch(r"_SUCCESS|[^=]+=(?!.*\.(csv|txt)).*", name) for name in files.children(spark, path))
+
+
 def load_table(
     spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read a table. CSV needs a schema, because types are never guessed from the data."""
-    reader = spark.read.format(fmt).options(**_options(fmt))
+    """Read a table from a file, a folder or a pattern. CSV needs a schema, because types are never guessed.
+
+    The first line of a CSV file is its header, empty lines are skipped, and a cell that does not fit its type is null.
+    Any number of tasks share a file, even if its records span lines; see :mod:`~wardlens.sources.csv_records`. Only a
+    folder that Spark wrote is read file by file, since a single task made each of those.
+    """
     if schema is None and fmt == "csv":
         raise ValueError("Reading CSV needs an explicit schema")
-    return (reader if schema is None else reader.schema(schema)).load(path)
+    if fmt != "csv" or _was_written_by_tasks(spark, path):
+        return _read(spark, path, fmt, schema)
+    records = read_records(spark, [path], full_names=True).where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    columns = schema if isinstance(schema, str) else schema.toDDL()
+    return records.select(F.from_csv("line_text", columns, _options(fmt)).alias("cells")).select("cells.*")
 
 
 def save_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table to a new path and return it as read back from there."""
     df.write.format(fmt).options(**_options(fmt)).save(path, partitionBy=list(partition_by) or None)
-    stored = load_table(df.sparkSession, path, fmt, df.schema)
+    stored = _read(df.sparkSession, path, fmt, df.schema)
     return stored.select(df.columns) if partition_by else stored
