@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import CLASHING_COLUMNS, as_documents, ascii_lower, by_id, odd_rows, prose
 from tests.support import assert_rows, physical_plan
 from wardlens.llm import line_dedup
-from wardlens.llm.line_dedup import drop_repeated_lines, may_contain, seen_twice
+from wardlens.llm.line_dedup import drop_repeated_lines, may_contain, seen_twice, sparse_filters
 from wardlens.sources.scratch import materialize
 
 FOOTER, RARE = "All rights reserved by a made-up publisher", "This line is in no more than four documents"
@@ -59,7 +59,15 @@ def test_a_full_filter_and_a_shuffled_join_change_nothing(spark, as_if_large, mo
     assert_rows(_outcome(cleaned), _expected(by_id(_rows()), max))
 
 
-def test_the_filter_holds_all_repeats_and_few_others(spark):
+@pytest.mark.parametrize("segments", [1, line_dedup.MAX_FILTER_BYTES // line_dedup.SEGMENT_BYTES])
+def test_a_task_sends_two_bytes_a_probe_however_large_the_filter(segments):
+    hashes = np.random.default_rng(1).integers(0, 2**64, 1000, np.uint64)
+    sent = sparse_filters(hashes, segments).to_pydict()
+    assert 0 < sum(map(len, sent["once"] + sent["twice"])) <= 2 * line_dedup.PROBES * len(hashes)
+
+
+def test_the_filter_holds_all_repeats_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "HASHES_AT_ONCE", 15_000)
     number = F.when(F.col("id") % 50 == 0, F.floor(F.col("id") / 50)).otherwise(F.col("id"))
     numbers = spark.range(100_000, numPartitions=3).select(number.alias("id"))
     hashed = numbers.select(F.xxhash64("id").alias("hash"))

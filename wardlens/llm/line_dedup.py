@@ -5,6 +5,7 @@ text, so a false alarm costs time but never a line.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.corpus import hash_strings, in_lots, one_row_per_id, text_or_empty
+from wardlens.llm.corpus import hash_strings, in_lots, one_row_per_id, run_starts, text_or_empty
 from wardlens.sources.scratch import discard, materialize
 from wardlens.sources.tables import spread_out
 
@@ -26,7 +27,10 @@ PROBES = 4
 BITS_PER_HASH = 10
 # The filter is broadcast, so it never outgrows this. A fuller one suspects more hashes, but still misses none.
 MAX_FILTER_BYTES = 64 << 20
-SEGMENT_BYTES = 16 << 10
+# Two bytes address any bit of a segment.
+SEGMENT_BYTES = 8 << 10
+# A task sends its bits on whenever it has gathered so many hashes.
+HASHES_AT_ONCE = 1 << 17
 
 
 class _Lines(NamedTuple):
@@ -129,22 +133,43 @@ def may_contain(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bloom[bits >> 3] & _masks(bits)).all(axis=1)
 
 
-def _add(once: np.ndarray, twice: np.ndarray, hashes: np.ndarray) -> None:
-    bits, hits = np.unique(_bits(hashes, len(once)), return_counts=True)
-    again = bits[(hits > 1) | (once[bits >> 3] & _masks(bits) > 0)]
-    np.bitwise_or.at(twice, again >> 3, _masks(again))
-    np.bitwise_or.at(once, bits >> 3, _masks(bits))
+def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same hashes, in arrays of at least ``HASHES_AT_ONCE`` but for the last."""
+    waiting = np.empty(0, np.uint64)
+    for hashes in arrays:
+        waiting = np.concatenate([waiting, hashes])
+        if len(waiting) >= HASHES_AT_ONCE:
+            yield waiting
+            waiting = waiting[:0]
+    if len(waiting):
+        yield waiting
+
+
+def sparse_filters(hashes: np.ndarray, segments: int) -> pa.RecordBatch:
+    """The two filters of some hashes: for each segment that they touch, the bits set ``once`` and ``twice`` or more."""
+    bits, hits = np.unique(_bits(hashes, segments * SEGMENT_BYTES), return_counts=True)
+    segment, places = bits // (8 * SEGMENT_BYTES), (bits % (8 * SEGMENT_BYTES)).astype(np.uint16)
+    starts = run_starts(segment)
+    spans = [slice(start, end) for start, end in pairwise([*starts, len(bits)])]
+    return pa.record_batch(
+        {
+            "segment": segment[starts],
+            "once": [places[span].tobytes() for span in spans],
+            "twice": [places[span][hits[span] > 1].tobytes() for span in spans],
+        }
+    )
 
 
 def _merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the tasks' versions of a segment: what two tasks have each seen once has been seen twice."""
-    once, twice = np.zeros((2, SEGMENT_BYTES), np.uint8)
+    once, twice = np.zeros((2, 8 * SEGMENT_BYTES), bool)
     for batch in batches:
         for versions in zip(batch["once"], batch["twice"], strict=True):
-            task_once, task_twice = (np.frombuffer(version.as_buffer(), np.uint8) for version in versions)
-            twice |= task_twice | (once & task_once)
-            once |= task_once
-    yield pa.record_batch({"segment": [key[0].as_py()], "twice": [twice.tobytes()]})
+            task_once, task_twice = (np.frombuffer(version.as_py(), np.uint16) for version in versions)
+            twice[task_twice] = True
+            twice[task_once] |= once[task_once]
+            once[task_once] = True
+    yield pa.record_batch({"segment": [key[0].as_py()], "twice": [np.packbits(twice, bitorder="little").tobytes()]})
 
 
 def seen_twice(
@@ -152,19 +177,14 @@ def seen_twice(
 ) -> np.ndarray:
     """A filter that holds every hash that ``hashes_of`` yields more than once over the whole table.
 
-    Each task fills a once-seen and a twice-seen filter, sized for about ``expected`` hashes. They are merged
-    segment by segment on the executors.
+    The once-seen and the twice-seen filter are sized for about ``expected`` hashes, and built segment by segment on
+    the executors. A task sends each segment only the places of its own bits, so neither its memory nor its traffic
+    grows with the filters.
     """
     segments = min(expected * BITS_PER_HASH // 8, MAX_FILTER_BYTES - 1) // SEGMENT_BYTES + 1
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros((2, segments, SEGMENT_BYTES), np.uint8)
-        for hashes in hashes_of(batches):
-            _add(once.reshape(-1), twice.reshape(-1), hashes)
-        for segment in np.flatnonzero(once.any(axis=1)):
-            yield pa.record_batch(
-                {"segment": [segment], "once": [once[segment].tobytes()], "twice": [twice[segment].tobytes()]}
-            )
+        return (sparse_filters(hashes, segments) for hashes in _gathered(hashes_of(batches)))
 
     versions = df.mapInArrow(fill, "segment long, once binary, twice binary")
     bloom = np.zeros((segments, SEGMENT_BYTES), np.uint8)
