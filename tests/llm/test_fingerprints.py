@@ -1,5 +1,9 @@
 """Roots tell texts apart, and the trees alone locate what was edited."""
 
+from collections import Counter
+from hashlib import sha256
+from itertools import pairwise, product
+
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import as_documents, odd_rows, prose
@@ -19,6 +23,26 @@ def _compared(spark, pairs) -> list:
     return [comparison for _, comparison in direct]
 
 
+def _plain_root(text: str) -> str:
+    paragraphs = text.split("\n")
+    leaves = [sha256(f"p{paragraph}".encode()).digest() for paragraph in paragraphs]
+    ends = [at + 1 for at, leaf in enumerate(leaves[:-1]) if leaf[0] % 8 == 0 or not paragraphs[at].strip()]
+    sections = [sha256(b"".join([b"s", *leaves[a:b]])).digest() for a, b in pairwise([0, *ends, len(leaves)])]
+    return sha256(b"".join([b"r", *sections])).hexdigest()
+
+
+def _plain_likeness(old: str, new: str) -> float:
+    common = Counter(old.split("\n")) & Counter(new.split("\n"))
+    return 1.0 if old == new else 2 * sum(map(len, common.elements())) / max(len((old + new).replace("\n", "")), 1)
+
+
+def test_roots_and_likeness_equal_those_from_whole_texts(spark):
+    versions = [PARAGRAPHS[:60], PARAGRAPHS[30:90], PARAGRAPHS[59::-1], 3 * [*PARAGRAPHS[:20], " "], [""], ["", ""]]
+    pairs = list(product(map("\n".join, versions), repeat=2))
+    expected = [(_plain_root(old), _plain_root(new), _plain_likeness(old, new)) for old, new in pairs]
+    assert [tuple(comparison[:3]) for comparison in _compared(spark, pairs)] == expected
+
+
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     rows = [*enumerate(["a\nb", "b\na", "a\nb\n", "a\n\nb", "ab", "A\nb", "\n", "a\nb"]), *odd_rows(100)]
     found = as_documents(spark, rows).select("text", fingerprint(F.col("text")).root).collect()

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -140,3 +141,26 @@ def test_an_example_that_is_too_large_fails_also_with_an_estimated_count(spark):
     examples = small_table(spark, [(1, 101, 0)], "key long, length long, loss_tokens long")
     with pytest.raises(PythonException, match="cut it into pieces"):
         pack(examples, ["key"], Limits(100, 4, 30), expected=1).collect()
+
+
+def _plain_placement(items: list[tuple], capacity: tuple) -> list[tuple[int, int]]:
+    """Each item's bin and offset, by trying every waiting item at every step in exact arithmetic."""
+    weights = [Fraction(sum(needs), limit**3) for needs, limit in zip(zip(*items), capacity, strict=True)]
+    places, number, room = {}, 0, list(capacity)
+    while waiting := [at for at in range(len(items)) if at not in places]:
+        if fitting := [at for at in waiting if all(need <= free for need, free in zip(items[at], room))]:
+            best = max(fitting, key=lambda at: sum(w * need * free for w, need, free in zip(weights, items[at], room)))
+            places[best] = (number, capacity[0] - room[0])
+            room = [free - need for need, free in zip(items[best], room, strict=True)]
+        else:
+            number, room = number + 1, list(capacity)
+    return [places[at] for at in range(len(items))]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_placement_equals_a_plain_search_for_the_best_dot_product(seed):
+    chance, capacity = random.Random(seed), (64, 4, 32)
+    items = [(length, 1, chance.randint(0, min(length, 32))) for length in chance.choices(range(1, 65), k=60)]
+    items += items[:10]
+    bins, offsets = dot_product_packing(np.array(items).T, np.array(capacity))
+    assert list(zip(bins, offsets, strict=True)) == _plain_placement(items, capacity)

@@ -1,12 +1,15 @@
 """The compression classifier tells unseen good texts from bad ones, and copes with few or odd labels."""
 
+import math
 import random
+from itertools import batched
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import as_documents, odd_rows, prose
-from wardlens.llm.quality import fit_quality_model
+from wardlens.llm.quality import QualityModel, fit_quality_model
 from wardlens.sources.small import small_table
 
 VOCABULARY = prose("vocabulary", 300).split()
@@ -23,6 +26,21 @@ def _scores(docs, model) -> list:
     return docs.select("doc_id", "text", model.score(F.col("text")).alias("chance")).collect()
 
 
+def _compressed_size(data: bytes, dictionary: bytes) -> int:
+    prepared = zstandard.ZstdCompressionDict(dictionary)
+    compressor = zstandard.ZstdCompressor(3, prepared, write_content_size=False, write_dict_id=False)
+    return sum(len(compressor.compress(bytes(block))) for block in batched(data, 1024))
+
+
+def test_scores_follow_from_plain_compressed_sizes(spark):
+    model = QualityModel(_text(1, 2000).encode(), _text(4, 2000).encode(), typical_margin=0.1, slope=4, intercept=-0.5)
+    rows = [(doc_id, _text(doc_id, 40 * doc_id)) for doc_id in range(2, 14)]
+    for row in _scores(as_documents(spark, [*rows, *odd_rows(1000)]), model):
+        data = (row.text or "").encode()
+        margin = (_compressed_size(data, model.bad) - _compressed_size(data, model.good) + 6.4) / (len(data) + 64)
+        assert row.chance == pytest.approx(1 / (1 + math.exp(0.5 - 4 * margin)), rel=1e-12)
+
+
 def test_held_out_texts_are_told_apart_and_odd_rows_get_a_score(spark):
     half_spoilt = f"{_text(1, 300)} {_text(4, 20_000)}"
     rows = [(doc_id, _text(doc_id)) for doc_id in range(300)] + [(500, half_spoilt), *odd_rows(1000)]

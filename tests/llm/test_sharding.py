@@ -44,6 +44,18 @@ def test_full_shards_pass_documents_on_in_a_ring():
     assert move_quotas(wanted, [0] * 5) == {(1, 2): 3, (2, 3): 3, (3, 1): 3}
 
 
+def test_a_tiny_corpus_is_cut_as_little_as_by_the_best_of_all_even_splits(spark):
+    texts = "aaabbccddefg"
+    docs = as_documents(spark, enumerate(texts))
+    shard_of = _shard_of(assign_shards(docs, links_by_key(docs, F.col("text")), 2), range(12), 2)
+
+    def parted_copies(half) -> int:
+        return sum(texts[a] == texts[b] for a in half for b in range(12) if b not in half)
+
+    best = min(map(parted_copies, itertools.combinations(range(12), 6)))
+    assert parted_copies([doc_id for doc_id, shard in shard_of.items() if shard]) == best
+
+
 def test_copies_share_a_shard_with_odd_rows_and_without_python(spark, stored_plans):
     rows = [(doc_id, f"text {doc_id % 30 if doc_id < 90 else doc_id}") for doc_id in range(400)] + odd_rows(1000)
     docs = as_documents(spark, rows)
