@@ -66,6 +66,8 @@ def test_families_chains_ties_and_odd_rows(spark):
 
 def test_sets_from_a_small_vocabulary_on_the_routes_for_large_tables(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(parcels, "FAN_OUT", 2)
+    monkeypatch.setattr(jaccard_join, "TILE_PARTS", 7)
+    monkeypatch.setattr(jaccard_join, "SIGNATURE_WORDS", 1)
     monkeypatch.setattr(parcels, "CELL_TEXT_BYTES", 1500)
     chance, vocabulary = random.Random(2), prose("few", 26).split()
     rows = [(doc_id, " ".join(chance.sample(vocabulary, chance.randint(3, 9)))) for doc_id in range(300)]
@@ -74,14 +76,32 @@ def test_sets_from_a_small_vocabulary_on_the_routes_for_large_tables(spark, as_i
     assert_rows(near_duplicates(as_documents(spark, rows), 1, 55).classes, expected)
 
 
-def test_a_large_family_costs_a_few_comparisons_per_member(spark, monkeypatch):
-    chance, compared, verify = random.Random(3), [], jaccard_join._verified
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each step of the join compares in full."""
+    counts, verify = [], jaccard_join._verified
 
     def count_and_verify(pairs, *arguments):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard_join, "_verified", count_and_verify)
+    return counts
+
+
+def test_texts_from_one_template_are_seldom_compared_in_full(spark, compared, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_PARTS", 50)
+    chance = random.Random(5)
+    fillings = [chance.choices("wxyz", k=15) for _ in range(500)]
+    fillings += [[chance.choice("wxyz"), *filling[1:]] for filling in fillings[:20]]
+    texts = [" ".join(f"{prose(slot, 7)} {value}" for slot, value in enumerate(filling)) for filling in fillings]
+    rows = list(enumerate(texts))
+    assert_rows(near_duplicates(as_documents(spark, rows)).classes, _classes(by_id(rows), 5, 80))
+    assert 0 < sum(compared) < len(rows)
+
+
+def test_a_large_family_costs_a_few_comparisons_per_member(spark, compared):
+    chance = random.Random(3)
     rows = [(doc_id, _edited(prose("family", 150), 1, chance)) for doc_id in range(1000)]
     assert_rows(near_duplicates(as_documents(spark, rows)).classes.groupBy("component_id").count(), [(0, 1000)])
     assert sum(compared) < 20 * len(rows)

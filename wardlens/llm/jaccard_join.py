@@ -8,6 +8,10 @@ pairs of groups are filtered, and only the survivors are expanded into pairs of
 A family of a million near copies has half a trillion links, but a million are enough to connect it. So the
 join runs in two steps. First every group meets only the hubs of its prefix shingles. Then all remaining pairs
 are tried, except those that are connected already. The classes are exactly those that all links would give.
+
+Texts from one template share prefix shingles without being similar. Each set therefore has a *signature*, in which
+every shingle flips one bit. Two sets differ in at least as many shingles as their signatures do in bits, which rules
+such pairs out before any set is shuffled for them (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,9 +28,16 @@ from pyspark.sql import functions as F
 
 from wardlens.llm import parcels
 from wardlens.llm.corpus import bounds_of, hash_strings, in_lots, ranges, split_words, texts_by_id
+from wardlens.session import shuffle_partitions
 from wardlens.sources.scratch import discard, materialize
 from wardlens.sources.tables import spread_out
 
+# A signature has so many 64-bit words. It tells sets of up to some two thousand shingles apart, and errs for none.
+SIGNATURE_WORDS = 16
+# The holders of a prefix shingle meet in tiles of about so many, so that a common shingle occupies many tasks.
+TILE_PARTS = 1000
+CELLS_PER_TASK = 4
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # ``doc_id`` is one of the ``holders`` documents that have the shingle.
 _HOLDINGS = parcels.Layout(shingle=np.int64, holders=np.int64, doc_id=np.int64)
@@ -108,7 +119,7 @@ def _linkable_sets(texts: DataFrame, words_per_shingle: int, percent: int) -> Da
 
 
 def _grouped(sets: DataFrame, frequencies: DataFrame, percent: int) -> DataFrame:
-    """Each set's ``shared`` shingles, rarest first, its ``prefix`` of them and its ``group``.
+    """Each set's ``shared`` shingles, rarest first, their ``signature``, its ``prefix`` of them and its ``group``.
 
     A document's own shingles would head its prefix but can match nothing, so only their number matters.
     """
@@ -119,12 +130,19 @@ def _grouped(sets: DataFrame, frequencies: DataFrame, percent: int) -> DataFrame
         .join(frequencies, "shingle")
         .repartition("doc_id")
         .groupBy("doc_id", "size")
-        .agg(rarest_first.alias("shared"), F.count("*").alias("n_shared"))
+        .agg(rarest_first.alias("shared"), F.count("*").alias("n_shared"), _signature().alias("signature"))
         .withColumn("prefix", F.slice("shared", 1, (F.col("n_shared") - least_overlap + 1).cast("int")))
         .withColumn("group", F.xxhash64("size", "n_shared", "prefix"))
     )
 
 
+def _signature() -> Column:
+    """An aggregate in which each ``shingle`` flips the bit that its hash points at."""
+    word = F.pmod(F.shiftright("shingle", 6), SIGNATURE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("shingle", 64).cast("int"))
+    return F.array(*[F.bit_xor(F.when(word == place, bit).otherwise(0)) for place in range(SIGNATURE_WORDS)])
+
+
 def _postings(members: DataFrame, *keys: str) -> DataFrame:
     """One row per group and prefix shingle; ``rest`` counts the set's shingles from that one on."""
     groups = members.groupBy(*keys, "size", "n_shared", "prefix").agg(
@@ -149,6 +167,20 @@ def _may_link(percent: int) -> Column:
     return _is_enough(F.least("rest_a", "rest_b"), percent)
 
 
+def _signatures_allow(percent: int) -> Column:
+    """The bitmap filter: each bit in which the signatures differ stands for a shingle that only one set has."""
+    one, other = F.col("signature_a"), F.col("signature_b")
+    differing = sum(F.bit_count(one[place].bitwiseXOR(other[place])) for place in range(SIGNATURE_WORDS))
+    return _is_enough(F.floor((F.col("n_shared_a") + F.col("n_shared_b") - differing) / 2), percent)
+
+
+def _plausible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their signatures do not rule out."""
+    signed = members.select(F.col("doc_id").alias("doc"), "size", "n_shared", "signature").hint("merge")
+    both = pairs.join(_side(signed, "a"), "doc_a").join(_side(signed, "b"), "doc_b")
+    return both.where(_signatures_allow(percent)).select(*pairs.columns)
+
+
 def _hub_links(members: DataFrame, percent: int) -> DataFrame:
     """Try each set with two hubs of each of its prefix shingles: the least peculiar holder and a random one."""
     postings = _postings(members, "group")
@@ -169,27 +201,49 @@ def _hub_links(members: DataFrame, percent: int) -> DataFrame:
         .select(F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b"))
         .distinct()
     )
-    links = materialize(_verified(pairs, members, percent))
+    links = materialize(_verified(_plausible(pairs, members, percent), members, percent))
     discard(group_pairs)
     return links
 
 
-def _links_between_parts(labelled: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Every link between two sets that are not ``labelled`` as lying in one connected ``part``.
+def _part_pairs(postings: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """A stored table of each prefix ``shingle`` with the pairs of parts that may link through it.
 
-    The parts that hold a shingle are paired before their groups are, so a part is never joined with itself.
+    A part that holds the shingle in a single set is judged by that set's signature as well, within the join.
     """
-    postings = _postings(labelled, "part", "group").drop("leader", "n_members")
     best_case = F.min("size").alias("size"), F.max("rest").alias("rest")
-    parts = materialize(postings.groupBy("shingle", "part").agg(*best_case))
+    only_set = F.min("leader").alias("doc_id"), (F.sum("n_members") == 1).alias("is_single")
+    held = materialize(postings.groupBy("shingle", "part").agg(*best_case, *only_set))
+    crowds = materialize(held.groupBy("shingle").count().where(F.col("count") > 1))
+    parts = materialize(
+        held.join(crowds.select("shingle", F.ceil(F.col("count") / TILE_PARTS).alias("tiles")), "shingle")
+        .join(members.select("doc_id", "n_shared", "signature").hint("merge"), "doc_id")
+        .withColumn("signature", F.when(F.col("is_single"), F.col("signature")))
+        .drop("doc_id", "is_single")
+    )
+    tiled = parts.withColumn("tile", F.pmod(F.xxhash64("part"), "tiles"))
+    tiled = tiled.withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).hint("merge")
     # Side a holds the smaller set of a pair, which must find its match within a still shorter prefix.
-    indexed = parts.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
+    indexed = tiled.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
+    rows = _side(indexed, "a", "shingle").withColumnRenamed("meets_a", "tile_b")
+    columns = _side(tiled, "b", "shingle").withColumnRenamed("meets_b", "tile_a")
     part_pairs = materialize(
-        _side(indexed, "a", "shingle")
-        .join(_side(parts, "b", "shingle"), "shingle")
+        rows.join(columns, ["shingle", "tile_a", "tile_b"])
         .where((F.col("part_a") != F.col("part_b")) & _may_link(percent))
+        .where(F.coalesce(_signatures_allow(percent), F.lit(True)))
         .select("shingle", "part_a", "part_b")
     )
+    discard(held, crowds, parts)
+    return part_pairs
+
+
+def _links_between_parts(labelled: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Every link between two sets that are not ``labelled`` as lying in one connected ``part``.
+
+    The parts that hold a shingle are paired before their groups are, so a part is never joined with itself.
+    """
+    postings = _postings(labelled, "part", "group")
+    part_pairs = _part_pairs(postings, labelled, percent)
     size_a, size_b = F.col("size_a"), F.col("size_b")
     a_is_first = (size_a < size_b) | ((size_a == size_b) & (F.col("part_a") < F.col("part_b")))
     group_pairs = materialize(
@@ -199,10 +253,11 @@ def _links_between_parts(labelled: DataFrame, members: DataFrame, percent: int)
         .select("part_a", "group_a", "part_b", "group_b")
         .distinct()
     )
-    discard(parts, part_pairs)
+    discard(part_pairs)
     places = labelled.select("part", "group", F.col("doc_id").alias("doc"))
     pairs = group_pairs.join(_side(places, "a"), ["part_a", "group_a"]).join(_side(places, "b"), ["part_b", "group_b"])
-    links = materialize(_verified(pairs.select("doc_a", "doc_b", "part_a", "part_b"), members, percent))
+    pairs = _plausible(pairs.select("doc_a", "doc_b", "part_a", "part_b"), members, percent)
+    links = materialize(_verified(pairs, members, percent))
     discard(group_pairs)
     return links
 
@@ -269,6 +324,7 @@ def shingle_census(texts: DataFrame, words_per_shingle: int) -> DataFrame:
             yield {"shingle": shingles, "holders": np.ones(len(shingles)), "doc_id": doc_ids}
 
     sent = parcels.Route(_HOLDINGS, lambda lot: lot["shingle"] % cells, cells, _add_up).send(texts, holdings)
+    sent = sent.repartition(max(shuffle_partitions(texts.sparkSession), cells // CELLS_PER_TASK), "cell")
     tallies = sent.groupBy("cell").applyInArrow(_tally, "is_shingle boolean, key long, n long")
     return tallies.groupBy("is_shingle", "key").agg(F.sum("n").alias("n"))
 
