@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.session import concurrently
 from wardlens.sources import files
-from wardlens.sources.formats import load_table, save_table
+from wardlens.sources.formats import save_table
 from wardlens.sources.scratch import scratch_folder
 
 PUBLISHED_MARKER = "_PUBLISHED"
@@ -46,7 +46,7 @@ class Release:
 
     def read(self, name: str) -> DataFrame:
         """One of the release's Parquet tables."""
-        return load_table(self.spark, f"{self.path}/{name}")
+        return self.spark.read.parquet(f"{self.path}/{name}")
 
     def write(self, name: str, df: DataFrame, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
         """Add a table, and return it as read back."""

@@ -39,7 +39,7 @@ class Table:
         Jobs with much work per row ask to ``spread`` it. That shuffles a table stored in too few
         pieces to occupy the cluster, and does nothing to a large one.
         """
-        df = load_table(spark, self.path(data_dir))
+        df = spark.read.parquet(self.path(data_dir))
         require_columns(df, self.columns, self.name)
         return spread_out(df, next(iter(self.columns))) if spread else df
 
