@@ -16,6 +16,7 @@ SHRUNK_LIMITS = {
     "operators.ordering.SLICE_BYTES": 0,
     "operators.ordering.SLICES_PER_TASK": 1,
     "operators.joins.HOT_KEYS": 2,
+    "operators.joins.MIN_SALT_ROWS": 2,
     "operators.encoding.BROADCAST_BYTES": 0,
     "operators.rank_correlation.BROADCAST_RANKS": 40,
     "operators.kdtree.LEAF_POINTS": 16,

@@ -77,3 +77,17 @@ def test_latest_values_skip_newer_nulls(spark):
     rows = [(1, 1, "old", "old"), (1, 2, None, ""), (2, 1, None, None)]
     table = small_table(spark, rows, "id int, at int, a string, b string")
     assert_rows(latest_values(table, "id", ["at"], ["a", "b"]), [(1, 2, "old", ""), (2, 1, None, None)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_joined_in_many_tasks_with_the_same_result(spark, as_if_large, how):
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") > 9, F.col("id"))
+    rows = spark.range(6000).withColumn("key", key)
+    entries = rows.where("key < 3000").groupBy("key").agg(F.count("*").alias("n"))
+    hot = joins.HotKeys(entries, "key")
+    assert list(hot.salts.values()) == [8]
+    found = hot.join(rows, entries, "id", how)
+    assert_rows(found, rows.join(entries, "key", how).collect())
+    tasks = found.withColumn("task", F.spark_partition_id()).toPandas().query("key == 0").task
+    assert tasks.nunique() >= 4
+    assert not joins.HotKeys(entries.limit(0), "key").salts

@@ -4,6 +4,7 @@
 key columns have the same types on both sides.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import quote
 from wardlens.functions.flags import all_present_flag
+from wardlens.session import shuffle_partitions
 from wardlens.sources.scratch import materialize
-from wardlens.sources.small import fetch_if_small
+from wardlens.sources.small import fetch_if_small, small_table
 
 # No key beyond this many commonest ones can hold more than that fraction of the rows.
 HOT_KEYS = 1000
+# A key with no more rows than this is not worth splitting.
+MIN_SALT_ROWS = 1000
 
 
 def look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str], value: str) -> DataFrame:
@@ -48,3 +52,33 @@ def salted_look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str], value
         .join(entries.select(*on, value, unsalted.alias("_salt")).hint("merge"), [*on, "_salt"], "left")
         .select(*map(quote, rows.columns), F.coalesce("_hot", quote(value)).alias(value))
     )
+
+
+class HotKeys:
+    """The values of ``key`` that have too many rows for one task, by the number ``n`` that ``counts`` gives each.
+
+    Only their hashes are fetched, and at most one for each shuffle partition, so keys and entries may be of any width.
+    """
+
+    def __init__(self, counts: DataFrame, key: str, n: str = "n"):
+        tasks = shuffle_partitions(counts.sparkSession)
+        large = counts.where(F.col(n) > MIN_SALT_ROWS).select(F.xxhash64(key), n)
+        sizes = dict(large.orderBy(F.desc(n)).limit(tasks).collect())
+        # No key that was left out has more rows than the mean of those that were fetched.
+        share = max(sum(sizes.values()) / tasks, MIN_SALT_ROWS)
+        self.key = key
+        self.salts = {key_hash: math.ceil(rows / share) for key_hash, rows in sizes.items() if rows > share}
+
+    def join(self, rows: DataFrame, entries: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """An inner or left join on the key. A hot key's rows are split by ``spread_by``, and its entries copied."""
+        if not self.salts:
+            return rows.join(entries, self.key, how)
+
+        def salted(df: DataFrame) -> DataFrame:
+            hot = small_table(df.sparkSession, self.salts.items(), "_hash long, _salts int")
+            return df.join(F.broadcast(hot), F.xxhash64(self.key) == F.col("_hash"), "left").drop("_hash")
+
+        salts = F.coalesce("_salts", F.lit(1))
+        split = salted(rows).withColumn("_salt", F.pmod(F.hash(spread_by), salts)).drop("_salts")
+        copied = salted(entries).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+        return split.join(copied.hint("merge"), [self.key, "_salt"], how).drop("_salt")
