@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm import parcels
 from wardlens.llm.corpus import bounds_of, hash_strings, in_lots, ranges, split_words, texts_by_id
+from wardlens.operators.joins import HotKeys
 from wardlens.session import shuffle_partitions
 from wardlens.sources.scratch import discard, materialize
 from wardlens.sources.tables import spread_out
@@ -69,17 +70,16 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     texts = texts_by_id(docs)
     census = materialize(shingle_census(texts, words_per_shingle))
     sets = materialize(_linkable_sets(texts.join(own_shingles(census), "doc_id", "left"), words_per_shingle, percent))
-    representatives = materialize(
-        sets.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("representative_id"))
-    )
+    copies = sets.where(F.col("digest").isNotNull()).groupBy("digest")
+    representatives = materialize(copies.agg(F.min("doc_id").alias("representative_id"), F.count("*").alias("n")))
     distinct_sets = sets.join(representatives.select(F.col("representative_id").alias("doc_id")), "doc_id", "semi")
     members = materialize(_grouped(distinct_sets, shared_shingles(census), percent))
     # Documents that cannot link have no digest; their ids keep them from meeting in one task.
     keyed = sets.select("doc_id", "size", F.coalesce("digest", F.col("doc_id").cast("string")).alias("digest"))
     represented = materialize(
-        keyed.join(representatives, "digest", "left").select(
-            "doc_id", "size", F.coalesce("representative_id", "doc_id").alias("representative_id")
-        )
+        HotKeys(representatives, "digest")
+        .join(keyed, representatives, "doc_id", "left")
+        .select("doc_id", "size", F.coalesce("representative_id", "doc_id").alias("representative_id"))
     )
     discard(census, sets, representatives)
 
@@ -125,9 +125,10 @@ def _grouped(sets: DataFrame, frequencies: DataFrame, percent: int) -> DataFrame
     """
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
     least_overlap = F.ceil(percent * F.col("size") / 100)
+    held = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     return (
-        sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-        .join(frequencies, "shingle")
+        HotKeys(frequencies, "shingle", "holders")
+        .join(held, frequencies, "doc_id")
         .repartition("doc_id")
         .groupBy("doc_id", "size")
         .agg(rarest_first.alias("shared"), F.count("*").alias("n_shared"), _signature().alias("signature"))
@@ -190,7 +191,8 @@ def _hub_links(members: DataFrame, percent: int) -> DataFrame:
 
     both_hubs = F.array(hub(F.col("size") - F.col("rest")), hub(F.xxhash64("leader"))).alias("hubs")
     hubs = materialize(postings.groupBy("shingle").agg(both_hubs, F.sum("n_members").alias("n")).where(F.col("n") > 1))
-    met = _side(postings, "a", "shingle").join(hubs, "shingle").select("group_a", "size_a", "rest_a", F.inline("hubs"))
+    met = HotKeys(hubs, "shingle").join(_side(postings, "a", "shingle"), hubs, "group_a")
+    met = met.select("group_a", "size_a", "rest_a", F.inline("hubs"))
     met = met.withColumnsRenamed({"leader": "doc_b", "size": "size_b", "rest": "rest_b"})
     group_pairs = materialize(met.where(_may_link(percent)).select(F.col("group_a").alias("group"), "doc_b").distinct())
     discard(hubs)
@@ -369,7 +371,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before, after = (0, None), _checksum(stars)
     while before != after:
         above = stars.select(F.col("node").alias("root"), F.col("root").alias("higher"))
-        skipped = stars.join(above, "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
+        skipped = HotKeys(stars.groupBy("root").count(), "root", "count").join(stars, above, "node", "left")
+        skipped = skipped.select("node", F.coalesce("higher", "root").alias("root"))
         previous, stars = stars, materialize(skipped.repartition("node").mapInArrow(_contract, _STARS))
         discard(previous)
         before, after = after, _checksum(stars)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.corpus import hash_strings, in_lots, one_row_per_id, run_starts, text_or_empty
+from wardlens.operators.joins import HotKeys
 from wardlens.sources.scratch import discard, materialize
 from wardlens.sources.tables import spread_out
 
@@ -63,7 +64,8 @@ def drop_repeated_lines(
     suspects.persist(StorageLevel.DISK_ONLY)
     holders = suspects.where(F.col("is_first_in_document")).groupBy("key").agg(F.count("*").alias("n"), keeper)
     repeated = materialize(holders.where(F.col("n") >= min_documents))
-    doomed = suspects.join(repeated.hint("merge"), "key").where(F.col("doc_id") != F.col("keeper"))
+    confirmed = HotKeys(repeated, "key").join(suspects, repeated.hint("merge"), "doc_id")
+    doomed = confirmed.where(F.col("doc_id") != F.col("keeper"))
     drops = materialize(doomed.groupBy("doc_id").agg(F.collect_list("number").alias("dropped")))
     suspects.unpersist()
     discard(repeated)
