@@ -1,6 +1,6 @@
 """A fitted ensemble of trees, held and saved as a table of threshold splits and leaves."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -66,6 +66,26 @@ class Forest:
         """The log-odds of each row of a matrix of features."""
         return np.concatenate([self.value[path[-1]].sum(axis=1) for path in self._paths(matrix)])
 
+    def training_margins(self, matrix: np.ndarray) -> np.ndarray:
+        """The :meth:`margins` summed tree by tree, and so rounded just as they were while the trees grew."""
+        return np.concatenate([self.value[path[-1]].cumsum(axis=1).take(-1, axis=1) for path in self._paths(matrix)])
+
+    @property
+    def last_tree(self) -> int:
+        """The number of the newest tree."""
+        return self.tree[-1].item()
+
+    def up_to(self, last_tree: int) -> Self:
+        """The forest as it was after that tree."""
+        return type(self)(**{name: values[self.tree <= last_tree] for name, values in vars(self).items()})
+
+    @classmethod
+    def joined(cls, stretches: Sequence[Self]) -> Self:
+        """One forest from stretches of its trees, which may overlap and come in any order."""
+        nodes = {name: np.concatenate([getattr(own, name) for own in stretches]) for name in vars(stretches[0])}
+        _, places = np.unique((nodes["tree"].astype(np.int64) << 32) + nodes["node"], return_index=True)
+        return cls(**{name: values[places] for name, values in nodes.items()})
+
     def score(self, df: DataFrame) -> DataFrame:
         """Replace ``features`` with their ``probability``."""
         probability = _of_features(lambda matrix: pa.array(sigmoid(self.margins(matrix))), "double")

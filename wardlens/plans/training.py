@@ -57,9 +57,6 @@ FULL_SEARCH = Search(
 )
 SEARCHES = {"routine": Search(), "full": FULL_SEARCH}
 
-# The table of finished trials lies beside a job's releases, under this name.
-TRIALS = "finished_trials"
-
 _LOGISTIC_SETTINGS = "c double, l1_ratio double"
 _TREE_SETTINGS = "trees int, max_depth int, learning_rate double, row_share double, column_share double"
 _TRIAL_RESULTS = "fold_aucs array<double>, mean_auc double, is_best boolean"
@@ -88,7 +85,7 @@ def _weighted_trees(experiment: Experiment, max_bins: int) -> RiskModel:
 
 def _tune_alone(spark: SparkSession, data_dir: str, out_dir: str | None, name: str, search: Search) -> Tuned:
     cases = _split_cases(read_cases(spark, data_dir, spread=True))
-    _, tuned = tune(cases, PREDICTORS, {name: VARIANTS[name]}, search, out_dir and f"{out_dir}/{TRIALS}")
+    _, tuned = tune(cases, PREDICTORS, {name: VARIANTS[name]}, search, out_dir)
     return tuned[name]
 
 
@@ -229,7 +226,7 @@ def boosted_random_search(
 ) -> DataFrame:
     """Cross-validate class-weighted boosted trees over 50 sampled settings, then refit and save the best.
 
-    All 250 models grow in the same passes. A rerun with the same ``out_dir`` resumes after the finished trials.
+    All 250 models grow in the same passes. A rerun with the same ``out_dir`` goes on after the last saved trees.
     """
     tuned = _tune_alone(spark, data_dir, out_dir, "trees_weighted", Search(trees=candidates, max_bins=max_bins))
     rows = []
@@ -270,10 +267,11 @@ def feature_importance(spark: SparkSession, data_dir: str, recall: float = RECAL
 
 
 def write_trained(
-    cases: DataFrame, release: Release, features: Sequence[str], search: Search, trials: str | None
+    cases: DataFrame, release: Release, features: Sequence[str], search: Search, log_dir: str | None
 ) -> DataFrame:
     """Write what ``train_risk_model`` describes for raw or cleaned cases, and return the held-out scores."""
-    return _write_comparison(release, *tune(_split_cases(cases, features), features, VARIANTS, search, trials), search)
+    experiment, tuned = tune(_split_cases(cases, features), features, VARIANTS, search, log_dir)
+    return _write_comparison(release, experiment, tuned, search)
 
 
 def _write_comparison(
@@ -338,7 +336,7 @@ def train_risk_model(
     """
     cases, features = read_cases(spark, data_dir, spread=True, source=source), saved_features(spark, features_dir)
     with publish(spark, out_dir) as release:
-        return write_trained(cases, release, features, search or Search(), out_dir and f"{out_dir}/{TRIALS}")
+        return write_trained(cases, release, features, search or Search(), out_dir)
 
 
 @releasing_scratch
@@ -355,12 +353,12 @@ def tune_risk_models(
     Both logistic variants try 35 penalties and both tree variants 50 drawn settings, on five folds, with SMOTE on the
     true five nearest neighbours. One row per ``variant``, ``candidate`` and ``fold``; ``is_best`` marks each variant's
     highest mean ``auc``. Trials are added to ``finished_trials`` in ``out_dir`` as they end. A rerun repeats none of
-    those, unless the training cases or the settings differ. The four winners are refitted, compared and saved as in
-    ``train_risk_model``, with the returned rows as ``trials``.
+    those, unless the training cases or the settings differ, and takes unfinished ones up from ``grown_trees``. The four
+    winners are refitted, compared and saved as in ``train_risk_model``, with the returned rows as ``trials``.
     """
     out_dir, features = out_dir or scratch_folder(spark), saved_features(spark, features_dir)
     cases = _split_cases(read_cases(spark, data_dir, spread=True, source=source), features)
-    experiment, tuned = tune(cases, features, VARIANTS, search, f"{out_dir}/{TRIALS}")
+    experiment, tuned = tune(cases, features, VARIANTS, search, out_dir)
     names = (*LogisticSettings._fields, *TreeSettings._fields)
     rows = [
         (variant, number, fold, *map(candidate.settings._asdict().get, names), *outcome, candidate is own.best)
