@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 from wardlens import registry
+from wardlens.operators import merging
 from wardlens.plans import ingest
 from wardlens.sources.releases import latest
 from wardlens.sources.tables import EXPORT_LINES, FOLLOWUP_CALLS, Table
@@ -119,3 +120,16 @@ def test_merging_again_changes_nothing_and_other_columns_stay(spark, messy_dir,
     assert list(once) == list(messy_cases)
     pd.testing.assert_frame_equal(once.loc[messy_cases.index, untouched], messy_cases[untouched])
     assert once.drop(messy_cases.index)[untouched].isna().all(axis=None)
+
+
+@pytest.mark.parametrize("words", [1, merging.FILTER_WORDS])
+def test_changes_too_many_to_broadcast_shuffle_only_the_rows_they_may_touch(spark, monkeypatch, as_if_large, words):
+    monkeypatch.setattr(merging, "FILTER_WORDS", words)
+    stored = [(key, key, "old") for key in (*range(300), 11)] + [(None, -1, "old")]
+    changes = spark.createDataFrame([(key, "new") for key in range(0, 400, 10)], "key int, state string")
+    merged, _ = merging.upsert(spark.createDataFrame(stored, "key long, other long, state string"), changes, "key")
+    plan = physical_plan(merged)
+    assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftAnti" in plan
+    expected = [(key, other, "new" if other % 10 == 0 else state) for key, other, state in stored]
+    expected += [(key, None, "new") for key in range(300, 400, 10)]
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(expected, key=repr)

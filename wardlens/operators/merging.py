@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import quote
 from wardlens.sources.scratch import materialize
 
+# The changed keys mark one bit each among so many words of 64, which bounds what is broadcast.
+FILTER_WORDS = 1 << 20
+
 
 def upsert(table: DataFrame, changes: DataFrame, key: str, version: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The table with one change per key merged in, and the changes with their ``merge_action``.
 
     A change is ``inserted`` or ``updated``, and sets all of the table's columns that it has, nulls
     included. The other columns stay, and are null for new keys. Only keys are compared to tell the
-    two apart, so few changes reach a wide table by broadcast, without shuffling it.
+    two apart, and however many changes there are, a wide table is shuffled only where they may apply.
 
     ``version`` names a column of both sides; a change that is older than the row it meets is left out.
     """
@@ -32,8 +35,21 @@ def upsert(table: DataFrame, changes: DataFrame, key: str, version: str | None =
         return F.when(F.col("_change").isNull(), F.col(quote(name))).otherwise(F.col("_change")[name]).alias(name)
 
     columns = [merged(name) if name in changed else quote(name) for name in table.columns]
-    updated = table.join(updates, key, "left").select(*columns)
-    return updated.unionByName(inserts, allowMissingColumns=True), judged
+    marked, others = _split_by_keys(table, updates, key)
+    updated = marked.join(updates, key, "left").select(*columns)
+    return updated.unionByName(others).unionByName(inserts, allowMissingColumns=True), judged
+
+
+def _split_by_keys(table: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``keys``, by a filter of hashed bits, and those whose key does not."""
+    # Both sides are hashed as the type in which a join would compare them.
+    common_type = table.select(key).union(keys.select(key)).schema[0].dataType
+    hashed = F.xxhash64(F.col(key).cast(common_type))
+    word, place = F.pmod(hashed, F.lit(FILTER_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    words = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return table.join(words, is_marked, "left_semi"), table.join(words, is_marked, "left_anti")
 
 
 def latest_values(df: DataFrame, key: str, newest_by: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import quote
 from wardlens.operators.ordering import latest_per_key
+from wardlens.session import temporary_settings
 from wardlens.sources import files
 from wardlens.sources.releases import Release
 from wardlens.sources.scratch import discard, materialize
@@ -26,6 +27,8 @@ MAX_CHANGED_SHARE = 0.2
 
 _RANGE = "key_range"
 _WRITTEN_BY = "_release"
+# A task keeps a file open for each of its first ranges. Sorting wide rows by range would spill them all to disk.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 class Folders(NamedTuple):
@@ -136,7 +139,8 @@ class RangedTable:
         ]
 
     def _write_ranges(self, release: Release, name: str, rows: DataFrame) -> None:
-        release.write(name, rows.withColumn(_RANGE, self._range()), partition_by=[_RANGE])
+        with temporary_settings(release.spark, _UNSORTED_WRITES):
+            release.write(name, rows.withColumn(_RANGE, self._range()), partition_by=[_RANGE])
 
     def _read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of some ranges. Those without changes are a plain scan, and take no part in the join."""
