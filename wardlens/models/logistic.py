@@ -1,8 +1,7 @@
-"""Weighted, penalised logistic regression on MLlib."""
+"""Weighted, penalised logistic regression: on MLlib, or by Newton steps where that would take too many passes."""
 
 import warnings
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import compiled_apart
-from wardlens.models.fitting import fit_on_samples
+from wardlens.models import fitting
+from wardlens.models.linear import ConvergenceWarning, LogisticModel, LogisticSettings
+from wardlens.models.proximal_newton import train_logistic_together
 from wardlens.operators.vectors import as_matrix, sigmoid
-from wardlens.sources.releases import Release
-from wardlens.sources.small import small_table
 
 MAX_ITERATIONS = 1000
 # The usual tolerance leaves ROC-AUC within 0.0001 of the optimum's; the strict one is for reporting coefficients.
@@ -26,52 +24,23 @@ LAST_NEWTON_STEP = 1e-7
 MAX_NEWTON_STEPS = 20
 
 
-class ConvergenceWarning(UserWarning):
-    """A fit ran out of iterations before it reached its minimum."""
-
-
-class LogisticSettings(NamedTuple):
-    """The objective ``c * Σ weight * log loss + l1_ratio * Σ|β| + (1 - l1_ratio) / 2 * Σβ²``."""
-
-    c: float = 1.0
-    l1_ratio: float = 0.0
-
-
-class LogisticModel(NamedTuple):
-    """A linear model of the log-odds."""
-
-    intercept: float
-    coefficients: tuple[float, ...]
-
-    def margins(self, matrix: np.ndarray) -> np.ndarray:
-        """The log-odds of each row of a matrix of features; equal rows get exactly the same."""
-        return self.intercept + (matrix * self.coefficients).sum(axis=1)
-
-    def score(self, df: DataFrame) -> DataFrame:
-        """Replace ``features`` with their ``probability``."""
-        features = F.col("features")
-        terms = compiled_apart(features[place] * slope for place, slope in enumerate(self.coefficients))
-        probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
-        return df.withColumn("probability", probability).drop("features")
-
-    def save(self, release: Release) -> None:
-        """Write the model as the one-row table ``logistic``."""
-        release.write("logistic", small_table(release.spark, [self], "intercept double, coefficients array<double>"))
-
-    @classmethod
-    def load(cls, release: Release) -> Self:
-        """Reopen what :meth:`save` wrote."""
-        row = release.read("logistic").first()
-        return cls(row.intercept, tuple(row.coefficients))
-
-
 def train_logistic(
     samples: DataFrame, candidates: Sequence[LogisticSettings], tolerance: float = USUAL_TOLERANCE
 ) -> dict[int, list[LogisticModel]]:
     """Fit every candidate on every ``sample`` of rows with ``key``, ``label``, ``weight`` and ``features``.
 
     The features must be standardised already; the penalty applies to them as they are.
+
+    For a strict ``tolerance`` MLlib needs dozens of passes for each candidate, over a cached copy of its own. Samples
+    that outgrow a task then take Newton steps instead, which bring all candidates to the same minima in about ten.
     """
+    if tolerance < USUAL_TOLERANCE:
+        sizes = samples.groupBy("sample").agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("ones"))
+        sizes = sorted(sizes.collect())
+        # With a single class there is no finite minimum to step towards.
+        if any(own.n > fitting.MAX_TASK_ROWS for own in sizes) and all(0 < own.ones < own.n for own in sizes):
+            fitted = next(train_logistic_together(samples, {own.sample: candidates for own in sizes}), {})
+            return {own.sample: [fitted[own.sample, settings] for settings in candidates] for own in sizes}
 
     def fit(rows: DataFrame, total_weight: float, settings: LogisticSettings) -> LogisticModel:
         # MLlib averages the loss over the total weight, so the penalty shrinks by the same factor.
@@ -89,7 +58,7 @@ def train_logistic(
         return LogisticModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
     vector = array_to_vector("features").alias("features")
-    return fit_on_samples(samples, lambda _: vector, candidates, fit, store=len(candidates) > 1)
+    return fitting.fit_on_samples(samples, lambda _: vector, candidates, fit, store=len(candidates) > 1)
 
 
 def refine_ridge(rows: DataFrame, model: LogisticModel, c: float) -> LogisticModel:
