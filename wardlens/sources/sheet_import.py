@@ -1,19 +1,25 @@
 """From the lines of the clinicians' sheets to the typed registry, accounting for every line and cell.
 
-Each file has its own header, so sheets may order their columns differently, lack some and have others.
+Each file has its own header, so sheets may order their columns differently, lack some and have others. Lines are
+judged whole, and cut into cells only on their way out, because storing the cells in between costs more than cutting.
 """
 
 import csv
 import io
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.dates import parse_time
 from wardlens.functions.numbers import parse_decimal
 from wardlens.operators.joins import look_up
 from wardlens.operators.ordering import row_numbers
+from wardlens.operators.vectors import as_matrix
 from wardlens.registry import CASE_COLUMNS, CASE_ID, DATE_COLUMNS, MEASURES
 from wardlens.sources.scratch import materialize
 from wardlens.sources.sheets import CSV_FIELD, column_names
@@ -23,6 +29,8 @@ DAY_FIRST = "d/M/yyyy"
 MAX_HEADERS = 10_000
 
 _PLACE = ("file_name", "line_no")
+_CONTENT = ("header", "line_text")
+_UNREADABLE = ("column_name", "unreadable")
 
 
 class ImportedSheets(NamedTuple):
@@ -44,22 +52,23 @@ def import_sheets(lines: DataFrame, date_format: str = DAY_FIRST) -> ImportedShe
     headers = lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("text"), F.count("*").alias("n"))
     headers = materialize(headers.withColumn("header", F.xxhash64("text")))
     layouts, columns = _layouts(headers)
-    split = materialize(_split(look_up(lines, headers, ["file_name"], "header").join(F.broadcast(layouts), "header")))
+    laid_out = look_up(lines, headers, ["file_name"], "header").join(F.broadcast(layouts), "header")
+    checked = materialize(_checked(laid_out))
 
-    claims = split.where(F.col("reason").isNull() & F.col(CASE_ID).isNotNull()).groupBy(CASE_ID)
+    claims = checked.where(F.col("reason").isNull() & F.col(CASE_ID).isNotNull()).groupBy(CASE_ID)
     contested = claims.agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
     repeated = F.when(F.struct(*_PLACE) != F.col("first"), "repeated case number")
-    judged = look_up(split, contested, [CASE_ID], "first").withColumn("reason", F.coalesce("reason", repeated))
+    judged = look_up(checked, contested, [CASE_ID], "first").withColumn("reason", F.coalesce("reason", repeated))
 
-    cells = [F.col("cells")[place].alias(name) for place, name in enumerate(columns) if name != CASE_ID]
-    texts = _numbered(judged.where(F.col("reason").isNull())).select(CASE_ID, *cells)
+    accepted = _numbered(judged.where(F.col("reason").isNull())).join(F.broadcast(layouts), "header")
+    places = {name: place for place, name in enumerate(columns) if name != CASE_ID}
     typed = {name: parse_decimal(F.col(name)) for name in MEASURES}
     typed |= {name: parse_time(F.col(name), date_format) for name in DATE_COLUMNS}
     lost = [F.count_if(F.col(name).isNotNull() & value.isNull()).alias(name) for name, value in typed.items()]
     return ImportedSheets(
-        texts.withColumns(typed),
+        _cells(accepted, places).withColumns(typed),
         judged.where(F.col("reason").isNotNull()).select("file_name", "reason", "line_text"),
-        texts.agg(*lost).unpivot([], None, "column_name", "unreadable"),
+        _cells(accepted, {name: places[name] for name in typed}).agg(*lost).unpivot([], None, *_UNREADABLE),
     )
 
 
@@ -76,37 +85,68 @@ def _layouts(headers: DataFrame) -> tuple[DataFrame, list[str]]:
     return table.withColumn("header", F.xxhash64("text")).drop("text"), columns
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    """Each line with content: its ``cells`` in column order, its case number, and any ``reason`` to reject it."""
-    text = F.col("line_text")
-
-    def cell(place: Column) -> Column:
-        field = F.get("fields", place)
-        unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-    number = F.trim(F.col("cells")[0])
+def _checked(lines: DataFrame) -> DataFrame:
+    """Each line with content, with its ``header``, its case number, and any ``reason`` to reject it."""
+    text, place = F.col("line_text"), F.col("places")[0]
+    unquoted = F.regexp_replace(text, '"[^"]*+"', "")
+    fields = 1 + F.octet_length("unquoted") - F.octet_length(F.replace("unquoted", F.lit(",")))
+    at_number = F.concat(F.lit(rf"\A(?:{CSV_FIELD},){{"), place, F.lit(r'}("?+) *([0-9]{1,18}) *\1(?:,|\z)'))
+    number = F.call_function("regexp_extract", text, at_number, F.lit(2)).try_cast("bigint")
     reason = (
         F.when(2 * F.col("known") < len(CASE_COLUMNS), "unknown header")
         .when(~text.rlike(rf"\A{CSV_FIELD}(?:,{CSV_FIELD})*+\z"), "broken quotes")
-        .when(F.size("fields") != F.col("width"), "wrong number of fields")
-        .when(F.col("places")[0].isNotNull() & F.col(CASE_ID).isNull(), "invalid case number")
+        .when(fields != F.col("width"), "wrong number of fields")
+        .when(place.isNotNull() & F.col(CASE_ID).isNull(), "invalid case number")
     )
     return (
         lines.where((F.xxhash64(text) != F.col("header")) & text.rlike(r"[^,\s]"))
-        .withColumn("fields", F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({CSV_FIELD}),")))
-        .withColumn("cells", F.transform(F.transform("places", cell), lambda value: F.when(value != "", value)))
-        .withColumn(CASE_ID, F.when(number.rlike(r"\A[0-9]{1,18}\z"), number.try_cast("bigint")))
-        .select(*_PLACE, "line_text", CASE_ID, "cells", reason.alias("reason"))
+        .withColumns({"unquoted": unquoted, CASE_ID: number})
+        .select(*_PLACE, *_CONTENT, CASE_ID, reason.alias("reason"))
     )
 
 
+def _cells(accepted: DataFrame, wanted: Mapping[str, int]) -> DataFrame:
+    """The case number and the text of each wanted column, given by its index in ``places``. Empty text is null."""
+    names = [CASE_ID, *[f"_cell_{index}" for index in wanted.values()]]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            fields, firsts = _fields(batch["text"])
+            places = as_matrix(batch["places"]).T[list(wanted.values())]
+            yield pa.record_batch([batch[CASE_ID], *[fields.take(_or_null(firsts + own)) for own in places]], names)
+
+    lines = accepted.select(CASE_ID, F.make_valid_utf8("line_text").alias("text"), "places")
+    schema = ", ".join([f"{CASE_ID} bigint", *[f"{name} string" for name in names[1:]]])
+    return lines.mapInArrow(cut, schema).toDF(CASE_ID, *wanted)
+
+
+def _or_null(places: np.ndarray) -> pa.Array:
+    return pa.array(places, pa.int64(), from_pandas=True)
+
+
+def _fields(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The unquoted fields of well-quoted lines, one after another, and the place of each line's first."""
+    ended = pc.binary_join_element_wise(lines.cast(pa.string()), "", ",")
+    offsets = np.frombuffer(ended.buffers()[1], np.int32, len(ended) + 1)
+    text = np.frombuffer(ended.buffers()[2], np.uint8, offsets[-1])
+    is_quote = text == ord('"')
+    # A comma ends a field if an even number of quotes come before it.
+    commas = np.flatnonzero((text == ord(",")) & ~np.logical_xor.accumulate(is_quote))
+    starts = np.append(0, commas[:-1] + 1)
+    begins, ends = starts + is_quote[starts], commas - is_quote[starts]
+    # Fields alternate with what lies between them.
+    bounds = np.column_stack([begins, ends]).ravel().astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds), ended.buffers()[2]])
+    fields = pieces.take(pa.array(np.arange(0, len(bounds), 2), mask=begins == ends))
+    return pc.replace_substring(fields, '""', '"'), np.searchsorted(starts, offsets[:-1])
+
+
 def _numbered(accepted: DataFrame) -> DataFrame:
-    """The accepted lines' case numbers and cells, with new numbers for those from sheets that have none."""
+    """The accepted lines' case numbers and content, with new numbers for those from sheets that have none."""
     highest, is_complete = accepted.agg(F.max(CASE_ID), F.count(CASE_ID) == F.count("*")).first()
-    numbered = accepted.where(F.col(CASE_ID).isNotNull()).select(CASE_ID, "cells")
+    numbered = accepted.where(F.col(CASE_ID).isNotNull()).select(CASE_ID, *_CONTENT)
     if is_complete:
         return numbered
-    others = row_numbers(accepted.where(F.col(CASE_ID).isNull()).select(*_PLACE, "cells"), [], _PLACE)
+    others = row_numbers(accepted.where(F.col(CASE_ID).isNull()).select(*_PLACE, *_CONTENT), [], _PLACE)
     new_number = F.col("position") + (-1 if highest is None else highest)
-    return numbered.unionByName(others.select(new_number.alias(CASE_ID), "cells"))
+    return numbered.unionByName(others.select(new_number.alias(CASE_ID), *_CONTENT))
