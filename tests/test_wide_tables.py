@@ -1,6 +1,7 @@
 """Wide rows are copied as seldom as possible, and stored with no more columns than are read."""
 
-from wardlens.plans import cleaning
+from tests.support import assert_same_rows
+from wardlens.plans import cleaning, panels
 from wardlens.sources.releases import Release, publish
 from wardlens.sources.tables import SURGICAL_CASES, nonfinite_to_null
 
@@ -34,3 +35,11 @@ def test_cleaning_copies_a_row_once_for_all_its_steps(spark, tmp_path, monkeypat
     assert len(wide) == 3
     assert cleaned.count() == cleaned.dropna(subset=["weight", "bmi"]).count() == 40
     assert spark.conf.get("spark.sql.optimizer.collapseProjectAlwaysInline", None) is None
+
+
+def test_only_the_columns_that_panels_read_are_stored_for_them(spark):
+    cases = _cases(spark)
+    shown = panels.shown_columns(cases)
+    assert not {"sepsis", "copd", "graft_rejection", "bun_d1", "hb_discharge", "surgery_date"} & set(shown.columns)
+    for panel in (panels.flag_prevalence, panels.key_figures, panels.rates_by_group, panels.labs_long):
+        assert_same_rows(panel(shown).collect(), panel(cases).collect())

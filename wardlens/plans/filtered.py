@@ -113,7 +113,7 @@ def filtered_dashboard(
     """
     with publish(spark, out_dir) as release:
         cleaned = cleaned_cases(release, data_dir, source)
-        members = cohort_filter(panels.shown_columns(cleaned), cohort)
+        members = panels.shown_columns(cohort_filter(panels.prepared(cleaned), cohort))
         if panel:
             return release.write(panel, _builder(panel, cleaned)(members))
         members = materialize(members)

@@ -73,6 +73,12 @@ PAIRED_LABS = {"hb": LAB_DELTAS["hb_delta_d1"], "creatinine": LAB_DELTAS["creati
 
 FAMILY_OF = {flag: number for number, flags in enumerate(FLAG_FAMILIES.values()) for flag in flags}
 FAMILY_INDICATORS = "family_indicators"
+# Every column that some panel reads from :func:`prepared` cases, or derives its own from.
+SHOWN = {
+    CASE_ID, "admission_date", "surgery", "antidiabetic", "follow_up_available", FAMILY_INDICATORS,
+    *CATEGORY_COLUMNS, *SUMMARY_MEASURES, *HISTOGRAM_BINS, *LAB_BOXES, *RATES_BY_GROUP, *registry.FOLLOW_UP_FLAGS,
+    *itertools.chain(*CROSSTAB_PAIRS, *TRENDS, *RATES_BY_GROUP.values(), *LAB_DELTAS.values()),
+}
 
 
 def prepared(cases: DataFrame) -> DataFrame:
@@ -84,10 +90,9 @@ def prepared(cases: DataFrame) -> DataFrame:
 
 
 def shown_columns(cases: DataFrame) -> DataFrame:
-    """The :func:`prepared` cases without the text that no panel shows, for storing them narrowly."""
-    text = (*registry.IDENTITY_COLUMNS, *registry.NOTE_COLUMNS, *registry.DETAIL_COLUMNS, *registry.OUTCOME_TEXT)
-    unshown = [name for name in text if name not in (*CATEGORY_COLUMNS, "surgery")]
-    return with_derived(prepared(cases), "follow_up_available").drop(*unshown)
+    """The :func:`prepared` cases with only the columns that panels read, for storing them narrowly."""
+    cases = with_derived(prepared(cases), "follow_up_available")
+    return cases.select([name for name in cases.columns if name in SHOWN])
 
 
 def _yes_count(flag: str) -> Column:
