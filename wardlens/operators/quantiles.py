@@ -87,10 +87,14 @@ def box_stats(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def box_outliers(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The rows whose ``value`` lies beyond the whiskers of their group's :func:`box_stats`, with their ``side``."""
+def box_outliers(df: DataFrame, by: Sequence[str], boxes: DataFrame | None = None) -> DataFrame:
+    """The rows whose ``value`` lies beyond the whiskers of their group's :func:`box_stats`, with their ``side``.
+
+    Where each group's ``n``, ``q1`` and ``q3`` are already known, giving them as ``boxes`` saves a pass over the rows.
+    """
     points, value = df.dropna(subset=[*by, "value"]), F.col("value")
-    boxes = describe_counts(points.groupBy(*by, "value").agg(F.count("*").alias("n")), by)
+    if boxes is None:
+        boxes = describe_counts(points.groupBy(*by, "value").agg(F.count("*").alias("n")), by)
     fences = with_fences(boxes, slack=FENCE_SLACK).withColumn("box", F.struct("low_fence", "high_fence"))
     side = F.when(value < F.col("box.low_fence"), "low").when(value > F.col("box.high_fence"), "high")
     return look_up(points, fences, by, "box").select(*df.columns, side.alias("side")).where(F.col("side").isNotNull())

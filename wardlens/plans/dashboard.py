@@ -231,6 +231,13 @@ def _write_count_panels(saved: SavedCohorts, release: Release) -> dict[str, Data
     return release.build_all(builders)
 
 
+def _write_box_panels(saved: SavedCohorts, release: Release) -> dict[str, DataFrame]:
+    """The box plots, and then the cases beyond their whiskers."""
+    tables = release.build_all({own.__name__: partial(own, saved.members, BY_COHORT) for own in panels.BOX_PANELS})
+    points = panels.box_outlier_points(saved.members, BY_COHORT, panels.all_boxes(tables, BY_COHORT))
+    return tables | release.write_all({panels.box_outlier_points.__name__: points})
+
+
 @releasing_scratch
 def refresh_dashboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
@@ -243,11 +250,16 @@ def refresh_dashboard(
     with publish(spark, out_dir) as release:
         cleaned = cleaned_cases(release, data_dir, source)
         saved = SavedCohorts(COHORT_FILTERS.read(spark, data_dir), cleaned, store=True)
+        others = [panel for panel in MEASURE_PANELS if panel not in (*panels.BOX_PANELS, panels.box_outlier_points)]
         measured = {
-            **{panel.__name__: partial(panel, saved.members, BY_COHORT) for panel in MEASURE_PANELS},
+            **{panel.__name__: partial(panel, saved.members, BY_COHORT) for panel in others},
             **{panel.__name__: panel for panel in (saved.overview, saved.lab_correlations)},
         }
-        writers = [partial(_write_count_panels, saved, release), partial(release.build_all, measured)]
+        writers = [
+            partial(_write_count_panels, saved, release),
+            partial(_write_box_panels, saved, release),
+            partial(release.build_all, measured),
+        ]
         *written, _ = concurrently(spark, [*writers, lambda: release.write("filter_domains", _domains(cleaned))])
         by_cohort = [table for tables in written for table in tables.items()]
         rows = union_all(table.select(F.lit(name).alias("table_name"), *BY_COHORT) for name, table in by_cohort)

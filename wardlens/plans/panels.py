@@ -17,7 +17,7 @@ from wardlens.functions.numbers import percent, snap_to_zero
 from wardlens.operators import aggregates, quantiles
 from wardlens.operators.correlation import pair_regressions
 from wardlens.operators.encoding import map_encode
-from wardlens.operators.reshape import paired_timepoints, stack_rows, unpivot_measures
+from wardlens.operators.reshape import paired_timepoints, stack_rows, union_all, unpivot_measures
 from wardlens.operators.selection import complete_cases
 from wardlens.registry import CASE_ID, LAB_DELTAS, PRE_OP_LABS, TARGET
 
@@ -304,12 +304,30 @@ def paired_lab_box_stats(cases: DataFrame, by: By = ()) -> DataFrame:
     return quantiles.box_stats(paired_lab_timepoints(cases, by), "value", [*by, "lab", "timepoint"]).drop("mean", "std")
 
 
-def box_outlier_points(cases: DataFrame, by: By = ()) -> DataFrame:
-    """The cases beyond the whiskers of every box plot, with their ``value`` and ``side``."""
+BOX_PANELS = (age_by_gender, lab_box_stats, duration_box_stats, paired_lab_box_stats)
+
+
+def _by_timepoint(paired: DataFrame) -> DataFrame:
+    named = paired.withColumnsRenamed({"lab": "measure", "timepoint": "group_value"})
+    return named.withColumn("group_column", F.lit("timepoint"))
+
+
+def all_boxes(tables: Mapping[str, DataFrame], by: By = ()) -> DataFrame:
+    """The size and quartiles of every box, from the tables of the ``BOX_PANELS`` by name."""
+    ages, labs, durations, paired = (tables[panel.__name__] for panel in BOX_PANELS)
+    ages = ages.withColumns({"measure": F.lit("age"), "group_column": F.lit("gender"), "group_value": F.col("gender")})
+    alike = labs, durations, ages, _by_timepoint(paired)
+    return union_all(boxes.select(*by, *BOX, "n", "q1", "q3") for boxes in alike)
+
+
+def box_outlier_points(cases: DataFrame, by: By = (), boxes: DataFrame | None = None) -> DataFrame:
+    """The cases beyond the whiskers of every box plot, with their ``value`` and ``side``.
+
+    The quartiles are worked out here, unless :func:`all_boxes` of the same cases are given.
+    """
     points = _grouped_measures(cases, {**LAB_BOXES, **DURATION_BOXES, "age": ("gender",)}, [*by, CASE_ID])
-    paired = paired_lab_timepoints(cases, by).withColumnsRenamed({"lab": "measure", "timepoint": "group_value"})
-    points = points.unionByName(paired.withColumn("group_column", F.lit("timepoint")))
-    return quantiles.box_outliers(points.select(*by, *BOX, CASE_ID, "value"), [*by, *BOX])
+    points = points.unionByName(_by_timepoint(paired_lab_timepoints(cases, by)))
+    return quantiles.box_outliers(points.select(*by, *BOX, CASE_ID, "value"), [*by, *BOX], boxes)
 
 
 def transfusion_points(cases: DataFrame, by: By = ()) -> DataFrame:
